@@ -8,6 +8,7 @@ POST_JSON = (
 )
 POST_JSON_KEYS = ("id", "text", "lang", "timestamp_ms", "entities", "delete")
 MESSAGE_JSON = "struct<timestamp:variant, hashtags:array<string>>"
+SENT_MESSAGE_JSON = "struct<timestamp:string, hashtags:array<string>>"
 
 # A record is what is left of a post once it has passed the topic: its event time and its tags.
 RECORD = "timestamp_ms bigint, hashtags array<string>"
