@@ -1,12 +1,12 @@
 """The archive: every consumed record, in one folder per event day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
-from tagtide.functions.event_time import END_OF_TIME_MS, HOUR_MS, day_name, day_name_of, to_utc, utc_now
+from tagtide.functions.event_time import END_OF_TIME_MS, HOUR_MS, day_name, day_name_of, to_ms, to_utc, utc_now
 from tagtide.sources.sinks import file_sink
 from tagtide.sources.table import Table, Version
 
@@ -54,11 +54,24 @@ class Archive:
         """The appended records that a version of the packed part does not cover."""
         appended = self.spark.read.format(self.file_format).schema(_SCHEMA).load(self.path)
         until_ms = packed.marks.get("packed_until_ms")
-        if until_ms is None:
-            return appended
-        # A file is never older than its batch, so the first test skips covered files unopened.
-        fresh = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(until_ms - _CLOCK_DRIFT_MS))
-        return appended.where(fresh & (F.col("written_at") >= to_utc(until_ms)))
+        if until_ms is not None:
+            # A file is never older than its batch, so the first test skips covered files unopened.
+            oldest = F.timestamp_millis(F.lit(until_ms - _CLOCK_DRIFT_MS))
+            in_recent_file = F.col("_metadata.file_modification_time") >= oldest
+            appended = appended.where(in_recent_file & written_between(until_ms, None))
+        return appended.select(*self.packed.columns)
+
+
+def written_between(from_ms: int | None, until_ms: int | None) -> Column:
+    """Whether a record was archived in [from_ms, until_ms). Migrated records precede all others."""
+    written_at = F.col("written_at")
+    after = F.lit(True) if from_ms is None else written_at >= to_utc(from_ms)
+    return after if until_ms is None else after & (written_at.isNull() | (written_at < to_utc(until_ms)))
+
+
+def end_of_writing(records: DataFrame) -> int | None:
+    """The first moment after all of the records were archived; None if there are none."""
+    return records.agg(F.max(F.coalesce(to_ms(F.col("written_at")) + 1, F.lit(0)))).first()[0]
 
 
 def _archive_rows(records: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Keyed tables that a stream updates without rewriting them.
+"""Tables that a stream extends or updates without rewriting them.
 
-Each batch appends a *segment* with one row per key that it changes. Readers fold a key's rows
-into one, and compaction does the same ahead of time for a run of segments.
+Each batch appends a *segment*. In a log with keys, a segment has one row per key that the batch
+changed, and readers fold a key's rows into one. Compaction does that ahead of time for a run of
+segments; in a log without keys it only merges their files.
 """
 
 from collections import defaultdict
@@ -13,55 +14,62 @@ from pyspark.sql import functions as F
 from tagtide.sources.table import Table, Version, partition_value
 
 FAN_IN = 16
+# The batch number of rows that were loaded rather than streamed.
+LOADED = -1
 
 
-class UpdateLog:
+class SegmentLog:
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
-        folds: Mapping[str, Column],
+        keys: Sequence[str] = (),
+        folds: Mapping[str, Column] | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        """`folds` gives, per value column, an associative aggregate over the rows of one key.
-
-        They may use the column `batch_id`. `partition_by` must be among the keys.
-        """
+        """`folds` gives, for each column that is no key, an associative aggregate over a key's rows."""
         stored = f"{schema}, batch_id bigint, segment bigint"
         self.table = Table(spark, path, stored, ["segment", *partition_by])
-        self._keys, self._folds, self._partition_by = keys, folds, partition_by
+        self._keys, self._folds, self._partition_by = keys, folds or {}, partition_by
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """One row per key, with the last `batch_id` that changed it."""
+        """The log's content, each row with the `batch_id` that last changed it."""
+        rows = self.table.read(folders)
+        return self.fold(rows, F.max("batch_id").alias("batch_id")) if self._keys else rows.drop("segment")
+
+    def fold(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Reduce rows to one per key."""
         values = (fold.alias(name) for name, fold in self._folds.items())
-        return self.table.read(folders).groupBy(*self._keys).agg(*values, F.max("batch_id").alias("batch_id"))
+        return rows.groupBy(*self._keys).agg(*values, *aggregates)
 
-    def append(self, changes: DataFrame, batch_id: int, current: Version) -> None:
-        """Publish a batch's changes, and keep the number of segments logarithmic.
+    def append(self, rows: DataFrame, batch_id: int, current: Version, replacing: Iterable[str] = ()) -> None:
+        """Publish a batch's rows, and keep the number of segments logarithmic.
 
-        Every 16th batch folds the last 16, every 256th the last 256, and so on. A row is therefore
+        Every 16th batch compacts the last 16, every 256th the last 256, and so on. A row is thus
         rewritten only a few times in its life, however long the stream runs.
         """
         number = F.lit(batch_id).cast("long")
-        current.publish(changes.withColumns({"batch_id": number, "segment": number}))
+        current.publish(rows.withColumns({"batch_id": number, "segment": number}), replacing)
         span, end = 1, batch_id + 1
         while end > 0 and end % (span * FAN_IN) == 0:
             span *= FAN_IN
         if span > 1:
             self.compact(before_batch=end, from_batch=end - span)
 
-    def compact(self, before_batch: int, from_batch: int | None = None) -> None:
-        """Fold the segments of a run of batches into one. Readers see the same rows throughout."""
+    def compact(self, before_batch: int, from_batch: int = LOADED) -> None:
+        """Replace the segments of a run of batches by one. Readers see the same content throughout."""
         current = self.table.current()
         by_partition = defaultdict(list)
         for folder in current.folders:
-            segment = int(partition_value(folder, "segment"))
-            if segment < before_batch and (from_batch is None or segment >= from_batch):
-                by_partition[tuple(partition_value(folder, name) for name in self._partition_by)].append(folder)
+            if from_batch <= _segment(folder) < before_batch:
+                partition = tuple(partition_value(folder, column) for column in self._partition_by)
+                by_partition[partition].append(folder)
         crowded = [folder for folders in by_partition.values() if len(folders) > 1 for folder in folders]
         if crowded:
-            last = max(int(partition_value(folder, "segment")) for folder in crowded)
-            folded = self.read(crowded).withColumn("segment", F.lit(last).cast("long"))
-            current.publish(folded, replacing=crowded)
+            last = F.lit(max(map(_segment, crowded))).cast("long")
+            current.publish(self.read(crowded).withColumn("segment", last), replacing=crowded)
+
+
+def _segment(folder: str) -> int:
+    return int(partition_value(folder, "segment"))

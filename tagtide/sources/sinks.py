@@ -1,7 +1,6 @@
 """Stream sinks. Each returns a writer that is ready to be given a checkpoint and started."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,7 +53,6 @@ def once_per_batch(table: Table, merge: BatchMerge) -> BatchWriter:
             # Stateful operators upstream save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        marks = {**current.marks, "stream_id": stream_id, "batch_id": batch_id}
-        merge(batch, batch_id, replace(current, marks=marks))
+        merge(batch, batch_id, current.with_marks(stream_id=stream_id, batch_id=batch_id))
 
     return write

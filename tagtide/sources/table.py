@@ -91,6 +91,10 @@ class Version:
     def read(self) -> DataFrame:
         return self.table.read(self.folders)
 
+    def with_marks(self, **marks: Any) -> "Version":
+        """This version with further marks, which the next one published from it will carry."""
+        return Version(self.table, self.number, self.folders, {**self.marks, **marks})
+
     def folders_of(self, column: str, values: Iterable[str]) -> list[str]:
         """The folders in which a partition column has one of the values."""
         wanted = set(values)
