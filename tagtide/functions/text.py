@@ -10,7 +10,7 @@ _TAG_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
 # letter beyond U+FFFF.
 _TEXT_TAG = rf"(?:\A|[^{_TAG_CHARACTERS}])#([\p{{M}}\p{{Nd}}_]*+\p{{L}}[{_TAG_CHARACTERS}]*+)"
 _PLAIN_WORD = r"(?:\A|\s)(\p{L}++)(?=\s|\z)"
-_PIECE_WITH_HASH = r"(?U)(?:\A|\s)[^\s#]*+#\S*+"
+_PIECE_WITH_HASH = r"(?:\A|\s)[^\s#]*+#\S*+"
 _LINK = r"(?U)https?://\S*+"
 _TERM = r"\p{L}[\p{L}\p{M}\p{Nd}]*+"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.cooccurrence import both_directions, links, tag_lists
 from tagtide.operators.forests import component_roots, relabel, trace_roots
 from tagtide.operators.ranking import most_frequent
-from tagtide.operators.skew import hot_keys, lookup_join, salted_join
+from tagtide.operators.skew import fits_broadcast, hot_keys, lookup_join, salted_join
 from tagtide.scratch import Stored, materialize
 
 _STEPS_PER_PASS = 6
@@ -44,13 +44,19 @@ def pagerank(records: DataFrame, damping: float = 0.85, tolerance: float = 0.008
 
     # A loop of weight 0 hands each tag its own last scores, which saves a second join per step.
     with_loops = arcs.frame.union(nodes.frame.select("a", "a", F.lit(0)))
-    hubs = hot_keys(nodes.frame, ["a"], "degree")
+    hubs = None if fits_broadcast(arcs) else hot_keys(nodes.frame, ["a"], "degree")
+
+    def along_arcs(scores: DataFrame) -> DataFrame:
+        if hubs is None:
+            return F.broadcast(with_loops).join(scores, "a")
+        return salted_join(with_loops, scores, ["a"], hubs)
+
     base = (1 - damping) / nodes.rows
     guess = base + damping * F.col("strength") / nodes.metrics["total"]
     state, scores = nodes, nodes.frame.select("a", "strength", guess.alias("score"), guess.alias("previous"))
     for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
-            scores = _pagerank_step(salted_join(with_loops, scores, ["a"], hubs), base, damping)
+            scores = _pagerank_step(along_arcs(scores), base, damping)
         before, state = state, materialize(scores, least_rate=F.min(F.col("previous") / F.col("strength")))
         if before is not nodes:
             before.discard()

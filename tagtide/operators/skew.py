@@ -51,6 +51,8 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
 ) -> DataFrame:
     """Spread the rows of hot keys over all partitions, and copy their lookup rows to each."""
+    # Left to itself, Spark would broadcast a large lookup whose files happen to compress well.
+    lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
