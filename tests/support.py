@@ -1,6 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
+import os
+import time
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.functions.event_time import epoch_ms
+from tagtide.sources.captures import stream_files
+from tagtide.sources.topic import FileTopic
+
+# A Monday. On the Sunday after it, clocks change in the zone of the test session.
+MONDAY = epoch_ms("2024-03-04")
 
 
 def utc(ms: int) -> datetime:
@@ -39,6 +50,83 @@ def post(post_id: int, tags: list | None, ms: int | str | None = 0, **columns) -
     return {"post_id": post_id, "author_id": 1, "timestamp_ms": stated, "entities": entities, **columns}
 
 
+def message(ms: int | None, tags: list | None) -> bytes:
+    return json.dumps({"timestamp": None if ms is None else str(ms), "hashtags": tags}).encode()
+
+
+def post_line(tags: list, ms: int | None = MONDAY, lang: str = "en", **keys) -> str:
+    stated = {} if ms is None else {"timestamp_ms": str(ms)}
+    return json.dumps({"lang": lang, "entities": {"hashtags": [{"text": tag} for tag in tags]}, **stated, **keys})
+
+
+class Inbox:
+    """A folder that a test fills while a job reads it. Each delivery becomes one micro-batch."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str) -> None:
+        folder.mkdir()
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self._deliveries, self._opened = 0, time.time()
+
+    def deliver(self, *rows) -> None:
+        self._deliveries += 1
+        draft = self.folder / "_draft"
+        pq.write_table(arrow_table(list(rows), self.schema), draft)
+        os.utime(draft, (self._opened + self._deliveries,) * 2)
+        draft.rename(self.folder / f"{self._deliveries:04d}.parquet")
+
+    def stream(self) -> DataFrame:
+        return stream_files(self.spark, str(self.folder), self.schema, files_per_batch=1)
+
+
+class MessageLog(Inbox):
+    """A topic that gives out offsets like a broker."""
+
+    def __init__(self, spark: SparkSession, folder: Path) -> None:
+        super().__init__(spark, folder, schemas.TOPIC_MESSAGES)
+        self.topic = FileTopic(str(folder), files_per_batch=1)
+        self._next_offset = Counter()
+
+    def send(self, *messages: tuple[int, bytes | None], partition: int = 0) -> None:
+        """Deliver (send time, value) pairs as one batch."""
+        first = self._next_offset[partition]
+        self._next_offset[partition] += len(messages)
+        numbered = enumerate(messages, start=first)
+        self.deliver(*((partition, offset, utc(ms), value, "tweets") for offset, (ms, value) in numbered))
+
+    def send_on_time(self, *records: tuple[int, list | None]) -> None:
+        self.send(*((ms, message(ms, tags)) for ms, tags in records))
+
+    def stream(self) -> DataFrame:
+        return self.topic.subscribe(self.spark)
+
+
+def crash_once_after(monkeypatch, owner: type, method: str) -> None:
+    """Make the next call of a method do its work and then fail, as if the process had died there."""
+    original = getattr(owner, method)
+
+    def crash(*arguments, **keywords):
+        monkeypatch.setattr(owner, method, original)
+        original(*arguments, **keywords)
+        raise ConnectionError("crash made up for the test")
+
+    monkeypatch.setattr(owner, method, crash)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def write_captures(folder: Path, **tables: list) -> str:
     """A capture folder with the given rows; the other tables are empty."""
     for name, schema in schemas.CAPTURES.items():
@@ -84,6 +172,20 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_text(result: DataFrame) -> str:
+    """The plan as it was run, without the initial plans that adaptive execution also prints."""
+    kept, skip_from = [], None
+    for line in plan_text(result).splitlines():
+        indent = len(line) - len(line.lstrip(" :"))
+        if skip_from is not None and indent <= skip_from:
+            skip_from = None
+        if skip_from is None and "== Initial Plan ==" in line:
+            skip_from = indent
+        if skip_from is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def _same(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9)
