@@ -12,6 +12,7 @@ from tagtide.jobs.trend_table import TrendTable
 from tagtide.sources.archive import Archive
 from tagtide.sources.captures import stream_feed
 from tagtide.sources.documents import open_collection
+from tagtide.sources.old_archive import OldArchive
 from tagtide.streaming.chain import Chain
 from tagtide.streaming.consumer import ARCHIVE_FOLDER, consumer_sinks, subscribe
 from tagtide.streaming.producer import run_producer
@@ -29,6 +30,7 @@ def add_commands(commands) -> None:
     shared.add_start(parser, "latest")
     parser.add_argument("--archive-root", required=True, help=f"records go to the folder '{ARCHIVE_FOLDER}' in it")
     shared.add_archive_format(parser)
+    parser.add_argument("--old-layout", action="store_true", help="archive as Avro files with each field a datum")
     parser.add_argument("--store", help="the document store: a MongoDB connection string or a folder")
     parser.add_argument("--quarantine", help="set broken messages aside here instead of keeping them as nulls")
     parser.add_argument("--progress", help="record here which offsets each batch took")
@@ -71,8 +73,12 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     archive = Archive(spark, f"{options.archive_root.rstrip('/')}/{ARCHIVE_FOLDER}", options.archive_format)
     if options.recompute is not None:
         shared.require(options, "trend_table")
+        if options.old_layout:
+            raise shared.UsageError("trends are computed from typed records; run migrate-avro first")
         TrendTable(spark, options.trend_table, options.window, options.length).recompute(archive, options.recompute)
         return
+    if options.old_layout:
+        archive = OldArchive(spark, archive.path)
     run = shared.stream_run(options)
     messages = subscribe(spark, shared.topic(options), run, options.start)
     store = open_collection(spark, options.store) if options.store else None

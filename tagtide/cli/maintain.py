@@ -10,6 +10,7 @@ from tagtide.jobs import avro_layout
 from tagtide.jobs.compaction import TARGET_FILE_BYTES, compact_archive
 from tagtide.jobs.store_repair import repair_store
 from tagtide.sources.documents import FileCollection
+from tagtide.sources.old_archive import OldArchive
 from tagtide.streaming.counts import DailyCounts
 
 
@@ -34,12 +35,12 @@ def add_commands(commands) -> None:
 
     parser = shared.add_command(commands, "export-avro", _export_avro)
     shared.add_archive(parser)
-    parser.add_argument("--path", required=True, help="table to write")
-    parser.add_argument("--format", default="parquet", help="container of the datums (default: %(default)s)")
+    parser.add_argument("--old-archive", required=True, help="new folder for the Avro files")
 
     parser = shared.add_command(commands, "migrate-avro", _migrate_avro)
-    parser.add_argument("--path", required=True, help="table of record_id, timestamp_avro and hashtags_avro")
-    parser.add_argument("--format", default="parquet", help="container of the datums (default: %(default)s)")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--old-archive", help="folder of Avro files in the old layout")
+    source.add_argument("--datums", help="table of record_id, timestamp_avro and hashtags_avro")
     shared.add_archive(parser)
     parser.add_argument("--quarantine", required=True, help="table for the corrupt rows")
 
@@ -63,11 +64,14 @@ def _repair_store(spark: SparkSession, options: Namespace) -> None:
 
 def _export_avro(spark: SparkSession, options: Namespace) -> None:
     """Write the archive in the old layout, with each field as its own Avro datum."""
-    avro_layout.export_old_layout(shared.archive(spark, options).read(), options.path, options.format)
+    OldArchive(spark, options.old_archive).export(shared.archive(spark, options).read())
 
 
 def _migrate_avro(spark: SparkSession, options: Namespace) -> None:
     """Turn an archive in the old layout into typed records, setting corrupt rows aside."""
-    old_records = spark.read.format(options.format).schema(schemas.AVRO_RECORDS).load(options.path)
+    if options.old_archive:
+        old_records = OldArchive(spark, options.old_archive).read_numbered()
+    else:
+        old_records = spark.read.schema(schemas.AVRO_RECORDS).parquet(options.datums)
     quarantine = avro_layout.corrupt_rows(spark, options.quarantine)
     avro_layout.migrate_old_layout(old_records, shared.archive(spark, options), quarantine)

@@ -3,12 +3,13 @@
     timestamp   ["long", "null"]
     hashtags    [{"type": "array", "items": ["string", "null"]}, "null"]
 
-Neither direction needs the spark-avro package. Encoding is a column expression. Decoding walks
-bytes of variable length and must notice left-over ones, so it is an Arrow-batched function.
+Neither direction needs the spark-avro package, whose `from_avro` would also let left-over bytes
+pass. Encoding is a column expression. Decoding walks all datums of an Arrow batch in step.
 """
 
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -18,10 +19,7 @@ from pyspark.sql import functions as F
 _VALUE, _NULL, _END = "00", "02", "00"
 _LONG_BYTES, _INT_BYTES = 10, 5
 
-_DECODED = "timestamp_ms bigint, hashtags array<string>, corrupt boolean"
-_DECODED_ARROW = pa.struct(
-    [("timestamp_ms", pa.int64()), ("hashtags", pa.list_(pa.string())), ("corrupt", pa.bool_())]
-)
+_DECODED = "timestamp_ms bigint, hashtags array<binary>, malformed boolean"
 
 # The decoder travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,8 +42,17 @@ def encode_hashtags(tags: Column) -> Column:
 
 
 def decode_record(timestamp_datum: Column, hashtags_datum: Column) -> Column:
-    """A struct (timestamp_ms, hashtags, corrupt). If either datum is broken, both fields are null."""
-    return F.arrow_udf(_decode_batch, _DECODED)(timestamp_datum, hashtags_datum)
+    """Generator of one (timestamp_ms, hashtags, corrupt) per row. If either datum is broken, both fields are null."""
+    decoded = F.arrow_udf(_decode_batch, _DECODED)(timestamp_datum, hashtags_datum)
+
+    def checked(record: Column) -> Column:
+        tags = record["hashtags"].cast("array<string>")
+        corrupt = record["malformed"] | ~F.is_valid_utf8(F.concat_ws(" ", tags))
+        fields = {"timestamp_ms": record["timestamp_ms"], "hashtags": tags}
+        sound = (F.when(~corrupt, value).alias(name) for name, value in fields.items())
+        return F.struct(*sound, corrupt.alias("corrupt"))
+
+    return F.inline(F.transform(F.array(decoded), checked))
 
 
 def _varint_hex(number: Column, max_bytes: int) -> Column:
@@ -60,60 +67,83 @@ def _varint_hex(number: Column, max_bytes: int) -> Column:
     return following
 
 
-class _Datum:
-    """A cursor over one datum. Every malformation is a ValueError."""
-
-    def __init__(self, data: bytes) -> None:
-        self.data, self.position = data, 0
-
-    def take(self, size: int) -> bytes:
-        start, self.position = self.position, self.position + size
-        if size < 0 or self.position > len(self.data):
-            raise ValueError("length out of range")
-        return self.data[start : self.position]
-
-    def long(self) -> int:
-        zigzag = 0
-        for index, byte in enumerate(self.data[self.position : self.position + _LONG_BYTES]):
-            zigzag |= (byte & 0x7F) << (7 * index)
-            if byte < 0x80 and zigzag < 1 << 64:
-                self.position += index + 1
-                return (zigzag >> 1) ^ -(zigzag & 1)
-        raise ValueError("number ends early or exceeds 64 bits")
-
-    def has_value(self) -> bool:
-        branch = self.long()
-        if branch not in (0, 1):
-            raise ValueError("unknown union branch")
-        return branch == 0
-
-    def tags(self) -> list[str | None]:
-        tags = []
-        while count := self.long():
-            if count < 0:
-                self.long()  # A negative count is followed by the block's size, to allow skipping it.
-            for _ in range(abs(count)):
-                tags.append(self.take(self.long()).decode() if self.has_value() else None)
-        return tags
-
-
-def _decode_whole(data: bytes | None, read_value):
-    if data is None:
-        return None
-    datum = _Datum(data)
-    value = read_value(datum) if datum.has_value() else None
-    if datum.position != len(data):
-        raise ValueError("bytes left over")
-    return value
-
-
-def _decode_row(timestamp_datum: bytes | None, hashtags_datum: bytes | None) -> tuple:
-    try:
-        return _decode_whole(timestamp_datum, _Datum.long), _decode_whole(hashtags_datum, _Datum.tags), False
-    except ValueError:
-        return None, None, True
+class _Cursors:
+    """A read position in each datum of a batch. Every method advances the datums that `rows` names."""
+
+    def __init__(self, datums: pa.Array) -> None:
+        datums = datums.fill_null(bytes.fromhex(_NULL)).cast(pa.large_binary())
+        _, offsets, self.buffer = datums.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[datums.offset : datums.offset + len(datums) + 1]
+        self.data = np.frombuffer(self.buffer, np.uint8)
+        self.position, self.end = bounds[:-1].copy(), bounds[1:]
+        self.broken = np.zeros(len(datums), bool)
+
+    def malformed(self) -> np.ndarray:
+        """After reading: which datums broke a rule on the way, or have bytes left over."""
+        return self.broken | (self.position != self.end)
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        zigzag, unfinished = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for index in range(_LONG_BYTES):
+            at = rows[unfinished]
+            self.broken[at] |= self.position[at] == self.end[at]
+            unfinished = unfinished[~self.broken[at]]
+            if not len(unfinished):
+                break
+            at = rows[unfinished]
+            byte = self.data[self.position[at]]
+            self.position[at] += 1
+            if index == _LONG_BYTES - 1:
+                self.broken[at] |= byte > 1
+            zigzag[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * index)
+            unfinished = unfinished[byte >= 0x80]
+        return (zigzag >> np.uint64(1)).astype(np.int64) ^ -(zigzag & np.uint64(1)).astype(np.int64)
+
+    def has_value(self, rows: np.ndarray) -> np.ndarray:
+        branch = self.long(rows)
+        self.broken[rows] |= (branch != 0) & (branch != 1)
+        return (branch == 0) & ~self.broken[rows]
+
+    def item(self, rows: np.ndarray) -> np.ndarray:
+        """One list element of each datum, as the rows (datum, start, end, has a value) of a matrix."""
+        has_value, size = self.has_value(rows), np.zeros(len(rows), np.int64)
+        size[has_value] = self.long(rows[has_value])
+        start = self.position[rows]
+        self.broken[rows] |= (size < 0) | (size > self.end[rows] - start)
+        self.position[rows] += np.where(self.broken[rows], 0, size)
+        return np.column_stack([rows, start, self.position[rows], has_value])
+
+    def items(self, rows: np.ndarray) -> np.ndarray:
+        """All list elements in the form of `item`, in the order in which they are stored."""
+        found, left_in_block = [np.empty((0, 4), np.int64)], np.zeros(len(self.end), np.int64)
+        while len(rows):
+            at_block = rows[left_in_block[rows] == 0]
+            count = self.long(at_block)
+            self.long(at_block[count < 0])  # A negative count is followed by the block's size in bytes.
+            left_in_block[at_block] = np.abs(count)
+            rows = rows[(left_in_block[rows] != 0) & ~self.broken[rows]]
+            left_in_block[rows] -= 1
+            found.append(self.item(rows))
+        items = np.concatenate(found)
+        return items[np.argsort(items[:, 0], kind="stable")]
 
 
 def _decode_batch(timestamp_datums: pa.Array, hashtags_datums: pa.Array) -> pa.Array:
-    rows = map(_decode_row, timestamp_datums.to_pylist(), hashtags_datums.to_pylist())
-    return pa.array(rows, _DECODED_ARROW)
+    rows = np.arange(len(timestamp_datums))
+    times, lists = _Cursors(timestamp_datums), _Cursors(hashtags_datums)
+    has_time, has_list = times.has_value(rows), lists.has_value(rows)
+    ms = np.zeros(len(rows), np.int64)
+    ms[has_time] = times.long(rows[has_time])
+
+    datum, start, end, has_value = lists.items(rows[has_list]).T
+    # The bytes are cut at every start and end, so every second piece is a tag.
+    cuts = np.append(0, np.column_stack([start, end]))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), lists.buffer])
+    tags = pieces.take(pa.array(np.arange(1, len(pieces), 2), mask=has_value == 0)).cast(pa.binary())
+    first_items = pa.array(np.searchsorted(datum, np.arange(len(rows) + 1)), pa.int32())
+    columns = {
+        "timestamp_ms": pa.array(ms, mask=~has_time),
+        "hashtags": pa.ListArray.from_arrays(first_items, tags, mask=pa.array(~has_list)),
+        "malformed": pa.array(times.malformed() | lists.malformed()),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

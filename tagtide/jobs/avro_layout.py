@@ -1,4 +1,4 @@
-"""To and from the old archive layout, in which each field of a record is its own Avro datum."""
+"""Migrates the old archive layout, in which each field of a record is its own Avro datum."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +9,7 @@ from tagtide.scratch import materialize
 from tagtide.sources.archive import Archive
 from tagtide.sources.table import Table
 
-_OLD_LAYOUT = "written_at timestamp_ntz, timestamp_ms bigint, timestamp binary, hashtags binary"
-
-
-def export_old_layout(records: DataFrame, path: str, file_format: str = "parquet") -> Table:
-    """Write records with `timestamp` and `hashtags` as datums. The times also stay plain, to filter on."""
-    table = Table(records.sparkSession, path, _OLD_LAYOUT, file_format=file_format)
-    datums = {
-        "timestamp": avro.encode_timestamp(F.col("timestamp_ms")),
-        "hashtags": avro.encode_hashtags(F.col("hashtags")),
-    }
-    table.replace(records.withColumns(datums))
-    return table
+_DATUMS = ("timestamp_avro", "hashtags_avro")
 
 
 def corrupt_rows(spark: SparkSession, path: str) -> Table:
@@ -28,15 +17,16 @@ def corrupt_rows(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.AVRO_RECORDS)
 
 
+def decode_old_layout(old_records: DataFrame) -> DataFrame:
+    """Add `timestamp_ms`, `hashtags` and `corrupt` to rows with the two datums."""
+    return old_records.select("*", avro.decode_record(*map(F.col, _DATUMS)))
+
+
 def migrate_old_layout(old_records: DataFrame, archive: Archive, quarantine: Table) -> None:
     """Load the sound rows into a typed archive and the others into the quarantine, decoding once."""
-    datums = ("timestamp_avro", "hashtags_avro")
     corrupt = F.col("corrupt")
-    decoded = materialize(
-        old_records.withColumn("record", avro.decode_record(*map(F.col, datums)))
-        .select("record_id", "record.*", *datums)
-        .withColumns({datum: F.when(corrupt, F.col(datum)) for datum in datums})
-    )
+    bytes_if_corrupt = {datum: F.when(corrupt, F.col(datum)) for datum in _DATUMS}
+    decoded = materialize(decode_old_layout(old_records).withColumns(bytes_if_corrupt))
     archive.load(decoded.frame.where(~corrupt))
     quarantine.replace(decoded.frame.where(corrupt))
     decoded.discard()

@@ -8,11 +8,13 @@ from tagtide.jobs import avro_layout
 from tagtide.jobs.messages import republish
 from tagtide.operators.messages import decode
 from tagtide.plans import sql
-from tagtide.plans.consumption import as_sent
+from tagtide.plans.consumption import ConsumerFolder, as_sent, captured_topic
 from tagtide.scratch import scratch_folder
 from tagtide.sources.archive import Archive
 from tagtide.sources.captures import read_capture
+from tagtide.sources.old_archive import OldArchive
 from tagtide.sources.topic import FileTopic
+from tagtide.streaming.consumer import ARCHIVE_FOLDER, consumer_sinks
 
 SCAN_SINCE_MS = epoch_ms("2024-01-15 10:30")
 
@@ -43,13 +45,25 @@ WIRE_ROUNDTRIP_SQL = """
 
 
 def avro_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive in the old layout, and return the written datums as hex."""
-    exported = avro_layout.export_old_layout(read_capture(spark, data_dir, "archive_records"), scratch_folder(spark))
+    """Export the archive as Avro files in the old layout, and return the written datums as hex."""
+    exported = OldArchive(spark, f"{scratch_folder(spark)}/{ARCHIVE_FOLDER}")
+    exported.export(read_capture(spark, data_dir, "archive_records"))
     return exported.read().select(
         "written_at", "timestamp_ms", F.hex("timestamp").alias("timestamp_hex"), F.hex("hashtags").alias("hashtags_hex")
     )
 
 
+def stream_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic into Avro files in the old layout, and return the records that these decode to."""
+    folder = ConsumerFolder(spark)
+    archive = OldArchive(spark, folder.archive.path)
+    folder.run.execute(consumer_sinks(captured_topic(data_dir).subscribe(spark), archive))
+    return as_sent(avro_layout.decode_old_layout(archive.read_numbered()))
+
+
+STREAM_AVRO_ARCHIVE_SQL = f"SELECT timestamp_ms AS timestamp, hashtags FROM {sql.TWEETS}"
+
+
 def avro_archive_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the old layout, and return the typed records together with the corrupt rows' ids."""
     folder = scratch_folder(spark)

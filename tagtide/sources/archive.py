@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.functions.event_time import END_OF_TIME_MS, HOUR_MS, day_name, day_name_of, to_ms, to_utc, utc_now
+from tagtide.sources.files import data_source
 from tagtide.sources.sinks import file_sink
 from tagtide.sources.table import Table, Version
 
@@ -52,7 +53,7 @@ class Archive:
 
     def appended_after(self, packed: Version) -> DataFrame:
         """The appended records that a version of the packed part does not cover."""
-        appended = self.spark.read.format(self.file_format).schema(_SCHEMA).load(self.path)
+        appended = self.spark.read.format(data_source(self.file_format)).schema(_SCHEMA).load(self.path)
         until_ms = packed.marks.get("packed_until_ms")
         if until_ms is not None:
             # A file is never older than its batch, so the first test skips covered files unopened.

@@ -38,7 +38,7 @@ def stream_files(
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = path.rpartition("/")
         path = f"{files.literal_path(folder)}{slash}{{{files.literal_path(name)}}}"
-    return spark.readStream.format(file_format).schema(schema).options(**limit).load(path)
+    return spark.readStream.format(files.data_source(file_format)).schema(schema).options(**limit).load(path)
 
 
 def stream_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark 4 ships the Avro file source, but only the separate spark-avro package gives it a short name.
+_AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -15,6 +18,11 @@ class FileInfo:
     modified_ms: int
 
 
+def data_source(file_format: str) -> str:
+    """The name under which Spark's readers and writers know a file format."""
+    return _AVRO_SOURCE if file_format == "avro" else file_format
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Hadoop would read as a glob pattern."""
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)

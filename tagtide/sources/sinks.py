@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagtide.sources.files import data_source
 from tagtide.sources.table import Table, Version
 
 CONSOLE_ROWS = 20
@@ -18,7 +19,7 @@ def file_sink(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataStreamWriter:
     """Append to a folder exactly once. Spark's readers see only the files of committed batches."""
-    return rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)
+    return rows.writeStream.format(data_source(file_format)).partitionBy(*partition_by).option("path", path)
 
 
 def console_sink(rows: DataFrame) -> DataStreamWriter:

@@ -49,7 +49,7 @@ class Table:
         paths = [files.literal_path(f"{self.path}/data/{folder}") for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = self.spark.read.format(files.data_source(self.file_format)).schema(self.schema)
         return reader.option("basePath", f"{self.path}/data").load(paths).select(*self.columns)
 
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> "Version":
@@ -60,7 +60,7 @@ class Table:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows into new folders that no reader sees until a version names them."""
         write = f"write=w{uuid.uuid4().hex}"
-        writer = rows.select(*self.columns).write.format(self.file_format)
+        writer = rows.select(*self.columns).write.format(files.data_source(self.file_format))
         writer.partitionBy(*self.partition_by).save(f"{self.path}/data/{write}")
         return self._find_folders(write)
 

@@ -1,5 +1,9 @@
 """The old archive layout. The corrupt datums are made up for the tests."""
 
+import random
+from io import BytesIO
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,7 +13,10 @@ from tagtide.functions import avro
 from tagtide.jobs import avro_layout
 from tagtide.plans.archive import avro_archive_migrate, avro_archive_write
 from tagtide.sources.archive import Archive
-from tests.support import assert_rows, captured, frame, records, tuples
+from tagtide.sources.old_archive import OldArchive
+from tagtide.streaming.consumer import consumer_sinks
+from tagtide.streaming.runner import StreamRun
+from tests.support import MONDAY, MessageLog, assert_rows, captured, frame, message, records, tuples
 
 TIMESTAMP_SCHEMA = '["long","null"]'
 HASHTAGS_SCHEMA = '[{"type":"array","items":["string","null"]},"null"]'
@@ -34,6 +41,7 @@ DATUMS = {
     ("0002", "0002000100"): CORRUPT,
     ("0002", "00020400"): CORRUPT,
     ("0002", "00020002FF00"): CORRUPT,
+    ("0002", "00 04 0002C3 0002A9 00"): CORRUPT,
     ("0002", "00FEFFFFFFFFFFFFFF7F02"): CORRUPT,
 }
 
@@ -44,7 +52,46 @@ def encoded(rows):
 
 
 def decoded(datums):
-    return datums.select(avro.decode_record(F.col("time"), F.col("tags")).alias("record")).select("record.*")
+    return datums.select(avro.decode_record(F.col("time"), F.col("tags")))
+
+
+def read_long(stream: BytesIO) -> int:
+    zigzag = 0
+    for shift in range(0, 70, 7):
+        (byte,) = stream.read(1)
+        zigzag |= (byte & 0x7F) << shift
+        if byte < 0x80 and zigzag < 1 << 64:
+            return (zigzag >> 1) ^ -(zigzag & 1)
+    raise ValueError("more than 64 bits")
+
+
+def read_union(stream: BytesIO, read_value):
+    return read_value(stream) if [1, 0].index(read_long(stream)) else None
+
+
+def read_string(stream: BytesIO) -> str:
+    size = read_long(stream)
+    if not 0 <= size <= len(stream.getvalue()) - stream.tell():
+        raise ValueError("length out of range")
+    return stream.read(size).decode()
+
+
+def read_list(stream: BytesIO) -> list:
+    items = []
+    while count := read_long(stream):
+        if count < 0:
+            read_long(stream)
+        items += [read_union(stream, read_string) for _ in range(abs(count))]
+    return items
+
+
+def decoded_byte_by_byte(time: bytes, tags: bytes) -> tuple:
+    streams = BytesIO(time), BytesIO(tags)
+    try:
+        values = read_union(streams[0], read_long), read_union(streams[1], read_list)
+    except ValueError:
+        return CORRUPT
+    return CORRUPT if any(stream.read() for stream in streams) else (*values, False)
 
 
 def test_known_encodings(spark):
@@ -62,6 +109,28 @@ def test_valid_and_corrupt_datums(spark):
     assert dict(zip(DATUMS, tuples(decoded(frame(spark, rows, "time binary, tags binary"))), strict=True)) == DATUMS
 
 
+def test_damaged_datums_decode_as_they_do_byte_by_byte(spark):
+    rng = random.Random(11)
+
+    def damaged(column: int) -> bytes:
+        datum = bytearray.fromhex(rng.choice([pair[column] for pair in DATUMS if pair[column]]))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            place = rng.randrange(len(datum) + 1)
+            datum[place : place + rng.randrange(2)] = rng.choices(b"\0\0\1\2\2\3\4a\x80\xa9\xc3\xff", k=rng.randrange(3))
+        return bytes(datum)
+
+    rows = [(damaged(0), damaged(1)) for _ in range(30_000)]
+    expected = [decoded_byte_by_byte(*row) for row in rows]
+    assert 1000 < expected.count(CORRUPT) < 29_000
+    assert tuples(decoded(frame(spark, rows, "time binary, tags binary").coalesce(1))) == expected
+
+
+@pytest.mark.parametrize("row", [(b"", b""), (None, None), (b"\x02", b"\x00\x00")])
+def test_a_batch_without_any_tag(spark, row):
+    expected = (None, None, False) if row[0] is None else decoded_byte_by_byte(*row)
+    assert tuples(decoded(frame(spark, [row], "time binary, tags binary"))) == [expected]
+
+
 RECORD = st.tuples(st.none() | st.integers(-(2**63), 2**63 - 1), st.none() | st.lists(st.none() | st.text()))
 
 
@@ -106,3 +175,18 @@ def test_a_second_migration_leaves_the_same_outputs(spark, tmp_path):
         avro_layout.migrate_old_layout(old_records, archive, quarantine)
         assert_rows(archive.read().select("record_id", "timestamp_ms", "hashtags"), [(0, 1, None), (1, 1, None)])
         assert_rows(quarantine.read(), [broken])
+
+
+def test_a_consumer_writes_avro_files_that_migrate_to_its_records(spark, tmp_path):
+    log, old = MessageLog(spark, tmp_path / "topic"), OldArchive(spark, f"{tmp_path}/old")
+    for value in (message(MONDAY, ["é", None]), message(MONDAY, ["é", None]), None):
+        log.send((MONDAY, value))
+        StreamRun(f"{tmp_path}/checkpoints").execute(consumer_sinks(log.stream(), old))
+    header = next(tmp_path.glob("old/*.avro")).read_bytes()
+    fields = b'[{"name":"timestamp","type":["bytes","null"]},{"name":"hashtags","type":["bytes","null"]}]'
+    assert header.startswith(b"Obj\x01") and fields in header
+
+    archive, quarantine = Archive(spark, f"{tmp_path}/archive"), avro_layout.corrupt_rows(spark, f"{tmp_path}/corrupt")
+    avro_layout.migrate_old_layout(old.read_numbered(), archive, quarantine)
+    assert_rows(archive.read().select("timestamp_ms", "hashtags"), [(MONDAY, ["é", None])] * 2 + [(None, None)])
+    assert archive.read().select("record_id").distinct().count() == 3

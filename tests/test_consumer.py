@@ -130,7 +130,7 @@ def test_readers_see_only_committed_batches(tmp_path, log, run, archive):
     assert_rows(archive.read().select("hashtags"), [(["committed"],)])
 
 
-@pytest.mark.parametrize("file_format", ["orc", "json"])
+@pytest.mark.parametrize("file_format", ["avro", "orc", "json"])
 def test_the_file_format_is_an_option(spark, tmp_path, log, run, file_format):
     archive = Archive(spark, f"{tmp_path}/hashtags", file_format)
     log.send((MONDAY, message(MONDAY, [None, "é"])), (MONDAY, message(-1, [])), (MONDAY, None))

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, final_plan_text, plan_text, settin
 PLANS = plans.catalog()
 WITH_STATEMENT = [name for name, plan in PLANS.items() if plans.statement_of(plan)]
 WITHOUT_STATEMENT = [name for name in PLANS if name not in WITH_STATEMENT]
+DECODING_AVRO = ["stream_avro_archive"]
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +22,9 @@ def empty_dir(tmp_path_factory) -> str:
 def test_plan_matches_its_statement(spark, data_dir, name):
     result = PLANS[name](spark, data_dir)
     assert_matches_sql(result, plans.statement_of(PLANS[name]), data_dir)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan_text(result)
+    assert plan_text(result).count("EvalPython") == (name in DECODING_AVRO)
 
 
 @pytest.mark.parametrize("name", WITH_STATEMENT)
