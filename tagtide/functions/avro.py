@@ -44,15 +44,11 @@ def encode_hashtags(tags: Column) -> Column:
 def decode_record(timestamp_datum: Column, hashtags_datum: Column) -> Column:
     """Generator of one (timestamp_ms, hashtags, corrupt) per row. If either datum is broken, both fields are null."""
     decoded = F.arrow_udf(_decode_batch, _DECODED)(timestamp_datum, hashtags_datum)
-
-    def checked(record: Column) -> Column:
-        tags = record["hashtags"].cast("array<string>")
-        corrupt = record["malformed"] | ~F.is_valid_utf8(F.concat_ws(" ", tags))
-        fields = {"timestamp_ms": record["timestamp_ms"], "hashtags": tags}
-        sound = (F.when(~corrupt, value).alias(name) for name, value in fields.items())
-        return F.struct(*sound, corrupt.alias("corrupt"))
-
-    return F.inline(F.transform(F.array(decoded), checked))
+    tags = decoded["hashtags"].cast("array<string>")
+    corrupt = decoded["malformed"] | ~F.is_valid_utf8(F.concat_ws(" ", tags))
+    fields = {"timestamp_ms": decoded["timestamp_ms"], "hashtags": tags}
+    sound = (F.when(~corrupt, value).alias(name) for name, value in fields.items())
+    return F.inline(F.array(F.struct(*sound, corrupt.alias("corrupt"))))
 
 
 def _varint_hex(number: Column, max_bytes: int) -> Column:

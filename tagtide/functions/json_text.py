@@ -1,5 +1,7 @@
 """Strict JSON reading on top of `from_json`, and the JSON form of a topic message."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,32 +10,32 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+_WHITE_SPACE = " \t\r\n"
 _WHOLE_PART = r"(?U)\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
 
 
-def json_object(text: Column, data_type: str) -> Column:
-    """Generator of one value per row: the text as `data_type`, null unless it is one whole JSON object.
+def json_object(text: Column, data_type: str, extract: Callable[[Column], Column]) -> Column:
+    """Generator of one value per row: what `extract` makes of the text, read as `data_type`.
 
-    A field of the wrong type is null and leaves the other fields intact. `from_json` reports that
-    in the same way as broken syntax, so the few texts it complains about are read a second time
-    without any field, where only syntax can fail.
+    The value is null unless the text is one whole JSON object. A field of the wrong type is null
+    and leaves the other fields intact. `from_json` reports that in the same way as broken syntax,
+    so the few texts it complains about are read again without any field, where only syntax can fail.
 
-    This is a generator because Catalyst copies an ordinary expression into every filter on its
-    fields, which would parse each text several times.
+    This is a generator because Catalyst copies an ordinary expression into every filter on it,
+    which would parse and extract each text several times.
     """
 
-    def checked(typed: Column) -> Column:
-        bare = _read_enclosed(text, "struct<>")
-        well_formed = typed["complaint"].isNull() | bare["complaint"].isNull()
-        return F.when(typed["end"] & (F.size(typed["body"]) == 1) & well_formed, F.get(typed["body"], 0))
-
-    return F.explode(F.transform(F.array(_read_enclosed(text, data_type)), checked))
-
+    def checked(envelope: Column) -> Column:
+        well_formed = F.from_json(envelope["complaint"], "complaint string", _STRICT)["complaint"].isNull()
+        is_whole = envelope["end"] & (F.size(envelope["body"]) == 1) & well_formed
+        return F.when(is_whole, extract(F.get(envelope["body"], 0)))
 
-def _read_enclosed(text: Column, data_type: str) -> Column:
-    """Parse inside an envelope. On its own, `from_json` ignores what follows the first value."""
-    enclosed = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
-    return F.from_json(enclosed, f"body array<{data_type}>, end boolean, complaint string", _STRICT)
+    # Failing costs the parser ten times as much as succeeding, so it is spared what cannot be an object.
+    may_be_object = F.rtrim(text, F.lit(_WHITE_SPACE)).endswith("}")
+    # Without an envelope, `from_json` would ignore whatever follows the first value.
+    enclosed = F.when(may_be_object, F.concat(F.lit('{"body":['), text, F.lit('],"end":true}')))
+    parsed = F.from_json(enclosed, f"body array<{data_type}>, end boolean, complaint string", _STRICT)
+    return F.explode(F.transform(F.array(parsed), checked))
 
 
 def utf8_text(value: Column) -> Column:
@@ -46,10 +48,14 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def lenient_integer(value: Column) -> Column:
-    """A variant as an integer: a JSON integer, or a decimal string with its fraction cut off."""
-    from_text = F.regexp_extract(value.try_cast("string"), _WHOLE_PART, 1).try_cast("long")
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), from_text)
+def whole_part(number: Column) -> Column:
+    """A decimal number in a string, without its fraction; null if there is none or it exceeds 64 bits."""
+    return F.regexp_extract(number, _WHOLE_PART, 1).try_cast("long")
+
+
+def holds_string(text: Column, key: str) -> Column:
+    """Whether a JSON object has a string under a key. Declared as a string, a number would pass for one."""
+    return F.schema_of_variant(F.from_json(text, f"{key} variant")[key]) == "STRING"
 
 
 def message_json(timestamp: Column, hashtags: Column) -> Column:

@@ -11,8 +11,9 @@ _TAG_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
 _TEXT_TAG = rf"(?:\A|[^{_TAG_CHARACTERS}])#([\p{{M}}\p{{Nd}}_]*+\p{{L}}[{_TAG_CHARACTERS}]*+)"
 _PLAIN_WORD = r"(?:\A|\s)(\p{L}++)(?=\s|\z)"
 _PIECE_WITH_HASH = r"(?:\A|\s)[^\s#]*+#\S*+"
-_LINK = r"(?U)https?://\S*+"
-_TERM = r"\p{L}[\p{L}\p{M}\p{Nd}]*+"
+_LINK = r"https?://\S*+"
+# What is to be left out is matched too, outside of the group, so that one pass over the text does all.
+_TERM = rf"{_PIECE_WITH_HASH}|{_LINK}|(\p{{L}}[\p{{L}}\p{{M}}\p{{Nd}}]*+)"
 
 
 def no_tags() -> Column:
@@ -25,12 +26,22 @@ def present(tags: Column) -> Column:
     return F.coalesce(F.array_compact(tags), no_tags())
 
 
+def has_tag(tags: Column) -> Column:
+    """Whether a list has a non-null element; never null. Unlike `exists`, this runs as generated code."""
+    return F.array_max(tags).isNotNull()
+
+
 def tag_set(tags: Column) -> Column:
     """The distinct non-null elements of a list, in code point order; empty for a null list."""
     without_null = F.array_except(tags, F.array(F.lit(None).cast("string")))
     return F.coalesce(F.sort_array(without_null), no_tags())
 
 
+def and_null(texts: Column) -> Column:
+    """A list with a null added. When it is exploded and counted, the null's count is that of the rows."""
+    return F.array_append(texts, F.lit(None).cast("string"))
+
+
 def entity_texts() -> Column:
     """The hashtag texts in a decoded post's `entities`, as they are, nulls included."""
     return F.col("entities.hashtags.text")
@@ -58,14 +69,11 @@ def text_tags(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The distinct pieces between ASCII white space that are all letters, in lower case."""
-    return _distinct_lower(F.regexp_extract_all(text, F.lit(_PLAIN_WORD), 1))
+    words = F.regexp_extract_all(text, F.lit(_PLAIN_WORD), 1)
+    return F.coalesce(F.array_distinct(F.transform(words, lower_case)), no_tags())
 
 
 def terms_without_tags(text: Column) -> Column:
     """The distinct lower-case words of a text, leaving out links and every piece that holds '#'."""
-    prose = F.regexp_replace(F.regexp_replace(text, _PIECE_WITH_HASH, " "), _LINK, " ")
-    return _distinct_lower(F.regexp_extract_all(prose, F.lit(_TERM), 0))
-
-
-def _distinct_lower(words: Column) -> Column:
-    return F.coalesce(F.array_distinct(F.transform(words, lower_case)), no_tags())
+    terms = F.regexp_extract_all(lower_case(text), F.lit(_TERM), 1)
+    return F.coalesce(F.array_except(terms, F.array(F.lit(""))), no_tags())

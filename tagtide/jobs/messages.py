@@ -32,7 +32,7 @@ class Backfill:
 
     def read(self) -> DataFrame:
         """(lang, timestamp, hashtags), with the timestamp as the text that the post stated."""
-        message = F.from_json("value", schemas.SENT_MESSAGE_JSON)
+        message = F.from_json("value", schemas.MESSAGE_JSON)
         return self.table.read().select("lang", message.alias("message")).select("lang", "message.*")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.event_time import DAY_MS, HOUR_MS
 from tagtide.learning.linear import fit_least_squares, fit_log_odds
 from tagtide.operators.ranking import top_k
-from tagtide.operators.skew import lookup_join
+from tagtide.operators.skew import before_expanding, lookup_join
 from tagtide.operators.trends import LIST_LENGTH, window_counts, with_window_start
 from tagtide.scratch import materialize
 
@@ -46,10 +46,9 @@ def _with_history(hourly: DataFrame) -> DataFrame:
     """One row per hour and recently used tag, with its counts in each stretch."""
     age = F.col("age")
     sums = (F.sum(F.when(age.between(*ages), F.col("n")).otherwise(0)).alias(name) for name, ages in _STRETCHES.items())
-    partitions = int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Partitioned by tag beforehand, the 25 copies of each count are summed without a shuffle.
     return (
-        hourly.repartition(partitions, "hashtag")
+        before_expanding(hourly, "hashtag")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(24))))
         .groupBy((F.col("start_ms") + age * HOUR_MS).alias("start_ms"), "hashtag")
         .agg(*sums)

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import no_tags, terms_without_tags
-from tagtide.operators.posts import dated_posts
-from tagtide.operators.ranking import top_k
-from tagtide.operators.skew import lookup_join
+from tagtide.functions.text import no_tags
+from tagtide.learning.words import word_tag_counts, worded_posts
+from tagtide.operators.ranking import in_rank_order, top_k
+from tagtide.operators.skew import before_expanding, lookup_join
 from tagtide.operators.trends import total_counts
 from tagtide.scratch import Stored, materialize
 
@@ -33,31 +33,19 @@ class TagSuggester:
 
         A pairing seen in fewer than `min_posts` posts or `min_share` of them is taken for chance.
         """
-        tagged = posts.where(F.size("hashtags") > 0)
-        # Each word also counts under the null tag, which gives its own posts in the same pass.
-        counts = materialize(
-            tagged.select(F.explode("words").alias("word"), "hashtags")
-            .select("word", F.explode(F.array_append("hashtags", F.lit(None).cast("string"))).alias("hashtag"))
-            .groupBy("word", "hashtag")
-            .agg(F.count("*").alias("posts"))
-            .where(F.col("posts") >= min_posts)
-        )
-        is_word_total = F.col("hashtag").isNull()
-        totals = counts.where(is_word_total).select("word", F.col("posts").alias("word_posts"))
         share = F.col("posts") / (F.col("word_posts") + _PRIOR_POSTS)
         votes = (
-            lookup_join(counts.frame.where(~is_word_total), totals, ["word"], weight="word_posts")
+            word_tag_counts(posts, min_posts)
             .where(share >= min_share)
             .select("word", "hashtag", (share * _FULL_VOTE).cast("long").alias("vote"))
         )
-        popular = total_counts(tagged).orderBy(F.desc("n"), "hashtag").limit(SUGGESTIONS).collect()
+        popular = total_counts(posts).orderBy(F.desc("n"), "hashtag").limit(SUGGESTIONS).collect()
         return cls(materialize(votes), [row["hashtag"] for row in popular])
 
     def suggest(self, posts: DataFrame) -> DataFrame:
         """Add `suggestions`, best first, to rows with a unique `post_id` and their `words`."""
-        partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Partitioned by post beforehand, votes from a broadcast model are summed without a shuffle.
-        posts = posts.repartition(partitions, "post_id")
+        posts = before_expanding(posts, "post_id")
         tallies = (
             lookup_join(posts.select("post_id", F.explode("words").alias("word")), self.votes, ["word"])
             .groupBy("post_id", "hashtag")
@@ -66,7 +54,7 @@ class TagSuggester:
         voted = (
             top_k(tallies, SUGGESTIONS, within=["post_id"], by="votes")
             .groupBy("post_id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "hashtag")))["hashtag"].alias("voted"))
+            .agg(in_rank_order(F.col("hashtag")).alias("voted"))
         )
         in_order = F.array_union(F.coalesce("voted", no_tags()), F.lit(self.popular).cast("array<string>"))
         return (
@@ -76,11 +64,6 @@ class TagSuggester:
         )
 
 
-def worded_posts(posts: DataFrame) -> DataFrame:
-    """One row per dated post with its `hashtags` and the `words` of its text around them."""
-    return dated_posts(posts, "post_text").withColumn("words", terms_without_tags(F.col("post_text"))).drop("post_text")
-
-
 def evaluate_suggestions(posts: DataFrame, split_ms: int) -> DataFrame:
     """Learn from the posts before `split_ms`, suggest tags for the rest, and mark the hits."""
     worded = materialize(worded_posts(posts)).frame

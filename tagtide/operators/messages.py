@@ -1,33 +1,37 @@
 """Topic messages to records and back. Every function works on batches and on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions.event_time import is_dated, utc_now
-from tagtide.functions.json_text import json_object, lenient_integer, message_json, utf8_text
+from tagtide.functions.json_text import holds_string, json_object, message_json, utf8_text, whole_part
+from tagtide.functions.text import has_tag
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add `timestamp_ms`, `hashtags` and `defect` to each message. What is unreadable becomes null.
 
+    The time is a JSON integer, or a decimal number in a string, whose fraction is cut off.
     `defect` is null for a sound message, else the first of 'empty', 'not_object', 'no_hashtags' and
     'bad_timestamp' that applies. A message without a time is sound: the producer sends those.
     """
     value, record = F.col("msg_value"), F.col("record")
-    states_a_time = record["timestamp"].isNotNull() & ~F.is_variant_null(record["timestamp"])
-    has_tag = F.exists(record["hashtags"], lambda tag: tag.isNotNull())
+    text = utf8_text(value)
+
+    def typed(message: Column) -> Column:
+        stated = message["timestamp"]
+        ms = F.when(~stated.contains(".") | holds_string(text, "timestamp"), whole_part(stated))
+        return F.struct(ms.alias("ms"), message["hashtags"].alias("tags"), stated.isNotNull().alias("states_a_time"))
+
     defect = (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
         .when(record.isNull(), "not_object")
-        .when(~has_tag.eqNullSafe(True), "no_hashtags")
-        .when(states_a_time & ~is_dated(F.col("timestamp_ms")).eqNullSafe(True), "bad_timestamp")
+        .when(~has_tag(record["tags"]), "no_hashtags")
+        .when(record["states_a_time"] & ~is_dated(record["ms"]).eqNullSafe(True), "bad_timestamp")
     )
-    return (
-        messages.select("*", json_object(utf8_text(value), schemas.MESSAGE_JSON).alias("record"))
-        .withColumns({"timestamp_ms": lenient_integer(record["timestamp"]), "hashtags": record["hashtags"]})
-        .withColumn("defect", defect)
-        .drop("record")
+    return messages.withColumn("record", json_object(text, schemas.MESSAGE_JSON, typed)).select(
+        *messages.columns, record["ms"].alias("timestamp_ms"), record["tags"].alias("hashtags"), defect.alias("defect")
     )
 
 

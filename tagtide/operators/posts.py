@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import DAY_MS, floor_ms, ms_from_digits
 from tagtide.functions.text import (
+    and_null,
     entity_texts,
     language_or_unknown,
     plain_words,
@@ -129,7 +130,7 @@ def keywords(posts: DataFrame, length: int = LIST_LENGTH, words: int = 5) -> Dat
         .agg(F.collect_list("hashtag").alias("trends"), F.sum("n").alias("posts"))
     )
     # Each word also counts under the null tag, which gives its posts of the day in the same pass.
-    counted_under = F.array_append(F.array_intersect("hashtags", "trends"), F.lit(None).cast("string"))
+    counted_under = and_null(F.array_intersect("hashtags", "trends"))
     counts = (
         lookup_join(_with_day(dated_posts(posts, "post_text")), trends, ["start_ms"], weight="posts")
         .select("start_ms", counted_under.alias("hashtags"), "post_text")

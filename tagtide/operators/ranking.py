@@ -29,3 +29,9 @@ def top_k(
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate: the value with the greatest count, the least such value on ties."""
     return F.min(F.struct((-F.col(count)).alias("fewness"), F.col(value).alias("value")))["value"]
+
+
+def in_rank_order(value: Column) -> Column:
+    """Aggregate over the rows of one top-k list: their non-null values, best first."""
+    ranked = F.when(value.isNotNull(), F.struct("rank", value.alias("value")))
+    return F.sort_array(F.collect_list(ranked))["value"]

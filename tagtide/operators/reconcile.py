@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import day_name
-from tagtide.operators.skew import lookup_join, with_position
+from tagtide.operators.skew import before_expanding, lookup_join, with_position
 from tagtide.scratch import Stored, materialize
 
 _COPIES_PER_ROW = 10_000
@@ -72,9 +72,9 @@ def _deletes(documents: DataFrame, surplus: Stored) -> DataFrame:
 def _inserts(short: DataFrame) -> DataFrame:
     # One content can lack a great many copies, so they are dealt out in chunks before they are made.
     last, chunk = F.col("archived"), F.col("chunk")
+    chunks = short.withColumn("chunk", F.explode(F.sequence(F.col("stored") + 1, last, F.lit(_COPIES_PER_ROW))))
     return (
-        short.withColumn("chunk", F.explode(F.sequence(F.col("stored") + 1, last, F.lit(_COPIES_PER_ROW))))
-        .repartition(int(short.sparkSession.conf.get("spark.sql.shuffle.partitions")), "content", chunk)
+        before_expanding(chunks, "content", chunk)
         .withColumn("copy", F.explode(F.sequence(chunk, F.least(chunk + (_COPIES_PER_ROW - 1), last))))
         .select(F.lit("insert").alias("action"), "content", "copy")
     )

@@ -15,6 +15,16 @@ _HOT_KEY_ROWS = 10_000
 _MIN_SALTS = 64
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def before_expanding(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows by key that are about to be multiplied. Spark would size the tasks by what they are now."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def fits_broadcast(lookup: Stored) -> bool:
     """Whether a result's measured, uncompressed size allows a copy on every executor."""
     limit = lookup.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES))
@@ -55,7 +65,7 @@ def salted_join(
     lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(_MIN_SALTS, shuffle_partitions(rows))
     is_hot = F.xxhash64(*on).isin(list(hot))
     # A retried task gives each row the same salt again; the partition id separates exact copies.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
