@@ -14,7 +14,7 @@ from tagtide.sources.captures import stream_feed
 from tagtide.sources.documents import open_collection
 from tagtide.sources.old_archive import OldArchive
 from tagtide.streaming.chain import Chain
-from tagtide.streaming.consumer import ARCHIVE_FOLDER, consumer_sinks, subscribe
+from tagtide.streaming.consumer import ARCHIVE_FOLDER, consumer_sinks, recovery_sinks, subscribe
 from tagtide.streaming.producer import run_producer
 
 
@@ -30,8 +30,8 @@ def add_commands(commands) -> None:
     shared.add_start(parser, "latest")
     parser.add_argument("--archive-root", required=True, help=f"records go to the folder '{ARCHIVE_FOLDER}' in it")
     shared.add_archive_format(parser)
-    parser.add_argument("--old-layout", action="store_true", help="archive as Avro files with each field a datum")
-    parser.add_argument("--store", help="the document store: a MongoDB connection string or a folder")
+    shared.add_old_layout(parser)
+    shared.add_store(parser)
     parser.add_argument("--quarantine", help="set broken messages aside here instead of keeping them as nulls")
     parser.add_argument("--progress", help="record here which offsets each batch took")
     shared.add_stream_run(parser)
@@ -60,6 +60,11 @@ def add_commands(commands) -> None:
     parser.add_argument("--since", type=shared.moment, help="only records from this event time on")
     shared.add_topic(parser)
 
+    parser = shared.add_command(commands, "recover", _recover)
+    parser.add_argument("--quarantine", required=True, help="the quarantine of a consumer")
+    shared.add_topic(parser)
+    shared.add_stream_run(parser)
+
 
 def _produce(spark: SparkSession, options: Namespace) -> None:
     """Turn the feed's tagged posts into messages on a topic; rejected lines go to TOPIC.rejects."""
@@ -73,9 +78,8 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     archive = Archive(spark, f"{options.archive_root.rstrip('/')}/{ARCHIVE_FOLDER}", options.archive_format)
     if options.recompute is not None:
         shared.require(options, "trend_table")
-        if options.old_layout:
-            raise shared.UsageError("trends are computed from typed records; run migrate-avro first")
-        TrendTable(spark, options.trend_table, options.window, options.length).recompute(archive, options.recompute)
+        table = TrendTable(spark, options.trend_table, options.window, options.length)
+        table.recompute(shared.record_source(archive, options), options.recompute)
         return
     if options.old_layout:
         archive = OldArchive(spark, archive.path)
@@ -107,3 +111,8 @@ def _validate_feed(spark: SparkSession, options: Namespace) -> None:
 def _republish(spark: SparkSession, options: Namespace) -> None:
     """Send archived records to a topic again, for a new consumer."""
     republish(shared.archive(spark, options).read(options.since), shared.topic(options))
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Send the old-form messages that a consumer has set aside to a topic, in today's form."""
+    shared.stream_run(options).execute(recovery_sinks(spark, options.quarantine, shared.topic(options)))

@@ -3,18 +3,30 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.cli import options as shared
 from tagtide.jobs import avro_layout
 from tagtide.jobs.compaction import TARGET_FILE_BYTES, compact_archive
 from tagtide.jobs.store_repair import repair_store
-from tagtide.sources.documents import FileCollection
+from tagtide.operators.delivery import consumer_lag
+from tagtide.sources.documents import FileCollection, open_collection
 from tagtide.sources.old_archive import OldArchive
+from tagtide.sources.table import unused_folders
 from tagtide.streaming.counts import DailyCounts
 
 
 def add_commands(commands) -> None:
+    parser = shared.add_command(commands, "lag", _lag)
+    shared.add_topic(parser)
+    shared.add_archive(parser)
+    shared.add_store(parser)
+    shared.add_result(parser)
+
+    parser = shared.add_command(commands, "list-unused", _list_unused)
+    parser.add_argument("--table", required=True, help="a table's folder, which holds 'data' and 'versions'")
+
     parser = shared.add_command(commands, "compact-archive", _compact_archive)
     shared.add_archive(parser)
     parser.add_argument(
@@ -45,6 +57,20 @@ def add_commands(commands) -> None:
     parser.add_argument("--quarantine", required=True, help="table for the corrupt rows")
 
 
+def _lag(spark: SparkSession, options: Namespace) -> None:
+    """Show how many of a topic's messages each sink of the consumer has yet to take."""
+    sinks = {"archive": shared.archive(spark, options).read()}
+    if options.store:
+        sinks["store"] = open_collection(spark, options.store).read()
+    shared.deliver(consumer_lag(shared.topic(options).read(spark), sinks).orderBy(F.desc("waiting")), options)
+
+
+def _list_unused(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of a table that no longer belong to it. Run it while no job writes to the table."""
+    for folder in unused_folders(spark, options.table):
+        print(folder)
+
+
 def _compact_archive(spark: SparkSession, options: Namespace) -> None:
     """Pack the small files that streaming leaves into few files per event day."""
     compact_archive(shared.archive(spark, options), options.target_file_mb << 20)

@@ -7,14 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.event_time import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
+from tagtide.jobs.avro_layout import DecodedArchive
+from tagtide.jobs.trend_table import RecordSource
 from tagtide.operators.feed import DEFAULT_LANGUAGE
 from tagtide.operators.trends import LIST_LENGTH
 from tagtide.sources.archive import Archive
+from tagtide.sources.old_archive import OldArchive
 from tagtide.sources.topic import DEFAULT_TOPIC, FileTopic, KafkaTopic, Topic
 from tagtide.streaming.consumer import START_POSITIONS
 from tagtide.streaming.runner import StreamRun
 
 _UNITS_MS = {"ms": 1, "s": 1000, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
+DURATION = re.compile(rf"([0-9]+)({'|'.join(_UNITS_MS)})")
 
 
 class UsageError(Exception):
@@ -41,7 +45,7 @@ def moment(text: str) -> int:
 
 def duration(text: str) -> int:
     """A span such as 90s, 15m, 1h or 2d, in milliseconds."""
-    match = re.fullmatch(rf"([0-9]+)({'|'.join(_UNITS_MS)})", text)
+    match = DURATION.fullmatch(text)
     if not match:
         raise ArgumentTypeError(f"{text!r} is no duration such as 15m, 1h or 2d")
     return int(match[1]) * _UNITS_MS[match[2]]
@@ -108,6 +112,19 @@ def archive(spark: SparkSession, options: Namespace) -> Archive:
     return Archive(spark, options.archive, options.archive_format)
 
 
+def add_old_layout(parser: ArgumentParser) -> None:
+    parser.add_argument("--old-layout", action="store_true", help="the archive is Avro files with each field a datum")
+
+
+def record_source(archive: Archive, options: Namespace) -> RecordSource:
+    """The archive, or what its folder decodes to if it is in the old layout."""
+    return DecodedArchive(OldArchive(archive.spark, archive.path).read_datums()) if options.old_layout else archive
+
+
+def add_store(parser: ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--store", required=required, help="the document store: a MongoDB URI or a folder")
+
+
 def add_list_shape(parser: ArgumentParser, window: str) -> None:
     parser.add_argument("--window", type=duration, default=window, help="window width (default: %(default)s)")
     parser.add_argument("--length", type=int, default=LIST_LENGTH, help="tags per list (default: %(default)s)")

@@ -1,15 +1,16 @@
 """Commands that compute, track and show trends."""
 
-import inspect
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tagtide import plans, schemas
+from tagtide import schemas
 from tagtide.cli import options as shared
 from tagtide.jobs.daily_counts import MergedCounts
+from tagtide.jobs.trend_documents import publish_trends
 from tagtide.jobs.trend_table import TrendTable
 from tagtide.sources.captures import stream_files
+from tagtide.sources.documents import FileListCollection, open_list_collection
 from tagtide.streaming.consumer import subscribe
 from tagtide.streaming.counts import AllTimeTotals, DailyCounts, HeavyHitters
 from tagtide.streaming.posts import LivePosts, UniquePosts
@@ -19,6 +20,7 @@ _COUNT_TRACKERS = {"daily-counts": DailyCounts, "totals": AllTimeTotals, "heavy-
 _WINDOW_TRACKERS = {"closed-hours": ClosedWindows, "spikes": SpikeAlerts, "sliding": SlidingLists, "sessions": Sessions}
 _STORED_RESULTS = {
     "trends": TrendTable,
+    "trend-documents": FileListCollection,
     "merged-counts": MergedCounts,
     **_COUNT_TRACKERS,
     **_WINDOW_TRACKERS,
@@ -30,11 +32,18 @@ _STORED_RESULTS = {
 def add_commands(commands) -> None:
     parser = shared.add_command(commands, "trends", _trends)
     shared.add_archive(parser)
+    shared.add_old_layout(parser)
     parser.add_argument("--trend-table", required=True, help="table to write")
     shared.add_list_shape(parser, window="1h")
     scope = parser.add_mutually_exclusive_group()
     shared.add_recompute(scope)
     scope.add_argument("--as-of", type=shared.moment, help="use only what had been archived before this time")
+    scope.add_argument("--refresh", action="store_true", help="only recompute the days that have gained records")
+
+    parser = shared.add_command(commands, "publish-trends", _publish_trends)
+    parser.add_argument("--trend-table", required=True, help="the table that 'trends' writes")
+    shared.add_store(parser, required=True)
+    parser.add_argument("--since", type=shared.moment, default=0, help="only windows that start at this time or later")
 
     parser = shared.add_command(commands, "merge-counts", _merge_counts)
     shared.add_archive(parser)
@@ -86,21 +95,24 @@ def add_commands(commands) -> None:
     parser.add_argument("--path", required=True, help="where the result is kept")
     shared.add_result(parser)
 
-    parser = shared.add_command(commands, "report", _report)
-    parser.add_argument("plan", nargs="?", choices=plans.catalog(), metavar="PLAN", help="leave out to list them")
-    parser.add_argument("--data-dir", help="folder of captured tables")
-    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
-    shared.add_result(parser)
-
 
 def _trends(spark: SparkSession, options: Namespace) -> None:
     """Compute each window's most used hashtags from the archive and store them as the trend table."""
     table = TrendTable(spark, options.trend_table, options.window, options.length)
     archive = shared.archive(spark, options)
-    if options.recompute is None:
-        table.compute(archive, options.as_of)
+    if options.old_layout and (options.refresh or options.as_of is not None):
+        raise shared.UsageError("the old layout does not tell when a record was archived; run migrate-avro first")
+    if options.refresh:
+        table.refresh(archive)
+    elif options.recompute is None:
+        table.compute(shared.record_source(archive, options), options.as_of)
     else:
-        table.recompute(archive, options.recompute)
+        table.recompute(shared.record_source(archive, options), options.recompute)
+
+
+def _publish_trends(spark: SparkSession, options: Namespace) -> None:
+    """Copy the trend table to the document store, as one document per window."""
+    publish_trends(TrendTable(spark, options.trend_table), open_list_collection(spark, options.store), options.since)
 
 
 def _merge_counts(spark: SparkSession, options: Namespace) -> None:
@@ -145,22 +157,3 @@ def _serve(spark: SparkSession, options: Namespace) -> None:
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Show or export what another command has stored."""
     shared.deliver(_STORED_RESULTS[options.kind](spark, options.path).read(), options)
-
-
-def _report(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the ready-made analyses over a folder of captured tables."""
-    if options.plan is None:
-        for name, plan in sorted(plans.catalog().items()):
-            print(f"{name:26}{inspect.getdoc(plan)}")
-        return
-    shared.require(options, "data_dir")
-    plan = plans.catalog()[options.plan]
-    shared.deliver(plan(spark, options.data_dir, **dict(_parameter(plan, text) for text in options.set)), options)
-
-
-def _parameter(plan: plans.Plan, assignment: str) -> tuple[str, int | str]:
-    name, _, value = assignment.partition("=")
-    known = dict(list(inspect.signature(plan).parameters.items())[2:])
-    if name not in known:
-        raise shared.UsageError(f"{plan.__name__} has no parameter {name!r}; it has: {', '.join(known) or 'none'}")
-    return name, shared.moment(value) if known[name].annotation is int else value

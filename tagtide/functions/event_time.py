@@ -29,6 +29,11 @@ def is_dated(ms: Column) -> Column:
     return (ms >= 0) & (ms < END_OF_TIME_MS)
 
 
+def if_dated(ms: Column) -> Column:
+    """A stated event time if it can be believed, else null."""
+    return F.when(is_dated(ms), ms)
+
+
 def floor_ms(ms: Column, width_ms: int, origin_ms: int = 0) -> Column:
     """The start of the window of the given width that holds a moment."""
     return ms - F.pmod(ms - origin_ms if origin_ms else ms, F.lit(width_ms))
@@ -74,6 +79,11 @@ def day_name(ms: Column) -> Column:
     return F.when(is_dated(ms), utc_date(ms).cast("string")).otherwise(UNDATED)
 
 
+def iso_text(utc: Column) -> Column:
+    """A UTC timestamp without zone in ISO 8601. `date_format` would pass it through the session's zone."""
+    return F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def ms_from_digits(text: Column) -> Column:
     """A post's stated time: the number if the text is 1 to 13 ASCII digits, else null."""
     return F.when(text.rlike(r"\A[0-9]{1,13}\z"), text.try_cast("long"))

@@ -1,4 +1,6 @@
-"""Migrates the old archive layout, in which each field of a record is its own Avro datum."""
+"""Reads and migrates the old archive layout, in which each field of a record is its own Avro datum."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.functions import avro
 from tagtide.scratch import materialize
-from tagtide.sources.archive import Archive
+from tagtide.sources.archive import Archive, dated_since
 from tagtide.sources.table import Table
 
 _DATUMS = ("timestamp_avro", "hashtags_avro")
@@ -22,6 +24,21 @@ def decode_old_layout(old_records: DataFrame) -> DataFrame:
     return old_records.select("*", avro.decode_record(*map(F.col, _DATUMS)))
 
 
+@dataclass(frozen=True)
+class DecodedArchive:
+    """Rows of datums, read as the records that they hold, so that trends need not wait for a migration.
+
+    The old layout has no day folders, so every read decodes all rows. Corrupt ones give no record.
+    """
+
+    old_records: DataFrame
+
+    def read(self, since_ms: int | None = None) -> DataFrame:
+        """All sound records, or the dated ones from an event time on."""
+        records = decode_old_layout(self.old_records).where(~F.col("corrupt")).select("timestamp_ms", "hashtags")
+        return records if since_ms is None else records.where(dated_since(since_ms))
+
+
 def migrate_old_layout(old_records: DataFrame, archive: Archive, quarantine: Table) -> None:
     """Load the sound rows into a typed archive and the others into the quarantine, decoding once."""
     corrupt = F.col("corrupt")

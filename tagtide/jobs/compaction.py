@@ -1,11 +1,14 @@
 """Packs the small files that streaming leaves in the archive into few files per day."""
 
-from pyspark.sql import DataFrame
+import math
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import day_name
-from tagtide.jobs.daily_counts import days_in
-from tagtide.scratch import materialize, row_bytes
+from tagtide.scratch import row_bytes
 from tagtide.sources.archive import Archive, end_of_writing
 
 TARGET_FILE_BYTES = 512 << 20
@@ -19,26 +22,35 @@ def compact_archive(archive: Archive, target_file_bytes: int = TARGET_FILE_BYTES
     """
     current = archive.packed.current()
     appended = archive.appended_after(current).withColumn("day", day_name(F.col("timestamp_ms")))
-    until_ms = end_of_writing(appended)
-    if until_ms is None:
+    appended_days = _measure_days(appended)
+    if not appended_days:
         return
-    repacked = current.folders_of("day", days_in(appended)) if current.folders else []
-    records = appended.unionByName(archive.packed.read(repacked))
+    repacked = current.folders_of("day", (row["day"] for row in appended_days))
+    packed = archive.packed.read(repacked)
 
-    files_needed = F.ceil(F.sum(row_bytes(records)) / target_file_bytes)
-    days = materialize(
-        records.groupBy("day").agg(F.count("*").alias("count"), files_needed.alias("files")), files=F.sum("files")
-    )
-    # Rows are dealt out by their place in the scan, so copies of one record are spread as well.
-    file_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("files"))
-    dealt = records.join(F.broadcast(days.frame), "day").withColumn("file", file_number)  # One row per day.
-    staged = archive.packed.stage(dealt.repartition(days.metrics["files"], "day", "file"))
+    expected, sizes = Counter(), Counter()
+    for row in appended_days + _measure_days(packed):
+        expected[row["day"]] += row["records"]
+        sizes[row["day"]] += row["bytes"]
+    files_by_day = {day: math.ceil(size / target_file_bytes) for day, size in sizes.items()}
+    staged = archive.packed.stage(_one_task_per_file(appended.unionByName(packed), files_by_day))
 
-    expected, written = _counts(days.frame), _counts(archive.packed.read(staged).groupBy("day").count())
-    if written != expected:
+    if dict(archive.packed.read(staged).groupBy("day").count().collect()) != expected:
         raise RuntimeError(f"compaction of {archive.path} changed record counts; readers keep the old files")
-    current.commit(staged, replacing=repacked, marks={"packed_until_ms": until_ms})
+    current.commit(staged, repacked, marks={"packed_until_ms": max(row["until_ms"] for row in appended_days)})
+
 
+def _measure_days(records: DataFrame) -> list[Row]:
+    """One row per day folder; the calendar bounds their number."""
+    figures = F.count("*").alias("records"), F.sum(row_bytes(records)).alias("bytes")
+    return records.groupBy("day").agg(*figures, end_of_writing().alias("until_ms")).collect()
 
-def _counts(days: DataFrame) -> dict[str, int]:
-    return dict(days.select("day", "count").collect())
+
+def _one_task_per_file(records: DataFrame, files_by_day: dict[str, int]) -> DataFrame:
+    """Deal each day's rows out by their place in the scan, so that copies of one record are spread as well."""
+    plan = pa.table({"day": list(files_by_day), "files": list(files_by_day.values())})
+    return (
+        records.join(F.broadcast(records.sparkSession.createDataFrame(plan)), "day")
+        .withColumn("file", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("files")))
+        .repartition(sum(files_by_day.values()), "day", "file")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.event_time import DAY_MS, day_name
 from tagtide.operators.trends import window_counts, with_window_start
 from tagtide.scratch import cached
-from tagtide.sources.archive import Archive, end_of_writing, written_between
+from tagtide.sources.archive import Archive, end_of_writing
 from tagtide.sources.table import Table
 
 DAILY_COUNTS = "window_start timestamp_ntz, hashtag string, n bigint, day string"
@@ -18,16 +18,14 @@ def count_by_day(records: DataFrame) -> DataFrame:
     return with_window_start(window_counts(records, DAY_MS).withColumn("day", day_name(F.col("start_ms"))))
 
 
-def days_in(rows: DataFrame) -> list[str]:
-    """The day folders that rows belong to; the calendar bounds their number."""
-    return [row["day"] for row in rows.select("day").distinct().collect()]
-
-
 class MergedCounts:
+    """Each tag's count per event day, in one folder per day."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, DAILY_COUNTS, ["day"])
 
     def read(self) -> DataFrame:
+        """(window_start, hashtag, n)."""
         return self.table.read().drop("day")
 
     def merge(self, archive: Archive, until_ms: int | None = None) -> None:
@@ -37,12 +35,12 @@ class MergedCounts:
         been merged is published with the counts, so no repetition or crash counts a record twice.
         """
         current = self.table.current()
-        fresh = archive.read().where(written_between(current.marks.get("merged_until_ms"), until_ms))
-        reached_ms = end_of_writing(fresh)
+        fresh = archive.written(current.marks.get("merged_until_ms"), until_ms)
+        reached_ms = fresh.agg(end_of_writing()).first()[0]
         if reached_ms is None:
             return
         with cached(count_by_day(fresh)) as added:
-            touched = current.folders_of("day", days_in(added))
+            touched = current.folders_touched_by(added)
             merged = added.unionByName(self.table.read(touched)).groupBy(*DAILY_KEYS).agg(F.sum("n").alias("n"))
             current.publish(merged, replacing=touched, marks={"merged_until_ms": reached_ms})
 

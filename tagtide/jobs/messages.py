@@ -50,6 +50,7 @@ class FeedQuarantine:
         return routed.drop("raw_line")
 
     def read(self) -> DataFrame:
+        """(line_id, reason, raw_line)."""
         return self.table.read()
 
 

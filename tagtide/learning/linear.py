@@ -18,10 +18,13 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept and one coefficient per named feature."""
+
     intercept: float
     coefficients: Mapping[str, float] = field(default_factory=dict)
 
     def score(self, features: Mapping[str, Column]) -> Column:
+        """The model as a column expression, which needs neither vectors nor a UDF."""
         terms = (coefficient * features[name] for name, coefficient in self.coefficients.items())
         return sum(terms, F.lit(self.intercept))
 

@@ -1,17 +1,17 @@
-"""Audits of the way from producer to archive: failed sends, lost messages and late records."""
+"""Audits of the way from producer to sinks: failed sends, and messages that are lost, repeated or waiting."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.event_time import HOUR_MS, MINUTE_MS, floor_ms, to_ms
-from tagtide.operators.skew import lookup_join, with_preceding_max
+from tagtide.functions.event_time import HOUR_MS, floor_ms, to_ms, to_utc
+from tagtide.operators.messages import decode
+from tagtide.operators.skew import lookup_join, with_position
 from tagtide.operators.trends import with_window_start
 
 ADDRESS = ("topic", "msg_partition", "msg_offset")
-DELAYS_MINUTES = (0, 1, 10, 60, 360, 1440)
 
 # Offsets are compared within blocks of 2^16, those blocks within blocks of 2^40, and then the rest.
 _BLOCK_BITS = (16, 40)
@@ -19,9 +19,44 @@ _BLOCK_BITS = (16, 40)
 
 def delivery_summary(reports: DataFrame) -> DataFrame:
     """Per hour: the distinct delivery reports by success or kind of error, and their share."""
+    counts = _hourly_outcomes(reports)
+    totals = counts.groupBy("start_ms").agg(F.sum("reports").alias("total"))
+    return with_window_start(
+        counts.join(F.broadcast(totals), "start_ms")  # One row per hour in which a producer ran.
+        .withColumn("share", F.col("reports") / F.col("total"))
+        .drop("total")
+    )
+
+
+def outages(reports: DataFrame, min_percent: int = 10, min_failures: int = 3) -> DataFrame:
+    """Each run of consecutive hours in which `min_percent` of the sends failed, and at least `min_failures`."""
+    failures, total = F.col("failures"), F.col("reports")
+    bad_hours = (
+        _hourly_outcomes(reports)
+        .groupBy("start_ms")
+        .agg(F.sum(total).alias("reports"), F.sum(F.when(F.col("failed"), total)).alias("failures"))
+        .where((failures >= min_failures) & (100 * failures >= min_percent * total))
+    )
+    return (
+        with_position(bad_hours, "position", within=[], order_by="start_ms")
+        # Within a run, the hour and the number of bad hours before it advance together.
+        .groupBy((F.col("start_ms") - F.col("position") * HOUR_MS).alias("run"))
+        .agg(
+            to_utc(F.min("start_ms")).alias("first_hour"),
+            F.count("*").alias("hours"),
+            F.sum(total).alias("reports"),
+            F.sum(failures).alias("failures"),
+            F.max(failures / total).alias("worst_share"),
+        )
+        .drop("run")
+    )
+
+
+def _hourly_outcomes(reports: DataFrame) -> DataFrame:
+    """(start_ms, failed, kind, reports). A report that was logged twice counts once."""
     failed = ~F.col("outcome").eqNullSafe("success")
     error_kind = F.nullif(F.trim(F.substring_index("error_text", ":", 1)), F.lit(""))
-    counts = (
+    return (
         reports.distinct()
         .groupBy(
             floor_ms(to_ms(F.col("logged_at")), HOUR_MS).alias("start_ms"),
@@ -30,12 +65,6 @@ def delivery_summary(reports: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("reports"))
     )
-    totals = counts.groupBy("start_ms").agg(F.sum("reports").alias("total"))
-    return with_window_start(
-        counts.join(F.broadcast(totals), "start_ms")  # One row per clock hour.
-        .withColumn("share", F.col("reports") / F.col("total"))
-        .drop("total")
-    )
 
 
 def loss_audit(reports: DataFrame, messages: DataFrame) -> DataFrame:
@@ -99,30 +128,45 @@ def _gaps_between(stretches: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def lateness_profile(
-    records: DataFrame, delays_minutes: Sequence[int] = DELAYS_MINUTES, max_lead_ms: int = 5 * MINUTE_MS
-) -> DataFrame:
-    """How many archived records a watermark with each delay would have treated as late.
+def resends(messages: DataFrame) -> DataFrame:
+    """The sound, timed messages that a topic holds more than once, byte for byte, and when they were sent.
 
-    A batch's mark is the greatest event time of all earlier batches. Records that claim to be from
-    more than `max_lead_ms` in the future are left out, as one of them would make all others late.
+    Messages carry no id, so the consumer counts every copy. Only the repeated values are decoded.
     """
-    ms = F.col("timestamp_ms")
-    used = records.where(ms.between(0, to_ms(F.col("written_at")) + max_lead_ms)).select("written_at", ms)
-    batches = used.groupBy("written_at").agg(F.max(ms).alias("newest"), F.count("*").alias("size"))
-    marks = with_preceding_max(batches, "mark", value="newest", order_by="written_at")
-    late = [
-        F.struct(
-            F.lit(minutes).cast("long").alias("delay_minutes"),
-            F.count_if(ms < F.col("mark") - minutes * MINUTE_MS).alias("late_records"),
-        )
-        for minutes in delays_minutes
-    ]
+    repeated = (
+        messages.groupBy("topic", "msg_value")
+        .agg(F.count("*").alias("copies"), F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
+        .where(F.col("copies") > 1)
+    )
+    timed = decode(repeated).where(F.col("defect").isNull() & F.col("timestamp_ms").isNotNull())
+    return timed.select("topic", "timestamp_ms", "hashtags", "copies", "first_at", "last_at")
+
+
+def consumer_lag(messages: DataFrame, sinks: Mapping[str, DataFrame]) -> DataFrame:
+    """Per sink and partition of one topic: the last offset that it holds, and the messages waiting after it.
+
+    It goes by what the sinks hold, not by their checkpoints, and counts messages, not offsets, so
+    gaps in the log do not pass for lag.
+    """
+    held = reduce(
+        DataFrame.union,
+        (rows.select(F.lit(name).alias("sink"), "msg_partition", "msg_offset") for name, rows in sinks.items()),
+    )
+    offset = F.col("msg_offset")
+    last_held = (F.max(F.when(F.col("sink") == name, offset)) for name in sinks)
+    positions = held.groupBy("msg_partition").agg(F.array(*last_held).alias("positions"))
+    places = (
+        F.struct(F.lit(name).alias("sink"), F.get("positions", place).alias("position"))
+        for place, name in enumerate(sinks)
+    )
+    is_waiting = F.col("position").isNull() | (offset > F.col("position"))
     return (
-        lookup_join(used, marks, ["written_at"], weight="size")
-        .agg(F.count("*").alias("records"), F.array(*late).alias("late"))
-        .select("records", F.inline("late"))
-        .select(
-            "delay_minutes", "records", "late_records", F.try_divide("late_records", "records").alias("late_share")
+        lookup_join(messages.select("msg_partition", offset, "sent_at"), positions, ["msg_partition"], "left")
+        .select("*", F.inline(F.array(*places)))
+        .groupBy("sink", "msg_partition", "position")
+        .agg(
+            F.max(offset).alias("end_offset"),
+            F.count_if(is_waiting).alias("waiting"),
+            F.min(F.when(is_waiting, F.col("sent_at"))).alias("waiting_since"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.functions.event_time import is_dated, utc_now
+from tagtide.functions.event_time import is_dated, to_ms, utc_now
 from tagtide.functions.json_text import holds_string, json_object, message_json, utf8_text, whole_part
 from tagtide.functions.text import has_tag
 
@@ -55,6 +55,20 @@ def decode_old_form(messages: DataFrame) -> DataFrame:
     )
 
 
+def recover_old_form(messages: DataFrame) -> DataFrame:
+    """The records that old-form messages stand for. As they state no time, their send time is taken.
+
+    A list that is sound JSON is read as such, which keeps escapes and commas within a tag right.
+    """
+    as_object = F.concat(F.lit('{"hashtags":'), F.col("msg_value").cast("string"), F.lit("}"))
+    return (
+        decode_old_form(messages)
+        .withColumn("parsed", json_object(as_object, schemas.MESSAGE_JSON, lambda message: message["hashtags"]))
+        .select(to_ms(F.col("sent_at")).alias("timestamp_ms"), F.coalesce("parsed", "hashtags").alias("hashtags"))
+        .where(has_tag(F.col("hashtags")))
+    )
+
+
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """Per partition: the offsets that the messages span, their number and the newest send time."""
     return messages.groupBy("msg_partition").agg(

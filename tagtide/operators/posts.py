@@ -30,20 +30,19 @@ def tagged(posts: DataFrame) -> DataFrame:
 
 def dated_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per post with a readable time: post_id, timestamp_ms, its set of hashtags, `columns`."""
-    return _dated_rows(posts, *columns).distinct()
-
-
-def _dated_rows(posts: DataFrame, *columns: str) -> DataFrame:
-    return posts.select(
+    rows = posts.select(
         "post_id",
         ms_from_digits(F.col("timestamp_ms")).alias("timestamp_ms"),
         tag_set(entity_texts()).alias("hashtags"),
         *columns,
-    ).where(F.col("timestamp_ms").isNotNull())
+    )
+    return rows.where(F.col("timestamp_ms").isNotNull()).distinct()
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("start_ms", floor_ms(F.col("timestamp_ms"), DAY_MS)).drop("timestamp_ms")
+def posts_by_day(posts: DataFrame, *columns: str) -> DataFrame:
+    """The dated posts with the `start_ms` of their day in place of their time."""
+    day = floor_ms(F.col("timestamp_ms"), DAY_MS)
+    return dated_posts(posts, *columns).withColumn("start_ms", day).drop("timestamp_ms")
 
 
 def trends_by_language(posts: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -52,35 +51,6 @@ def trends_by_language(posts: DataFrame, length: int = LIST_LENGTH) -> DataFrame
     return with_window_start(top_k(window_counts(records, DAY_MS, "lang"), length, within=["lang", "start_ms"]))
 
 
-def trends_by_authors(posts: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The tags that lead a day by posts or by distinct authors, with their exact place in both orders.
-
-    A tag pushed by one account can stand millions of places down by authors. That place is found by
-    counting the tags ahead of each of the few leaders, which needs no sort of a whole day.
-    """
-    figures = materialize(
-        window_counts(dated_posts(posts, "author_id"), DAY_MS, "author_id")
-        .groupBy("start_ms", "hashtag")
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("*").alias("authors"),
-            (F.max("n") / F.sum("n")).alias("top_author_share"),
-        )
-    ).frame
-    leaders = top_k(figures, length).union(top_k(figures, length, by="authors")).drop("rank").distinct()
-    rivals = figures.select("start_ms", F.struct("hashtag", "n", "authors").alias("rival"))
-
-    def place_by(measure: str):
-        own, other = F.col(measure), F.col("rival")[measure]
-        return F.count_if((other > own) | ((other == own) & (F.col("rival.hashtag") <= F.col("hashtag"))))
-
-    return with_window_start(
-        lookup_join(rivals, leaders, ["start_ms"])
-        .groupBy(*figures.columns)
-        .agg(place_by("authors").alias("author_rank"), place_by("n").alias("post_rank"))
-    )
-
-
 def counts_after_deletes(parsed_lines: DataFrame) -> DataFrame:
     """Per day and tag: the posts in a parsed feed, those that a notice deletes, and the rest."""
     is_notice = F.col("route") == "control"
@@ -132,7 +102,7 @@ def keywords(posts: DataFrame, length: int = LIST_LENGTH, words: int = 5) -> Dat
     # Each word also counts under the null tag, which gives its posts of the day in the same pass.
     counted_under = and_null(F.array_intersect("hashtags", "trends"))
     counts = (
-        lookup_join(_with_day(dated_posts(posts, "post_text")), trends, ["start_ms"], weight="posts")
+        lookup_join(posts_by_day(posts, "post_text"), trends, ["start_ms"], weight="posts")
         .select("start_ms", counted_under.alias("hashtags"), "post_text")
         .select("start_ms", "hashtags", F.explode(plain_words(F.col("post_text"))).alias("word"))
         .select("start_ms", F.explode("hashtags").alias("hashtag"), "word")
@@ -150,7 +120,7 @@ def keywords(posts: DataFrame, length: int = LIST_LENGTH, words: int = 5) -> Dat
 
 def top_posts(posts: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each daily trend's most reposted post. Texts are fetched for the winners only."""
-    tag_uses = materialize(uses(_with_day(dated_posts(posts)))).frame
+    tag_uses = materialize(uses(posts_by_day(posts))).frame
     trends = top_k(tag_uses.groupBy("start_ms", "hashtag").agg(F.count("*").alias("n")), length).drop("rank")
     reposts = (
         posts.where(F.col("repost_of").isNotNull())

@@ -8,7 +8,7 @@ results show it as `window_start`.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.event_time import DAY_MS, HOUR_MS, floor_ms, is_dated, periods, to_utc
+from tagtide.functions.event_time import DAY_MS, HOUR_MS, floor_ms, if_dated, is_dated, periods, to_utc
 from tagtide.functions.text import lower_case
 from tagtide.operators.ranking import most_frequent, top_k
 
@@ -41,7 +41,7 @@ def occurrences(records: DataFrame) -> DataFrame:
     return (
         records.select(
             ms,
-            to_utc(F.when(is_dated(ms), ms)).alias("event_time"),
+            to_utc(if_dated(ms)).alias("event_time"),
             F.posexplode("hashtags").alias("position", "hashtag"),
         )
         .where(F.col("hashtag").isNotNull())

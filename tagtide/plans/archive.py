@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.event_time import epoch_ms
+from tagtide.functions.event_time import DAY_MS, epoch_ms
 from tagtide.jobs import avro_layout
 from tagtide.jobs.messages import republish
+from tagtide.jobs.trend_table import TrendTable
 from tagtide.operators.messages import decode
 from tagtide.plans import sql
 from tagtide.plans.consumption import ConsumerFolder, as_sent, captured_topic
@@ -20,7 +21,10 @@ SCAN_SINCE_MS = epoch_ms("2024-01-15 10:30")
 
 
 def persisted_scan(spark: SparkSession, data_dir: str, since_ms: int = SCAN_SINCE_MS) -> DataFrame:
-    """Store the records in day folders, and read those from a moment on without opening earlier days."""
+    """Store the records in day folders, and read those from a moment on without opening earlier days.
+
+    One row per dated record: its `day`, timestamp_ms and hashtags. The bound is exact, not rounded.
+    """
     archive = Archive(spark, scratch_folder(spark))
     archive.load(read_capture(spark, data_dir, "archive_records"))
     return archive.read(since_ms).select(F.col("day").try_cast("date").alias("day"), "timestamp_ms", "hashtags")
@@ -32,7 +36,11 @@ PERSISTED_SCAN_SQL = f"""
 
 
 def wire_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the archive to a topic, and return each message with what decoding it gives."""
+    """Republish the archive to a topic, and return each message with what decoding it gives.
+
+    Records with an empty or null list are not sent. For all others, `timestamp` and `hashtags` come back from
+    the JSON text in `value` exactly as they were.
+    """
     topic = FileTopic(f"{scratch_folder(spark)}/topic")
     republish(read_capture(spark, data_dir, "archive_records"), topic)
     return as_sent(decode(topic.read(spark)).withColumn("value", F.col("msg_value").cast("string")), "value")
@@ -45,7 +53,10 @@ WIRE_ROUNDTRIP_SQL = """
 
 
 def avro_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as Avro files in the old layout, and return the written datums as hex."""
+    """Export the archive as Avro files in the old layout, and return the written datums as hex.
+
+    One row per record. A null field stays a null column rather than becoming a datum.
+    """
     exported = OldArchive(spark, f"{scratch_folder(spark)}/{ARCHIVE_FOLDER}")
     exported.export(read_capture(spark, data_dir, "archive_records"))
     return exported.read().select(
@@ -58,17 +69,31 @@ def stream_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ConsumerFolder(spark)
     archive = OldArchive(spark, folder.archive.path)
     folder.run.execute(consumer_sinks(captured_topic(data_dir).subscribe(spark), archive))
-    return as_sent(avro_layout.decode_old_layout(archive.read_numbered()))
+    return as_sent(avro_layout.decode_old_layout(archive.read_datums()))
 
 
 STREAM_AVRO_ARCHIVE_SQL = f"SELECT timestamp_ms AS timestamp, hashtags FROM {sql.TWEETS}"
 
 
 def avro_archive_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the old layout, and return the typed records together with the corrupt rows' ids."""
+    """Migrate the old layout, and return the typed records together with the corrupt rows' ids.
+
+    A row is `corrupt` if either datum is no complete, valid value. It then goes to a quarantine with its bytes,
+    and both of its fields are null here.
+    """
     folder = scratch_folder(spark)
     archive, quarantine = Archive(spark, f"{folder}/archive"), avro_layout.corrupt_rows(spark, f"{folder}/corrupt")
     avro_layout.migrate_old_layout(read_capture(spark, data_dir, "avro_records"), archive, quarantine)
     sound = as_sent(archive.read(), "record_id").withColumn("corrupt", F.lit(False))
     corrupt = quarantine.read().select("record_id", F.lit(True).alias("corrupt"))
     return sound.unionByName(corrupt, allowMissingColumns=True)
+
+
+def avro_archive_trends(spark: SparkSession, data_dir: str, width_ms: int = DAY_MS) -> DataFrame:
+    """Store the daily trend lists of an archive in the old layout without migrating it, and return them.
+
+    One row per day and place on its top ten. Corrupt rows count nowhere.
+    """
+    table = TrendTable(spark, scratch_folder(spark), width_ms)
+    table.compute(avro_layout.DecodedArchive(read_capture(spark, data_dir, "avro_records")))
+    return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.jobs.store_repair import repair_store
-from tagtide.operators import delivery, reconcile
+from tagtide.operators import delivery, lateness, reconcile
 from tagtide.plans import sql
 from tagtide.scratch import scratch_folder
 from tagtide.sources.captures import read_capture
@@ -11,7 +11,10 @@ from tagtide.sources.documents import FileCollection
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producers' delivery reports per hour, by success and kind of error."""
+    """The producers' delivery reports per hour, by success and kind of error.
+
+    The `kind` of an error is its text up to the first colon. A report that was logged twice counts once.
+    """
     return delivery.delivery_summary(read_capture(spark, data_dir, "delivery_reports"))
 
 
@@ -23,8 +26,31 @@ DELIVERY_SUMMARY_SQL = """
     FROM (SELECT DISTINCT * FROM delivery_reports) GROUP BY window_start, failed, kind"""
 
 
+def delivery_outages(spark: SparkSession, data_dir: str, min_percent: int = 10) -> DataFrame:
+    """The runs of hours in which a tenth of the sends failed, whose trends therefore rest on too few posts.
+
+    One row per outage: its `first_hour` and length in `hours`, its `reports` and `failures`, and the failure
+    share of its worst hour.
+    """
+    return delivery.outages(read_capture(spark, data_dir, "delivery_reports"), min_percent)
+
+
+DELIVERY_OUTAGES_SQL = """
+    WITH bad AS (
+        SELECT date_trunc('hour', logged_at) AS hour, count(*) AS sends,
+            count(*) FILTER (outcome <> 'success') AS failed
+        FROM (SELECT DISTINCT * FROM delivery_reports) GROUP BY ALL HAVING failed >= 3 AND 10 * failed >= sends),
+    starts AS (SELECT hour AS first_hour FROM bad WHERE hour - INTERVAL 1 HOUR NOT IN (SELECT hour FROM bad))
+    SELECT first_hour, count(*) AS hours, sum(sends)::BIGINT AS reports, sum(failed)::BIGINT AS failures,
+        max(failed / sends) AS worst_share
+    FROM bad ASOF JOIN starts ON hour >= first_hour GROUP BY ALL"""
+
+
 def delivery_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that were acknowledged but are not in the log, and logged ones that nobody reported."""
+    """Messages that were acknowledged but are not in the log, and logged ones that nobody reported.
+
+    One row per such address. `finding` is 'lost' or 'unreported', and `seen_at` is when the other side saw it.
+    """
     reports = read_capture(spark, data_dir, "delivery_reports")
     return delivery.loss_audit(reports, read_capture(spark, data_dir, "topic_messages"))
 
@@ -42,7 +68,11 @@ DELIVERY_LOSS_AUDIT_SQL = """
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets that are missing from each partition of the message log."""
+    """The runs of offsets that are missing from each partition of the message log.
+
+    One row per gap, with its first and last offset, how many are `missing`, and the send times of the messages
+    around it, which tell when the loss happened.
+    """
     return delivery.offset_gaps(read_capture(spark, data_dir, "topic_messages"))
 
 
@@ -53,9 +83,26 @@ TOPIC_OFFSET_GAPS_SQL = """
     QUALIFY missing > 0"""
 
 
+def topic_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that were sent more than once, and so count more than once towards trends.
+
+    One row per repeated value with a time and a tag: its `copies`, and when the first and the last were sent.
+    """
+    return delivery.resends(read_capture(spark, data_dir, "topic_messages"))
+
+
+TOPIC_RESENDS_SQL = f"""
+    SELECT topic, timestamp_ms, hashtags, count(*) AS copies, min(sent_at) AS first_at, max(sent_at) AS last_at
+    FROM {sql.MESSAGES} WHERE {sql.IS_DATED} AND list_count(hashtags) > 0
+    GROUP BY topic, msg_value, timestamp_ms, hashtags HAVING copies > 1"""
+
+
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each watermark delay would treat as late, to choose one for streaming."""
-    return delivery.lateness_profile(read_capture(spark, data_dir, "archive_records"))
+    """How many records each watermark delay would treat as late, to choose one for streaming.
+
+    One row per delay from 0 minutes to a day: all `records`, the `late_records` among them, and their share.
+    """
+    return lateness.lateness_profile(read_capture(spark, data_dir, "archive_records"))
 
 
 LATENESS_PROFILE_SQL = """
@@ -69,8 +116,40 @@ LATENESS_PROFILE_SQL = """
     LEFT JOIN marked ON mark - timestamp_ms > delay_minutes * 60000 GROUP BY delay_minutes"""
 
 
+def trend_list_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much late records still change an hour's trend list, to choose when to publish and to recompute.
+
+    One row per day and waiting time after an hour's end: the day's `lists` and those that were settled by then,
+    and their `entries` and those already known.
+    """
+    return lateness.list_stability(read_capture(spark, data_dir, "archive_records"))
+
+
+TREND_LIST_STABILITY_SQL = f"""
+    WITH waited AS (
+        SELECT epoch_ms(timestamp_ms // {sql.HOUR} * {sql.HOUR}) AS window_start, hashtag, written_at,
+            unnest([0, 1, 10, 60, 360, 1440])::BIGINT AS delay_minutes
+        FROM {sql.uses(where=sql.IS_DATED)}),
+    counted AS (
+        SELECT window_start, delay_minutes, hashtag, count(*) AS n,
+            count(*) FILTER (date_trunc('ms', written_at) <= window_start + to_minutes(60 + delay_minutes)) AS early_n
+        FROM waited GROUP BY window_start, delay_minutes, hashtag),
+    listed AS (
+        SELECT window_start, delay_minutes, list(hashtag ORDER BY n DESC, hashtag)[:10] AS final,
+            coalesce((list(hashtag ORDER BY early_n DESC, hashtag) FILTER (early_n > 0))[:10], []) AS early
+        FROM counted GROUP BY window_start, delay_minutes)
+    SELECT window_start::DATE AS day, delay_minutes, count(*) AS lists,
+        count(*) FILTER (early = final) AS settled_lists, sum(len(final))::BIGINT AS entries,
+        sum(len(list_intersect(early, final)))::BIGINT AS known_entries
+    FROM listed GROUP BY ALL"""
+
+
 def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer's two sinks day by day: what the document store lacks or holds too often."""
+    """The consumer's two sinks day by day: what the document store lacks or holds too often.
+
+    Records are matched by content. One row per event day with the rows on each side, those `missing` from the
+    store, and its `surplus`.
+    """
     records = read_capture(spark, data_dir, "archive_records")
     return reconcile.daily_differences(records, read_capture(spark, data_dir, "store_documents"))
 
@@ -86,7 +165,11 @@ SINK_RECONCILIATION_SQL = f"""
 
 
 def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the document store as the archive says it should be, and return the changes made."""
+    """Write the document store as the archive says it should be, and return the changes made.
+
+    One row per document inserted or deleted. What only the store has is kept once, and a second repair finds
+    nothing to do.
+    """
     records = read_capture(spark, data_dir, "archive_records")
     documents = read_capture(spark, data_dir, "store_documents")
     return repair_store(records, FileCollection(spark, scratch_folder(spark)), documents)

@@ -19,6 +19,7 @@ REPLAY_BATCHES = 3
 
 
 def captured_topic(data_dir: str) -> FileTopic:
+    """The captured message log, as the topic 'tweets'."""
     return FileTopic(capture_path(data_dir, "topic_messages"))
 
 
@@ -43,7 +44,11 @@ class ConsumerFolder:
 
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of every topic as a typed record, with nulls for what is unreadable."""
+    """Every message of every topic as a typed record, with nulls for what is unreadable.
+
+    One row per message with its address, `timestamp` and `hashtags`. The two fields are read independently, so
+    a bad time does not cost the tags.
+    """
     return as_sent(decode(read_capture(spark, data_dir, "topic_messages")), "topic", "msg_partition", "msg_offset")
 
 
@@ -52,7 +57,10 @@ PARSE_RECORDS_SQL = f"""
 
 
 def legacy_string_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag lists of old-form messages, which are a bracketed list instead of a record."""
+    """The tag lists of old-form messages, which are a bracketed list instead of a record.
+
+    Brackets, quotes and spaces are taken out and the rest is cut at commas. One row per such message.
+    """
     lists = decode_old_form(read_capture(spark, data_dir, "topic_messages"))
     return lists.select("topic", "msg_partition", "msg_offset", "hashtags")
 
@@ -65,7 +73,10 @@ LEGACY_STRING_ARRAY_SQL = r"""
 
 
 def consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the whole topic into the archive and the document store, and return what both hold."""
+    """Consume the whole topic into the archive and the document store, and return what both hold.
+
+    One row per `sink` and message. Nothing is filtered or merged, so the two sinks agree row by row.
+    """
     folder = ConsumerFolder(spark)
     messages = consumer.subscribe(spark, captured_topic(data_dir), folder.run, "earliest")
     folder.run.execute(consumer.consumer_sinks(messages, folder.archive, folder.store))
@@ -77,7 +88,11 @@ CONSUMER_JOB_SQL = f"""
 
 
 def consumer_first_start(spark: SparkSession, data_dir: str, now_ms: int = FIRST_START_MS) -> DataFrame:
-    """Start a new consumer at the latest position as of a moment, and return what it archives."""
+    """Start a new consumer at the latest position as of a moment, and return what it archives.
+
+    A partition's backlog ends at the last offset sent before the moment. Everything after that offset is
+    consumed, whatever time it states.
+    """
     folder = ConsumerFolder(spark)
     messages = consumer.subscribe(spark, captured_topic(data_dir), folder.run, "latest", now_ms)
     folder.run.execute(consumer.consumer_sinks(messages, folder.archive))
@@ -90,7 +105,10 @@ CONSUMER_FIRST_START_SQL = f"""
 
 
 def stream_persist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic into the archive, and return each record with the name of its day folder."""
+    """Consume the topic into the archive, and return each record with the name of its day folder.
+
+    A record without a believable time goes to the folder 'undated'. Each message is written exactly once.
+    """
     folder = ConsumerFolder(spark)
     folder.run.execute(consumer.consumer_sinks(captured_topic(data_dir).subscribe(spark), folder.archive))
     return as_sent(folder.archive.read(), "day")
@@ -100,7 +118,11 @@ STREAM_PERSIST_SQL = f"SELECT {sql.DAY_NAME} AS day, timestamp_ms AS timestamp,
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic's sound messages, and return the broken ones with the reason."""
+    """Archive the topic's sound messages, and return the broken ones with the reason.
+
+    The reason is 'empty', 'not_object', 'no_hashtags' or 'bad_timestamp'; `value_hex` is the message as it
+    came. No message is in both places, and none in neither.
+    """
     folder = ConsumerFolder(spark)
     quarantine = f"{folder.path}/quarantine"
     messages = captured_topic(data_dir).subscribe(spark)
@@ -120,8 +142,35 @@ MESSAGE_QUARANTINE_SQL = f"""
     FROM {sql.TWEETS} WHERE reason IS NOT NULL"""
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the old-form messages that a consumer has set aside, and return what is sent in their place.
+
+    Their tags would otherwise be missing from every trend. One row per message with a tag, timed by when it was
+    sent.
+    """
+    folder = ConsumerFolder(spark)
+    quarantine, recovered = f"{folder.path}/quarantine", FileTopic(f"{folder.path}/recovered")
+    folder.run.execute(consumer.consumer_sinks(captured_topic(data_dir).subscribe(spark), quarantine_path=quarantine))
+    folder.run.execute(consumer.recovery_sinks(spark, quarantine, recovered))
+    return as_sent(decode(recovered.read(spark)))
+
+
+QUARANTINE_RECOVERY_SQL = f"""
+    WITH old_form AS (
+        SELECT sent_at, try(decode(msg_value)) AS text, hashtags AS pieces
+        FROM ({LEGACY_STRING_ARRAY_SQL}) JOIN topic_messages USING (topic, msg_partition, msg_offset)
+        WHERE topic = 'tweets')
+    SELECT epoch_ms(date_trunc('ms', sent_at)) AS timestamp,
+        CASE WHEN json_valid(text) THEN json_extract_string(text, '$[*]') ELSE pieces END AS hashtags
+    FROM old_form WHERE list_count(hashtags) > 0"""
+
+
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic in offset order, and return which offsets each batch took from each partition."""
+    """Consume the topic in offset order, and return which offsets each batch took from each partition.
+
+    One row per batch and partition: first and last offset, `input_rows` and the newest send time. This tells
+    which batch to look into when a message went wrong.
+    """
     folder = ConsumerFolder(spark)
     progress = f"{folder.path}/progress"
     topic = captured_topic(data_dir).in_order(spark, OFFSET_ORDER, REPLAY_BATCHES)

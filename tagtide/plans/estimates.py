@@ -11,19 +11,28 @@ from tagtide.sources.table import Table
 
 
 def approx_distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per hour, and estimate the different hashtags per hour, day and week from them."""
+    """Store one sketch per hour, and estimate the different hashtags per hour, day and week from them.
+
+    `n` is a period's exact uses, and `distinct_tags` has a standard error of 0.8%.
+    """
     hourly = Table(spark, scratch_folder(spark), sketches.HOURLY_SKETCHES)
     hourly.replace(sketches.hourly_tag_sketches(read_capture(spark, data_dir, "archive_records")))
     return sketches.distinct_tags(hourly.read())
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, about how many different authors used each hashtag over the last seven days."""
+    """Day by day, about how many different authors used each hashtag over the last seven days.
+
+    `n` is the day's exact posts, and `reach` has a standard error of 0.8%.
+    """
     return sketches.reach(read_capture(spark, data_dir, "posts"))
 
 
 def approx_hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the archive, and look up in it how often the posts' hashtags have been used."""
+    """Store a sketch of the archive, and look up in it how often the posts' hashtags have been used.
+
+    An `estimate` is never too low, and hardly ever too high by more than 0.01% of all uses (`total`).
+    """
     sketch = Table(spark, scratch_folder(spark), sketches.FREQUENCY_SKETCH)
     sketch.replace(sketches.frequency_sketch(read_capture(spark, data_dir, "archive_records")))
     incoming = uses(read_capture(spark, data_dir, "posts").select(entity_texts().alias("hashtags")))
@@ -31,5 +40,9 @@ def approx_hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of the time from posting to archiving."""
+    """Daily percentiles of the time from posting to archiving.
+
+    One row per day of archiving and `percent` of 50, 90, 95 and 99. `lag_ms` is a real record's lag, whose rank
+    is off by at most 0.05% of the day's `records`.
+    """
     return sketches.lag_quantiles(read_capture(spark, data_dir, "archive_records"))

@@ -11,7 +11,11 @@ SCORES_AS_OF_MS = epoch_ms("2024-01-22")
 
 
 def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a hashtag is used far more than in its own last 24 hours."""
+    """The hours in which a hashtag is used far more than in its own last 24 hours.
+
+    `score` is how many standard deviations `n` lies above the `mean` of those hours, and is at least 3. Unlike
+    a trend list, this finds small tags that take off and passes over those that are always big.
+    """
     return history.bursts(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -29,7 +33,11 @@ HASHTAG_BURSTS_SQL = f"""
 
 
 def decayed_trend_scores(spark: SparkSession, data_dir: str, as_of_ms: int = SCORES_AS_OF_MS) -> DataFrame:
-    """Every hashtag's score at one moment, where a use counts half as much every six hours."""
+    """Every hashtag's score at one moment, where a use counts half as much every six hours.
+
+    Scores change smoothly where windows jump. One row per hashtag used by then: its uses `n`, the time of the
+    last one, and `score`.
+    """
     return history.decayed_scores(read_capture(spark, data_dir, "archive_records"), as_of_ms)
 
 
@@ -41,7 +49,10 @@ DECAYED_TREND_SCORES_SQL = f"""
 
 
 def trend_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's top ten against the day before: what entered, climbed, fell or left."""
+    """Each day's top ten against the day before: what entered, climbed, fell or left.
+
+    One row per hashtag on either list, with `rank`, `previous_rank` and the `move` between them.
+    """
     return history.rank_moves(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -56,7 +67,10 @@ TREND_RANK_MOVES_SQL = f"""
 
 
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long hashtags stay on the hourly trend list without a break."""
+    """How long hashtags stay on the hourly trend list without a break.
+
+    One row per streak: its `first_hour`, its length in `hours`, its `best_rank` and its uses `n`.
+    """
     return history.streaks(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -72,7 +86,11 @@ TREND_STREAKS_SQL = f"""
 
 
 def trend_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless hourly series for each of a day's top ten hashtags, for charts."""
+    """A gapless hourly series for each of a day's top ten hashtags, for charts.
+
+    24 rows per trend: the hour's uses `n`, the day's so far (`day_n`), and the mean of the last six hours,
+    which reaches back over midnight.
+    """
     return history.timelines(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -88,7 +106,11 @@ TREND_TIMELINES_SQL = f"""
 
 
 def hashtag_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag's first and last use, its peak hour, and when half of its uses had happened."""
+    """Each hashtag's first and last use, its peak hour, and when half of its uses had happened.
+
+    A `half_ms` close to `first_ms` marks a flash, and one in the middle a lasting tag. `active_hours` counts
+    the hours in which it was used at all.
+    """
     return history.lifecycles(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -102,7 +124,11 @@ HASHTAG_LIFECYCLE_SQL = f"""
 
 
 def hashtag_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's new hashtags, and how many of them are still used on later days."""
+    """Each day's new hashtags, and how many of them are still used on later days.
+
+    One row per `first_day` and `age_days`: the `new_tags` of that day, the `active_tags` among them at that
+    age, and their share.
+    """
     return history.retention(read_capture(spark, data_dir, "archive_records"))
 
 

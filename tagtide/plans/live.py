@@ -1,4 +1,8 @@
-"""The live trackers, run over the captured topic and posts until these are worked off."""
+"""The live trackers, run over the captured topic and posts until these are worked off.
+
+Those that keep windows or sessions accept a message only if its event time is within 30 minutes of
+its send time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +36,10 @@ def _daily_counts(spark: SparkSession, data_dir: str) -> DailyCounts:
 
 
 def stream_trends_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of daily hashtag counts current from the topic, and return it at the end."""
+    """Keep a table of daily hashtag counts current from the topic, and return it at the end.
+
+    One row per event day and hashtag. A message counts however late it comes, and a repeated batch counts once.
+    """
     return _daily_counts(spark, data_dir).read()
 
 
@@ -40,7 +47,10 @@ STREAM_TRENDS_UPSERT_SQL = f"FROM {sql.counts(sql.DAY, sql.TWEETS)}"
 
 
 def serve_trends(spark: SparkSession, data_dir: str, length: int = 3) -> DataFrame:
-    """Each day's top three hashtags, read from the count table that the stream maintains."""
+    """Each day's top three hashtags, read from the count table that the stream maintains.
+
+    The reader needs nothing but the table, and sees only the latest version of each count.
+    """
     return _daily_counts(spark, data_dir).trends(length)
 
 
@@ -48,7 +58,11 @@ SERVE_TRENDS_SQL = f"FROM {sql.top(sql.counts(sql.DAY, sql.TWEETS), 3)}"
 
 
 def stream_trends_closed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's hashtag counts, emitted once when the hour has closed."""
+    """Each hour's hashtag counts, emitted once when the hour has closed.
+
+    An hour closes when accepted messages are an hour past its end, and is never revised. Messages that are not
+    accepted go to a side output.
+    """
     hours = ClosedWindows(spark, scratch_folder(spark))
     _run(spark, hours.sinks(_as_it_arrived(spark, data_dir)))
     return hours.read()
@@ -61,7 +75,11 @@ STREAM_TRENDS_CLOSED_SQL = f"""
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each closed hour in which a hashtag's count at least tripled."""
+    """One alert for each closed hour in which a hashtag's count at least tripled.
+
+    It takes at least three uses (`n`) and three times those of the hour before (`previous_n`). As only closed
+    hours are judged, no alert is ever withdrawn.
+    """
     alerts = SpikeAlerts(spark, scratch_folder(spark))
     _run(spark, alerts.sinks(_as_it_arrived(spark, data_dir)))
     return alerts.read()
@@ -76,7 +94,10 @@ STREAM_SPIKE_ALERTS_SQL = f"""
 
 
 def stream_trends_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last hour's top five hashtags, refreshed every fifteen minutes of event time."""
+    """The last hour's top five hashtags, refreshed every fifteen minutes of event time.
+
+    One row per window and place. Open windows are listed too, and a tag that is overtaken leaves its list.
+    """
     lists = SlidingLists(spark, scratch_folder(spark))
     _run(spark, lists.sinks(_as_it_arrived(spark, data_dir)))
     return lists.read()
@@ -90,7 +111,11 @@ STREAM_TRENDS_SLIDING_SQL = f"""
 
 
 def stream_hashtag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag's stretches of activity without a pause of more than 30 minutes."""
+    """Each hashtag's stretches of activity without a pause of more than 30 minutes.
+
+    One row per session, open ones included: its first and last use, and its uses `n`. A message that comes out
+    of order can join two sessions into one.
+    """
     sessions = Sessions(spark, scratch_folder(spark))
     _run(spark, sessions.sinks(_as_it_arrived(spark, data_dir)))
     return sessions.read()
@@ -107,7 +132,10 @@ STREAM_HASHTAG_SESSIONS_SQL = f"""
 
 
 def stream_warm_start(spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS) -> DataFrame:
-    """All-time hashtag totals that start from the archive's history and continue from the topic."""
+    """All-time hashtag totals that start from the archive's history and continue from the topic.
+
+    `history_n` is the uses archived before the cutover, `live_n` those sent from then on, and `n` their sum.
+    """
     totals = AllTimeTotals(spark, scratch_folder(spark))
     totals.seed(read_capture(spark, data_dir, "archive_records"), cutover_ms)
     _run(spark, totals.sinks(captured_topic(data_dir).subscribe(spark)))
@@ -123,14 +151,21 @@ STREAM_WARM_START_SQL = f"""
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's most used hashtags, from state that does not grow with the number of tags."""
+    """The stream's most used hashtags, from state that does not grow with the number of tags.
+
+    Every tag with 0.3% of all uses (`total`) is listed and none with less than 0.25%. An `estimate` is too low
+    by at most 0.05% of the total.
+    """
     hitters = HeavyHitters(spark, scratch_folder(spark))
     _run(spark, hitters.sinks(captured_topic(data_dir).subscribe(spark)))
     return hitters.read()
 
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per tagged post, although the feed delivers some posts again."""
+    """One record per tagged post, although the feed delivers some posts again.
+
+    Posts are told apart by id, however far apart their copies arrive and across restarts.
+    """
     unique = UniquePosts(spark, scratch_folder(spark))
     _run(spark, unique.sinks(stream_capture(spark, data_dir, "posts")))
     return as_sent(unique.read(), "post_id")
@@ -142,7 +177,10 @@ STREAM_DEDUP_POSTS_SQL = f"""
 
 
 def stream_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged posts that remain when a second stream of delete notices is applied to them."""
+    """The tagged posts that remain when a second stream of delete notices is applied to them.
+
+    A notice removes its post for good, whether it arrives before the post, after it or between two copies.
+    """
     live = LivePosts(spark, scratch_folder(spark))
     _run(spark, live.sinks(stream_capture(spark, data_dir, "posts"), stream_capture(spark, data_dir, "delete_notices")))
     return live.read()

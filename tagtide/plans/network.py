@@ -17,7 +17,11 @@ _JOINT_USE = """
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often two hashtags are used together, and how far that exceeds chance."""
+    """How often two hashtags are used together, and how far that exceeds chance.
+
+    One row per pair that shares a record: those records (`together`), and their `lift`, which is 1 for tags
+    that are used independently.
+    """
     return cooccurrence.pair_lifts(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -28,7 +32,10 @@ HASHTAG_PAIRS_SQL = f"""
 
 
 def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most closely related hashtags of every hashtag."""
+    """The five most closely related hashtags of every hashtag.
+
+    `similarity` is the share of the records with either tag that have both.
+    """
     return cooccurrence.related(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -40,7 +47,11 @@ RELATED_HASHTAGS_SQL = f"""
 
 
 def hashtag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent combinations as rules: records with these one or two hashtags also carry that one."""
+    """Frequent combinations as rules: records with these one or two hashtags also carry that one.
+
+    A combination needs three records and one in 10,000 of the tagged ones. `confidence` is the share of the
+    records with the given tags that also have `hashtag`. A rule with one given tag names it twice.
+    """
     return cooccurrence.rules(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -55,15 +66,26 @@ HASHTAG_RULES_SQL = f"""
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of hashtags that are connected through any chain of joint use."""
+    """Groups of hashtags that are connected through any chain of joint use.
+
+    One row per hashtag, with its `component`, named after the first tag in it, and that component's `size`.
+    """
     return network.components(read_capture(spark, data_dir, "archive_records"))
 
 
 def hashtag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each hashtag is in the network of joint use."""
+    """How central each hashtag is in the network of joint use.
+
+    One row per linked hashtag: its `strength`, which is the sum of its links, and its weighted PageRank as
+    `score`, to within 1%.
+    """
     return network.pagerank(read_capture(spark, data_dir, "archive_records"))
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of hashtags that stand for one subject."""
+    """Communities of hashtags that stand for one subject.
+
+    One row per linked hashtag, with its `community`, named after the first tag in it, and that community's
+    `size`. Every community is connected.
+    """
     return network.communities(read_capture(spark, data_dir, "archive_records"))

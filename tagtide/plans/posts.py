@@ -1,8 +1,11 @@
-"""Trends that need whole posts: their language, author, text, reposts, replies or deletion."""
+"""Trends that need whole posts: their language, author, text, reposts, replies or deletion.
+
+A post counts once however often it was delivered, and once per tag. Reposts are posts like any other.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import posts
+from tagtide.operators import authors, posts
 from tagtide.operators.feed import parse_lines
 from tagtide.plans import sql
 from tagtide.sources.captures import read_capture
@@ -12,7 +15,11 @@ _POST_TRENDS = sql.top(sql.counts(sql.DAY, sql.DATED_POSTS))
 
 
 def trends_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily trend list of every language at once."""
+    """The daily trend list of every language at once.
+
+    One row per language, day and place on its top ten, by number of posts. A post without a language counts
+    under 'und'.
+    """
     return posts.trends_by_language(read_capture(spark, data_dir, "posts"))
 
 
@@ -24,8 +31,12 @@ TRENDS_BY_LANGUAGE_SQL = f"""
 
 
 def trends_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's hashtags ranked by distinct authors too, which exposes trends that one account pushes."""
-    return posts.trends_by_authors(read_capture(spark, data_dir, "posts"))
+    """Each day's hashtags ranked by distinct authors too, which exposes trends that one account pushes.
+
+    One row per hashtag that is in a day's top ten by `authors` or by posts, with its rank in both orders and
+    the share of its posts that come from its busiest author.
+    """
+    return authors.trends_by_authors(read_capture(spark, data_dir, "posts"))
 
 
 TRENDS_BY_AUTHORS_SQL = f"""
@@ -36,8 +47,47 @@ TRENDS_BY_AUTHORS_SQL = f"""
     GROUP BY window_start, hashtag QUALIFY least(author_rank, post_rank) <= 10"""
 
 
+def trends_without_automation(
+    spark: SparkSession, data_dir: str, daily_posts: int = authors.AUTOMATED_DAILY_POSTS
+) -> DataFrame:
+    """The daily trend lists without the accounts that post fifty times a day or more.
+
+    `n` counts the posts of all other accounts, and `automated_n` those that were left out.
+    """
+    return authors.trends_without_automation(read_capture(spark, data_dir, "posts"), daily_posts)
+
+
+TRENDS_WITHOUT_AUTOMATION_SQL = f"""
+    WITH marked AS (
+        SELECT *, count(*) OVER (PARTITION BY window_start, author_id) >= 50 AS automated FROM {_POST_DAYS}),
+    counted AS (
+        SELECT window_start, hashtag, count(*) FILTER (NOT automated) AS n, count(*) FILTER (automated) AS automated_n
+        FROM {sql.uses("marked")} GROUP BY ALL HAVING n > 0)
+    FROM {sql.top("counted")}"""
+
+
+def hashtag_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether a hashtag spreads to new authors or is only repeated by the same ones.
+
+    One row per day and hashtag: its `authors`, the `new_authors` among them, and `total_authors` so far.
+    """
+    return authors.adoption(read_capture(spark, data_dir, "posts"))
+
+
+HASHTAG_ADOPTION_SQL = f"""
+    SELECT window_start, hashtag, count(DISTINCT author_id) AS authors,
+        count(DISTINCT author_id) FILTER (window_start = first_day) AS new_authors,
+        (sum(new_authors) OVER (PARTITION BY hashtag ORDER BY window_start))::BIGINT AS total_authors
+    FROM (SELECT *, min(window_start) OVER (PARTITION BY hashtag, author_id) AS first_day FROM {sql.uses(_POST_DAYS)})
+    GROUP BY window_start, hashtag"""
+
+
 def trends_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily hashtag counts corrected by the feed's delete notices, which the producer drops."""
+    """Daily hashtag counts corrected by the feed's delete notices, which the producer drops.
+
+    One row per day and hashtag: the distinct posts that were `posted`, those `deleted` at any time, and the
+    rest as `n`.
+    """
     return posts.counts_after_deletes(parse_lines(read_capture(spark, data_dir, "feed_lines")))
 
 
@@ -53,7 +103,10 @@ TRENDS_AFTER_DELETES_SQL = f"""
 
 
 def hashtag_entity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtags that a post has only in its text, where the producer misses them, or only as entities."""
+    """Hashtags that a post has only in its text, where the producer misses them, or only as entities.
+
+    One row per post and such hashtag; `found_in` is 'text' or 'entities'.
+    """
     return posts.entity_mismatches(read_capture(spark, data_dir, "posts"))
 
 
@@ -70,7 +123,11 @@ HASHTAG_ENTITY_AUDIT_SQL = rf"""
 
 
 def trend_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words most typical of each daily trend's posts."""
+    """The five words most typical of each daily trend's posts.
+
+    A word's `score` is the trend's posts that have it (`together`), times the share which these are of all the
+    day's posts that have it (`word_posts`).
+    """
     return posts.keywords(read_capture(spark, data_dir, "posts"))
 
 
@@ -88,7 +145,10 @@ TREND_KEYWORDS_SQL = rf"""
 
 
 def trend_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most reposted post behind each daily trend."""
+    """The most reposted post behind each daily trend.
+
+    One row per day and trend, with that post's id, author, text and `reposts` of any time.
+    """
     return posts.top_posts(read_capture(spark, data_dir, "posts"))
 
 
@@ -101,7 +161,11 @@ TREND_TOP_POSTS_SQL = f"""
 
 
 def thread_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post's thread root and the root's hashtags, to which untagged replies can be credited."""
+    """Every post's thread root and the root's hashtags, to which untagged replies can be credited.
+
+    `depth` is the number of replies between the post and its root. Where replies run in a circle there is no
+    root, and all three columns are null.
+    """
     return posts.threads(read_capture(spark, data_dir, "posts"))
 
 

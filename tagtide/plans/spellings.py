@@ -7,10 +7,18 @@ from tagtide.sources.captures import read_capture
 
 
 def hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a hashtag with the preferred one, across case, accent encoding and width."""
+    """Every spelling of a hashtag with the preferred one, across case, accent encoding and width.
+
+    Spellings belong together if they are `folded` to the same text (NFKC, then lower case). `group_n` is the
+    uses of them all, and `preferred` the one used most.
+    """
     return spellings.preferred_spellings(read_capture(spark, data_dir, "archive_records"))
 
 
 def hashtag_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rare hashtags that are one typo away from a much more common one and split its count."""
+    """Rare hashtags that are one typo away from a much more common one and split its count.
+
+    Tags are compared in lower case and from five characters on. `intended` is the most used tag that is one
+    edit away and has at least five times the uses.
+    """
     return spellings.misspellings(read_capture(spark, data_dir, "archive_records"))

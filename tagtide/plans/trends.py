@@ -1,20 +1,30 @@
-"""Counts and trend lists from the captured archive and document store."""
+"""Counts and trend lists from the captured archive and document store.
+
+Each non-null element of a record's list is one use, and tags are compared exactly. Windows go by
+event time in UTC, and records without a believable time lie in none. Ties are in code point order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.event_time import DAY_MS, HOUR_MS
+from tagtide.jobs.trend_documents import publish_trends
 from tagtide.jobs.trend_table import TrendTable
 from tagtide.operators import trends
 from tagtide.plans import sql
 from tagtide.scratch import scratch_folder
 from tagtide.sources.archive import Archive
 from tagtide.sources.captures import capture_path, read_capture
+from tagtide.sources.documents import FileListCollection
 
 
 def trending_topk(
     spark: SparkSession, data_dir: str, width_ms: int = HOUR_MS, length: int = trends.LIST_LENGTH
 ) -> DataFrame:
-    """Store each hour's ten most used hashtags as the trend table, and return that table."""
+    """Store each hour's ten most used hashtags as the trend table, and return that table.
+
+    The main job. One row per window and place: window_start, hashtag, its uses `n`, and `rank` from 1. A second
+    run leaves the same table.
+    """
     table = TrendTable(spark, scratch_folder(spark), width_ms, length)
     table.compute(Archive(spark, capture_path(data_dir, "archive_records")))
     return table.read()
@@ -23,8 +33,30 @@ def trending_topk(
 TRENDING_TOPK_SQL = f"FROM {sql.top(sql.counts(sql.HOUR))}"
 
 
+def trend_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hourly trend lists to the document store, and return its documents: one per hour.
+
+    A document has the hour's start as `doc_id` and `start_ms`, and its `hashtags` and their `counts`, best
+    first, so an application gets a whole list with one lookup.
+    """
+    folder = scratch_folder(spark)
+    table, collection = TrendTable(spark, f"{folder}/trends"), FileListCollection(spark, f"{folder}/store")
+    table.compute(Archive(spark, capture_path(data_dir, "archive_records")))
+    publish_trends(table, collection)
+    return collection.read()
+
+
+TREND_DOCUMENTS_SQL = f"""
+    SELECT strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') AS doc_id, epoch_ms(window_start) AS start_ms,
+        list(hashtag ORDER BY rank) AS hashtags, list(n ORDER BY rank) AS counts
+    FROM ({TRENDING_TOPK_SQL}) GROUP BY ALL"""
+
+
 def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per use of a hashtag, the base of every trend figure."""
+    """One row per use of a hashtag, the base of every trend figure.
+
+    `position` is the place in the record's list from 0, and `event_time` is null for an undated record.
+    """
     return trends.occurrences(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -36,7 +68,10 @@ HASHTAG_OCCURRENCES_SQL = f"""
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hashtag's uses and records over the whole archive."""
+    """Every hashtag's uses and records over the whole archive.
+
+    Undated records count too. `n` includes repeats within a record, and `records` does not.
+    """
     return trends.total_and_record_counts(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -46,7 +81,10 @@ HASHTAG_COUNTS_SQL = f"""
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most used hashtags of the whole archive, with their share of all uses."""
+    """The ten most used hashtags of the whole archive, with their share of all uses.
+
+    Undated records count too. One row per `rank`, with the uses `n`.
+    """
     return trends.top_overall(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -56,7 +94,10 @@ TOP_HASHTAGS_SQL = f"""
 
 
 def trend_counts_tumbling(spark: SparkSession, data_dir: str, width_ms: int = DAY_MS) -> DataFrame:
-    """Each hashtag's uses per day of event time."""
+    """Each hashtag's uses per day of event time.
+
+    One row per window and hashtag that occurs in it. A late record counts in the day that it states.
+    """
     counts = trends.window_counts(read_capture(spark, data_dir, "archive_records"), width_ms)
     return trends.with_window_start(counts, width_ms)
 
@@ -68,7 +109,10 @@ TREND_COUNTS_TUMBLING_SQL = f"""
 def trend_counts_sliding(
     spark: SparkSession, data_dir: str, width_ms: int = 2 * DAY_MS, slide_ms: int = DAY_MS
 ) -> DataFrame:
-    """Each hashtag's uses in overlapping two-day windows that advance by a day."""
+    """Each hashtag's uses in overlapping two-day windows that advance by a day.
+
+    Every use lies in two windows, so a subject that peaks around midnight is not cut in half.
+    """
     counts = trends.sliding_counts(read_capture(spark, data_dir, "archive_records"), width_ms, slide_ms)
     return trends.with_window_start(counts, width_ms)
 
@@ -80,7 +124,10 @@ TREND_COUNTS_SLIDING_SQL = f"""
 
 
 def trend_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each hashtag's daily count rose or fell against the day before."""
+    """How much each hashtag's daily count rose or fell against the day before.
+
+    `previous_n` is the count of the calendar day directly before, or 0, and `velocity` is `n` minus that.
+    """
     return trends.velocity(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -92,7 +139,10 @@ TREND_VELOCITY_SQL = f"""
 
 
 def trending_caseless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily trend lists with case ignored, each trend shown in its commonest spelling."""
+    """The daily trend lists with case ignored, each trend shown in its commonest spelling.
+
+    `hashtag` is in lower case. `spellings` is how many ways the day wrote it, and `display` the commonest.
+    """
     return trends.caseless_trend_lists(read_capture(spark, data_dir, "archive_records"))
 
 
@@ -105,7 +155,10 @@ TRENDING_CASELESS_SQL = f"""
 
 
 def store_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily trend lists straight from the document store, without counting retried copies."""
+    """The daily trend lists straight from the document store, without counting retried copies.
+
+    Documents with the same time and the same list are taken for one record, whatever their ids.
+    """
     documents = read_capture(spark, data_dir, "store_documents")
     return trends.with_window_start(trends.trend_lists_without_copies(documents, DAY_MS))
 
@@ -115,7 +168,10 @@ STORE_TRENDS_SQL = f"""
 
 
 def trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag's count and share of traffic by hour, day and week, in one table."""
+    """Each hashtag's count and share of traffic by hour, day and week, in one table.
+
+    One row per `grain`, period and hashtag. Weeks begin on Monday, and a period's shares add up to 1.
+    """
     return trends.rollup(read_capture(spark, data_dir, "archive_records"))
 
 

@@ -1,5 +1,7 @@
 """The archive: every consumed record, in one folder per event day."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.functions.event_time import END_OF_TIME_MS, HOUR_MS, day_name, day_name_of, to_ms, to_utc, utc_now
-from tagtide.sources.files import data_source
+from tagtide.sources import files
 from tagtide.sources.sinks import file_sink
 from tagtide.sources.table import Table, Version
 
@@ -41,26 +43,42 @@ class Archive:
 
     def read(self, since_ms: int | None = None) -> DataFrame:
         """All records, or the dated ones from an event time on; earlier days are then not opened."""
+        if since_ms is None:
+            return self.written()
+        days = F.col("day").between(day_name_of(since_ms), day_name_of(END_OF_TIME_MS))
+        return self._in_folders(days).where(dated_since(since_ms))
+
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """The records of some event days; the other days are not opened."""
+        days = sorted(days)
+        return self._in_folders(F.col("day").isin(days)).where(day_name(F.col("timestamp_ms")).isin(days))
+
+    def written(self, from_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
+        """The records archived in [from_ms, until_ms), for jobs that take up where they left off."""
         packed = self.packed.current()
-        records = self.appended_after(packed)
+        records = self.appended_after(packed, from_ms)
         if packed.folders:
             records = records.unionByName(packed.read())
-        if since_ms is None:
-            return records
-        day, ms = F.col("day"), F.col("timestamp_ms")
-        in_folders = day.isNull() | day.between(day_name_of(since_ms), day_name_of(END_OF_TIME_MS))
-        return records.where(in_folders & (ms >= max(since_ms, 0)) & (ms < END_OF_TIME_MS))
-
-    def appended_after(self, packed: Version) -> DataFrame:
-        """The appended records that a version of the packed part does not cover."""
-        appended = self.spark.read.format(data_source(self.file_format)).schema(_SCHEMA).load(self.path)
-        until_ms = packed.marks.get("packed_until_ms")
-        if until_ms is not None:
-            # A file is never older than its batch, so the first test skips covered files unopened.
-            oldest = F.timestamp_millis(F.lit(until_ms - _CLOCK_DRIFT_MS))
-            in_recent_file = F.col("_metadata.file_modification_time") >= oldest
-            appended = appended.where(in_recent_file & written_between(until_ms, None))
-        return appended.select(*self.packed.columns)
+        return records.where(written_between(from_ms, until_ms))
+
+    def appended_after(self, packed: Version, from_ms: int | None = None) -> DataFrame:
+        """The appended records that a version of the packed part does not cover, from a moment on."""
+        appended = self.spark.read.format(files.data_source(self.file_format)).schema(_SCHEMA).load(self.path)
+        bounds = [ms for ms in (packed.marks.get("packed_until_ms"), from_ms) if ms is not None]
+        if bounds and files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            # A stream's file is never older than its batch, so older files are skipped unopened.
+            oldest = F.timestamp_millis(F.lit(max(bounds) - _CLOCK_DRIFT_MS))
+            appended = appended.where(F.col("_metadata.file_modification_time") >= oldest)
+        return appended.where(written_between(max(bounds, default=None), None)).select(*self.packed.columns)
+
+    def _in_folders(self, wanted: Column) -> DataFrame:
+        """A plain table has no day folders to skip, so all of its rows pass."""
+        return self.written().where(F.col("day").isNull() | wanted)
+
+
+def dated_since(since_ms: int) -> Column:
+    """Whether a record's event time can be believed and is not before a moment."""
+    return F.col("timestamp_ms").between(max(since_ms, 0), END_OF_TIME_MS - 1)
 
 
 def written_between(from_ms: int | None, until_ms: int | None) -> Column:
@@ -70,9 +88,9 @@ def written_between(from_ms: int | None, until_ms: int | None) -> Column:
     return after if until_ms is None else after & (written_at.isNull() | (written_at < to_utc(until_ms)))
 
 
-def end_of_writing(records: DataFrame) -> int | None:
-    """The first moment after all of the records were archived; None if there are none."""
-    return records.agg(F.max(F.coalesce(to_ms(F.col("written_at")) + 1, F.lit(0)))).first()[0]
+def end_of_writing() -> Column:
+    """Aggregate: the first moment after all of the records were archived; null if there are none."""
+    return F.when(F.count("*") > 0, F.coalesce(to_ms(F.max("written_at")) + 1, F.lit(0)))
 
 
 def _archive_rows(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ BATCH_BYTES = 64 << 30
 
 
 def capture_path(data_dir: str, name: str) -> str:
+    """Where a captured table lies; it may be one file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -92,6 +92,7 @@ class TemporaryFolder:
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
+        """Delete the folder that this object made, with everything in it."""
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
 

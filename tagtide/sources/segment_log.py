@@ -19,6 +19,8 @@ LOADED = -1
 
 
 class SegmentLog:
+    """A table with one folder per segment. `schema` has the columns that batches bring, keys included."""
+
     def __init__(
         self,
         spark: SparkSession,

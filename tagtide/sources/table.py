@@ -6,13 +6,14 @@ interrupted job leaves the table as it was, and a job can read the rows it is ab
 The same file holds the job's *marks* (the last batch applied, how far a source has been merged),
 so progress and data cannot drift apart.
 
-Nothing is overwritten or deleted; `Table.unused_folders` tells a retention policy what may go.
+Nothing is overwritten or deleted; `unused_folders` tells a retention policy what may go.
 A table has one writer at a time. A second one fails with FileExistsError and can be run again.
 """
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -22,14 +23,38 @@ from pyspark.sql.types import StructType
 
 from tagtide.sources import files
 
+# Versions are filed by the thousand, so finding the latest stays cheap however long a stream has run.
+_VERSIONS_PER_SHELF = 1000
+
 
 def partition_value(folder: str, column: str) -> str:
     """The value that a partition column has in one of a table's folders."""
     return unquote(dict(level.split("=", 1) for level in folder.split("/"))[column])
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The topmost folders of a table that hold none of its current data. Ask only while no job writes to it."""
+    current = {PurePosixPath(folder) for folder in _latest_state(spark, path)["folders"]}
+    above = {parent for folder in current for parent in folder.parents} | {PurePosixPath()}
+    present = {
+        parent / found.path.rpartition("/")[2]
+        for parent in above
+        for found in files.find(spark, f"{path}/data/{parent}", "*=*")
+    }
+    return [f"{path}/data/{folder}" for folder in sorted(present - current - above)]
+
+
+def _latest_state(spark: SparkSession, path: str) -> dict[str, Any]:
+    for shelf in reversed(files.find(spark, f"{path}/versions", "*")):
+        if latest := files.find_last(spark, shelf.path, "*.json"):
+            return files.read_json(spark, latest.path)
+    return {"number": 0, "folders": [], "marks": {}}
+
+
 @dataclass(frozen=True)
 class Table:
+    """A table under `path` with a declared schema, which includes the partition columns."""
+
     spark: SparkSession
     path: str
     schema: str
@@ -38,10 +63,7 @@ class Table:
 
     def current(self) -> "Version":
         """The latest version; an empty one with number 0 if nothing has been published yet."""
-        latest = files.find_last(self.spark, f"{self.path}/versions", "*.json")
-        if latest is None:
-            return Version(self, 0, [], {})
-        return Version(self, **files.read_json(self.spark, latest.path))
+        return Version(self, **_latest_state(self.spark, self.path))
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows in the given folders; by default those of the latest version."""
@@ -62,22 +84,18 @@ class Table:
         write = f"write=w{uuid.uuid4().hex}"
         writer = rows.select(*self.columns).write.format(files.data_source(self.file_format))
         writer.partitionBy(*self.partition_by).save(f"{self.path}/data/{write}")
-        return self._find_folders(write)
+        levels = [write, *(f"{column}=*" for column in self.partition_by)]
+        found = files.find(self.spark, f"{self.path}/data", "/".join(levels))
+        return ["/".join(folder.path.split("/")[-len(levels) :]) for folder in found]
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded or never published data. Ask only while no job writes to the table."""
-        unused = set(self._find_folders("write=*")) - set(self.current().folders)
-        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+        """Paths of superseded or never published data."""
+        return unused_folders(self.spark, self.path)
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _find_folders(self, write: str) -> list[str]:
-        levels = [write, *(f"{column}=*" for column in self.partition_by)]
-        found = files.find(self.spark, f"{self.path}/data", "/".join(levels))
-        return ["/".join(folder.path.split("/")[-len(levels) :]) for folder in found]
-
 
 @dataclass(frozen=True)
 class Version:
@@ -89,6 +107,7 @@ class Version:
     marks: Mapping[str, Any]
 
     def read(self) -> DataFrame:
+        """The rows of this version, which stay readable after later ones are published."""
         return self.table.read(self.folders)
 
     def with_marks(self, **marks: Any) -> "Version":
@@ -100,6 +119,12 @@ class Version:
         wanted = set(values)
         return [folder for folder in self.folders if partition_value(folder, column) in wanted]
 
+    def folders_touched_by(self, rows: DataFrame, column: str = "day") -> list[str]:
+        """The folders that rows would be added to. Only the different values of the column are fetched."""
+        if not self.folders:
+            return []
+        return self.folders_of(column, (row[column] for row in rows.select(column).distinct().collect()))
+
     def publish(
         self, rows: DataFrame, replacing: Iterable[str] = (), marks: Mapping[str, Any] | None = None
     ) -> "Version":
@@ -110,11 +135,12 @@ class Version:
         self, staged: Iterable[str], replacing: Iterable[str] = (), marks: Mapping[str, Any] | None = None
     ) -> "Version":
         """The second half of `publish`, for jobs that check staged folders before readers get them."""
-        retired = set(replacing)
+        retired, number = set(replacing), self.number + 1
         state = {
-            "number": self.number + 1,
+            "number": number,
             "folders": [*(folder for folder in self.folders if folder not in retired), *staged],
             "marks": {**self.marks, **(marks or {})},
         }
-        files.create_json(self.table.spark, f"{self.table.path}/versions/{self.number + 1:012d}.json", state)
+        name = f"{number // _VERSIONS_PER_SHELF:09d}/{number:012d}.json"
+        files.create_json(self.table.spark, f"{self.table.path}/versions/{name}", state)
         return Version(self.table, **state)

@@ -7,8 +7,8 @@ and merged into the stored table, exactly once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.event_time import is_dated, to_utc
-from tagtide.jobs.daily_counts import DAILY_COUNTS, DAILY_KEYS, count_by_day, days_in
+from tagtide.functions.event_time import if_dated, to_utc
+from tagtide.jobs.daily_counts import DAILY_COUNTS, DAILY_KEYS, count_by_day
 from tagtide.operators import sketches
 from tagtide.operators.messages import decode
 from tagtide.operators.ranking import top_k
@@ -32,12 +32,13 @@ class DailyCounts:
         self.log = SegmentLog(spark, path, DAILY_COUNTS, DAILY_KEYS, latest, partition_by=["day"])
 
     def sinks(self, messages: DataFrame) -> Sinks:
+        """One query that upserts each batch."""
         return {"daily_counts": table_sink(_records(messages), self.log.table, self.upsert)}
 
     def upsert(self, records: DataFrame, batch_id: int, current: Version) -> None:
         """Add a batch to the counts. Only the days that it touches are read."""
         with cached(count_by_day(records)) as added:
-            stored = self.log.table.read(current.folders_of("day", days_in(added)))
+            stored = self.log.table.read(current.folders_touched_by(added))
             so_far = F.coalesce(F.max_by("n", "batch_id"), F.lit(0))
             changed = (
                 added.withColumnRenamed("n", "added")
@@ -49,6 +50,7 @@ class DailyCounts:
             self.log.append(changed, batch_id, current)
 
     def read(self) -> DataFrame:
+        """(window_start, hashtag, n), with the latest version of each count."""
         return self.log.read().select("window_start", "hashtag", "n")
 
     def trends(self, length: int = 3) -> DataFrame:
@@ -79,6 +81,7 @@ class AllTimeTotals:
         return {"totals": table_sink(_records(messages), self.log.table, self._add)}
 
     def read(self) -> DataFrame:
+        """(hashtag, history_n, live_n, n, last_ms)."""
         total = F.col("history_n") + F.col("live_n")
         return self.log.read().select("hashtag", "history_n", "live_n", total.alias("n"), "last_ms")
 
@@ -87,8 +90,7 @@ class AllTimeTotals:
 
     @staticmethod
     def _totals(records: DataFrame, side: str) -> DataFrame:
-        ms, nothing = F.col("timestamp_ms"), F.lit(0).cast("long")
-        last_ms = F.max(F.when(is_dated(ms), ms))
+        last_ms, nothing = F.max(if_dated(F.col("timestamp_ms"))), F.lit(0).cast("long")
         counts = uses(records).groupBy("hashtag").agg(F.count("*").alias("n"), last_ms.alias("last_ms"))
         return counts.withColumns({"history_n": nothing, "live_n": nothing, side: F.col("n")})
 
@@ -105,9 +107,11 @@ class HeavyHitters:
         self.capacity, self.min_share = capacity, min_share
 
     def sinks(self, messages: DataFrame) -> Sinks:
+        """One query that folds each batch into the stored summary."""
         return {"heavy_hitters": table_sink(decode(messages).select("hashtags"), self.table, self._add)}
 
     def read(self) -> DataFrame:
+        """(hashtag, estimate, total)."""
         return sketches.heavy_hitters(self.table.read(), self.min_share)
 
     def _add(self, records: DataFrame, batch_id: int, current: Version) -> None:

@@ -25,6 +25,7 @@ class UniquePosts:
         self.spark, self.path = spark, path
 
     def sinks(self, posts: DataFrame) -> Sinks:
+        """One query that appends the records of posts not seen before."""
         ms = ms_from_digits(F.col("timestamp_ms"))
         records = tagged(posts).select("post_id", ms.alias("timestamp_ms"), "hashtags")
         # A stream drops duplicates only after the shuffle. Doing so per lane first spreads a flood
@@ -38,6 +39,7 @@ class UniquePosts:
         return {"unique_posts": file_sink(unique, self.path)}
 
     def read(self) -> DataFrame:
+        """(post_id, timestamp_ms, hashtags)."""
         return self.spark.read.schema(f"post_id bigint, {schemas.RECORD}").parquet(self.path)
 
 
@@ -58,6 +60,7 @@ class LivePosts:
         self.log = SegmentLog(spark, path, schema, ["post_id"], folds)
 
     def sinks(self, posts: DataFrame, notices: DataFrame) -> Sinks:
+        """One query over both streams, so that a batch's posts and notices are applied together."""
         inserts = tagged(posts).select(
             "post_id", F.lit(False).alias("deleted"), F.struct("author_id", "timestamp_ms", "hashtags").alias("post")
         )
@@ -66,6 +69,7 @@ class LivePosts:
         return {"live_posts": table_sink(changes, self.log.table, self._apply)}
 
     def read(self) -> DataFrame:
+        """(post_id, author_id, timestamp_ms, hashtags)."""
         return self.log.read().where(~F.col("deleted")).select("post_id", "post.*")
 
     def _apply(self, changes: DataFrame, batch_id: int, current: Version) -> None:

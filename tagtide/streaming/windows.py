@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions.event_time import HOUR_MS, MINUTE_MS, day_name, to_utc
-from tagtide.jobs.daily_counts import days_in
 from tagtide.jobs.trend_table import TREND_LISTS
 from tagtide.operators.history import activity_spans, merge_spans
 from tagtide.operators.messages import decode
@@ -36,6 +35,7 @@ class Timeliness:
 
     @property
     def delay_ms(self) -> int:
+        """How far an accepted message can lie behind any earlier one."""
         return 2 * self.tolerance_ms + self.disorder_ms
 
     def accepts(self) -> Column:
@@ -72,6 +72,7 @@ class ClosedWindows:
     width_ms: int = HOUR_MS
 
     def sinks(self, messages: DataFrame) -> Sinks:
+        """One query for the counts, and one for the messages that are not accepted."""
         counts = (
             self.timeliness.uses(messages)
             .groupBy(F.window("event_time", f"{self.width_ms} milliseconds"), "hashtag")
@@ -85,9 +86,11 @@ class ClosedWindows:
         }
 
     def read(self) -> DataFrame:
+        """(window_start, hashtag, n) of the windows closed so far."""
         return self.spark.read.schema(_WINDOW_COUNTS).parquet(f"{self.path}/counts")
 
     def read_set_aside(self) -> DataFrame:
+        """The messages that were not accepted, as they came."""
         return self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{self.path}/set_aside")
 
 
@@ -102,6 +105,7 @@ class SpikeAlerts:
     min_uses: int = 3
 
     def sinks(self, messages: DataFrame) -> Sinks:
+        """One query that appends the alerts."""
         # A two-hour window holds the judged hour and the one before, and closes with the judged one.
         judged_from_ms = _window_start_ms() + HOUR_MS
         alerts = (
@@ -116,6 +120,7 @@ class SpikeAlerts:
         return {"alerts": file_sink(alerts, self.path)}
 
     def read(self) -> DataFrame:
+        """(window_start, hashtag, n, previous_n) of the alerts so far."""
         return self.spark.read.schema(f"{_WINDOW_COUNTS}, previous_n bigint").parquet(self.path)
 
 
@@ -135,6 +140,7 @@ class SlidingLists:
         return Table(self.spark, self.path, TREND_LISTS, ["day"])
 
     def sinks(self, messages: DataFrame) -> Sinks:
+        """One query that hands each batch's changed counts to the table."""
         window = F.window("event_time", f"{self.width_ms} milliseconds", f"{self.slide_ms} milliseconds")
         changed = (
             self.timeliness.uses(messages)
@@ -150,15 +156,15 @@ class SlidingLists:
         return {"sliding_lists": table_sink(changed, self.table, self._revise).outputMode("update")}
 
     def read(self) -> DataFrame:
+        """(window_start, hashtag, n, rank)."""
         return self.table.read().drop("day")
 
     def _revise(self, changed: DataFrame, batch_id: int, current: Version) -> None:
         """Counts only grow, so a new list is made of the old one and the leaders among the changes."""
         window = ["day", "window_start"]
         with cached(top_k(changed, self.length, within=window)) as leaders:
-            days = days_in(leaders)
-            if days:
-                touched = current.folders_of("day", days)
+            if leaders.count():
+                touched = current.folders_touched_by(leaders)
                 candidates = leaders.unionByName(self.table.read(touched)).repartition("day")
                 latest = candidates.groupBy(*window, "hashtag").agg(F.max("n").alias("n"))
                 current.publish(top_k(latest, self.length, within=window), replacing=touched)
@@ -184,10 +190,12 @@ class Sessions:
         return SegmentLog(self.spark, self.path, schema, partition_by=["state"])
 
     def sinks(self, messages: DataFrame) -> Sinks:
+        """One query without state, as the open sessions are kept in the table."""
         accepted = decode(messages).where(self.timeliness.accepts()).select("timestamp_ms", "hashtags")
         return {"sessions": table_sink(accepted, self.log.table, self._extend)}
 
     def read(self) -> DataFrame:
+        """(hashtag, first_ms, last_ms, n)."""
         return self.log.read().drop("state", "batch_id")
 
     def _extend(self, records: DataFrame, batch_id: int, current: Version) -> None:

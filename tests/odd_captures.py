@@ -26,6 +26,8 @@ BROKEN_LINES = [
     "{'id': 1}",
     "{}",
     '{"limit": {"track": 3}}',
+    '{"limit": {"track": "9"}, "warning": {"percent_full": 60}}',
+    '{"disconnect": null}',
     '{"delete": null, "lang": "en", "entities": {"hashtags": [{"text": "gone"}]}}',
     '{"delete": {"status": {"id": "7"}}}',
     '{"id": 3, "entities": {}}',

@@ -1,6 +1,7 @@
 """The old archive layout. The corrupt datums are made up for the tests."""
 
 import random
+from collections import Counter, defaultdict
 from io import BytesIO
 
 import pytest
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions import avro
+from tagtide.functions.event_time import DAY_MS
 from tagtide.jobs import avro_layout
-from tagtide.plans.archive import avro_archive_migrate, avro_archive_write
+from tagtide.plans.archive import avro_archive_migrate, avro_archive_trends, avro_archive_write
 from tagtide.sources.archive import Archive
 from tagtide.sources.old_archive import OldArchive
 from tagtide.streaming.consumer import consumer_sinks
 from tagtide.streaming.runner import StreamRun
-from tests.support import MONDAY, MessageLog, assert_rows, captured, frame, message, records, tuples
+from tests.support import MONDAY, MessageLog, assert_rows, captured, frame, message, records, tuples, utc
 
 TIMESTAMP_SCHEMA = '["long","null"]'
 HASHTAGS_SCHEMA = '[{"type":"array","items":["string","null"]},"null"]'
@@ -116,7 +118,8 @@ def test_damaged_datums_decode_as_they_do_byte_by_byte(spark):
         datum = bytearray.fromhex(rng.choice([pair[column] for pair in DATUMS if pair[column]]))
         for _ in range(rng.choice([0, 0, 1, 2])):
             place = rng.randrange(len(datum) + 1)
-            datum[place : place + rng.randrange(2)] = rng.choices(b"\0\0\1\2\2\3\4a\x80\xa9\xc3\xff", k=rng.randrange(3))
+            noise = rng.choices(b"\0\0\1\2\2\3\4a\x80\xa9\xc3\xff", k=rng.randrange(3))
+            datum[place : place + rng.randrange(2)] = noise
         return bytes(datum)
 
     rows = [(damaged(0), damaged(1)) for _ in range(30_000)]
@@ -167,6 +170,21 @@ def test_migration_agrees_with_the_avro_library(spark, tiny_dir):
         assert migrated[row["record_id"]] == (read_time(row["timestamp_avro"]), texts, False)
 
 
+def test_trends_of_the_old_layout_count_its_sound_records(spark, data_dir):
+    null_datum, by_day = b"\x02", defaultdict(Counter)
+    for row in captured(data_dir, "avro_records"):
+        datums = (null_datum if row[name] is None else row[name] for name in ("timestamp_avro", "hashtags_avro"))
+        ms, tags, _ = decoded_byte_by_byte(*datums)
+        if ms is not None and 0 <= ms < 10**13:
+            by_day[ms - ms % DAY_MS].update(tag for tag in tags or () if tag is not None)
+    expected = [
+        (utc(day), tag, counts[tag], rank)
+        for day, counts in by_day.items()
+        for rank, (_, tag) in enumerate(sorted((-n, tag) for tag, n in counts.items())[:10], start=1)
+    ]
+    assert_rows(avro_archive_trends(spark, data_dir), expected)
+
+
 def test_a_second_migration_leaves_the_same_outputs(spark, tmp_path):
     broken = (2, b"\x00\x02", b"\x00\x02")
     old_records = frame(spark, [(0, b"\x00\x02", None), (1, b"\x00\x02", None), broken], schemas.AVRO_RECORDS)

@@ -10,10 +10,13 @@ import pytest
 
 from tagtide import schemas
 from tagtide.functions.event_time import DAY_MS
+from tagtide.operators.delivery import consumer_lag
+from tagtide.operators.messages import decode
 from tagtide.plans.consumption import stream_progress_report
 from tagtide.sources.archive import Archive
 from tagtide.sources.documents import FileCollection
 from tagtide.sources.table import Table, Version
+from tagtide.sources.topic import FileTopic
 from tagtide.streaming import consumer
 from tagtide.streaming.consumer import consumer_sinks
 from tagtide.streaming.runner import SinkFailed, StreamRun
@@ -150,6 +153,29 @@ def test_each_message_is_in_either_archive_or_quarantine(spark, tmp_path, log, r
     assert_rows(set_aside, [(1, "not_object", b"\xff"), (3, "bad_timestamp", message(-1, ["a"]))])
 
 
+def test_old_form_messages_are_recovered_once(spark, tmp_path, log, run):
+    quarantine, recovered = f"{tmp_path}/quarantine", FileTopic(f"{tmp_path}/recovered")
+    for ms, old_form in ((MONDAY, b'["a,b", "\\u00e9"]'), (MONDAY + 1, b'["cut", "of')):
+        log.send((ms, old_form), (ms, b"[null]"), (ms, b"garbage"), (ms, message(ms, ["sound"])))
+        run.execute(consumer_sinks(log.stream(), quarantine_path=quarantine))
+        run.execute(consumer.recovery_sinks(spark, quarantine, recovered))
+    sent = decode(recovered.read(spark)).select("timestamp_ms", "hashtags")
+    assert_rows(sent, [(MONDAY, ["a,b", "é"]), (MONDAY + 1, ["cut", "of"])])
+
+
+def test_lag_counts_the_messages_that_each_sink_lacks(spark, log, run, archive, store):
+    log.send_on_time((MONDAY, ["a"]))
+    run.execute(consumer_sinks(log.stream(), archive))
+    log.deliver((0, 7, utc(MONDAY + 1), None, "tweets"), (1, 3, utc(MONDAY + 2), None, "tweets"))
+    expected = [
+        ("archive", 0, 0, 7, 1, utc(MONDAY + 1)),
+        ("archive", 1, None, 3, 1, utc(MONDAY + 2)),
+        ("store", 0, None, 7, 2, utc(MONDAY)),
+        ("store", 1, None, 3, 1, utc(MONDAY + 2)),
+    ]
+    assert_rows(consumer_lag(log.topic.read(spark), {"archive": archive.read(), "store": store.read()}), expected)
+
+
 @pytest.mark.parametrize("logs", [True, False])
 def test_records_are_shown_only_with_logs(log, run, archive, capsys, logs):
     log.send_on_time((MONDAY, ["shown"]))

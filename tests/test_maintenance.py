@@ -1,17 +1,21 @@
 """The batch jobs that keep stored data current. The crashes are made up for the tests."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.functions.event_time import DAY_MS, HOUR_MS
+from tagtide.functions.event_time import DAY_MS, HOUR_MS, epoch_ms
 from tagtide.jobs.compaction import compact_archive
 from tagtide.jobs.daily_counts import MergedCounts, changes
 from tagtide.jobs.store_repair import repair_store
+from tagtide.jobs.trend_documents import publish_trends
 from tagtide.jobs.trend_table import TrendTable
 from tagtide.operators import reconcile
 from tagtide.sources.archive import Archive
-from tagtide.sources.documents import FileCollection
+from tagtide.sources.documents import FileCollection, FileListCollection
 from tagtide.sources.table import Table, Version
 from tagtide.streaming.consumer import consumer_sinks
 from tagtide.streaming.runner import StreamRun
@@ -79,6 +83,72 @@ def test_a_recompute_removes_days_that_have_no_records_any_more(spark, tmp_path,
         TrendTable(spark, f"{tmp_path}/trends", DAY_MS).recompute(archive, TUESDAY)
 
 
+@pytest.mark.parametrize("width_ms", [HOUR_MS, 7 * HOUR_MS, 2 * DAY_MS])
+def test_a_refresh_equals_a_full_run_and_spares_other_days(spark, tmp_path, archived, archive, monkeypatch, width_ms):
+    table, full = (TrendTable(spark, f"{tmp_path}/{name}", width_ms, length=1) for name in ("refreshed", "full"))
+    far_off = MONDAY + 9 * DAY_MS
+    archived.deliver(*((utc(0), ms, ["old"]) for ms in (MONDAY, TUESDAY - 1, TUESDAY, WEDNESDAY, far_off)))
+    table.refresh(archive)
+    before = table.table.current()
+    archived.deliver((utc(1), TUESDAY - 2, ["old"]), (utc(1), WEDNESDAY, ["new"] * 9), (utc(1), -(2**63), ["odd"]))
+
+    crash_once_after(monkeypatch, Table, "stage")
+    with pytest.raises(ConnectionError):
+        table.refresh(archive)
+    table.refresh(archive)
+    full.compute(archive)
+    assert_rows(table.read(), tuples(full.read()))
+    after = table.table.current()
+    assert before.folders[-1] in after.folders
+    table.refresh(archive)
+    assert table.table.current() == after
+
+
+def test_a_refresh_starts_over_after_a_run_of_another_kind(spark, tmp_path, archived, archive):
+    archived.deliver((utc(0), MONDAY, ["a"]), (utc(5), MONDAY + HOUR_MS, ["a"]))
+    hourly, daily = (TrendTable(spark, f"{tmp_path}/trends", width_ms) for width_ms in (HOUR_MS, DAY_MS))
+    hourly.refresh(archive)
+    daily.refresh(archive)
+    assert_rows(daily.read(), [(utc(MONDAY), "a", 2, 1)])
+    daily.compute(archive, as_of_ms=5)
+    daily.refresh(archive)
+    assert_rows(daily.read(), [(utc(MONDAY), "a", 2, 1)])
+
+
+def test_a_refresh_opens_neither_old_files_nor_other_days(spark, tmp_path, archive):
+    log, run = MessageLog(spark, tmp_path / "topic"), StreamRun(f"{tmp_path}/checkpoints")
+    table = TrendTable(spark, f"{tmp_path}/trends")
+    for day in (MONDAY, TUESDAY):
+        log.send_on_time((day, ["a"]))
+        run.execute(consumer_sinks(log.stream(), archive))
+        table.refresh(archive)
+        # Made unreadable and a day older for the test: opening Monday's file again would fail the refresh.
+        next(tmp_path.glob("archive/day=2024-03-04/*.parquet")).write_bytes(b"no parquet")
+        backdate_sink_log(tmp_path / "archive" / "_spark_metadata" / "0", DAY_MS)
+    assert_rows(table.read(), [(utc(MONDAY), "a", 1, 1), (utc(TUESDAY), "a", 1, 1)])
+
+
+def backdate_sink_log(batch_log: Path, by_ms: int) -> None:
+    version, *entries = batch_log.read_text().splitlines()
+    older = ({**entry, "modificationTime": entry["modificationTime"] - by_ms} for entry in map(json.loads, entries))
+    batch_log.write_text("\n".join([version, *map(json.dumps, older)]))
+    batch_log.with_name(f".{batch_log.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_published_list_is_replaced_whole(spark, tmp_path, archived, archive):
+    table, collection = TrendTable(spark, f"{tmp_path}/trends", length=2), FileListCollection(spark, str(tmp_path))
+    missing_hour = epoch_ms("2024-03-10 02:00")  # In the zone of the test session, clocks skip it.
+    for tags, since_ms in ((["a", "b"], 0), (["c", "c", "b"], missing_hour)):
+        archived.deliver((utc(0), MONDAY, tags), (utc(0), missing_hour, tags))
+        table.compute(archive)
+        publish_trends(table, collection, since_ms)
+    expected = [
+        ("2024-03-04T00:00:00Z", MONDAY, ["a", "b"], [1, 1]),
+        ("2024-03-10T02:00:00Z", missing_hour, ["b", "c"], [2, 2]),
+    ]
+    assert_rows(collection.read(), expected)
+
+
 def test_earlier_days_of_the_archive_are_not_opened(spark, tmp_path, archive):
     rows = [(MONDAY, ["a"]), (TUESDAY + 4, ["b"]), (TUESDAY + 5, None), (10**13 - 1, []), (10**13, ["c"]), (None, [])]
     archive.load(records(spark, rows))

@@ -35,6 +35,15 @@ def test_only_the_named_folders_are_replaced(spark, table):
     assert [path.rpartition("/")[2] for path in table.unused_folders()] == ["part=a", "part=b"]
 
 
+def test_the_latest_version_is_found_across_shelves(tmp_path, table, monkeypatch):
+    monkeypatch.setattr("tagtide.sources.table._VERSIONS_PER_SHELF", 2)
+    for number in range(1, 6):
+        assert table.current().commit([], marks={"last": number}) == table.current()
+    # A shelf without a version, as a writer that died would leave it.
+    (tmp_path / "a table" / "versions" / "000000003").mkdir()
+    assert (table.current().number, table.current().marks) == (5, {"last": 5})
+
+
 def test_staged_rows_are_invisible_until_committed(spark, table):
     staged = table.stage(frame(spark, [(1, "a")], SCHEMA))
     assert table.read().collect() == []
