@@ -22,7 +22,7 @@ def repair_store(records: DataFrame, collection: FileCollection, documents: Data
     is_insert = F.col("action") == "insert"
     kept = documents.join(changes.where(~is_insert).select("doc_id"), "doc_id", "left_anti")
     # The token makes the new ids differ from those of the consumer and of any other repair.
-    new_id = document_id(F.lit(uuid.uuid4().hex).alias("repair"), "timestamp_ms", "hashtags", "copy")
+    new_id = document_id(F.concat(F.lit(uuid.uuid4().hex), F.to_json(F.struct("timestamp_ms", "hashtags", "copy"))))
     inserted = changes.where(is_insert).select(new_id.alias("doc_id"), "timestamp_ms", "hashtags")
     collection.replace(kept.unionByName(inserted, allowMissingColumns=True), current)
     return changes.drop("copy")

@@ -1,14 +1,15 @@
 """The network of joint use: tags are linked by the number of records that hold both."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import both_directions, links, tag_lists
 from tagtide.operators.forests import component_roots, relabel, trace_roots
 from tagtide.operators.ranking import most_frequent
-from tagtide.operators.skew import fits_broadcast, hot_keys, lookup_join, salted_join
+from tagtide.operators.skew import by_size, fits_broadcast, hot_keys, lookup_join, salted_join
 from tagtide.scratch import Stored, materialize
 
 _STEPS_PER_PASS = 6
@@ -33,35 +34,53 @@ def pagerank(records: DataFrame, damping: float = 0.85, tolerance: float = 0.008
     Links have no direction, so the iteration's eigenvalues are real and it can be given momentum
     (second-order Richardson iteration): errors shrink by 0.56 per step instead of 0.85.
     """
-    arcs = materialize(both_directions(links(records), "weight"))
-    nodes = materialize(
-        arcs.frame.groupBy("a").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
+    pairs = materialize(links(records)).frame
+    tags = materialize(
+        both_directions(pairs, "weight")
+        .groupBy(F.col("a").alias("hashtag"))
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
         total=F.sum("strength"),
     )
-    result = (F.col("a").alias("hashtag"), "strength", F.col("refined").alias("score"))
-    if not nodes.rows:
-        return nodes.frame.withColumn("refined", F.lit(0.0)).select(*result)
+    if not tags.rows:
+        return tags.frame.select("hashtag", "strength", F.lit(0.0).alias("score"))
+    number = _numbering(tags)
+    nodes = tags.select(number("hashtag").alias("a"), "*")
+    arcs = both_directions(pairs.select(number("a").alias("a"), number("b").alias("b"), "weight"), "weight")
+    scores = _settled_scores(nodes, arcs, damping, tolerance)
+    return nodes.frame.join(by_size(scores), "a").select("hashtag", "strength", "score")
+
+
+def _numbering(tags: Stored) -> Callable[[str], Column]:
+    """A hash under which no two of the tags collide. Numbers join and shuffle far faster than texts."""
+    seed = 0
+    while tags.frame.select(F.xxhash64(F.lit(seed), "hashtag")).distinct().count() < tags.rows:
+        seed += 1
+    return lambda tag: F.xxhash64(F.lit(seed), tag)
+
 
+def _settled_scores(nodes: Stored, arcs: DataFrame, damping: float, tolerance: float) -> Stored:
+    """(a, score). The steps of one pass share the shuffle, or the broadcast, of the arcs."""
     # A loop of weight 0 hands each tag its own last scores, which saves a second join per step.
-    with_loops = arcs.frame.union(nodes.frame.select("a", "a", F.lit(0)))
-    hubs = None if fits_broadcast(arcs) else hot_keys(nodes.frame, ["a"], "degree")
+    with_loops = materialize(arcs.union(nodes.frame.select("a", "a", F.lit(0))))
+    hubs = None if fits_broadcast(with_loops) else hot_keys(nodes.frame, ["a"], "degree")
 
     def along_arcs(scores: DataFrame) -> DataFrame:
         if hubs is None:
-            return F.broadcast(with_loops).join(scores, "a")
-        return salted_join(with_loops, scores, ["a"], hubs)
+            return F.broadcast(with_loops.frame).join(scores, "a")
+        return salted_join(with_loops.frame, scores, ["a"], hubs)
 
     base = (1 - damping) / nodes.rows
     guess = base + damping * F.col("strength") / nodes.metrics["total"]
-    state, scores = nodes, nodes.frame.select("a", "strength", guess.alias("score"), guess.alias("previous"))
+    state, scores = None, nodes.frame.select("a", "strength", guess.alias("score"), guess.alias("previous"))
     for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
             scores = _pagerank_step(along_arcs(scores), base, damping)
         before, state = state, materialize(scores, least_rate=F.min(F.col("previous") / F.col("strength")))
-        if before is not nodes:
+        if before:
             before.discard()
         if _error_bound(state, base, damping) <= tolerance:
-            return state.frame.select(*result)
+            with_loops.discard()
+            return state.select("a", F.col("refined").alias("score"))
         scores = state.frame
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 

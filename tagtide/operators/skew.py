@@ -31,6 +31,11 @@ def fits_broadcast(lookup: Stored) -> bool:
     return lookup.size_bytes <= int(limit)
 
 
+def by_size(lookup: Stored) -> DataFrame:
+    """A join side without hot keys, marked to be broadcast if its measured size allows and merged if not."""
+    return F.broadcast(lookup.frame) if fits_broadcast(lookup) else lookup.frame.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Stored,

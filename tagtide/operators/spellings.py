@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import compatibility_form, lower_case
 from tagtide.operators.ranking import most_frequent
-from tagtide.operators.skew import lookup_join
+from tagtide.operators.skew import before_expanding, by_size, lookup_join
 from tagtide.operators.trends import total_counts
 from tagtide.scratch import materialize
 
@@ -45,14 +45,14 @@ def misspellings(records: DataFrame, min_length: int = 5, min_ratio: int = 5) ->
         .agg(F.sum("n").alias("n"))
         .where(F.length("hashtag") >= min_length)
     ).frame
-    leaders = (
+    leaders = materialize(
         _with_patterns(tags.where(F.col("n") >= min_ratio))
         .groupBy("gap", "rest")
         .agg(most_frequent("hashtag", "n").alias("leader"), F.max("n").alias("leader_n"))
     )
     return (
-        _with_patterns(tags)
-        .join(leaders.hint("merge"), ["gap", "rest"])  # Estimates miss how much the patterns grow.
+        _with_patterns(before_expanding(tags, "hashtag"))
+        .join(by_size(leaders), ["gap", "rest"])
         .where(F.col("leader_n") >= min_ratio * F.col("n"))
         .groupBy("hashtag", "n")
         .agg(most_frequent("leader", "leader_n").alias("intended"), F.max("leader_n").alias("intended_n"))

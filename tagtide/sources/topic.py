@@ -61,7 +61,7 @@ class FileTopic:
             ends = ends.publish(backlog.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end")))
         return (
             self.subscribe(spark)
-            .join(ends.read(), "msg_partition", "left")
+            .join(F.broadcast(ends.read()), "msg_partition", "left")  # One row per partition.
             .where(F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end")))
             .drop("backlog_end")
         )
