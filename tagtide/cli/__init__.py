@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from tagtide.cli import analyses, ingest, maintain, results
+from tagtide.cli import analyses, ingest, maintain, posts, results
 from tagtide.cli.options import UsageError
 from tagtide.session import build_session
 
@@ -12,7 +12,7 @@ from tagtide.session import build_session
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagtide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (ingest, results, analyses, maintain):
+    for group in (ingest, results, posts, analyses, maintain):
         group.add_commands(commands)
     return parser
 

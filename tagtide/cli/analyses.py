@@ -25,6 +25,7 @@ ARCHIVE_ANALYSES = {
     "retention": history.retention,
     "spellings": spellings.preferred_spellings,
     "misspellings": spellings.misspellings,
+    "corrected": spellings.corrected_trend_lists,
     "pairs": cooccurrence.pair_lifts,
     "related": cooccurrence.related,
     "rules": cooccurrence.rules,

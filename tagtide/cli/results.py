@@ -4,16 +4,15 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tagtide import schemas
 from tagtide.cli import options as shared
 from tagtide.jobs.daily_counts import MergedCounts
 from tagtide.jobs.trend_documents import publish_trends
 from tagtide.jobs.trend_table import TrendTable
-from tagtide.sources.captures import stream_files
 from tagtide.sources.documents import FileListCollection, open_list_collection
 from tagtide.streaming.consumer import subscribe
 from tagtide.streaming.counts import AllTimeTotals, DailyCounts, HeavyHitters
 from tagtide.streaming.posts import LivePosts, UniquePosts
+from tagtide.streaming.suggestions import SuggestedTags
 from tagtide.streaming.windows import ClosedWindows, Sessions, SlidingLists, SpikeAlerts, Timeliness
 
 _COUNT_TRACKERS = {"daily-counts": DailyCounts, "totals": AllTimeTotals, "heavy-hitters": HeavyHitters}
@@ -26,6 +25,7 @@ _STORED_RESULTS = {
     **_WINDOW_TRACKERS,
     "unique-posts": UniquePosts,
     "live-posts": LivePosts,
+    "suggested-tags": SuggestedTags,
 }
 
 
@@ -74,17 +74,6 @@ def add_commands(commands) -> None:
     parser.add_argument("--path", required=True, help="where the totals are kept")
     parser.add_argument("--cutover", type=shared.moment, required=True, help="the topic counts from this time on")
 
-    parser = shared.add_command(commands, "dedup-posts", _dedup_posts)
-    parser.add_argument("--posts", required=True, help="file or folder of decoded posts")
-    parser.add_argument("--path", required=True, help="where the records go")
-    shared.add_stream_run(parser)
-
-    parser = shared.add_command(commands, "apply-deletes", _apply_deletes)
-    parser.add_argument("--posts", required=True, help="file or folder of decoded posts")
-    parser.add_argument("--notices", required=True, help="file or folder of delete notices")
-    parser.add_argument("--path", required=True, help="where the surviving posts are kept")
-    shared.add_stream_run(parser)
-
     parser = shared.add_command(commands, "serve", _serve)
     parser.add_argument("--path", required=True, help="the table that 'track daily-counts' maintains")
     parser.add_argument("--length", type=int, default=3, help="tags per day (default: %(default)s)")
@@ -135,19 +124,6 @@ def _seed_totals(spark: SparkSession, options: Namespace) -> None:
     AllTimeTotals(spark, options.path).seed(shared.archive(spark, options).read(), options.cutover)
 
 
-def _dedup_posts(spark: SparkSession, options: Namespace) -> None:
-    """Extract one record per tagged post from a stream that repeats posts."""
-    posts = stream_files(spark, options.posts, schemas.POSTS)
-    shared.stream_run(options).execute(UniquePosts(spark, options.path).sinks(posts))
-
-
-def _apply_deletes(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table of tagged posts from which delete notices remove posts for good."""
-    posts = stream_files(spark, options.posts, schemas.POSTS)
-    notices = stream_files(spark, options.notices, schemas.DELETE_NOTICES)
-    shared.stream_run(options).execute(LivePosts(spark, options.path).sinks(posts, notices))
-
-
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """List each day's top hashtags from the live count table, newest day first."""
     lists = DailyCounts(spark, options.path).trends(options.length)

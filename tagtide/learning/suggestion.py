@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import no_tags
@@ -11,9 +11,12 @@ from tagtide.operators.ranking import in_rank_order, top_k
 from tagtide.operators.skew import before_expanding, lookup_join
 from tagtide.operators.trends import total_counts
 from tagtide.scratch import Stored, materialize
+from tagtide.sources.table import Table
 
 SUGGESTIONS = 5
 
+_VOTES = "word string, hashtag string, vote bigint"
+
 # Votes are whole millionths, so that their sums do not depend on the order of adding.
 _FULL_VOTE = 1_000_000
 # Each word is given this many imaginary posts without the tag, so that rare words weigh less.
@@ -42,6 +45,19 @@ class TagSuggester:
         popular = total_counts(posts).orderBy(F.desc("n"), "hashtag").limit(SUGGESTIONS).collect()
         return cls(materialize(votes), [row["hashtag"] for row in popular])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TagSuggester":
+        """The model that was last saved under a path."""
+        saved = Table(spark, path, _VOTES).current()
+        if not saved.number:
+            raise FileNotFoundError(f"no model has been saved under {path}")
+        return cls(Stored(saved.read(), saved.marks["rows"], saved.marks["size_bytes"]), saved.marks["popular"])
+
+    def save(self, path: str) -> None:
+        """Replace the model under a path in one step. Its measured size goes along, to decide on broadcasts."""
+        marks = {"popular": self.popular, "rows": self.votes.rows, "size_bytes": self.votes.size_bytes}
+        Table(self.votes.frame.sparkSession, path, _VOTES).replace(self.votes.frame, marks)
+
     def suggest(self, posts: DataFrame) -> DataFrame:
         """Add `suggestions`, best first, to rows with a unique `post_id` and their `words`."""
         # Partitioned by post beforehand, votes from a broadcast model are summed without a shuffle.

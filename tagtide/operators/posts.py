@@ -18,7 +18,7 @@ from tagtide.functions.text import (
 )
 from tagtide.operators.forests import trace_roots
 from tagtide.operators.ranking import most_frequent, top_k
-from tagtide.operators.skew import lookup_join
+from tagtide.operators.skew import by_size, lookup_join
 from tagtide.operators.trends import LIST_LENGTH, trend_lists, uses, window_counts, with_window_start
 from tagtide.scratch import materialize
 
@@ -166,3 +166,20 @@ def threads(posts: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("depth"),
         F.col("tags").alias("root_hashtags"),
     ).unionByName(in_threads)
+
+
+def trends_with_replies(posts: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """Daily trend lists in which an untagged reply counts, on its own day, for the tags of its thread's root."""
+    in_tagged_threads = threads(posts).where((F.col("depth") > 0) & (F.size("root_hashtags") > 0))
+    inherits = F.size("hashtags") == 0
+    credited = (
+        posts_by_day(posts)
+        .join(by_size(materialize(in_tagged_threads.select("post_id", "root_hashtags"))), "post_id", "left")
+        .select(
+            "start_ms",
+            inherits.alias("inherits"),
+            F.when(inherits, F.col("root_hashtags")).otherwise(F.col("hashtags")).alias("hashtags"),
+        )
+    )
+    figures = F.count("*").alias("n"), F.count_if("inherits").alias("replies_n")
+    return with_window_start(top_k(uses(credited).groupBy("start_ms", "hashtag").agg(*figures), length))

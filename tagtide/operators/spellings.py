@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.event_time import DAY_MS
 from tagtide.functions.text import compatibility_form, lower_case
-from tagtide.operators.ranking import most_frequent
+from tagtide.operators.forests import relabel, trace_roots
+from tagtide.operators.ranking import most_frequent, top_k
 from tagtide.operators.skew import before_expanding, by_size, lookup_join
-from tagtide.operators.trends import total_counts
+from tagtide.operators.trends import LIST_LENGTH, total_counts, window_counts, with_window_start
 from tagtide.scratch import materialize
 
+# A shorter tag is too often one edit from a word of its own, and so is one that is not much rarer.
+TYPO_MIN_LENGTH, TYPO_MIN_RATIO = 5, 5
+
 
 def preferred_spellings(records: DataFrame) -> DataFrame:
     """Map each spelling to the commonest one that differs only in case, accent encoding or width."""
-    counts = total_counts(records).withColumn("folded", lower_case(compatibility_form(F.col("hashtag"))))
-    spellings = materialize(counts).frame
-    groups = spellings.groupBy("folded").agg(
-        F.count("*").alias("members"),
-        F.sum("n").alias("group_n"),
-        most_frequent("hashtag", "n").alias("preferred"),
-    )
+    spellings = _folded_spellings(total_counts(records))
     # Most spellings are alone in their group and need no entry in the lookup.
-    shared = groups.where(F.col("members") > 1)
+    shared = _groups(spellings).where(F.col("members") > 1)
     return lookup_join(spellings, shared, ["folded"], "left", weight="members").select(
         "hashtag",
         "n",
@@ -30,8 +29,60 @@ def preferred_spellings(records: DataFrame) -> DataFrame:
     )
 
 
-def misspellings(records: DataFrame, min_length: int = 5, min_ratio: int = 5) -> DataFrame:
-    """Lower-cased tags that are one edit away from a tag used `min_ratio` times as often.
+def misspellings(records: DataFrame, min_length: int = TYPO_MIN_LENGTH, min_ratio: int = TYPO_MIN_RATIO) -> DataFrame:
+    """Lower-cased tags that are one edit away from a tag used `min_ratio` times as often."""
+    counts = total_counts(records).groupBy(lower_case(F.col("hashtag")).alias("hashtag")).agg(F.sum("n").alias("n"))
+    return _typos(counts, min_length, min_ratio)
+
+
+def corrected_trend_lists(records: DataFrame, width_ms: int = DAY_MS, length: int = LIST_LENGTH) -> DataFrame:
+    """Trend lists in which all variants and typos of a tag count for its preferred spelling.
+
+    Spellings are judged by their uses in all windows together, so a trend has one name throughout.
+    `spellings` is how many of them a window had, and `corrected_n` its uses in other than the preferred.
+    """
+    counts = materialize(window_counts(records, width_ms)).frame
+    corrections = _corrections(counts.groupBy("hashtag").agg(F.sum("n").alias("n")))
+    corrected = (
+        lookup_join(counts, corrections, ["hashtag"], "left")
+        .groupBy("start_ms", F.coalesce("correct", "hashtag").alias("hashtag"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("spellings"),
+            F.sum(F.when(F.col("correct").isNotNull(), F.col("n")).otherwise(0)).alias("corrected_n"),
+        )
+    )
+    return with_window_start(top_k(corrected, length))
+
+
+def _corrections(counts: DataFrame) -> DataFrame:
+    """(hashtag, correct) for the spellings that are not the preferred one of the group they are meant for."""
+    spellings = _folded_spellings(counts)
+    groups = materialize(_groups(spellings))
+    typos = _typos(groups.frame.select("folded", "group_n").toDF("hashtag", "n"), TYPO_MIN_LENGTH, TYPO_MIN_RATIO)
+    # A typo of a typo is followed to its end.
+    meant = trace_roots(typos.select(F.col("hashtag").alias("node"), F.col("intended").alias("parent")))
+    return (
+        lookup_join(relabel(spellings, "folded", meant), groups, ["folded"], weight="members")
+        .where(F.col("hashtag") != F.col("preferred"))
+        .select("hashtag", F.col("preferred").alias("correct"))
+    )
+
+
+def _folded_spellings(counts: DataFrame) -> DataFrame:
+    return materialize(counts.withColumn("folded", lower_case(compatibility_form(F.col("hashtag"))))).frame
+
+
+def _groups(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy("folded").agg(
+        F.count("*").alias("members"),
+        F.sum("n").alias("group_n"),
+        most_frequent("hashtag", "n").alias("preferred"),
+    )
+
+
+def _typos(counts: DataFrame, min_length: int, min_ratio: int) -> DataFrame:
+    """From (hashtag, n): each tag that has a likely `intended` one, with that one's `intended_n`.
 
     Two tags are at most one edit apart exactly if they fit a common pattern: a prefix, one
     optional character and a suffix. Only a pattern's commonest tag can be anyone's best candidate,
@@ -39,12 +90,7 @@ def misspellings(records: DataFrame, min_length: int = 5, min_ratio: int = 5) ->
     """
     if min_ratio <= 1:
         raise ValueError("the intended tag must be more common than its misspelling")
-    tags = materialize(
-        total_counts(records)
-        .groupBy(lower_case(F.col("hashtag")).alias("hashtag"))
-        .agg(F.sum("n").alias("n"))
-        .where(F.length("hashtag") >= min_length)
-    ).frame
+    tags = materialize(counts.where(F.length("hashtag") >= min_length)).frame
     leaders = materialize(
         _with_patterns(tags.where(F.col("n") >= min_ratio))
         .groupBy("gap", "rest")

@@ -178,3 +178,21 @@ THREAD_HASHTAGS_SQL = f"""
         UNION ALL
         SELECT nodes.post_id, root_id, depth + 1, root_hashtags FROM nodes JOIN reached ON reply_to = reached.post_id)
     SELECT post_id, root_id, depth, root_hashtags FROM nodes LEFT JOIN reached USING (post_id)"""
+
+
+def trends_with_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend lists with the discussion counted in, as few replies repeat their thread's hashtags.
+
+    `n` is a hashtag's posts, and `replies_n` those of them that have it only from the start of their thread.
+    """
+    return posts.trends_with_replies(read_capture(spark, data_dir, "posts"))
+
+
+TRENDS_WITH_REPLIES_SQL = f"""
+    WITH credited AS (
+        SELECT window_start, len(own.hashtags) = 0 AS inherits, if(inherits, root_hashtags, own.hashtags) AS hashtags
+        FROM {_POST_DAYS} AS own JOIN ({THREAD_HASHTAGS_SQL}) USING (post_id)),
+    counted AS (
+        SELECT window_start, hashtag, count(*) AS n, count(*) FILTER (inherits) AS replies_n
+        FROM {sql.uses("credited")} GROUP BY ALL)
+    FROM {sql.top("counted")}"""

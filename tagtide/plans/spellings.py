@@ -22,3 +22,12 @@ def hashtag_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     edit away and has at least five times the uses.
     """
     return spellings.misspellings(read_capture(spark, data_dir, "archive_records"))
+
+
+def trending_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend lists with every variant and typo counted for the hashtag that was meant.
+
+    One row per day and place, under the preferred spelling: all uses `n`, the `spellings` among them, and the
+    uses that needed correcting (`corrected_n`).
+    """
+    return spellings.corrected_trend_lists(read_capture(spark, data_dir, "archive_records"))

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,8 +40,8 @@ class Stored:
     frame: DataFrame
     rows: int
     size_bytes: int
-    metrics: Mapping[str, Any]
-    _folder: TemporaryFolder
+    metrics: Mapping[str, Any] = field(default_factory=dict)
+    _scratch: TemporaryFolder | None = None
 
     def select(self, *columns: Column | str) -> "Stored":
         """Pick or rename columns. The measured size remains an upper bound."""
@@ -52,8 +52,9 @@ class Stored:
         return replace(self, frame=self.frame.where(condition))
 
     def discard(self) -> None:
-        """Free the space early. Nothing that still depends on `frame` may be run afterwards."""
-        self._folder.remove()
+        """Free a scratch result's space early. Nothing that still depends on `frame` may be run afterwards."""
+        if self._scratch:
+            self._scratch.remove()
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Stored:
@@ -88,10 +89,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def row_bytes(frame: DataFrame) -> Column:
     """About how many bytes each row of the frame takes in memory, before any compression."""
-    fields = frame.schema.fields
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(fields)).cast("long")
-    for field in fields:
-        payload = _payload_bytes(F.col(field.name), field.dataType)
+    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")
+    for column in frame.schema:
+        payload = _payload_bytes(F.col(column.name), column.dataType)
         if payload is not None:
             size += F.greatest(payload, F.lit(0))
     return size

@@ -101,6 +101,14 @@ def test_post_streams(tmp_path, result_of):
     assert_rows(result_of(f"show live-posts --path {tmp_path}/live").select("post_id"), [(1,)])
 
 
+def test_a_trained_suggester_tags_a_stream(tmp_path, result_of):
+    write_captures(tmp_path, posts=[post(1, ["a"]), post(2, None)])
+    common = f"--posts {tmp_path}/posts.parquet --model {tmp_path}/model"
+    tagtide(f"train-suggester {common}")
+    tagtide(f"suggest-tags {common} --path {tmp_path}/tags --once --checkpoints {tmp_path}/run")
+    assert_rows(result_of(f"show suggested-tags --path {tmp_path}/tags"), [(2, 0, ["a"])])
+
+
 def test_maintenance_changes_no_result(site, tmp_path, result_of):
     archive = f"--archive {site}/hashtags"
     tagtide(f"compact-archive {archive}")

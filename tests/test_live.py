@@ -2,17 +2,20 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from tagtide import schemas
 from tagtide.functions.event_time import DAY_MS, HOUR_MS, MINUTE_MS
+from tagtide.learning.suggestion import TagSuggester
 from tagtide.plans.live import stream_heavy_hitters
 from tagtide.plans.sql import TWEETS, uses
 from tagtide.sources.table import Version
 from tagtide.streaming.counts import AllTimeTotals, DailyCounts, HeavyHitters
 from tagtide.streaming.posts import LivePosts, UniquePosts
 from tagtide.streaming.runner import SinkFailed, StreamRun
+from tagtide.streaming.suggestions import SuggestedTags
 from tagtide.streaming.windows import ClosedWindows, Sessions, SlidingLists, SpikeAlerts
 from tests.support import (
     MONDAY,
@@ -214,3 +217,24 @@ def test_a_notice_removes_its_post_whenever_it_comes(spark, tmp_path, run, path,
     posts.deliver(stays, deleted_later, deleted_before)
     run.execute(live.sinks(posts.stream(), notices.stream()))
     assert_rows(live.read(), [(1, 1, "n/a", ["a", "a"])])
+
+
+def test_suggestions_take_up_a_retrained_model(spark, tmp_path, run, path, run_with_replay, both_join_paths):
+    posts, suggested = Inbox(spark, tmp_path / "posts", schemas.POSTS), SuggestedTags(spark, path)
+    tracker = SimpleNamespace(sinks=lambda stream: suggested.sinks(stream, f"{tmp_path}/model"))
+
+    def train(rain_tag: str) -> None:
+        examples = [([rain_tag], ["rain"])] * 2 + [(["warm"], ["sun"])] * 3
+        model = TagSuggester.fit(frame(spark, examples, "hashtags array<string>, words array<string>"))
+        model.save(f"{tmp_path}/model")
+
+    first = post(1, None, 5, post_text="Rain!")
+    posts.deliver(first, first, post(2, [None], 6), post(3, ["own"], 7, post_text="rain"), post(4, [], "n/a"))
+    with pytest.raises(SinkFailed, match="no model"):
+        run.execute(tracker.sinks(posts.stream()))
+    train("wet")
+    run_with_replay(tracker, posts)
+    train("flood")
+    posts.deliver(first, post(5, [], 8, post_text="rain"))
+    run.execute(tracker.sinks(posts.stream()))
+    assert_rows(suggested.read(), [(1, 5, ["wet", "warm"]), (2, 6, ["warm", "wet"]), (5, 8, ["flood", "warm"])])

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tagtide.functions.event_time import DAY_MS
 from tagtide.operators import spellings
-from tests.support import assert_rows, captured, records
+from tests.support import assert_rows, captured, records, utc
 
 
 @pytest.fixture(params=["captured", "awkward"])
@@ -30,11 +31,33 @@ def one_edit_apart(tag: str, other: str) -> bool:
     return len(longer) == len(shorter) + 1 and shorter in shortened
 
 
-def test_preferred_spellings(spark, tags):
+def folded_groups(tags: list[str | None]) -> dict[str, Counter]:
     groups = defaultdict(Counter)
     for tag in tags:
         if tag is not None:
             groups[unicodedata.normalize("NFKC", tag).lower()][tag] += 1
+    return groups
+
+
+def commonest_first(counts: dict[str, int]) -> list[tuple[str, int]]:
+    return sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+
+
+def typos_among(counts: dict[str, int]) -> list[tuple]:
+    long_enough = commonest_first({tag: n for tag, n in counts.items() if len(tag) >= 5})
+    typos = []
+    for tag, n in long_enough:
+        for other, other_n in long_enough:
+            if other_n < 5 * n:
+                break
+            if one_edit_apart(tag, other):
+                typos.append((tag, n, other, other_n))
+                break
+    return typos
+
+
+def test_preferred_spellings(spark, tags):
+    groups = folded_groups(tags)
     expected = [
         (tag, n, folded, group.total(), min((-uses, spelling) for spelling, uses in group.items())[1])
         for folded, group in groups.items()
@@ -44,15 +67,24 @@ def test_preferred_spellings(spark, tags):
 
 
 def test_misspellings(spark, tags):
-    counts = Counter(tag.lower() for tag in tags if tag is not None and len(tag.lower()) >= 5)
-    commonest_first = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
-    expected = []
-    for tag, n in counts.items():
-        for other, other_n in commonest_first:
-            if other_n < 5 * n:
-                break
-            if one_edit_apart(tag, other):
-                expected.append((tag, n, other, other_n))
-                break
+    expected = typos_among(Counter(tag.lower() for tag in tags if tag is not None))
     assert expected
     assert_rows(spellings.misspellings(records(spark, [(None, [tag]) for tag in tags])), expected)
+
+
+def test_corrected_trend_lists(spark, tags):
+    groups = folded_groups(tags)
+    intended = {typo[0]: typo[2] for typo in typos_among({folded: group.total() for folded, group in groups.items()})}
+    correct = {}
+    for folded, group in groups.items():
+        while folded in intended:
+            folded = intended[folded]
+        correct |= dict.fromkeys(group, commonest_first(groups[folded])[0][0])
+
+    rows, expected = [(place % 3 * DAY_MS, [tag]) for place, tag in enumerate(tags)], []
+    for day in range(3):
+        used = [tag for tag in tags[day::3] if tag is not None]
+        for rank, (name, n) in enumerate(commonest_first(Counter(map(correct.get, used)))[:10], start=1):
+            written = [tag for tag in used if correct[tag] == name]
+            expected.append((utc(day * DAY_MS), name, n, len(set(written)), n - written.count(name), rank))
+    assert_rows(spellings.corrected_trend_lists(records(spark, rows)), expected)
