@@ -39,9 +39,9 @@ class MergedCounts:
         reached_ms = fresh.agg(end_of_writing()).first()[0]
         if reached_ms is None:
             return
-        with cached(count_by_day(fresh)) as added:
-            touched = current.folders_touched_by(added)
-            merged = added.unionByName(self.table.read(touched)).groupBy(*DAILY_KEYS).agg(F.sum("n").alias("n"))
+        with cached(count_by_day(fresh), days=F.collect_set("day")) as added:
+            touched = current.folders_of("day", added.metrics["days"])
+            merged = added.frame.unionByName(self.table.read(touched)).groupBy(*DAILY_KEYS).agg(F.sum("n").alias("n"))
             current.publish(merged, replacing=touched, marks={"merged_until_ms": reached_ms})
 
 

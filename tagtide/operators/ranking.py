@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.skew import shuffle_partitions
+
 
 def top_k(
     rows: DataFrame,
@@ -21,9 +23,15 @@ def top_k(
     """
     if k < 1:
         raise ValueError(f"a list needs at least one place, not {k}")
-    order = Window.partitionBy(*within).orderBy(F.desc(by), ties)
-    ranked = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.withColumn("rank", F.col("rank").cast("long"))
+
+    def leading(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy(F.desc(by), ties)
+        return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark does not cut such long lists early, so each group is first cut in parts.
+        rows = leading(rows, *within, F.pmod(F.xxhash64(ties), F.lit(shuffle_partitions(rows))))
+    return leading(rows, *within).withColumn("rank", F.col("rank").cast("long"))
 
 
 def most_frequent(value: str, count: str) -> Column:

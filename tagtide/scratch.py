@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Stored:
-    """A result that has been written out, with what was measured while writing it."""
+    """A result that has been written out or cached, with what was measured on the way."""
 
     frame: DataFrame
     rows: int
@@ -66,27 +66,30 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     folder = TemporaryFolder(spark, shared_folder(spark))
     path = f"{folder.path}/rows"
     observation = Observation()
-    frame.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.sum(row_bytes(frame)).alias("_bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(path)
-    measured = dict(observation.get)
-    rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
-    return Stored(spark.read.schema(frame.schema).parquet(path), rows, size_bytes, measured, folder)
+    frame.observe(observation, *_measures(frame, metrics)).write.parquet(path)
+    return _stored(spark.read.schema(frame.schema).parquet(path), observation.get, folder)
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Lineage is kept, so lost blocks are recomputed."""
+def cached(frame: DataFrame, **metrics: Column) -> Iterator[Stored]:
+    """Cache and measure a frame for the length of a block. Lineage is kept, so lost blocks are recomputed."""
     frame.persist()
     try:
-        yield frame
+        yield _stored(frame, frame.agg(*_measures(frame, metrics)).first().asDict())
     finally:
         frame.unpersist()
 
 
+def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
+    named = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes(frame)), **metrics}
+    return [measure.alias(name) for name, measure in named.items()]
+
+
+def _stored(frame: DataFrame, measured: Mapping[str, Any], folder: TemporaryFolder | None = None) -> Stored:
+    metrics = dict(measured)
+    return Stored(frame, metrics.pop("_rows"), metrics.pop("_bytes") or 0, metrics, folder)
+
+
 def row_bytes(frame: DataFrame) -> Column:
     """About how many bytes each row of the frame takes in memory, before any compression."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")

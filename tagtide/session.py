@@ -1,12 +1,12 @@
-"""The Spark session that the command line jobs run in."""
+"""The Spark session that the command line jobs run in, and the settings that streams start with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not chosen a value. No result depends on them.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Spark's default keeps all streaming state on the executors' heaps.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -15,10 +15,19 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "tagtide", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one that keeps streaming state off the heap."""
+    """Return the running session, or start one. The library works the same in a session of your own."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

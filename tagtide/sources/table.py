@@ -119,12 +119,6 @@ class Version:
         wanted = set(values)
         return [folder for folder in self.folders if partition_value(folder, column) in wanted]
 
-    def folders_touched_by(self, rows: DataFrame, column: str = "day") -> list[str]:
-        """The folders that rows would be added to. Only the different values of the column are fetched."""
-        if not self.folders:
-            return []
-        return self.folders_of(column, (row[column] for row in rows.select(column).distinct().collect()))
-
     def publish(
         self, rows: DataFrame, replacing: Iterable[str] = (), marks: Mapping[str, Any] | None = None
     ) -> "Version":

@@ -14,7 +14,7 @@ from tagtide.operators.messages import decode
 from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import fits_broadcast
 from tagtide.operators.trends import uses
-from tagtide.scratch import materialize
+from tagtide.scratch import cached
 from tagtide.sources.segment_log import LOADED, SegmentLog
 from tagtide.sources.sinks import table_sink
 from tagtide.sources.table import Table, Version
@@ -38,21 +38,20 @@ class DailyCounts:
 
     def upsert(self, records: DataFrame, batch_id: int, current: Version) -> None:
         """Add a batch to the counts. Only the days that it touches are read."""
-        added = materialize(count_by_day(records), days=F.collect_set("day"))
-        stored = self.log.table.read(current.folders_of("day", added.metrics["days"]))
-        if fits_broadcast(added):
-            # A small batch picks its own counts out of the scan, so that whole days need not be shuffled for it.
-            stored = stored.join(F.broadcast(added.frame), list(DAILY_KEYS), "left_semi")
-        so_far = F.coalesce(F.max_by("n", "batch_id"), F.lit(0))
-        changed = (
-            added.frame.withColumnRenamed("n", "added")
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*DAILY_KEYS)
-            .agg((so_far + F.sum("added")).alias("n"))
-            .where(F.col("n").isNotNull())
-        )
-        self.log.append(changed, batch_id, current)
-        added.discard()
+        with cached(count_by_day(records), days=F.collect_set("day")) as added:
+            stored = self.log.table.read(current.folders_of("day", added.metrics["days"]))
+            if fits_broadcast(added):
+                # A small batch picks its own counts out of the scan, so that whole days are not shuffled for it.
+                stored = stored.join(F.broadcast(added.frame), list(DAILY_KEYS), "left_semi")
+            so_far = F.coalesce(F.max_by("n", "batch_id"), F.lit(0))
+            changed = (
+                added.frame.withColumnRenamed("n", "added")
+                .unionByName(stored, allowMissingColumns=True)
+                .groupBy(*DAILY_KEYS)
+                .agg((so_far + F.sum("added")).alias("n"))
+                .where(F.col("n").isNotNull())
+            )
+            self.log.append(changed, batch_id, current)
 
     def read(self) -> DataFrame:
         """(window_start, hashtag, n), with the latest version of each count."""

@@ -17,8 +17,7 @@ _LANES = 256
 class UniquePosts:
     """One record per tagged post, however far apart its copies arrive.
 
-    Posts may have no time, so their ids stay in the state store for good. Use the RocksDB state
-    store for this job, as `build_session` does.
+    Posts may have no time, so no watermark can release their ids. They stay in the state store for good.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -7,9 +7,12 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tagtide.session import STATE_ON_DISK, default_settings
+
 log = logging.getLogger(__name__)
 
 Sinks = Mapping[str, DataStreamWriter]
@@ -57,7 +60,9 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds")
         # Names must differ between the jobs of one session.
         writer = writer.queryName(f"{name}_{zlib.crc32(self.checkpoint_root.encode()):08x}")
-        return writer.option("checkpointLocation", f"{self.checkpoint_root}/{name}").start()
+        # A query takes a copy of the settings when it starts.
+        with default_settings(SparkSession.active(), STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.checkpoint_root}/{name}").start()
 
     def _watch(self, running: dict[str, StreamingQuery], on_progress: ProgressHandler | None) -> None:
         reported = dict.fromkeys(running, -1)

@@ -27,7 +27,7 @@ class SuggestedTags:
         def suggest(batch: DataFrame, batch_id: int, current: Version) -> None:
             model = TagSuggester.load(batch.sparkSession, model_path)
             with cached(worded_posts(batch)) as worded:
-                self.log.append(model.suggest(worded), batch_id, current)
+                self.log.append(model.suggest(worded.frame), batch_id, current)
 
         untagged = posts.where(~has_tag(entity_texts())).select("post_id", "timestamp_ms", "post_text", "entities")
         return {"suggestions": table_sink(untagged, self.log.table, suggest)}

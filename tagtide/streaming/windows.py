@@ -162,10 +162,10 @@ class SlidingLists:
     def _revise(self, changed: DataFrame, batch_id: int, current: Version) -> None:
         """Counts only grow, so a new list is made of the old one and the leaders among the changes."""
         window = ["day", "window_start"]
-        with cached(top_k(changed, self.length, within=window)) as leaders:
-            if leaders.count():
-                touched = current.folders_touched_by(leaders)
-                candidates = leaders.unionByName(self.table.read(touched)).repartition("day")
+        with cached(top_k(changed, self.length, within=window), days=F.collect_set("day")) as leaders:
+            if leaders.rows:
+                touched = current.folders_of("day", leaders.metrics["days"])
+                candidates = leaders.frame.unionByName(self.table.read(touched)).repartition("day")
                 latest = candidates.groupBy(*window, "hashtag").agg(F.max("n").alias("n"))
                 current.publish(top_k(latest, self.length, within=window), replacing=touched)
 
@@ -199,12 +199,12 @@ class Sessions:
         return self.log.read().drop("state", "batch_id")
 
     def _extend(self, records: DataFrame, batch_id: int, current: Version) -> None:
-        with cached(activity_spans(records, self.gap_ms)) as spans:
-            newest_ms = spans.agg(F.max("last_ms")).first()[0]
-            if newest_ms is None:
+        with cached(activity_spans(records, self.gap_ms), newest_ms=F.max("last_ms")) as spans:
+            if not spans.rows:
                 return
             still_open = current.folders_of("state", ["open"])
-            sessions = merge_spans(spans.union(self.log.read(still_open).select(*spans.columns)), self.gap_ms)
-            reachable = F.col("last_ms") + self.gap_ms >= newest_ms - self.timeliness.delay_ms
+            continued = spans.frame.union(self.log.read(still_open).select(*spans.frame.columns))
+            sessions = merge_spans(continued, self.gap_ms)
+            reachable = F.col("last_ms") + self.gap_ms >= spans.metrics["newest_ms"] - self.timeliness.delay_ms
             with_state = sessions.withColumn("state", F.when(reachable, "open").otherwise("closed"))
             self.log.append(with_state, batch_id, current, replacing=still_open)

@@ -27,6 +27,7 @@ from tests.support import (
     message,
     post,
     run_sql,
+    settings,
     tuples,
     utc,
 )
@@ -200,6 +201,17 @@ def test_a_post_is_recognised_after_a_restart(spark, tmp_path, run, path):
     assert_rows(unique.read(), [(1, at(0), ["a", "a"]), (2, None, ["a"]), (4, at(0) + 400 * DAY_MS, ["a"])])
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, tmp_path, run, path, chosen):
+    key, package = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state"
+    posts, own = Inbox(spark, tmp_path / "posts", schemas.POSTS), {key: f"{package}.{chosen}"} if chosen else {}
+    posts.deliver(post(1, ["a"]))
+    with settings(spark, own):
+        run.execute(UniquePosts(spark, path).sinks(posts.stream()))
+        assert spark.conf.get(key, None) == own.get(key)
+    assert (chosen or "RocksDBStateStoreProvider") in (tmp_path / "checkpoints/unique_posts/offsets/0").read_text()
+
+
 def test_a_notice_removes_its_post_whenever_it_comes(spark, tmp_path, run, path, run_with_replay):
     posts = Inbox(spark, tmp_path / "posts", schemas.POSTS)
     notices = Inbox(spark, tmp_path / "notices", schemas.DELETE_NOTICES)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import links
+from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import BROADCAST_BYTES_SETTING, lookup_join, with_position, with_preceding_max
 from tests.support import assert_rows, frame, plan_text, records, settings, tuples
 
@@ -38,6 +39,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert per_task.total() == 20_000 and max(per_task.values()) < 0.25 * per_task.total()
 
 
+def test_a_list_too_long_for_spark_to_cut_early_is_cut_in_parts(spark):
+    rows = spark.range(20_000).selectExpr("0 * id AS start_ms", "string(id) AS hashtag", "id % 97 AS n")
+    best = sorted(tuples(rows), key=lambda row: (-row[2], row[1]))[:1500]
+    lists = top_k(rows, 1500)
+    assert plan_text(lists).count("row_number()") == 2
+    assert_rows(lists, [(*row, rank) for rank, row in enumerate(best, start=1)])
+
+
 def test_positions_run_on_across_slices(spark):
     rng = random.Random(1)
     rows = [(rng.choice("aaaaaaaabc"), value) for value in rng.sample(range(10_000), 500)]
