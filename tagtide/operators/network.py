@@ -1,9 +1,8 @@
 """The network of joint use: tags are linked by the number of records that hold both."""
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import both_directions, links, tag_lists
@@ -38,26 +37,22 @@ def pagerank(records: DataFrame, damping: float = 0.85, tolerance: float = 0.008
     tags = materialize(
         both_directions(pairs, "weight")
         .groupBy(F.col("a").alias("hashtag"))
-        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+        # The steps join and shuffle numbers, which is far cheaper than texts. Once written, they are stable.
+        .withColumn("number", F.monotonically_increasing_id()),
         total=F.sum("strength"),
     )
     if not tags.rows:
         return tags.frame.select("hashtag", "strength", F.lit(0.0).alias("score"))
-    number = _numbering(tags)
-    nodes = tags.select(number("hashtag").alias("a"), "*")
-    arcs = both_directions(pairs.select(number("a").alias("a"), number("b").alias("b"), "weight"), "weight")
-    scores = _settled_scores(nodes, arcs, damping, tolerance)
+    for side in ("a", "b"):
+        numbers = tags.select(F.col("hashtag").alias(side), "number", "degree")
+        numbered = lookup_join(pairs, numbers, [side], weight="degree").withColumn(side, F.col("number"))
+        pairs = numbered.select("a", "b", "weight")
+    nodes = tags.select(F.col("number").alias("a"), "hashtag", "strength", "degree")
+    scores = _settled_scores(nodes, both_directions(pairs, "weight"), damping, tolerance)
     return nodes.frame.join(by_size(scores), "a").select("hashtag", "strength", "score")
 
 
-def _numbering(tags: Stored) -> Callable[[str], Column]:
-    """A hash under which no two of the tags collide. Numbers join and shuffle far faster than texts."""
-    seed = 0
-    while tags.frame.select(F.xxhash64(F.lit(seed), "hashtag")).distinct().count() < tags.rows:
-        seed += 1
-    return lambda tag: F.xxhash64(F.lit(seed), tag)
-
-
 def _settled_scores(nodes: Stored, arcs: DataFrame, damping: float, tolerance: float) -> Stored:
     """(a, score). The steps of one pass share the shuffle, or the broadcast, of the arcs."""
     # A loop of weight 0 hands each tag its own last scores, which saves a second join per step.

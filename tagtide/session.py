@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Spark's default keeps all streaming state on the executors' heaps.
-STATE_ON_DISK = {
+STREAM_SETTINGS = {
+    # Spark's default keeps all streaming state on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a small batch that is cached shrink to a few tasks.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

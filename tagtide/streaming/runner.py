@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tagtide.session import STATE_ON_DISK, default_settings
+from tagtide.session import STREAM_SETTINGS, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ class StreamRun:
         # Names must differ between the jobs of one session.
         writer = writer.queryName(f"{name}_{zlib.crc32(self.checkpoint_root.encode()):08x}")
         # A query takes a copy of the settings when it starts.
-        with default_settings(SparkSession.active(), STATE_ON_DISK):
+        with default_settings(SparkSession.active(), STREAM_SETTINGS):
             return writer.option("checkpointLocation", f"{self.checkpoint_root}/{name}").start()
 
     def _watch(self, running: dict[str, StreamingQuery], on_progress: ProgressHandler | None) -> None:

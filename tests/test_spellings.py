@@ -50,7 +50,7 @@ def typos_among(counts: dict[str, int]) -> list[tuple]:
         for other, other_n in long_enough:
             if other_n < 5 * n:
                 break
-            if one_edit_apart(tag, other):
+            if abs(len(tag) - len(other)) <= 1 and one_edit_apart(tag, other):
                 typos.append((tag, n, other, other_n))
                 break
     return typos
