@@ -30,8 +30,8 @@ def json_object(text: Column, data_type: str, extract: Callable[[Column], Column
         is_whole = envelope["end"] & (F.size(envelope["body"]) == 1) & well_formed
         return F.when(is_whole, extract(F.get(envelope["body"], 0)))
 
-    # Failing costs the parser ten times as much as succeeding, so it is spared what cannot be an object.
-    may_be_object = F.rtrim(text, F.lit(_WHITE_SPACE)).endswith("}")
+    # The parser fails by exception, which is slow, so it is spared what cannot be an object.
+    may_be_object = text.endswith("}") | F.rtrim(text, F.lit(_WHITE_SPACE)).endswith("}")
     # Without an envelope, `from_json` would ignore whatever follows the first value.
     enclosed = F.when(may_be_object, F.concat(F.lit('{"body":['), text, F.lit('],"end":true}')))
     parsed = F.from_json(enclosed, f"body array<{data_type}>, end boolean, complaint string", _STRICT)

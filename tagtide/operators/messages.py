@@ -17,12 +17,13 @@ def decode(messages: DataFrame) -> DataFrame:
     'bad_timestamp' that applies. A message without a time is sound: the producer sends those.
     """
     value, record = F.col("msg_value"), F.col("record")
-    text = utf8_text(value)
+    text = value.cast("string")
 
     def typed(message: Column) -> Column:
         stated = message["timestamp"]
         ms = F.when(~stated.contains(".") | holds_string(text, "timestamp"), whole_part(stated))
-        return F.struct(ms.alias("ms"), message["hashtags"].alias("tags"), stated.isNotNull().alias("states_a_time"))
+        fields = ms.alias("ms"), message["hashtags"].alias("tags"), stated.isNotNull().alias("states_a_time")
+        return F.when(utf8_text(value).isNotNull(), F.struct(*fields))
 
     defect = (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
