@@ -1,7 +1,9 @@
 """Joins and running values that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,21 @@ def salted_join(
     )
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per value of a non-null key in each Arrow batch, without a shuffle and without state.
+
+    In a stream, `dropDuplicates` combines nothing before its shuffle, so a flood of copies would meet in
+    one task. After this step the flood is one row per Arrow batch, which by default is one in 10,000.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first)
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def with_position(rows: DataFrame, name: str, within: Sequence[str], order_by: str) -> DataFrame:
     """Number the rows of each group from 0, in the order of a column that is unique in the group."""
     sliced = _with_preceding(rows, F.sum, F.lit(1), within, order_by)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.functions.event_time import ms_from_digits
 from tagtide.operators.posts import tagged
+from tagtide.operators.skew import thin_out_copies
 from tagtide.sources.segment_log import SegmentLog
 from tagtide.sources.sinks import file_sink, table_sink
 from tagtide.sources.table import Version
 from tagtide.streaming.runner import Sinks
 
-_LANES = 256
-
 
 class UniquePosts:
     """One record per tagged post, however far apart its copies arrive.
@@ -27,14 +26,7 @@ class UniquePosts:
         """One query that appends the records of posts not seen before."""
         ms = ms_from_digits(F.col("timestamp_ms"))
         records = tagged(posts).select("post_id", ms.alias("timestamp_ms"), "hashtags")
-        # A stream drops duplicates only after the shuffle. Doing so per lane first spreads a flood
-        # of copies over many tasks and lets at most one copy per lane through to the second step.
-        unique = (
-            records.withColumn("lane", F.spark_partition_id() % _LANES)
-            .dropDuplicates(["post_id", "lane"])
-            .drop("lane")
-            .dropDuplicates(["post_id"])
-        )
+        unique = thin_out_copies(records, "post_id").dropDuplicates(["post_id"])
         return {"unique_posts": file_sink(unique, self.path)}
 
     def read(self) -> DataFrame:

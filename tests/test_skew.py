@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import links
 from tagtide.operators.ranking import top_k
-from tagtide.operators.skew import BROADCAST_BYTES_SETTING, lookup_join, with_position, with_preceding_max
+from tagtide.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    lookup_join,
+    thin_out_copies,
+    with_position,
+    with_preceding_max,
+)
 from tests.support import assert_rows, frame, plan_text, records, settings, tuples
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,6 +53,14 @@ def test_a_list_too_long_for_spark_to_cut_early_is_cut_in_parts(spark):
     assert_rows(lists, [(*row, rank) for rank, row in enumerate(best, start=1)])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") + 2**60)
+    thinned = thin_out_copies(spark.range(0, 60_000, 1, 2).select(key.alias("key")), "key")
+    counts = Counter(row[0] for row in tuples(thinned))
+    assert "Exchange" not in plan_text(thinned)
+    assert counts.pop(-1) == 6 and counts == Counter(2**60 + number for number in range(60_000) if number % 3)
+
+
 def test_positions_run_on_across_slices(spark):
     rng = random.Random(1)
     rows = [(rng.choice("aaaaaaaabc"), value) for value in rng.sample(range(10_000), 500)]
