@@ -39,7 +39,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     present = {
         parent / found.path.rpartition("/")[2]
         for parent in above
-        for found in files.find(spark, f"{path}/data/{parent}", "*=*")
+        for found in files.find(spark, f"{path}/data/{parent}", "*=*" if parent.parts else "write=*")
     }
     return [f"{path}/data/{folder}" for folder in sorted(present - current - above)]
 

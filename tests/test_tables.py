@@ -35,6 +35,12 @@ def test_only_the_named_folders_are_replaced(spark, table):
     assert [path.rpartition("/")[2] for path in table.unused_folders()] == ["part=a", "part=b"]
 
 
+def test_only_a_tables_own_folders_are_called_unused(spark, tmp_path, table):
+    (never_published,) = table.stage(frame(spark, [(1, "a")], SCHEMA))
+    (tmp_path / "a table" / "data" / "day=foreign").mkdir()
+    assert table.unused_folders() == [f"{table.path}/data/{never_published.partition('/')[0]}"]
+
+
 def test_the_latest_version_is_found_across_shelves(tmp_path, table, monkeypatch):
     monkeypatch.setattr("tagtide.sources.table._VERSIONS_PER_SHELF", 2)
     for number in range(1, 6):
