@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.scratch import Stored, materialize
+from tagtide.scratch import Stored, materialize, named
 
 BROADCAST_BYTES_SETTING = "spark.tagtide.broadcastBytes"
 _BROADCAST_BYTES = 64 << 20
@@ -75,7 +75,8 @@ def salted_join(
     salts = max(_MIN_SALTS, shuffle_partitions(rows))
     is_hot = F.xxhash64(*on).isin(list(hot))
     # A retried task gives each row the same salt again; the partition id separates exact copies.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    hashable = (named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
@@ -84,6 +85,25 @@ def salted_join(
     )
 
 
+def one_per_key(rows: DataFrame, key: str, prefer: Column | None = None) -> DataFrame:
+    """Keep one row of those that share a key: that with the greatest `prefer`, or else any. Null keys all stay.
+
+    The repeated keys are found from the key column alone. If they are few enough to broadcast, only
+    their rows are shuffled; otherwise all rows are, once, by the key.
+    """
+    keyed = rows.select(named(key).alias("key"), F.lit(prefer).alias("rank"), F.struct("*").alias("row"))
+    has_key = F.col("key").isNotNull()
+    repeated = materialize(keyed.where(has_key).groupBy("key").count().where("count > 1").select("key"))
+    if not repeated.rows:
+        return rows
+    if fits_broadcast(repeated):
+        alone, copies = (keyed.join(F.broadcast(repeated.frame), "key", how) for how in ("left_anti", "left_semi"))
+    else:
+        alone, copies = keyed.where(~has_key), keyed.where(has_key)
+    chosen = F.first("row") if prefer is None else F.max_by("row", "rank")
+    return alone.select("row.*").union(copies.groupBy("key").agg(chosen.alias("row")).select("row.*"))
+
+
 def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per value of a non-null key in each Arrow batch, without a shuffle and without state.
 

@@ -81,8 +81,8 @@ def cached(frame: DataFrame, **metrics: Column) -> Iterator[Stored]:
 
 
 def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
-    named = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes(frame)), **metrics}
-    return [measure.alias(name) for name, measure in named.items()]
+    measures = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes(frame)), **metrics}
+    return [measure.alias(name) for name, measure in measures.items()]
 
 
 def _stored(frame: DataFrame, measured: Mapping[str, Any], folder: TemporaryFolder | None = None) -> Stored:
@@ -90,11 +90,16 @@ def _stored(frame: DataFrame, measured: Mapping[str, Any], folder: TemporaryFold
     return Stored(frame, metrics.pop("_rows"), metrics.pop("_bytes") or 0, metrics, folder)
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def row_bytes(frame: DataFrame) -> Column:
     """About how many bytes each row of the frame takes in memory, before any compression."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")
     for column in frame.schema:
-        payload = _payload_bytes(F.col(column.name), column.dataType)
+        payload = _payload_bytes(named(column.name), column.dataType)
         if payload is not None:
             size += F.greatest(payload, F.lit(0))
     return size

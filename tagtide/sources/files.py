@@ -59,22 +59,36 @@ def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
     file_system.setTimes(location, modified_ms, -1)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    create_file(spark, path, json.dumps(content).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
     file_system, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
