@@ -2,8 +2,8 @@
 
 Prose of one language costs a tokenizer about the same everywhere. Symbol soup, shouting and broken
 encodings take far more tokens for their length or fall back on raw bytes, and text that goes round in
-circles uses few different tokens. So each measure must lie in a band around the median of the
-document's language, or of its script where the language is unknown or rare.
+circles uses few different tokens. So each measure must lie in a band that is taken from the corpus:
+that of the document's language, or of its script where the language is unknown or rare.
 """
 
 import string
@@ -43,7 +43,6 @@ _SCRIPTS = {
     "Hangul": range(0xEA, 0xEE),
 }
 
-_MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 _RESULTS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "script string, chars_per_token double, fallback_share double, token_entropy double"
@@ -54,14 +53,19 @@ _Vocabulary = SentencePieceEncoder | RankFileEncoder
 
 @dataclass(frozen=True)
 class FertilityRules:
-    """The base rules, and how far each measure may lie from the median of a document's peers."""
+    """The base rules, and the width of the bands.
+
+    A band reaches `fence` interquartile ranges beyond the quartiles of a document's peers, as Tukey's fences
+    do. In a uniform corpus that would be too narrow, so it reaches at least as far from the median as stated.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    chars_per_token_factors: tuple[float, float] = (0.8, 1.8)
-    max_extra_fallback: float = 0.15
-    min_entropy_factor: float = 0.7
-    # A language or script with fewer documents that pass the base rules has no medians of its own.
+    fence: float = 1.5
+    chars_per_token_factors: tuple[float, float] = (0.85, 1.8)
+    extra_fallback: float = 0.15
+    entropy_factor: float = 0.88
+    # A language or script with fewer documents that pass the base rules has no bands of its own.
     min_peers: int = 20
 
 
@@ -124,7 +128,7 @@ def judge_fertility(
     """Judge (text, lang) rows: `lang` and what `measure_fertility` gives, with `base_failed`, `kept` and `reason`.
 
     The base rules fail a text with too few words or too many repeated ones, and so a null or empty one.
-    The medians are exact to three decimals and cover all rows that pass them, repeated ones too. Where
+    The quartiles are exact to three decimals and cover all rows that pass them, repeated ones too. Where
     `lang` is null or rare, the peers are the documents of the same script; where those are rare as well,
     the base rules alone decide. A measure on the edge of its band passes. `reason` names the first rule that
     failed and is null for a kept row. An empty table gives an empty result.
@@ -134,27 +138,38 @@ def judge_fertility(
     measured = measure_fertility(docs, vocabularies, None if keep is None else [*keep, "lang"])
     stored = materialize(measured.withColumn("base_failed", failed)).frame
     rows = wrap(stored, lang=F.concat(F.lit("lang:"), "lang"), script=F.concat(F.lit("script:"), "script"))
-    medians = _medians(rows, rules.min_peers)
+    bands = _bands(rows, rules)
     for kind in ("lang", "script"):
-        peers = medians.select(F.col("peers").alias(kind), F.struct(*_MEASURES).alias(f"of_{kind}"))
-        rows = lookup_join(rows, peers, [kind], "left")
-    reason = _reason(F.col("row"), F.coalesce("of_lang", "of_script"), rules)
+        of_kind = bands.select(F.col("peers").alias(kind), F.col("band").alias(f"band_of_{kind}"))
+        rows = lookup_join(rows, of_kind, [kind], "left")
+    row, band = F.col("row"), F.coalesce("band_of_lang", "band_of_script")
+    reason = (
+        F.when(row["base_failed"], "base")
+        .when(row["fallback_share"] > band["most_fallback"], "fallback_share")
+        .when(~row["chars_per_token"].between(band["fewest_chars"], band["most_chars"]), "chars_per_token")
+        .when(row["token_entropy"] < band["least_entropy"], "token_entropy")
+    )
     return unwrap(rows, kept=reason.isNull(), reason=reason)
 
 
-def _medians(rows: DataFrame, min_peers: int) -> Stored:
-    """Rounding bounds the number of distinct values, which is all that an exact percentile holds in memory."""
-    sound = rows.where(~F.col("row.base_failed")).select("row", F.explode(F.array("lang", "script")).alias("peers"))
-    medians = (F.median(F.rint(F.col("row")[name] * 1000) / 1000).alias(name) for name in _MEASURES)
-    grouped = sound.where(F.col("peers").isNotNull()).groupBy("peers").agg(F.count("*").alias("n"), *medians)
-    return materialize(grouped.where(F.col("n") >= min_peers))
+def _bands(rows: DataFrame, rules: FertilityRules) -> Stored:
+    """(peers, band) for each language and script with enough sound documents."""
 
+    def fences(measure: str) -> tuple[Column, Column, Column]:
+        # Rounding bounds the number of distinct values, which is all that an exact percentile holds in memory.
+        quartiles = F.percentile(F.rint(F.col("row")[measure] * 1000) / 1000, [0.25, 0.5, 0.75])
+        reach = rules.fence * (quartiles[2] - quartiles[0])
+        return quartiles[0] - reach, quartiles[1], quartiles[2] + reach
 
-def _reason(row: Column, median: Column, rules: FertilityRules) -> Column:
-    low, high = (median["chars_per_token"] * factor for factor in rules.chars_per_token_factors)
-    return (
-        F.when(row["base_failed"], "base")
-        .when(row["fallback_share"] > median["fallback_share"] + rules.max_extra_fallback, "fallback_share")
-        .when(~row["chars_per_token"].between(low, high), "chars_per_token")
-        .when(row["token_entropy"] < median["token_entropy"] * rules.min_entropy_factor, "token_entropy")
+    few_chars, usual_chars, many_chars = fences("chars_per_token")
+    _, usual_fallback, much_fallback = fences("fallback_share")
+    low_entropy, usual_entropy, _ = fences("token_entropy")
+    band = F.struct(
+        F.least(few_chars, usual_chars * rules.chars_per_token_factors[0]).alias("fewest_chars"),
+        F.greatest(many_chars, usual_chars * rules.chars_per_token_factors[1]).alias("most_chars"),
+        F.greatest(much_fallback, usual_fallback + rules.extra_fallback).alias("most_fallback"),
+        F.least(low_entropy, usual_entropy * rules.entropy_factor).alias("least_entropy"),
     )
+    sound = rows.where(~F.col("row.base_failed")).select("row", F.explode(F.array("lang", "script")).alias("peers"))
+    grouped = sound.where(F.col("peers").isNotNull()).groupBy("peers").agg(F.count("*").alias("n"), band.alias("band"))
+    return materialize(grouped.where(F.col("n") >= rules.min_peers))
