@@ -32,7 +32,7 @@ _BYTE_KINDS = (
     b"|<>{}[]",
     b"\n",
 )
-_FEATURES = 2 * (len(_BYTE_KINDS) + 8)
+_FEATURES = 2 * (len(_BYTE_KINDS) + 9)
 
 # Strengths lie on a grid, so that the exact distribution over any corpus has at most 51,201 values.
 _MAX_STRENGTH, _STEPS_PER_UNIT = 100, 256
@@ -54,6 +54,7 @@ def text_features(texts: pa.BinaryArray) -> np.ndarray:
             row_sums(words.lengths <= 3, words.bounds) / n_words,
             np.log1p(words.distinct_counts()) / np.log1p(n_words),
             words.repeated_counts(3) / n_words,
+            words.doubled_counts() / n_words,
             repeated_lines(texts) / (counts.among(b"\n") + 1),
         ]
     )

@@ -68,6 +68,13 @@ class Words:
         """How many different words each text has."""
         return row_sums(~_by_text(self.hashes, self.bounds).duplicated(), self.bounds)
 
+    def doubled_counts(self) -> np.ndarray:
+        """How many words of each text equal the word before them."""
+        doubled = np.zeros(len(self.hashes) + 1, bool)
+        doubled[1:-1] = self.hashes[1:] == self.hashes[:-1]
+        doubled[self.bounds] = False
+        return row_sums(doubled[:-1], self.bounds)
+
     def repeated_counts(self, width: int) -> np.ndarray:
         """How many words of each text lie in a run of `width` words that the text has twice or more."""
         hashes, bounds = self.windows(width)
