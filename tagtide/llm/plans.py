@@ -15,7 +15,7 @@ from tagtide.llm.mixing import plan_mix
 from tagtide.llm.near_duplicates import near_duplicate_classes
 from tagtide.llm.quality_ranking import QualityModel, fit_labels, rank_quality
 from tagtide.llm.token_store import TokenStore
-from tagtide.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
+from tagtide.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_host_words
 from tagtide.llm.vocabulary import tokenizer_file
 from tagtide.llm.warc import WarcCollection
 from tagtide.llm.warc_pages import read_pages, write_pages
@@ -57,7 +57,8 @@ def held_out() -> Column:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality model of the labelled documents that are not held out."""
-    return fit_labels(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_labels(read_table(spark, data_dir, "documents"), labels)
 
 
 def fertility_vocabularies(tokenizer_dir: str | None = None) -> list[str]:
@@ -97,9 +98,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The URLs that a rule decides are the examples that the trees learn from."""
+    """Allow or block every page's URL: by rule, or else by trees that learn from the hosts with a suspect name."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, URL_RULES, fit_url_model(apply_rules(pages, URL_RULES)))
+    judged = judge_urls(pages, URL_RULES, fit_url_model(label_by_host_words(pages)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -20,6 +20,15 @@ from tagtide.llm.frames import unwrap, wrap
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words in the host names of gambling, adult, pharmacy, advertising and piracy sites.
+SUSPECT_WORDS = (
+    *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("adult", "escort", "porn", "sex", "xxx"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "clicks", "spam", "tracker"),
+    *("crack", "keygen", "torrent", "warez"),
+)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 _LEXICAL_FEATURES = {
@@ -108,6 +117,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return unwrap(parsed, host=F.col("host"), path=F.col("path"), rule=best["rule"], verdict=best["verdict"])
 
 
+def label_by_host_words(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
+    """(url, verdict) labels for a crawl that has none by hand: block where a part of the host is one of the words.
+
+    The trees never see the words. They learn what such URLs look like, and so find others of the kind.
+    """
+    parts = F.split("host", "[^a-z]+")
+    verdict = F.when(F.arrays_overlap(parts, F.lit([*words]).cast("array<string>")), BLOCK).otherwise(ALLOW)
+    return apply_rules(pages.select("url"), []).select("url", verdict.alias("verdict"))
+
+
 def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from (url, verdict) rows. At most `max_examples` distinct ones, chosen by hash, are used.
 
