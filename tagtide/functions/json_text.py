@@ -1,5 +1,10 @@
-"""Strict JSON reading on top of `from_json`, and the JSON form of a topic message."""
+"""Strict JSON reading on top of `from_json`, and the JSON form of a topic message.
 
+Nearly every text is read once, by `envelope`. The few about which the parser complains, or in which it
+may have rewritten a number, are read again by `exact_object`.
+"""
+
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,29 +18,71 @@ _STRICT = {
 _WHITE_SPACE = " \t\r\n"
 _WHOLE_PART = r"(?U)\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
 
+# No text can know this word, so none can close its own envelope or pass a string off as a number.
+_SECRET = f"k{secrets.token_hex(6)}"
+# All that lies before the next number with a fraction or an exponent, and then that number.
+_NEXT_DECIMAL = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}])"
+)
 
-def json_object(text: Column, data_type: str, extract: Callable[[Column], Column]) -> Column:
-    """Generator of one value per row: what `extract` makes of the text, read as `data_type`.
 
-    The value is null unless the text is one whole JSON object. A field of the wrong type is null
-    and leaves the other fields intact. `from_json` reports that in the same way as broken syntax,
-    so the few texts it complains about are read again without any field, where only syntax can fail.
+def once(value: Column) -> Column:
+    """Generator of one value per row. Catalyst would copy an ordinary expression into every filter on it."""
+    return F.explode(F.array(value))
 
-    This is a generator because Catalyst copies an ordinary expression into every filter on it,
-    which would parse and extract each text several times.
-    """
 
-    def checked(envelope: Column) -> Column:
-        well_formed = F.from_json(envelope["complaint"], "complaint string", _STRICT)["complaint"].isNull()
-        is_whole = envelope["end"] & (F.size(envelope["body"]) == 1) & well_formed
-        return F.when(is_whole, extract(F.get(envelope["body"], 0)))
+def envelope(text: Column, fields: str) -> Column:
+    """Parse a text as an object with these fields. `body` and `has_complaint` take the result apart.
 
+    By itself, `from_json` ignores whatever follows the first value. So the text is parsed within an
+    array, where only a whole value is followed by the array's second and last element.
+    """
     # The parser fails by exception, which is slow, so it is spared what cannot be an object.
     may_be_object = text.endswith("}") | F.rtrim(text, F.lit(_WHITE_SPACE)).endswith("}")
-    # Without an envelope, `from_json` would ignore whatever follows the first value.
-    enclosed = F.when(may_be_object, F.concat(F.lit('{"body":['), text, F.lit('],"end":true}')))
-    parsed = F.from_json(enclosed, f"body array<{data_type}>, end boolean, complaint string", _STRICT)
-    return F.explode(F.transform(F.array(parsed), checked))
+    enclosed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}'))
+    element = ", ".join(filter(None, [fields, f"{_SECRET}:boolean"]))
+    return F.from_json(F.when(may_be_object, enclosed), f"{_SECRET} array<struct<{element}>>, complaint string", _STRICT)
+
+
+def body(parsed: Column) -> Column:
+    """The object in an envelope without a complaint; null unless the text was one whole object."""
+    elements = parsed[_SECRET]
+    return F.when(F.get(elements, 1)[_SECRET], F.get(elements, 0))
+
+
+def has_complaint(parsed: Column) -> Column:
+    """Whether the syntax was broken or a field had the wrong type; `from_json` does not say which."""
+    return parsed["complaint"].isNotNull()
+
+
+def may_be_rewritten(value: Column) -> Column:
+    """Whether a string field may hold a number that `from_json` has passed through a double."""
+    return value.contains(".") | value.contains("Infinity")
+
+
+def exact_object(text: Column, fields: str, extract: Callable[[Column], Column]) -> Column:
+    """What `extract` makes of a text's fields; null unless the text is one whole JSON object.
+
+    A field of the wrong type is null and leaves the others intact: after a complaint the text is read
+    again without any field, where only the syntax can fail.
+    """
+
+    def checked(parsed: Column) -> Column:
+        well_formed = ~has_complaint(F.from_json(parsed["complaint"], "complaint string", _STRICT))
+        return F.when(body(parsed).isNotNull() & well_formed, extract(body(parsed)))
+
+    return F.get(F.transform(F.array(envelope(text, fields)), checked), 0)
+
+
+def quote_decimals(text: Column) -> Column:
+    """Turn each number with a fraction or an exponent into a marked string, so that parsing keeps its digits."""
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_SECRET}$2"')
+
+
+def unquote_decimals(value: Column) -> Column:
+    """Undo `quote_decimals` in a parsed string, which may be such a number or the JSON text of a nested value."""
+    return F.regexp_replace(value, f'"?{_SECRET}([^"]*)"?', "$1")
 
 
 def utf8_text(value: Column) -> Column:
@@ -50,12 +97,10 @@ def json_integer(value: Column) -> Column:
 
 def whole_part(number: Column) -> Column:
     """A decimal number in a string, without its fraction; null if there is none or it exceeds 64 bits."""
-    return F.regexp_extract(number, _WHOLE_PART, 1).try_cast("long")
-
-
-def holds_string(text: Column, key: str) -> Column:
-    """Whether a JSON object has a string under a key. Declared as a string, a number would pass for one."""
-    return F.schema_of_variant(F.from_json(text, f"{key} variant")[key]) == "STRING"
+    plain = number.try_cast("long")
+    return F.when(plain.cast("string") == number, plain).otherwise(
+        F.regexp_extract(number, _WHOLE_PART, 1).try_cast("long")
+    )
 
 
 def message_json(timestamp: Column, hashtags: Column) -> Column:

@@ -1,11 +1,14 @@
 """Topic messages to records and back. Every function works on batches and on streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
+from tagtide.functions import json_text
 from tagtide.functions.event_time import is_dated, to_ms, utc_now
-from tagtide.functions.json_text import holds_string, json_object, message_json, utf8_text, whole_part
+from tagtide.functions.json_text import exact_object, message_json, once, utf8_text, whole_part
 from tagtide.functions.text import has_tag
 
 
@@ -16,24 +19,38 @@ def decode(messages: DataFrame) -> DataFrame:
     `defect` is null for a sound message, else the first of 'empty', 'not_object', 'no_hashtags' and
     'bad_timestamp' that applies. A message without a time is sound: the producer sends those.
     """
-    value, record = F.col("msg_value"), F.col("record")
-    text = value.cast("string")
+    parsed, message, results = _message_expressions()
+    return messages.withColumn("parsed", parsed).withColumn("message", message).select(*messages.columns, *results)
+
 
-    def typed(message: Column) -> Column:
-        stated = message["timestamp"]
-        ms = F.when(~stated.contains(".") | holds_string(text, "timestamp"), whole_part(stated))
-        fields = ms.alias("ms"), message["hashtags"].alias("tags"), stated.isNotNull().alias("states_a_time")
-        return F.when(utf8_text(value).isNotNull(), F.struct(*fields))
+@cache
+def _message_expressions() -> tuple[Column, Column, list[Column]]:
+    """Built once, since that takes longer than running them over a small batch."""
+    value, parsed = F.col("msg_value"), F.col("parsed")
+    quick = json_text.body(parsed)
+    strings = F.concat_ws("", quick["timestamp"], quick["hashtags"])
+    is_doubtful = json_text.has_complaint(parsed) | json_text.may_be_rewritten(strings)
+    message = F.when(is_doubtful, _exact_message(value.cast("string"))).otherwise(quick)
 
+    stated, tags = F.col("message.timestamp"), F.col("message.hashtags")
+    ms = whole_part(stated)
     defect = (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
-        .when(record.isNull(), "not_object")
-        .when(~has_tag(record["tags"]), "no_hashtags")
-        .when(record["states_a_time"] & ~is_dated(record["ms"]).eqNullSafe(True), "bad_timestamp")
-    )
-    return messages.withColumn("record", json_object(text, schemas.MESSAGE_JSON, typed)).select(
-        *messages.columns, record["ms"].alias("timestamp_ms"), record["tags"].alias("hashtags"), defect.alias("defect")
+        .when(F.col("message").isNull(), "not_object")
+        .when(~has_tag(tags), "no_hashtags")
+        .when(stated.isNotNull() & ~is_dated(ms).eqNullSafe(True), "bad_timestamp")
     )
+    results = [ms.alias("timestamp_ms"), tags.alias("hashtags"), defect.alias("defect")]
+    return once(json_text.envelope(utf8_text(value), schemas.MESSAGE_JSON)), once(message), results
+
+
+def _exact_message(text: Column) -> Column:
+    """Tags keep the digits of their numbers. A time that is a number with a fraction stays marked, and so unreadable."""
+
+    def extract(message: Column) -> Column:
+        return message.withField("hashtags", F.transform(message["hashtags"], json_text.unquote_decimals))
+
+    return exact_object(json_text.quote_decimals(text), schemas.MESSAGE_JSON, extract)
 
 
 def encode(records: DataFrame, topic: str) -> DataFrame:
@@ -64,7 +81,7 @@ def recover_old_form(messages: DataFrame) -> DataFrame:
     as_object = F.concat(F.lit('{"hashtags":'), F.col("msg_value").cast("string"), F.lit("}"))
     return (
         decode_old_form(messages)
-        .withColumn("parsed", json_object(as_object, schemas.MESSAGE_JSON, lambda message: message["hashtags"]))
+        .withColumn("parsed", once(_exact_message(as_object)["hashtags"]))
         .select(to_ms(F.col("sent_at")).alias("timestamp_ms"), F.coalesce("parsed", "hashtags").alias("hashtags"))
         .where(has_tag(F.col("hashtags")))
     )

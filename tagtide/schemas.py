@@ -1,13 +1,8 @@
 """Declared schemas of everything that is read. Nothing in the library infers a schema."""
 
-# A variant field keeps what a typed one would lose: a key whose value is null, and the sound
-# elements of a list that also has odd ones.
-POST_JSON = (
-    "struct<id:bigint, text:string, lang:string, timestamp_ms:string,"
-    " entities:struct<hashtags:array<variant>>, delete:variant>"
-)
+POST_JSON_SCALARS = "id:bigint, text:string, lang:string, timestamp_ms:string"
 POST_JSON_KEYS = ("id", "text", "lang", "timestamp_ms", "entities", "delete")
-MESSAGE_JSON = "struct<timestamp:string, hashtags:array<string>>"
+MESSAGE_JSON = "timestamp:string, hashtags:array<string>"
 
 # A record is what is left of a post once it has passed the topic: its event time and its tags.
 RECORD = "timestamp_ms bigint, hashtags array<string>"

@@ -15,6 +15,10 @@ LINES = {
     '{"entities":{"hashtags":[{"indices":[1,2]},{"text":null}]}}': ("empty", None, [None, None]),
     '{"delete":null}': ("control", None, None),
     '{"\\u0064elete":{}}': ("control", None, None),
+    '{"delete":{"a":1,"a":1},"lang":"en","entities":{"hashtags":[{"text":"a"}]}}': ("control", None, ["a"]),
+    '{"entities":{"hashtags":[{"indices":[1],"indices":[2],"text":"a"}]}}': ("ok", None, ["a"]),
+    '{"entities":{"hashtags":["{\\"text\\":\\"a\\"}",{"k":1,"k":1,"text":"b"},[]]}}': ("ok", None, [None, "b", None]),
+    '{"entities":{"hashtags":[{"text":1.50},{"text":"1.50"},{"text":null}]}}': ("ok", None, ["1.50", "1.50", None]),
     '{"Delete":{}}': ("reject", "no_hashtag_list", None),
     '{"limit":{"track":3}}': ("reject", "no_hashtag_list", None),
     '{"entities":{"hashtags":"[]"}}': ("reject", "no_hashtag_list", None),
@@ -37,6 +41,11 @@ MESSAGES = {
     b'{"hashtags":["a"]}': (None, ["a"], None),
     b'{"timestamp":null,"hashtags":[null,""]}': (None, [None, ""], None),
     b'{"timestamp":"\\t+012.7 ","hashtags":[1.0,{"k": 2,"a":[ ]},true]}': (12, ["1.0", '{"k":2,"a":[]}', "true"], None),
+    b'{"hashtags":[12345678901234567890.5,1e3]}': (None, ["12345678901234567890.5", "1e3"], None),
+    b'{"hashtags":["\\" 1.50,",{"k":[-0.10,7]},1E999]}': (None, ['" 1.50,', '{"k":[-0.10,7]}', "1E999"], None),
+    b'{"timestamp":1e3,"hashtags":["a"]}': (None, ["a"], "bad_timestamp"),
+    b'{"hashtags":[1.5,01.5]}': (None, None, "not_object"),
+    b'{"hashtags":[1.5],2.5:1}': (None, None, "not_object"),
     b'{"timestamp":"-9223372036854775808","hashtags":["a"]}': (-(2**63), ["a"], "bad_timestamp"),
     b'{"timestamp":"9223372036854775808","hashtags":["a"]}': (None, ["a"], "bad_timestamp"),
     b'{"timestamp":9223372036854775808,"hashtags":["a"]}': (None, ["a"], "bad_timestamp"),
@@ -70,6 +79,27 @@ def test_ids_are_exact_integers_or_null(spark):
     assert tuples(parsed.select("id", "lang")) == [(2**53 + 1, "en"), (None, "en"), (None, "en")]
 
 
+def test_a_number_keeps_its_digits(spark):
+    numbers = ["1705314600000", "1705314600000.5", "12.70", "1e3", "-0.0"]
+    lines = [(f'{{"text":{number},"timestamp_ms": {number} }}',) for number in numbers]
+    parsed = feed.parse_lines(frame(spark, lines, "raw_line string"))
+    assert tuples(parsed.select("text", "timestamp_ms")) == [(number, number) for number in numbers]
+
+
+def test_a_notice_with_a_repeated_key_still_names_its_post(spark):
+    lines = [('{"delete":{"status":{"id":7}}}',), ('{"delete":{"a":1,"a":1,"status":{"id":8}}}',)]
+    assert tuples(feed.parse_lines(frame(spark, lines, "raw_line string")).select("deleted_id")) == [(7,), (8,)]
+
+
+def test_nothing_may_follow_the_object(spark):
+    sound = '{"timestamp":"1","hashtags":["a"],"entities":{"hashtags":[{"text":"a"}]}}'
+    tails = ['],"x":[{}', '],"end":true}', ',{}]}', ',{"x":[{}', '],"body":[{}', "]} {}", ',1.5,{"id":"x"}']
+    texts = frame(spark, [(sound + tail,) for tail in tails], "raw_line string")
+    assert set(tuples(feed.parse_lines(texts).select("reason", "hashtags"))) == {("not_object", None)}
+    decoded = decode(texts.selectExpr("binary(raw_line) AS msg_value"))
+    assert set(tuples(decoded.drop("msg_value"))) == {(None, None, "not_object")}
+
+
 def test_filters_do_not_repeat_the_parsing(spark):
     parsed = feed.parse_lines(spark.range(3).selectExpr("string(id) AS raw_line"))
     filtered = feed.posts(parsed, "en").where("timestamp_ms IS NOT NULL")
