@@ -2,30 +2,39 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import both_directions, pair_lifts
-from tagtide.operators.skew import lookup_join
+from tagtide.operators.ranking import most_frequent
+from tagtide.operators.skew import before_expanding, by_size, lookup_join, with_position
 from tagtide.scratch import Stored, materialize
 
+_CODE_BITS = 63
+_STRETCH_TAGS = 4096
+
 
 def embed_hashtags(
-    records: DataFrame, dimensions: int = 32, steps: int = 3, established_share: float = 0.001
+    records: DataFrame, dimensions: int = 32, steps: int = 3, orders: int = 6, reach: int = 12
 ) -> DataFrame:
     """For each tag that shares a record with another: its unit `vector`, and its `lookalike`.
 
-    The lookalike is the established tag of most similar meaning (cosine `similarity`) with which it
-    never shares a record, or null if none points its way. A tag is established if it has at least
-    `established_share` of all joint uses.
+    The lookalike is the tag of most similar meaning (cosine `similarity`) with which it never shares a
+    record, or null if none is found. Any tag can be one, however rare. The search is approximate: tags are
+    lined up in several `orders` that keep similar vectors close, and compared within `reach` places.
     """
     pairs = pair_lifts(records).toDF("a", "b", "together", "lift")
     # A link pulls harder the more often it occurs and the less chance explains it.
     pulls = pairs.withColumn("pull", F.col("together") * F.log1p("lift"))
-    arcs = materialize(both_directions(pulls, "together", "pull"), total=F.coalesce(F.sum("together"), F.lit(0)))
+    arcs = materialize(both_directions(pulls, "together", "pull"))
     vectors = _learn_vectors(arcs.frame, dimensions, steps).frame
-    is_established = F.col("strength") >= established_share * arcs.metrics["total"]
-    return _with_lookalikes(vectors, vectors.where(is_established), arcs.frame)
+    near = _near_pairs(vectors, dimensions, orders, reach).join(by_size(arcs.select("a", "b")), ["a", "b"], "left_anti")
+    lookalikes = (
+        both_directions(near, "similarity")
+        .groupBy(F.col("a").alias("hashtag"))
+        .agg(most_frequent("b", "similarity").alias("lookalike"), F.max("similarity").alias("similarity"))
+    )
+    return vectors.join(lookalikes, "hashtag", "left")
 
 
 def _learn_vectors(arcs: DataFrame, dimensions: int, steps: int) -> Stored:
@@ -60,33 +69,31 @@ def _sum_of_neighbours(arcs: DataFrame, coordinates: list[Column]) -> DataFrame:
     return summed.select("hashtag", "strength", unit.alias("vector"))
 
 
-def _with_lookalikes(vectors: DataFrame, established: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Compare every tag with every established one; their share bounds how many of those there are."""
-    known = established.orderBy("hashtag").collect()
-    names = [row["hashtag"] for row in known]
-    places = {name: place for place, name in enumerate(names, start=1)}
-    matrix = np.array([row["vector"] for row in known])
-
-    @F.pandas_udf("lookalike string, similarity double")
-    def closest(vector: pd.Series, excluded: pd.Series) -> pd.DataFrame:
-        # Place 0 stands for "no lookalike", and wins unless some similarity is positive.
-        similarities = np.zeros((len(vector), len(names) + 1))
-        if names:
-            similarities[:, 1:] = np.stack(vector) @ matrix.T
-        for row, tags in enumerate(excluded):
-            similarities[row, [places.get(tag, 0) for tag in tags]] = 0
-        best = similarities.argmax(axis=1)
-        similarity = pd.Series(similarities.max(axis=1).clip(max=1)).where(best > 0)
-        return pd.DataFrame({"lookalike": np.array([None, *names], dtype=object)[best], "similarity": similarity})
-
-    companions = (
-        arcs.where(F.col("b").isin(names))
-        .groupBy(F.col("a").alias("hashtag"))
-        .agg(F.collect_list("b").alias("companions"))
-    )
-    excluded = F.coalesce(F.array_append("companions", F.col("hashtag")), F.array("hashtag"))
+def _near_pairs(vectors: DataFrame, dimensions: int, orders: int, reach: int) -> DataFrame:
+    """(a, b, similarity) of neighbours in sorted sign codes (Charikar, 2002): `orders` * `reach` pairs per tag.
+
+    A code says on which side of 63 random planes a vector lies, so similar vectors share a long prefix. Tags are
+    numbered in the order of their codes and cut into equal stretches, so even a crowd with one code is spread out.
+    """
+    planes = np.random.default_rng(0).standard_normal((dimensions, orders * _CODE_BITS))
+    place_values = 1 << np.arange(_CODE_BITS)
+
+    @F.pandas_udf("array<bigint>")
+    def codes(vector: pd.Series) -> pd.Series:
+        sides = (np.stack(vector) @ planes > 0).reshape(len(vector), orders, -1)
+        return pd.Series(list(sides @ place_values))
+
+    coded = materialize(vectors.select("hashtag", "vector", codes("vector").alias("codes"))).frame
+    lined_up = coded.select("hashtag", "vector", F.posexplode("codes").alias("order", "code"))
+    key = F.struct("code", F.xxhash64("order", "hashtag").alias("draw"), "hashtag")
+    numbered = with_position(lined_up.withColumn("key", key), "position", ["order"], "key")
+    stretches = numbered.withColumn("stretch", F.floor(F.col("position") / _STRETCH_TAGS))
+    ahead = Window.partitionBy("order", "stretch").orderBy("position").rowsBetween(1, reach)
+    products = " + ".join(f"double(vector[{axis}]) * other.vector[{axis}]" for axis in range(dimensions))
     return (
-        vectors.join(companions, "hashtag", "left")
-        .select("hashtag", "strength", "vector", closest("vector", excluded).alias("closest"))
-        .select("hashtag", "strength", "vector", "closest.*")
+        before_expanding(stretches, "order", "stretch")
+        .withColumn("others", F.collect_list(F.struct("hashtag", "vector")).over(ahead))
+        .select("hashtag", "vector", F.explode("others").alias("other"))
+        .selectExpr("hashtag AS a", "other.hashtag AS b", f"least({products}, 1D) AS similarity")
+        .where(F.col("similarity") > 0)
     )

@@ -21,11 +21,14 @@ _STRETCHES = {
 }
 
 
-def forecast_volumes(records: DataFrame, split_ms: int, until_ms: int) -> DataFrame:
+def forecast_volumes(
+    records: DataFrame, split_ms: int, until_ms: int, flood_factor: float = 3, flood_margin: int = 10
+) -> DataFrame:
     """Learn from the hours before `split_ms` and forecast those from there to `until_ms`.
 
     There is one row per hour and tag that was used in the 24 hours before it, with the true count
-    `n` beside `predicted`. A forecast uses nothing from its own hour or later.
+    `n` beside `predicted`. A forecast uses nothing from its own hour or later. For the fit, an hour's
+    count is clipped to `flood_factor` times the day before it plus `flood_margin`, which makes the loss robust.
     """
     start = F.col("start_ms")
     hourly = materialize(window_counts(records.where(F.col("timestamp_ms") < until_ms), HOUR_MS)).frame
@@ -34,7 +37,7 @@ def forecast_volumes(records: DataFrame, split_ms: int, until_ms: int) -> DataFr
     model = fit_least_squares(
         training,
         _volume_features(),
-        label=F.least("n", 3 * F.col("last_day") + 10),
+        label=F.least("n", flood_factor * F.col("last_day") + flood_margin),
         weight=1 / F.col("last_day"),
     )
     later = _with_history(hourly.where(start >= split_ms - DAY_MS)).where((start >= split_ms) & (start < until_ms))
