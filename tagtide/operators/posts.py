@@ -18,7 +18,7 @@ from tagtide.functions.text import (
 )
 from tagtide.operators.forests import trace_roots
 from tagtide.operators.ranking import most_frequent, top_k
-from tagtide.operators.skew import by_size, lookup_join
+from tagtide.operators.skew import by_size, lookup_join, one_per_key
 from tagtide.operators.trends import LIST_LENGTH, trend_lists, uses, window_counts, with_window_start
 from tagtide.scratch import materialize
 
@@ -29,14 +29,18 @@ def tagged(posts: DataFrame) -> DataFrame:
 
 
 def dated_posts(posts: DataFrame, *columns: str) -> DataFrame:
-    """One row per post with a readable time: post_id, timestamp_ms, its set of hashtags, `columns`."""
+    """One row per post with a readable time: post_id, timestamp_ms, its set of hashtags, `columns`.
+
+    Copies are few and texts are large, so with `post_text` only the rows of repeated ids are shuffled.
+    """
     rows = posts.select(
         "post_id",
         ms_from_digits(F.col("timestamp_ms")).alias("timestamp_ms"),
         tag_set(entity_texts()).alias("hashtags"),
         *columns,
     )
-    return rows.where(F.col("timestamp_ms").isNotNull()).distinct()
+    dated = rows.where(F.col("timestamp_ms").isNotNull())
+    return one_per_key(dated, "post_id") if "post_text" in columns else dated.distinct()
 
 
 def posts_by_day(posts: DataFrame, *columns: str) -> DataFrame:

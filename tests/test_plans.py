@@ -5,6 +5,8 @@ import json
 import pytest
 
 from tagtide import plans
+from tagtide.operators.posts import dated_posts
+from tagtide.sources.captures import read_capture
 from tests.support import assert_matches_sql, final_plan_text, plan_text, settings, write_captures
 
 PLANS = plans.catalog()
@@ -70,3 +72,9 @@ def test_unused_columns_are_not_read(spark, tiny_dir, name, unread):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         scans = [line for line in plan_text(PLANS[name](spark, tiny_dir)).splitlines() if "ReadSchema" in line]
     assert scans and not any(unread in line.partition("ReadSchema")[2] for line in scans)
+
+
+def test_only_the_texts_of_repeated_posts_are_shuffled(spark, data_dir):
+    plan = plan_text(dated_posts(read_capture(spark, data_dir, "posts"), "post_text"))
+    (shuffle,) = (line for line in plan.splitlines() if "hashpartitioning" in line)
+    assert "post_text" not in shuffle and "LeftSemi" in plan.partition(shuffle)[2]

@@ -12,6 +12,7 @@ from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import (
     BROADCAST_BYTES_SETTING,
     lookup_join,
+    one_per_key,
     thin_out_copies,
     with_position,
     with_preceding_max,
@@ -82,3 +83,8 @@ def test_a_very_long_list_gives_all_of_its_pairs_once(spark):
     tags = [f"tag{place:03d}" for place in range(321)]
     pairs = links(records(spark, [(0, tags), (0, tags[::-1]), (0, tags[-2:])]))
     assert dict(tuples(pairs.groupBy("weight").count())) == {2: 321 * 320 // 2 - 1, 3: 1}
+
+
+def test_one_row_stays_per_key_and_all_without_one(spark, both_join_paths):
+    rows = frame(spark, [("a", 1), ("b", 2), ("c", 2), *[("d", 3)] * 9, *[("e", None)] * 2], "row string, id int")
+    assert_rows(one_per_key(rows, "id", prefer=F.col("row")), [("a", 1), ("c", 2), ("d", 3), *[("e", None)] * 2])
