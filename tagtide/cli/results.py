@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tagtide.cli import options as shared
+from tagtide.functions.event_time import END_OF_TIME_MS
 from tagtide.jobs.daily_counts import MergedCounts
 from tagtide.jobs.trend_documents import publish_trends
 from tagtide.jobs.trend_table import TrendTable
@@ -66,7 +67,7 @@ def add_commands(commands) -> None:
         "--disorder",
         type=shared.duration,
         default="0m",
-        help="how far the topic's partitions may lag behind each other (default: %(default)s)",
+        help="how long after a later-sent message one may still reach the topic (default: %(default)s)",
     )
 
     parser = shared.add_command(commands, "seed-totals", _seed_totals)
@@ -77,11 +78,14 @@ def add_commands(commands) -> None:
     parser = shared.add_command(commands, "serve", _serve)
     parser.add_argument("--path", required=True, help="the table that 'track daily-counts' maintains")
     parser.add_argument("--length", type=int, default=3, help="tags per day (default: %(default)s)")
+    parser.add_argument("--since", type=shared.moment, default=0, help="only the days from this time on")
+    parser.add_argument("--until", type=shared.moment, default=END_OF_TIME_MS, help="only the days before this time")
     shared.add_result(parser)
 
     parser = shared.add_command(commands, "show", _show)
     parser.add_argument("kind", choices=_STORED_RESULTS)
     parser.add_argument("--path", required=True, help="where the result is kept")
+    parser.add_argument("--set-aside", action="store_true", help="the messages that a windowed tracker did not count")
     shared.add_result(parser)
 
 
@@ -126,10 +130,13 @@ def _seed_totals(spark: SparkSession, options: Namespace) -> None:
 
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """List each day's top hashtags from the live count table, newest day first."""
-    lists = DailyCounts(spark, options.path).trends(options.length)
+    lists = DailyCounts(spark, options.path).trends(options.length, options.since, options.until)
     shared.deliver(lists.orderBy(["window_start", "rank"], ascending=[False, True]), options)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Show or export what another command has stored."""
-    shared.deliver(_STORED_RESULTS[options.kind](spark, options.path).read(), options)
+    if options.set_aside and options.kind not in _WINDOW_TRACKERS:
+        raise shared.UsageError(f"only {', '.join(_WINDOW_TRACKERS)} set messages aside")
+    stored = _STORED_RESULTS[options.kind](spark, options.path)
+    shared.deliver(stored.read_set_aside() if options.set_aside else stored.read(), options)

@@ -17,7 +17,7 @@ def repair_store(records: DataFrame, collection: FileCollection, documents: Data
     Documents that stay keep their id.
     """
     current = collection.log.table.current()
-    documents = current.read() if documents is None else documents
+    documents = collection.read(current) if documents is None else documents
     changes = materialize(repairs(records, documents)).frame
     is_insert = F.col("action") == "insert"
     kept = documents.join(changes.where(~is_insert).select("doc_id"), "doc_id", "left_anti")

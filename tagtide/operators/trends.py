@@ -89,13 +89,17 @@ def window_counts(records: DataFrame, width_ms: int, *by: str) -> DataFrame:
 
 
 def sliding_counts(records: DataFrame, width_ms: int, slide_ms: int) -> DataFrame:
-    """(start_ms, hashtag, n) for overlapping windows, summed from the counts of single steps."""
+    """(start_ms, hashtag, n) for overlapping windows."""
+    return sum_steps(window_counts(records, slide_ms), width_ms, slide_ms)
+
+
+def sum_steps(steps: DataFrame, width_ms: int, slide_ms: int) -> DataFrame:
+    """The counts of overlapping windows, summed from those of single slides."""
     if width_ms < slide_ms or width_ms % slide_ms:
         raise ValueError("a sliding window must be a whole number of slides wide")
     step = F.col("start_ms")
     starts = F.explode(F.sequence(step - (width_ms - slide_ms), step, F.lit(slide_ms)))
-    steps = window_counts(records, slide_ms).withColumn("start_ms", starts)
-    return steps.groupBy("start_ms", "hashtag").agg(F.sum("n").alias("n"))
+    return steps.withColumn("start_ms", starts).groupBy("start_ms", "hashtag").agg(F.sum("n").alias("n"))
 
 
 def trend_lists(records: DataFrame, width_ms: int, length: int = LIST_LENGTH) -> DataFrame:

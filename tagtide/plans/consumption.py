@@ -10,12 +10,12 @@ from tagtide.scratch import scratch_folder
 from tagtide.sources.archive import Archive
 from tagtide.sources.captures import capture_path, read_capture
 from tagtide.sources.documents import FileCollection
-from tagtide.sources.topic import OFFSET_ORDER, FileTopic
+from tagtide.sources.topic import FileTopic
 from tagtide.streaming import consumer
 from tagtide.streaming.runner import StreamRun
 
 FIRST_START_MS = epoch_ms("2024-01-15")
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 
 
 def captured_topic(data_dir: str) -> FileTopic:
@@ -166,13 +166,13 @@ QUARANTINE_RECOVERY_SQL = f"""
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic in offset order, and return which offsets each batch took from each partition.
+    """Consume the topic into the store in offset order, and return which offsets each batch took from each partition.
 
     One row per batch and partition: first and last offset, `input_rows` and the newest send time. This tells
     which batch to look into when a message went wrong.
     """
     folder = ConsumerFolder(spark)
     progress = f"{folder.path}/progress"
-    topic = captured_topic(data_dir).in_order(spark, OFFSET_ORDER, REPLAY_BATCHES)
-    folder.run.execute(consumer.consumer_sinks(topic.subscribe(spark), progress_path=progress))
+    for topic in captured_topic(data_dir).replay(spark, REPLAY_BATCHES):
+        folder.run.execute(consumer.consumer_sinks(topic.subscribe(spark), store=folder.store, progress_path=progress))
     return consumer.read_progress(spark, progress)

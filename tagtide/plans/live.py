@@ -11,7 +11,7 @@ from tagtide.plans import sql
 from tagtide.plans.consumption import REPLAY_BATCHES, as_sent, captured_topic
 from tagtide.scratch import scratch_folder
 from tagtide.sources.captures import read_capture, stream_capture
-from tagtide.sources.topic import ARRIVAL_ORDER
+from tagtide.sources.topic import FileTopic
 from tagtide.streaming.counts import AllTimeTotals, DailyCounts, HeavyHitters
 from tagtide.streaming.posts import LivePosts, UniquePosts
 from tagtide.streaming.runner import Sinks, StreamRun
@@ -24,14 +24,9 @@ def _run(spark: SparkSession, sinks: Sinks) -> None:
     StreamRun(scratch_folder(spark)).execute(sinks)
 
 
-def _as_it_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured topic in send order, over several batches."""
-    return captured_topic(data_dir).in_order(spark, ARRIVAL_ORDER, REPLAY_BATCHES).subscribe(spark)
-
-
-def _daily_counts(spark: SparkSession, data_dir: str) -> DailyCounts:
+def _daily_counts(spark: SparkSession, topic: FileTopic) -> DailyCounts:
     counts = DailyCounts(spark, scratch_folder(spark))
-    _run(spark, counts.sinks(_as_it_arrived(spark, data_dir)))
+    _run(spark, counts.sinks(topic.subscribe(spark)))
     return counts
 
 
@@ -40,7 +35,7 @@ def stream_trends_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per event day and hashtag. A message counts however late it comes, and a repeated batch counts once.
     """
-    return _daily_counts(spark, data_dir).read()
+    return _daily_counts(spark, captured_topic(data_dir)).read()
 
 
 STREAM_TRENDS_UPSERT_SQL = f"FROM {sql.counts(sql.DAY, sql.TWEETS)}"
@@ -51,7 +46,7 @@ def serve_trends(spark: SparkSession, data_dir: str, length: int = 3) -> DataFra
 
     The reader needs nothing but the table, and sees only the latest version of each count.
     """
-    return _daily_counts(spark, data_dir).trends(length)
+    return _daily_counts(spark, captured_topic(data_dir).in_batches(spark, REPLAY_BATCHES)).trends(length)
 
 
 SERVE_TRENDS_SQL = f"FROM {sql.top(sql.counts(sql.DAY, sql.TWEETS), 3)}"
@@ -64,7 +59,7 @@ def stream_trends_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted go to a side output.
     """
     hours = ClosedWindows(spark, scratch_folder(spark))
-    _run(spark, hours.sinks(_as_it_arrived(spark, data_dir)))
+    _run(spark, hours.sinks(captured_topic(data_dir).subscribe(spark)))
     return hours.read()
 
 
@@ -81,7 +76,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     hours are judged, no alert is ever withdrawn.
     """
     alerts = SpikeAlerts(spark, scratch_folder(spark))
-    _run(spark, alerts.sinks(_as_it_arrived(spark, data_dir)))
+    _run(spark, alerts.sinks(captured_topic(data_dir).subscribe(spark)))
     return alerts.read()
 
 
@@ -99,7 +94,7 @@ def stream_trends_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per window and place. Open windows are listed too, and a tag that is overtaken leaves its list.
     """
     lists = SlidingLists(spark, scratch_folder(spark))
-    _run(spark, lists.sinks(_as_it_arrived(spark, data_dir)))
+    _run(spark, lists.sinks(captured_topic(data_dir).subscribe(spark)))
     return lists.read()
 
 
@@ -117,7 +112,7 @@ def stream_hashtag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     of order can join two sessions into one.
     """
     sessions = Sessions(spark, scratch_folder(spark))
-    _run(spark, sessions.sinks(_as_it_arrived(spark, data_dir)))
+    _run(spark, sessions.sinks(captured_topic(data_dir).subscribe(spark)))
     return sessions.read()
 
 

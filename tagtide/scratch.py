@@ -75,18 +75,23 @@ def cached(frame: DataFrame, **metrics: Column) -> Iterator[Stored]:
     """Cache and measure a frame for the length of a block. Lineage is kept, so lost blocks are recomputed."""
     frame.persist()
     try:
-        yield _stored(frame, frame.agg(*_measures(frame, metrics)).first().asDict())
+        yield measured(frame, **metrics)
     finally:
         frame.unpersist()
 
 
+def measured(frame: DataFrame, **metrics: Column) -> Stored:
+    """Measure a frame that is cheap to read again."""
+    return _stored(frame, frame.agg(*_measures(frame, metrics)).first().asDict())
+
+
 def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
     measures = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes(frame)), **metrics}
     return [measure.alias(name) for name, measure in measures.items()]
 
 
-def _stored(frame: DataFrame, measured: Mapping[str, Any], folder: TemporaryFolder | None = None) -> Stored:
-    metrics = dict(measured)
+def _stored(frame: DataFrame, figures: Mapping[str, Any], folder: TemporaryFolder | None = None) -> Stored:
+    metrics = dict(figures)
     return Stored(frame, metrics.pop("_rows"), metrics.pop("_bytes") or 0, metrics, folder)
 
 

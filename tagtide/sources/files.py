@@ -3,7 +3,6 @@
 import json
 import re
 import uuid
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,12 +11,6 @@ from pyspark.sql import SparkSession
 _AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-@dataclass(frozen=True)
-class FileInfo:
-    path: str
-    modified_ms: int
-
-
 def data_source(file_format: str) -> str:
     """The name under which Spark's readers and writers know a file format."""
     return _AVRO_SOURCE if file_format == "avro" else file_format
@@ -43,20 +36,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
-    """What matches a glob pattern below a folder, in name order."""
-    return [_info(status) for status in _matches(spark, folder, pattern)]
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern below a folder, in name order."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
-def find_last(spark: SparkSession, folder: str, pattern: str) -> FileInfo | None:
+def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last match in name order, without fetching the others from the JVM."""
     matches = _matches(spark, folder, pattern)
-    return _info(matches[-1]) if matches else None
-
-
-def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
-    file_system, location = _resolve(spark, path)
-    file_system.setTimes(location, modified_ms, -1)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -119,7 +107,3 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Any:
     file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
     return file_system.globStatus(location) or []
-
-
-def _info(status: Any) -> FileInfo:
-    return FileInfo(status.getPath().toString(), status.getModificationTime())

@@ -37,7 +37,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     current = {PurePosixPath(folder) for folder in _latest_state(spark, path)["folders"]}
     above = {parent for folder in current for parent in folder.parents} | {PurePosixPath()}
     present = {
-        parent / found.path.rpartition("/")[2]
+        parent / found.rpartition("/")[2]
         for parent in above
         for found in files.find(spark, f"{path}/data/{parent}", "*=*" if parent.parts else "write=*")
     }
@@ -46,8 +46,8 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
 
 def _latest_state(spark: SparkSession, path: str) -> dict[str, Any]:
     for shelf in reversed(files.find(spark, f"{path}/versions", "*")):
-        if latest := files.find_last(spark, shelf.path, "*.json"):
-            return files.read_json(spark, latest.path)
+        if latest := files.find_last(spark, shelf, "*.json"):
+            return files.read_json(spark, latest)
     return {"number": 0, "folders": [], "marks": {}}
 
 
@@ -86,7 +86,7 @@ class Table:
         writer.partitionBy(*self.partition_by).save(f"{self.path}/data/{write}")
         levels = [write, *(f"{column}=*" for column in self.partition_by)]
         found = files.find(self.spark, f"{self.path}/data", "/".join(levels))
-        return ["/".join(folder.path.split("/")[-len(levels) :]) for folder in found]
+        return ["/".join(folder.split("/")[-len(levels) :]) for folder in found]
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or never published data."""

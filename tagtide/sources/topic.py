@@ -4,11 +4,8 @@ Both kinds are read as (topic, msg_partition, msg_offset, sent_at, msg_value) an
 from (topic, sent_at, msg_value). Messages have no key.
 """
 
-import math
-import time
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide import schemas
 from tagtide.functions.event_time import to_utc
-from tagtide.scratch import scratch_folder
+from tagtide.operators.skew import by_size
+from tagtide.scratch import measured, scratch_folder
 from tagtide.sources import files
 from tagtide.sources.captures import BATCH_BYTES, stream_files
 from tagtide.sources.sinks import file_sink
@@ -24,9 +22,7 @@ from tagtide.sources.table import Table
 
 DEFAULT_TOPIC = "tweets"
 
-ARRIVAL_ORDER = ("sent_at", "msg_partition", "msg_offset")
-OFFSET_ORDER = ("msg_offset", "msg_partition")
-_REPLAY_FILE_BYTES = 128 << 20
+_ALL_FILES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -42,8 +38,11 @@ class FileTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages so far."""
-        return self._addressed(spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.path))
+        """All messages so far. Those of a captured log can be pruned by partition and offset."""
+        log = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.path)
+        if files.find(spark, self.path, "topic=*"):
+            return self._addressed(log)
+        return log.where(F.col("topic") == self.name).select("topic", *log.drop("topic").columns)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream that begins with the earliest message."""
@@ -61,7 +60,7 @@ class FileTopic:
             ends = ends.publish(backlog.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end")))
         return (
             self.subscribe(spark)
-            .join(F.broadcast(ends.read()), "msg_partition", "left")  # One row per partition.
+            .join(by_size(measured(ends.read())), "msg_partition", "left")
             .where(F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end")))
             .drop("backlog_end")
         )
@@ -74,20 +73,31 @@ class FileTopic:
         """Write a batch of messages as a new log. Fails if the folder exists."""
         messages.select("sent_at", "msg_value", "topic").write.partitionBy("topic").parquet(self.path)
 
-    def in_order(self, spark: SparkSession, order: Sequence[str], batches: int) -> "FileTopic":
-        """A copy of a captured log that a stream receives in the given order, in several batches.
+    def in_batches(self, spark: SparkSession, batches: int) -> "FileTopic":
+        """The same messages, which a stream receives in several batches. Only a log of too few files is copied."""
+        messages = self.read(spark)
+        count = len(messages.inputFiles())
+        if count >= batches:
+            is_large = files.total_bytes(spark, self.path) > BATCH_BYTES
+            return self if is_large else replace(self, files_per_batch=count // batches)
+        folder = f"{scratch_folder(spark)}/log"
+        messages.write.option("maxRecordsPerFile", -(-messages.count() // batches)).parquet(folder)
+        return FileTopic(folder, self.name, -(-len(files.find(spark, folder, "part-*")) // batches))
+
+    def replay(self, spark: SparkSession, slices: int) -> Iterator["FileTopic"]:
+        """Let a copy of a captured log grow in the order of the offsets, as the live log did.
 
-        A capture's rows lie in any order, but watermarks and offset reports rely on the order of
-        the live log. The copy is range-partitioned, and its files are dated in range order, which
-        is the order in which the file source hands them out.
+        A capture's rows lie in any order. The copy is yielded after each slice, which a stream should
+        then work off and takes as one batch. Every slice is a filtered scan; nothing is shuffled.
         """
-        folder = f"{scratch_folder(spark)}/log"
-        by_size = math.ceil(files.total_bytes(spark, self.path) / _REPLAY_FILE_BYTES)
-        ranges = max(batches * spark.sparkContext.defaultParallelism, by_size)
-        self.read(spark).repartitionByRange(ranges, *order).write.parquet(folder)
-        written = _date_in_range_order(spark, folder)
-        per_batch = min(math.ceil(written / batches), BATCH_BYTES // _REPLAY_FILE_BYTES)
-        return FileTopic(folder, self.name, max(per_batch, 1))
+        messages, copy = self.read(spark), FileTopic(f"{scratch_folder(spark)}/log", self.name, _ALL_FILES)
+        # The fraction lets equal offsets of different partitions fall into different slices.
+        place = F.col("msg_offset").cast("decimal(19,0)") + F.pmod("msg_partition", 1000).cast("decimal(3,0)") / 1000
+        first, last = messages.agg(F.min(place), F.max(place)).first()
+        share = F.try_divide((place - F.lit(first)).cast("double"), F.lit(float((last or 0) - (first or 0))))
+        for number in range(slices):
+            messages.where(F.least(F.floor(share * slices), F.lit(slices - 1)) == number).write.parquet(copy.path, "append")
+            yield copy
 
     def _addressed(self, log: DataFrame) -> DataFrame:
         return log.where(F.col("topic") == self.name).select(
@@ -101,22 +111,6 @@ class FileTopic:
         )
 
 
-def _date_in_range_order(spark: SparkSession, folder: str) -> int:
-    """Give a folder's part files rising modification times, and return how many there are."""
-
-    def parts() -> list[files.FileInfo]:
-        found = files.find(spark, folder, "part-*")
-        return sorted(found, key=lambda part: int(part.path.rpartition("/")[2].split("-")[1]))
-
-    now_ms = int(time.time()) * 1000
-    for place, part in enumerate(parts()):
-        files.set_modified(spark, part.path, now_ms + 1000 * place)
-    times = [part.modified_ms for part in parts()]
-    if any(earlier >= later for earlier, later in pairwise(times)):
-        raise RuntimeError(f"an ordered replay needs a file system that can set modification times: {folder}")
-    return len(times)
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the spark-sql-kafka package; Spark writes to Kafka at least once."""

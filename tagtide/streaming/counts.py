@@ -7,7 +7,7 @@ and merged into the stored table, exactly once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.event_time import if_dated, to_utc
+from tagtide.functions.event_time import END_OF_TIME_MS, day_name_of, if_dated, to_utc
 from tagtide.jobs.daily_counts import DAILY_COUNTS, DAILY_KEYS, count_by_day
 from tagtide.operators import sketches
 from tagtide.operators.messages import decode
@@ -15,9 +15,10 @@ from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import fits_broadcast
 from tagtide.operators.trends import uses
 from tagtide.scratch import cached
+from tagtide.sources.archive import written_between
 from tagtide.sources.segment_log import LOADED, SegmentLog
 from tagtide.sources.sinks import table_sink
-from tagtide.sources.table import Table, Version
+from tagtide.sources.table import Table, Version, partition_value
 from tagtide.streaming.runner import Sinks
 
 
@@ -53,13 +54,15 @@ class DailyCounts:
             )
             self.log.append(changed, batch_id, current)
 
-    def read(self) -> DataFrame:
-        """(window_start, hashtag, n), with the latest version of each count."""
-        return self.log.read().select("window_start", "hashtag", "n")
+    def read(self, since_ms: int = 0, until_ms: int = END_OF_TIME_MS) -> DataFrame:
+        """(window_start, hashtag, n), the latest counts of the days that overlap a span. No other day is opened."""
+        first, last = day_name_of(since_ms), day_name_of(until_ms - 1)
+        folders = [folder for folder in self.log.table.current().folders if first <= partition_value(folder, "day") <= last]
+        return self.log.read(folders).select("window_start", "hashtag", "n")
 
-    def trends(self, length: int = 3) -> DataFrame:
-        """Each day's most used tags, from the stored counts alone."""
-        return top_k(self.read(), length, within=["window_start"])
+    def trends(self, length: int = 3, since_ms: int = 0, until_ms: int = END_OF_TIME_MS) -> DataFrame:
+        """The most used tags of each day that overlaps a span, from the stored counts alone."""
+        return top_k(self.read(since_ms, until_ms), length, within=["window_start"])
 
 
 class AllTimeTotals:
@@ -71,10 +74,10 @@ class AllTimeTotals:
         self.log = SegmentLog(spark, path, schema, ["hashtag"], folds)
 
     def seed(self, archived: DataFrame, cutover_ms: int) -> None:
-        """Start from the records archived before the cutover. Does nothing once there are totals."""
+        """Start from the records archived before the cutover, and migrated ones. Does nothing once there are totals."""
         current = self.log.table.current()
         if not current.number:
-            history = self._totals(archived.where(F.col("written_at") < to_utc(cutover_ms)), "history_n")
+            history = self._totals(archived.where(written_between(None, cutover_ms)), "history_n")
             self.log.append(history, LOADED, current.with_marks(cutover_ms=cutover_ms))
 
     def sinks(self, messages: DataFrame) -> Sinks:

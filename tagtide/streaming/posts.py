@@ -38,7 +38,8 @@ class LivePosts:
     """The tagged posts that no delete notice names.
 
     A notice leaves a tombstone under the post's id. It wins over every copy of the post, earlier
-    or later, and compaction erases the post's content while it keeps the tombstone.
+    or later. Compaction writes the tombstone without the post's content, but the superseded folders
+    still hold it: it is erased only when those, which `list-unused` names, are deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

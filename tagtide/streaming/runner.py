@@ -1,6 +1,7 @@
 """Starts the sinks of a job as separate queries and watches over them."""
 
 import logging
+import time
 import zlib
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
@@ -15,7 +16,16 @@ from tagtide.session import STREAM_SETTINGS, default_settings
 
 log = logging.getLogger(__name__)
 
-Sinks = Mapping[str, DataStreamWriter]
+
+@dataclass(frozen=True)
+class SettlingSink:
+    """A sink with a step that may run only when it has caught up with every partition of its source."""
+
+    writer: DataStreamWriter
+    settle: Callable[[], None]
+
+
+Sinks = Mapping[str, DataStreamWriter | SettlingSink]
 ProgressHandler = Callable[[str, StreamingQueryProgress], None]
 
 _POLL_SECONDS = 0.25
@@ -46,12 +56,20 @@ class StreamRun:
 
         `on_progress` is called once for each batch with input. Raises SinkFailed if a sink fails.
         """
+        settling = [sink for sink in sinks.values() if isinstance(sink, SettlingSink)]
+        # Only a run that works off what has arrived knows when it has caught up, so such runs are repeated.
+        while settling and self.interval_seconds is not None:
+            due = time.monotonic() + self.interval_seconds
+            StreamRun(self.checkpoint_root).execute(sinks, on_progress)
+            time.sleep(max(due - time.monotonic(), 0))
         with ExitStack() as stack:
             queries = {}
-            for name, writer in sinks.items():
-                queries[name] = self._start(name, writer)
+            for name, sink in sinks.items():
+                queries[name] = self._start(name, sink.writer if isinstance(sink, SettlingSink) else sink)
                 stack.callback(queries[name].stop)
             self._watch(queries, on_progress)
+        for sink in settling:
+            sink.settle()
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_seconds is None:

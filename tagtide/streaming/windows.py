@@ -1,210 +1,261 @@
-"""Live results over windows of event time, with state that a watermark releases.
+"""Live results over windows of event time, which do not depend on how the stream is cut into batches.
 
 Only messages whose event time lies within a tolerance of their send time are accepted, so one
-message dated next year cannot close every window. As messages arrive in send order, an accepted
-one is at most two tolerances behind any earlier one. With that as the watermark's delay, Spark
-drops none of them, and results do not depend on how the stream is cut into batches.
+message dated next year cannot close every window. A message that is sent later than another is then
+at most two tolerances behind it.
+
+A backlog is not read in send order, though: a batch of bounded size may hold days of one partition and
+nothing of the next, and a watermark would run ahead and drop the rest. So batches only add to open counts
+in a table. Windows close when the job has caught up with every partition. An accepted message that
+comes after its window has closed is set aside, like those that are not accepted. None is lost.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.functions.event_time import HOUR_MS, MINUTE_MS, day_name, to_utc
+from tagtide.functions.event_time import HOUR_MS, MINUTE_MS, day_name, day_name_of, if_dated, to_utc
 from tagtide.jobs.trend_table import TREND_LISTS
 from tagtide.operators.history import activity_spans, merge_spans
 from tagtide.operators.messages import decode
 from tagtide.operators.ranking import top_k
+from tagtide.operators.trends import sum_steps, window_counts, with_window_start
 from tagtide.scratch import cached
 from tagtide.sources.segment_log import SegmentLog
-from tagtide.sources.sinks import file_sink, table_sink
-from tagtide.sources.table import Table, Version
-from tagtide.streaming.runner import Sinks
+from tagtide.sources.sinks import once_per_batch
+from tagtide.sources.table import Table, Version, partition_value
+from tagtide.streaming.runner import SettlingSink, Sinks
 
-_WINDOW_COUNTS = "window_start timestamp_ntz, hashtag string, n bigint"
+_COUNTS = "start_ms bigint, hashtag string, n bigint"
+_OPEN, _CLOSED = "open", "closed"
 
 
 @dataclass(frozen=True)
 class Timeliness:
-    """`disorder_ms` is how far a message may arrive behind later-sent ones, e.g. of other partitions."""
+    """`disorder_ms` is how long after a later-sent message one may still reach the topic."""
 
     tolerance_ms: int = 30 * MINUTE_MS
     disorder_ms: int = 0
 
     @property
     def delay_ms(self) -> int:
-        """How far an accepted message can lie behind any earlier one."""
+        """How far an accepted message can lie behind any that reached the topic before it."""
         return 2 * self.tolerance_ms + self.disorder_ms
 
     def accepts(self) -> Column:
         """Whether a decoded message counts; never null."""
-        # The bound keeps absurd times from overflowing a timestamp.
-        ms = F.when(F.col("timestamp_ms").between(-(10**15), 10**15), F.col("timestamp_ms"))
+        ms = if_dated(F.col("timestamp_ms"))
         near = F.col("sent_at").between(to_utc(ms - self.tolerance_ms), to_utc(ms + self.tolerance_ms))
         return near.eqNullSafe(True)
 
-    def uses(self, messages: DataFrame) -> DataFrame:
-        """(event_time, hashtag) of the accepted messages, under the watermark."""
-        return (
-            decode(messages)
-            .where(self.accepts())
-            .select(F.timestamp_millis("timestamp_ms").alias("event_time"), "hashtags")
-            .withWatermark("event_time", f"{self.delay_ms} milliseconds")
-            # A plain explode lets Catalyst drop tagless messages before they move the watermark.
-            .select("event_time", F.explode_outer("hashtags").alias("hashtag"))
-            .where(F.col("hashtag").isNotNull())
-        )
-
-
-def _window_start_ms() -> Column:
-    return F.unix_millis("window.start")
-
 
 @dataclass(frozen=True)
-class ClosedWindows:
-    """Each window's counts, written once when it closes. Messages that are not accepted are set aside."""
+class WindowTracker(ABC):
+    """A table of open rows, to which each batch adds, and of closed ones, which are written once.
+
+    Its marks hold the greatest accepted event time, and the moment before which everything is closed.
+    """
 
     spark: SparkSession
     path: str
     timeliness: Timeliness = Timeliness()
-    width_ms: int = HOUR_MS
+
+    _schema = _COUNTS
+
+    @property
+    def log(self) -> SegmentLog:
+        return SegmentLog(self.spark, f"{self.path}/windows", f"{self._schema}, state string", partition_by=["state"])
+
+    @property
+    def _set_aside(self) -> SegmentLog:
+        return SegmentLog(self.spark, f"{self.path}/set_aside", f"{schemas.TOPIC_MESSAGES}, reason string")
 
     def sinks(self, messages: DataFrame) -> Sinks:
-        """One query for the counts, and one for the messages that are not accepted."""
-        counts = (
-            self.timeliness.uses(messages)
-            .groupBy(F.window("event_time", f"{self.width_ms} milliseconds"), "hashtag")
-            .agg(F.count("*").alias("n"))
-            .select(to_utc(_window_start_ms()).alias("window_start"), "hashtag", "n")
-        )
-        set_aside = decode(messages).where(~self.timeliness.accepts()).select(*messages.columns)
-        return {
-            "closed_counts": file_sink(counts, f"{self.path}/counts"),
-            "set_aside": file_sink(set_aside, f"{self.path}/set_aside"),
-        }
+        """One query, which decodes each message once."""
+        writer = decode(messages).drop("defect").writeStream.foreachBatch(self._add_batch)
+        return {type(self).__name__: SettlingSink(writer, self.settle)}
+
+    def settle(self) -> None:
+        """Close what no message can reach any more. Call it only when no older message waits in the topic."""
+        current = self.log.table.current()
+        if "newest_ms" not in current.marks:
+            return
+        closed_ms = current.marks.get("closed_ms", 0)
+        until_ms = self._closing_time(current.marks["newest_ms"] - self.timeliness.delay_ms)
+        if until_ms > closed_ms:
+            still_open = current.folders_of("state", [_OPEN])
+            rows = self._close(self.log.read(still_open), closed_ms, until_ms)
+            self.log.append(rows, current.marks["batch_id"], current.with_marks(closed_ms=until_ms), still_open)
+
+    def read_open(self) -> DataFrame:
+        """The state that is kept for what is still open."""
+        return self._read(_OPEN)
+
+    def read_set_aside(self) -> DataFrame:
+        """The messages that count nowhere, as they came, with the `reason`: 'untimely' or 'closed'."""
+        return self._set_aside.read().drop("batch_id")
+
+    def _read(self, state: str) -> DataFrame:
+        return self.log.read(self.log.table.current().folders_of("state", [state])).drop("state", "batch_id")
+
+    def _add_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Each table takes a batch once, so one that is delivered again only completes those that lack it."""
+        ms, closed_ms = F.col("timestamp_ms"), self.log.table.current().marks.get("closed_ms", 0)
+        reason = F.when(~self.timeliness.accepts(), "untimely").when(ms < closed_ms, "closed")
+        counts = F.col("reason").isNull()
+        judged = messages.withColumn("reason", reason).withColumn("msg_value", F.when(~counts, F.col("msg_value")))
+        span = F.array(F.min(F.when(counts, ms)), F.max(F.when(counts, ms)))
+        with cached(judged, span=span, counted=F.count_if(counts)) as batch:
+            if batch.metrics["counted"] < batch.rows:
+                once_per_batch(self._set_aside.table, self._set_aside.append)(batch.frame.where(~counts), batch_id)
+            if batch.metrics["counted"]:
+                self._add_records(batch.frame.where(counts).select(ms, "hashtags"), batch_id, *batch.metrics["span"])
+
+    def _add_records(self, records: DataFrame, batch_id: int, oldest_ms: int, newest_ms: int) -> None:
+        def append(rows: DataFrame, batch_id: int, current: Version) -> None:
+            reached = current.with_marks(newest_ms=max(newest_ms, current.marks.get("newest_ms", 0)))
+            self.log.append(rows.withColumn("state", F.lit(_OPEN)), batch_id, reached)
+
+        once_per_batch(self.log.table, append)(self._reduce(records), batch_id)
+
+    @abstractmethod
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        """The open rows that a batch's records add."""
+
+    @abstractmethod
+    def _closing_time(self, unreachable_ms: int) -> int:
+        """Up to when to close if no message can lie before a moment."""
+
+    @abstractmethod
+    def _close(self, rows: DataFrame, from_ms: int, until_ms: int) -> DataFrame:
+        """What replaces the open rows, each with its `state`, when the time between two moments closes."""
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("start_ms", "hashtag").agg(F.sum("n").alias("n"))
+
+
+def _state(is_closed: Column) -> Column:
+    return F.when(is_closed, _CLOSED).otherwise(_OPEN)
+
+
+@dataclass(frozen=True)
+class ClosedWindows(WindowTracker):
+    """Each window's counts, written once when it closes."""
+
+    width_ms: int = HOUR_MS
 
     def read(self) -> DataFrame:
         """(window_start, hashtag, n) of the windows closed so far."""
-        return self.spark.read.schema(_WINDOW_COUNTS).parquet(f"{self.path}/counts")
+        return with_window_start(self._read(_CLOSED))
 
-    def read_set_aside(self) -> DataFrame:
-        """The messages that were not accepted, as they came."""
-        return self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{self.path}/set_aside")
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        return window_counts(records, self.width_ms)
+
+    def _closing_time(self, unreachable_ms: int) -> int:
+        return unreachable_ms - unreachable_ms % self.width_ms
+
+    def _close(self, rows: DataFrame, from_ms: int, until_ms: int) -> DataFrame:
+        return _summed(rows).withColumn("state", _state(F.col("start_ms") < until_ms))
 
 
 @dataclass(frozen=True)
-class SpikeAlerts:
+class SpikeAlerts(WindowTracker):
     """One alert per closed hour in which a tag has `min_uses` and `factor` times its previous count."""
 
-    spark: SparkSession
-    path: str
-    timeliness: Timeliness = Timeliness()
     factor: int = 3
     min_uses: int = 3
 
-    def sinks(self, messages: DataFrame) -> Sinks:
-        """One query that appends the alerts."""
-        # A two-hour window holds the judged hour and the one before, and closes with the judged one.
-        judged_from_ms = _window_start_ms() + HOUR_MS
-        alerts = (
-            self.timeliness.uses(messages)
-            .withColumn("window", F.window("event_time", "2 hours", "1 hour"))
-            .select("window", "hashtag", (F.unix_millis("event_time") >= judged_from_ms).alias("judged"))
-            .groupBy("window", "hashtag")
-            .agg(F.count_if("judged").alias("n"), F.count_if(~F.col("judged")).alias("previous_n"))
-            .where((F.col("n") >= self.min_uses) & (F.col("n") >= self.factor * F.col("previous_n")))
-            .select(to_utc(judged_from_ms).alias("window_start"), "hashtag", "n", "previous_n")
-        )
-        return {"alerts": file_sink(alerts, self.path)}
+    _schema = f"{_COUNTS}, previous_n bigint"
 
     def read(self) -> DataFrame:
         """(window_start, hashtag, n, previous_n) of the alerts so far."""
-        return self.spark.read.schema(f"{_WINDOW_COUNTS}, previous_n bigint").parquet(self.path)
+        return with_window_start(self._read(_CLOSED))
+
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        return window_counts(records, HOUR_MS).withColumn("previous_n", F.lit(None).cast("long"))
+
+    def _closing_time(self, unreachable_ms: int) -> int:
+        return unreachable_ms - unreachable_ms % HOUR_MS
+
+    def _close(self, rows: DataFrame, from_ms: int, until_ms: int) -> DataFrame:
+        """The last judged hour stays in the state, for the next one to be compared with."""
+        start, n = F.col("start_ms"), F.col("n")
+        hour_before = Window.partitionBy("hashtag").orderBy(start).rangeBetween(-HOUR_MS, -HOUR_MS)
+        is_alert = start.between(from_ms, until_ms - 1) & (n >= self.min_uses) & (n >= self.factor * F.col("previous_n"))
+        states = F.array_compact(F.array(F.when(is_alert, _CLOSED), F.when(start >= until_ms - HOUR_MS, _OPEN)))
+        compared = _summed(rows).withColumn("previous_n", F.coalesce(F.sum(n).over(hour_before), F.lit(0)))
+        return compared.withColumn("state", F.explode(states))
 
 
 @dataclass(frozen=True)
-class SlidingLists:
-    """The trend list of every sliding window, open ones included, revised as batches arrive."""
+class SlidingLists(WindowTracker):
+    """The trend list of every sliding window, open ones included, revised with each batch.
+
+    The state is the counts of single slides, for as long as an open window holds them.
+    """
 
-    spark: SparkSession
-    path: str
-    timeliness: Timeliness = Timeliness()
     width_ms: int = HOUR_MS
     slide_ms: int = 15 * MINUTE_MS
     length: int = 5
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, self.path, TREND_LISTS, ["day"])
-
-    def sinks(self, messages: DataFrame) -> Sinks:
-        """One query that hands each batch's changed counts to the table."""
-        window = F.window("event_time", f"{self.width_ms} milliseconds", f"{self.slide_ms} milliseconds")
-        changed = (
-            self.timeliness.uses(messages)
-            .groupBy(window, "hashtag")
-            .agg(F.count("*").alias("n"))
-            .select(
-                day_name(_window_start_ms()).alias("day"),
-                to_utc(_window_start_ms()).alias("window_start"),
-                "hashtag",
-                "n",
-            )
-        )
-        return {"sliding_lists": table_sink(changed, self.table, self._revise).outputMode("update")}
+        return Table(self.spark, f"{self.path}/lists", TREND_LISTS, ["day"])
 
     def read(self) -> DataFrame:
         """(window_start, hashtag, n, rank)."""
         return self.table.read().drop("day")
 
-    def _revise(self, changed: DataFrame, batch_id: int, current: Version) -> None:
-        """Counts only grow, so a new list is made of the old one and the leaders among the changes."""
-        window = ["day", "window_start"]
-        with cached(top_k(changed, self.length, within=window), days=F.collect_set("day")) as leaders:
-            if leaders.rows:
-                touched = current.folders_of("day", leaders.metrics["days"])
-                candidates = leaders.frame.unionByName(self.table.read(touched)).repartition("day")
-                latest = candidates.groupBy(*window, "hashtag").agg(F.max("n").alias("n"))
-                current.publish(top_k(latest, self.length, within=window), replacing=touched)
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        return window_counts(records, self.slide_ms)
+
+    def _add_records(self, records: DataFrame, batch_id: int, oldest_ms: int, newest_ms: int) -> None:
+        """Add the counts, and then replace the lists of all windows that reach into the batch's span."""
+        super()._add_records(records, batch_id, oldest_ms, newest_ms)
+        start, first_ms = F.col("start_ms"), oldest_ms - self.width_ms + 1
+        steps = self.read_open().where(start.between(first_ms, newest_ms + self.width_ms))
+        counts = sum_steps(steps, self.width_ms, self.slide_ms).where(start.between(first_ms, newest_ms))
+        lists = with_window_start(top_k(counts, self.length).withColumn("day", day_name(F.greatest(start, F.lit(0)))))
+        current, first_day, last_day = self.table.current(), day_name_of(first_ms), day_name_of(newest_ms)
+        touched = [folder for folder in current.folders if first_day <= partition_value(folder, "day") <= last_day]
+        others = self.table.read(touched).where(~F.col("window_start").between(to_utc(first_ms), to_utc(newest_ms)))
+        current.publish(lists.unionByName(others).hint("rebalance", "day"), replacing=touched)
+
+    def _closing_time(self, unreachable_ms: int) -> int:
+        return unreachable_ms - unreachable_ms % self.slide_ms
+
+    def _close(self, rows: DataFrame, from_ms: int, until_ms: int) -> DataFrame:
+        return _summed(rows.where(F.col("start_ms") > until_ms - self.width_ms)).withColumn("state", F.lit(_OPEN))
 
 
 @dataclass(frozen=True)
-class Sessions:
+class Sessions(WindowTracker):
     """Each tag's stretches of use without a pause of more than `gap_ms`, open ones included.
 
     Spark's session windows would send all uses of a tag to one task and hide open sessions. Here a
-    batch is first reduced to a few spans per tag, which are merged with the stored open sessions.
-    Sessions that no accepted message can reach any more are appended once and not read again.
+    batch is first reduced to a few spans per tag. Sessions that no accepted message can reach any more
+    are appended once and not read again.
     """
 
-    spark: SparkSession
-    path: str
-    timeliness: Timeliness = Timeliness()
     gap_ms: int = 30 * MINUTE_MS
 
-    @property
-    def log(self) -> SegmentLog:
-        schema = "hashtag string, first_ms bigint, last_ms bigint, n bigint, state string"
-        return SegmentLog(self.spark, self.path, schema, partition_by=["state"])
-
-    def sinks(self, messages: DataFrame) -> Sinks:
-        """One query without state, as the open sessions are kept in the table."""
-        accepted = decode(messages).where(self.timeliness.accepts()).select("timestamp_ms", "hashtags")
-        return {"sessions": table_sink(accepted, self.log.table, self._extend)}
+    _schema = "hashtag string, first_ms bigint, last_ms bigint, n bigint"
 
     def read(self) -> DataFrame:
         """(hashtag, first_ms, last_ms, n)."""
-        return self.log.read().drop("state", "batch_id")
-
-    def _extend(self, records: DataFrame, batch_id: int, current: Version) -> None:
-        with cached(activity_spans(records, self.gap_ms), newest_ms=F.max("last_ms")) as spans:
-            if not spans.rows:
-                return
-            still_open = current.folders_of("state", ["open"])
-            continued = spans.frame.union(self.log.read(still_open).select(*spans.frame.columns))
-            sessions = merge_spans(continued, self.gap_ms)
-            reachable = F.col("last_ms") + self.gap_ms >= spans.metrics["newest_ms"] - self.timeliness.delay_ms
-            with_state = sessions.withColumn("state", F.when(reachable, "open").otherwise("closed"))
-            self.log.append(with_state, batch_id, current, replacing=still_open)
+        current = self.log.table.current()
+        spans, closed = (self.log.read(current.folders_of("state", [state])) for state in (_OPEN, _CLOSED))
+        return merge_spans(spans, self.gap_ms).unionByName(closed.drop("state", "batch_id"))
+
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        return activity_spans(records, self.gap_ms)
+
+    def _closing_time(self, unreachable_ms: int) -> int:
+        return unreachable_ms
+
+    def _close(self, rows: DataFrame, from_ms: int, until_ms: int) -> DataFrame:
+        return merge_spans(rows, self.gap_ms).withColumn("state", _state(F.col("last_ms") + self.gap_ms < until_ms))

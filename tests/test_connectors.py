@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.operators.messages import decode, encode
@@ -31,6 +32,10 @@ class Connector:
     def format(self, name: str) -> "Connector":
         return self.options(format=name)
 
+    def schema(self, schema: str) -> "Connector":
+        self.rows = self.rows.to(StructType.fromDDL(schema))
+        return self
+
     def mode(self, mode: str) -> "Connector":
         return self.options(mode=mode)
 
@@ -49,7 +54,8 @@ def writers(spark, monkeypatch) -> list[Connector]:
         opened.append(Connector(rows))
         return opened[-1]
 
-    monkeypatch.setattr(type(spark.range(0)), "write", property(write))
+    for kind in ("write", "writeStream"):
+        monkeypatch.setattr(type(spark.range(0)), kind, property(write))
     return opened
 
 
@@ -77,6 +83,24 @@ def test_kafka_skips_the_backlog_by_time(kafka):
     assert kafka.settings["startingTimestamp"] == MONDAY and "startingOffsets" not in kafka.settings
 
 
+def test_a_batch_read_takes_the_whole_topic(kafka):
+    assert_rows(KafkaTopic(BROKERS).read(SimpleNamespace(read=kafka)), [("tweets", 3, 2**40, utc(MONDAY), b"value")])
+    assert kafka.settings["startingOffsets"] == "earliest" and "maxOffsetsPerTrigger" not in kafka.settings
+
+
+def test_a_stream_goes_to_the_topics_that_its_messages_name(spark, writers):
+    writer = KafkaTopic(BROKERS).sink(encode(records(spark, [(None, ["a"])]), "other"))
+    assert_rows(writer.rows, [("other", b'{"timestamp":null,"hashtags":["a"]}')])
+    assert writer.settings == {"format": "kafka", "kafka.bootstrap.servers": ",".join(BROKERS), "kafka.acks": "all"}
+
+
+def test_existing_documents_in_mongodb_keep_their_time(spark):
+    mongo = Connector(frame(spark, [("a1", MONDAY, ["a"])], "_id string, timestamp bigint, hashtags array<string>"))
+    documents = open_collection(SimpleNamespace(read=mongo), "mongodb://db.example").read()
+    assert_rows(documents.select("doc_id", "timestamp_ms", "hashtags", "batch_id"), [("a1", MONDAY, ["a"], None)])
+    assert (mongo.settings["database"], mongo.settings["collection"]) == ("hashtags", "trends")
+
+
 def test_messages_go_to_kafka_without_a_key(spark, writers):
     KafkaTopic(BROKERS, retries=0).publish(encode(records(spark, [(1, ["a"])]), "tweets"))
     (writer,) = writers
@@ -92,6 +116,7 @@ def test_a_retried_batch_replaces_its_own_documents_in_mongodb(spark, writers):
         open_collection(spark, "mongodb://db.example").append_batch(batch, 4)
     first, retry = (tuples(writer.rows.select("_id")) for writer in writers)
     assert first == retry and len(set(first)) == 2
+    assert_rows(writers[0].rows.select("timestamp", "hashtags"), [(1, ["a"])] * 2)
     assert {"format": "mongodb", "operationType": "replace"}.items() <= writers[0].settings.items()
 
 

@@ -12,9 +12,10 @@ from tagtide.learning.suggestion import TagSuggester
 from tagtide.plans.live import stream_heavy_hitters
 from tagtide.plans.sql import TWEETS, uses
 from tagtide.sources.table import Version
+from tagtide.sources.topic import FileTopic
 from tagtide.streaming.counts import AllTimeTotals, DailyCounts, HeavyHitters
 from tagtide.streaming.posts import LivePosts, UniquePosts
-from tagtide.streaming.runner import SinkFailed, StreamRun
+from tagtide.streaming.runner import SettlingSink, SinkFailed, StreamRun
 from tagtide.streaming.suggestions import SuggestedTags
 from tagtide.streaming.windows import ClosedWindows, Sessions, SlidingLists, SpikeAlerts
 from tests.support import (
@@ -78,6 +79,15 @@ def test_daily_counts_take_any_lateness_and_a_replay(spark, log, run, path, run_
     assert_rows(counts.log.table.read().where("batch_id = 1").select("hashtag", "n"), [("b", 3)])
 
 
+def test_only_the_days_asked_for_are_served(spark, log, run, path):
+    counts = DailyCounts(spark, path)
+    log.send_on_time((at(0), ["a"]), (at(24), ["b"]), (at(48), ["c"]), (at(25), ["b"]))
+    run.execute(counts.sinks(log.topic.in_batches(spark, 2).subscribe(spark)))
+    tuesday = counts.trends(1, since_ms=at(30), until_ms=at(48))
+    assert_rows(tuesday, [(utc(at(24)), "b", 2, 1)])
+    assert ["day=2024-03-05" in name for name in tuesday.inputFiles()] == [True, True]
+
+
 def test_compaction_drops_superseded_counts_of_old_batches_only(spark, log, run, path):
     counts = DailyCounts(spark, path)
     for tags in (["a", "b"], ["a"], ["a", "b"]):
@@ -148,8 +158,50 @@ def test_an_hour_is_emitted_once_when_it_closes(spark, log, run, path):
     run.execute(hours.sinks(log.stream()))
     assert_rows(hours.read(), [(utc(at(0)), "a", 2)])
     assert_rows(hours.read_set_aside().select("msg_value"), [(next_year,), (message(None, ["undated"]),), (too_late,)])
-    state = spark.read.format("statestore").load(f"{run.checkpoint_root}/closed_counts")
-    assert_rows(state.select("key.hashtag"), [("b",)])
+    assert_rows(hours.read_open().select("hashtag"), [("b",)])
+
+
+def test_a_message_for_a_closed_hour_is_set_aside_once(spark, log, run, path, run_with_replay):
+    hours = ClosedWindows(spark, path)
+    log.send_on_time((at(0), ["a"]), (at(2), ["b"]))
+    run.execute(hours.sinks(log.stream()))
+    log.send((at(0), message(at(0), ["a"])), (at(1), message(at(1), ["b"])), partition=1)
+    run_with_replay(hours, log)
+    assert_rows(hours.read(), [(utc(at(0)), "a", 1)])
+    assert_rows(hours.read_set_aside().select("msg_partition", "msg_offset", "reason"), [(1, 0, "closed")])
+    assert_rows(hours.read_open(), [(at(1), "b", 1), (at(2), "b", 1)])
+
+
+@pytest.mark.parametrize("kind", [ClosedWindows, SpikeAlerts, SlidingLists, Sessions])
+def test_the_size_of_the_batches_does_not_change_the_result(spark, tmp_path, log, kind):
+    rng, results = random.Random(4), []
+    for partition in range(3):
+        times = sorted(at(20, rng.randrange(8 * 60)) for _ in range(40))
+        log.send(*((ms, message(ms, [rng.choice("abcde")] * rng.choice([1, 6]))) for ms in times), partition=partition)
+    for files_per_batch in (1, None):
+        tracker = kind(spark, f"{tmp_path}/{files_per_batch}")
+        messages = FileTopic(log.topic.path, files_per_batch=files_per_batch).subscribe(spark)
+        StreamRun(f"{tracker.path}/checkpoints").execute(tracker.sinks(messages))
+        assert tracker.read_set_aside().isEmpty()
+        results.append(sorted(tuples(tracker.read())))
+    assert results[0] == results[1] != []
+
+
+def test_a_continuous_job_settles_each_time_it_has_caught_up(tmp_path, log):
+    events = []
+
+    def settle() -> None:
+        events.append("settled")
+        if len(events) > 3:
+            raise InterruptedError
+        log.send_on_time((at(0), ["a"]))
+
+    log.send_on_time((at(0), ["a"]))
+    log.send_on_time((at(0), ["a"]))
+    writer = log.stream().writeStream.foreachBatch(lambda batch, batch_id: events.append(batch_id))
+    with pytest.raises(InterruptedError):
+        StreamRun(f"{tmp_path}/checkpoints", interval_seconds=0.1).execute({"sink": SettlingSink(writer, settle)})
+    assert events == [0, 1, "settled", 2, "settled"]
 
 
 def test_spikes_are_judged_against_the_hour_directly_before(spark, log, run, path):
