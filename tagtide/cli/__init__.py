@@ -22,7 +22,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
+    spark = build_session(f"tagtide {options.command}")
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
-        options.run(build_session(f"tagtide {options.command}"), options)
+        options.run(spark, options)
     except UsageError as error:
         parser.error(str(error))

@@ -28,12 +28,12 @@ def add_commands(commands) -> None:
     parser = shared.add_command(commands, "consume", _consume)
     shared.add_topic(parser)
     shared.add_start(parser, "latest")
-    parser.add_argument("--archive-root", required=True, help=f"records go to the folder '{ARCHIVE_FOLDER}' in it")
+    parser.add_argument("--archive-root", help=f"records go to the folder '{ARCHIVE_FOLDER}' in it")
     shared.add_archive_format(parser)
     shared.add_old_layout(parser)
     shared.add_store(parser)
     parser.add_argument("--quarantine", help="set broken messages aside here instead of keeping them as nulls")
-    parser.add_argument("--progress", help="record here which offsets each batch took")
+    parser.add_argument("--progress", help="record here which offsets each of the store's batches took")
     shared.add_stream_run(parser)
     shared.add_logs(parser)
     shared.add_recompute(parser)
@@ -75,7 +75,12 @@ def _produce(spark: SparkSession, options: Namespace) -> None:
 
 def _consume(spark: SparkSession, options: Namespace) -> None:
     """Deliver a topic's messages to the archive and the document store."""
-    archive = Archive(spark, f"{options.archive_root.rstrip('/')}/{ARCHIVE_FOLDER}", options.archive_format)
+    if not options.store or options.old_layout or options.recompute is not None:
+        shared.require(options, "archive_root")
+    if options.progress:
+        shared.require(options, "store")
+    root = options.archive_root
+    archive = Archive(spark, f"{root.rstrip('/')}/{ARCHIVE_FOLDER}", options.archive_format) if root else None
     if options.recompute is not None:
         shared.require(options, "trend_table")
         table = TrendTable(spark, options.trend_table, options.window, options.length)

@@ -9,8 +9,13 @@ from tagtide import schemas
 from tagtide.cli import options as shared
 from tagtide.jobs import avro_layout
 from tagtide.jobs.compaction import TARGET_FILE_BYTES, compact_archive
+from tagtide.jobs.expiry import Retention
+from tagtide.jobs.positions import archive_positions, store_positions
 from tagtide.jobs.store_repair import repair_store
+from tagtide.jobs.time_repair import repair_times
+from tagtide.jobs.trend_table import TrendTable
 from tagtide.operators.delivery import consumer_lag
+from tagtide.sources import files
 from tagtide.sources.documents import FileCollection, open_collection
 from tagtide.sources.old_archive import OldArchive
 from tagtide.sources.table import unused_folders
@@ -22,10 +27,25 @@ def add_commands(commands) -> None:
     shared.add_topic(parser)
     shared.add_archive(parser)
     shared.add_store(parser)
+    parser.add_argument("--progress", help="the consumer's progress log, which saves reading the store")
     shared.add_result(parser)
 
     parser = shared.add_command(commands, "list-unused", _list_unused)
-    parser.add_argument("--table", required=True, help="a table's folder, which holds 'data' and 'versions'")
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--table", help="a table's folder, which holds 'data' and 'versions'")
+    place.add_argument("--archive", help="an archive's folder")
+    shared.add_archive_format(parser)
+
+    parser = shared.add_command(commands, "expire-archive", _expire_archive)
+    shared.add_archive(parser)
+    parser.add_argument("--cutoff", type=shared.moment, required=True, help="earlier records go")
+
+    parser = shared.add_command(commands, "history", _history)
+    shared.add_archive(parser)
+    shared.add_result(parser)
+
+    parser = shared.add_command(commands, "repair-times", _repair_times)
+    shared.add_archive(parser)
 
     parser = shared.add_command(commands, "compact-archive", _compact_archive)
     shared.add_archive(parser)
@@ -55,20 +75,42 @@ def add_commands(commands) -> None:
     source.add_argument("--datums", help="table of record_id, timestamp_avro and hashtags_avro")
     shared.add_archive(parser)
     parser.add_argument("--quarantine", required=True, help="table for the corrupt rows")
+    parser.add_argument("--trend-table", help="bring this table up to date afterwards")
+    shared.add_list_shape(parser, window="1h")
 
 
 def _lag(spark: SparkSession, options: Namespace) -> None:
     """Show how many of a topic's messages each sink of the consumer has yet to take."""
-    sinks = {"archive": shared.archive(spark, options).read()}
-    if options.store:
+    sinks = {"archive": archive_positions(shared.archive(spark, options))}
+    if options.progress:
+        sinks["store"] = store_positions(spark, options.progress)
+    elif options.store:
         sinks["store"] = open_collection(spark, options.store).read()
     shared.deliver(consumer_lag(shared.topic(options).read(spark), sinks).orderBy(F.desc("waiting")), options)
 
 
 def _list_unused(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of a table that no longer belong to it. Run it while no job writes to the table."""
-    for folder in unused_folders(spark, options.table):
-        print(folder)
+    """Print what no longer belongs to a table or an archive and may be deleted. Run it while no job rewrites it."""
+    for path in unused_folders(spark, options.table) if options.table else shared.archive(spark, options).unused_paths():
+        print(path)
+
+
+def _expire_archive(spark: SparkSession, options: Namespace) -> None:
+    """Take old records out of the archive, keep their daily counts, and print the paths that are to be deleted."""
+    archive = shared.archive(spark, options)
+    Retention(archive).expire(options.cutoff)
+    for path in archive.unused_paths():
+        print(path)
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Show each day's hashtag counts over all time, in expired records and in those still archived."""
+    shared.deliver(Retention(shared.archive(spark, options)).history(), options)
+
+
+def _repair_times(spark: SparkSession, options: Namespace) -> None:
+    """Give archived records whose event time is missing, in the wrong unit or implausible a usable one."""
+    repair_times(shared.archive(spark, options))
 
 
 def _compact_archive(spark: SparkSession, options: Namespace) -> None:
@@ -94,10 +136,12 @@ def _export_avro(spark: SparkSession, options: Namespace) -> None:
 
 
 def _migrate_avro(spark: SparkSession, options: Namespace) -> None:
-    """Turn an archive in the old layout into typed records, setting corrupt rows aside."""
+    """Add an archive in the old layout to the typed one, set corrupt rows aside, and update the trend table."""
     if options.old_archive:
         old_records = OldArchive(spark, options.old_archive).read_numbered()
     else:
         old_records = spark.read.schema(schemas.AVRO_RECORDS).parquet(options.datums)
     quarantine = avro_layout.corrupt_rows(spark, options.quarantine)
-    avro_layout.migrate_old_layout(old_records, shared.archive(spark, options), quarantine)
+    source = files.qualified(spark, options.old_archive or options.datums)
+    trends = TrendTable(spark, options.trend_table, options.window, options.length) if options.trend_table else None
+    avro_layout.migrate_old_layout(old_records, shared.archive(spark, options), quarantine, source, trends)

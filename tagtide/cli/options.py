@@ -17,6 +17,7 @@ from tagtide.sources.topic import DEFAULT_TOPIC, FileTopic, KafkaTopic, Topic
 from tagtide.streaming.consumer import START_POSITIONS
 from tagtide.streaming.runner import StreamRun
 
+_LOG_LEVELS = ("OFF", "ERROR", "WARN", "INFO", "DEBUG")
 _UNITS_MS = {"ms": 1, "s": 1000, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
 DURATION = re.compile(rf"([0-9]+)({'|'.join(_UNITS_MS)})")
 
@@ -29,6 +30,7 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     """Register a command. The docstring of `run` is its help."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
+    parser.add_argument("--log-level", choices=_LOG_LEVELS, default="WARN", help="of Spark (default: %(default)s)")
     return parser
 
 

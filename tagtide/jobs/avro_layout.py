@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions import avro
+from tagtide.jobs.trend_table import TrendTable
 from tagtide.scratch import materialize
 from tagtide.sources.archive import Archive, dated_since
 from tagtide.sources.table import Table
@@ -15,8 +16,8 @@ _DATUMS = ("timestamp_avro", "hashtags_avro")
 
 
 def corrupt_rows(spark: SparkSession, path: str) -> Table:
-    """The quarantine of a migration: the rows that could not be decoded, with their original bytes."""
-    return Table(spark, path, schemas.AVRO_RECORDS)
+    """The quarantine of migrations: the rows that could not be decoded, with their original bytes and source."""
+    return Table(spark, path, f"{schemas.AVRO_RECORDS}, source string")
 
 
 def decode_old_layout(old_records: DataFrame) -> DataFrame:
@@ -38,12 +39,27 @@ class DecodedArchive:
         records = decode_old_layout(self.old_records).where(~F.col("corrupt")).select("timestamp_ms", "hashtags")
         return records if since_ms is None else records.where(dated_since(since_ms))
 
+    def complete_from_ms(self) -> int:
+        """Nothing expires in the old layout."""
+        return 0
 
-def migrate_old_layout(old_records: DataFrame, archive: Archive, quarantine: Table) -> None:
-    """Load the sound rows into a typed archive and the others into the quarantine, decoding once."""
+
+def migrate_old_layout(
+    old_records: DataFrame, archive: Archive, quarantine: Table, source: str, trends: TrendTable | None = None
+) -> None:
+    """Add an old archive's sound rows to a typed one, which may be in use, and the others to the quarantine.
+
+    Both remember the name `source`, so a repeated or interrupted run adds nothing twice, and other old archives
+    can follow under other names. With `trends`, the days that have gained records are then recomputed.
+    """
     corrupt = F.col("corrupt")
     bytes_if_corrupt = {datum: F.when(corrupt, F.col(datum)) for datum in _DATUMS}
     decoded = materialize(decode_old_layout(old_records).withColumns(bytes_if_corrupt))
-    archive.load(decoded.frame.where(~corrupt))
-    quarantine.replace(decoded.frame.where(corrupt))
+    archive.load(decoded.frame.where(~corrupt), source)
+    current = quarantine.current()
+    if source not in (sources := current.marks.get("sources", [])):
+        set_aside = decoded.frame.where(corrupt).withColumn("source", F.lit(source))
+        current.publish(set_aside, marks={"sources": [*sources, source]})
     decoded.discard()
+    if trends:
+        trends.refresh(archive)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.event_time import DAY_MS, day_name
+from tagtide.functions.event_time import DAY_MS, UNDATED, day_name, epoch_ms
 from tagtide.operators.trends import window_counts, with_window_start
 from tagtide.scratch import cached
-from tagtide.sources.archive import Archive, end_of_writing
+from tagtide.sources.archive import Archive
 from tagtide.sources.table import Table
 
 DAILY_COUNTS = "window_start timestamp_ntz, hashtag string, n bigint, day string"
@@ -29,20 +29,25 @@ class MergedCounts:
         return self.table.read().drop("day")
 
     def merge(self, archive: Archive, until_ms: int | None = None) -> None:
-        """Add the records archived since the last merge, up to a moment or to the archive's end.
+        """Add the records archived or migrated since the last merge, up to a moment or to the archive's end.
 
-        Each goes to its own event day, and only those days are rewritten. How far the archive has
-        been merged is published with the counts, so no repetition or crash counts a record twice.
+        Each goes to its own event day, and only those days are rewritten. A day whose times have been repaired
+        is counted anew, unless some of it has expired. How far the archive has been merged is published with
+        the counts, so no repetition or crash counts a record twice.
         """
         current = self.table.current()
-        fresh = archive.written(current.marks.get("merged_until_ms"), until_ms)
-        reached_ms = fresh.agg(end_of_writing()).first()[0]
-        if reached_ms is None:
+        news = archive.news(current.marks.get("bookmark"), until_ms)
+        if not news:
             return
+        fresh, complete_from_ms = news.records, archive.complete_from_ms()
+        if anew := [day for day in news.revised_days if day != UNDATED and epoch_ms(day) >= complete_from_ms]:
+            others = fresh.where(~day_name(F.col("timestamp_ms")).isin(anew))
+            fresh = others.unionByName(archive.read_days(anew).where(news.covers))
         with cached(count_by_day(fresh), days=F.collect_set("day")) as added:
-            touched = current.folders_of("day", added.metrics["days"])
-            merged = added.frame.unionByName(self.table.read(touched)).groupBy(*DAILY_KEYS).agg(F.sum("n").alias("n"))
-            current.publish(merged, replacing=touched, marks={"merged_until_ms": reached_ms})
+            stored = self.table.read(current.folders_of("day", set(added.metrics["days"]) - set(anew)))
+            merged = added.frame.unionByName(stored).groupBy(*DAILY_KEYS).agg(F.sum("n").alias("n"))
+            touched = current.folders_of("day", [*added.metrics["days"], *anew])
+            current.publish(merged, replacing=touched, marks={"bookmark": news.bookmark})
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:

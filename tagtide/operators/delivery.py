@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import HOUR_MS, floor_ms, to_ms, to_utc
 from tagtide.operators.messages import decode
 from tagtide.operators.skew import lookup_join, with_position
 from tagtide.operators.trends import with_window_start
+from tagtide.scratch import materialize
 
 ADDRESS = ("topic", "msg_partition", "msg_offset")
 
@@ -145,8 +146,8 @@ def resends(messages: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, sinks: Mapping[str, DataFrame]) -> DataFrame:
     """Per sink and partition of one topic: the last offset that it holds, and the messages waiting after it.
 
-    It goes by what the sinks hold, not by their checkpoints, and counts messages, not offsets, so
-    gaps in the log do not pass for lag.
+    Each sink is given as (msg_partition, msg_offset) rows that include its last ones. Messages are counted, not
+    offsets, so gaps in the log do not pass for lag. Files of the topic that all sinks have passed are skipped.
     """
     held = reduce(
         DataFrame.union,
@@ -154,14 +155,15 @@ def consumer_lag(messages: DataFrame, sinks: Mapping[str, DataFrame]) -> DataFra
     )
     offset = F.col("msg_offset")
     last_held = (F.max(F.when(F.col("sink") == name, offset)) for name in sinks)
-    positions = held.groupBy("msg_partition").agg(F.array(*last_held).alias("positions"))
+    positions = materialize(held.groupBy("msg_partition").agg(F.array(*last_held).alias("positions")))
+    recent = messages.where(_not_passed(positions.frame)).select("msg_partition", offset, "sent_at")
     places = (
         F.struct(F.lit(name).alias("sink"), F.get("positions", place).alias("position"))
         for place, name in enumerate(sinks)
     )
     is_waiting = F.col("position").isNull() | (offset > F.col("position"))
     return (
-        lookup_join(messages.select("msg_partition", offset, "sent_at"), positions, ["msg_partition"], "left")
+        lookup_join(recent, positions, ["msg_partition"], "left")
         .select("*", F.inline(F.array(*places)))
         .groupBy("sink", "msg_partition", "position")
         .agg(
@@ -170,3 +172,15 @@ def consumer_lag(messages: DataFrame, sinks: Mapping[str, DataFrame]) -> DataFra
             F.min(F.when(is_waiting, F.col("sent_at"))).alias("waiting_since"),
         )
     )
+
+
+def _not_passed(positions: DataFrame) -> Column:
+    """A bound on the offsets that a scan can prune by, if all sinks have begun a whole range of partitions."""
+    partition = F.col("msg_partition")
+    begun = positions.where(F.forall("positions", F.isnotnull))
+    count, first, last, least = begun.agg(
+        F.count(partition), F.min(partition), F.max(partition), F.min(F.array_min("positions"))
+    ).first()
+    if not count or count != last - first + 1:
+        return F.lit(True)
+    return (F.col("msg_offset") >= least) | (partition < first) | (partition > last)

@@ -83,7 +83,7 @@ def avro_archive_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark)
     archive, quarantine = Archive(spark, f"{folder}/archive"), avro_layout.corrupt_rows(spark, f"{folder}/corrupt")
-    avro_layout.migrate_old_layout(read_capture(spark, data_dir, "avro_records"), archive, quarantine)
+    avro_layout.migrate_old_layout(read_capture(spark, data_dir, "avro_records"), archive, quarantine, "avro_records")
     sound = as_sent(archive.read(), "record_id").withColumn("corrupt", F.lit(False))
     corrupt = quarantine.read().select("record_id", F.lit(True).alias("corrupt"))
     return sound.unionByName(corrupt, allowMissingColumns=True)

@@ -1,8 +1,10 @@
 """The archive: every consumed record, in one folder per event day."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -13,10 +15,27 @@ from tagtide.sources import files
 from tagtide.sources.sinks import file_sink
 from tagtide.sources.table import Table, Version
 
-# A record's origin is its place in the topic, or its id in the old layout if it was migrated.
-_SCHEMA = f"{schemas.ARCHIVE_RECORDS}, msg_partition bigint, msg_offset bigint, record_id bigint, day string"
+# A record's origin is its place in the topic, or the load that brought it and its id there.
+_ORIGIN = "msg_partition bigint, msg_offset bigint, load_id bigint, record_id bigint"
+_SCHEMA = f"{schemas.ARCHIVE_RECORDS}, {_ORIGIN}, stated_ms bigint, repair_rule string, day string"
 _CLOCK_DRIFT_MS = HOUR_MS
 
+Bookmark = Mapping[str, int | None]
+
+
+@dataclass(frozen=True)
+class News:
+    """What has happened to an archive since a job last looked, and the bookmark to give next time.
+
+    `revised_days` have gained or lost old records by a repair. `covers` says of any record whether
+    the new bookmark lies after it.
+    """
+
+    records: DataFrame
+    revised_days: list[str]
+    bookmark: Bookmark
+    covers: Column
+
 
 class Archive:
     """Records under one path, in two parts that readers see as one.
@@ -35,16 +54,71 @@ class Archive:
         rows = _archive_rows(records.withColumn("written_at", utc_now()))
         return file_sink(rows, self.path, ["day"], self.file_format)
 
-    def load(self, records: DataFrame) -> None:
-        """Make a batch of records the packed part. Loading them again leaves the same archive."""
-        if "packed_until_ms" in self.packed.current().marks:
-            raise RuntimeError(f"{self.path} holds compacted records that a load would replace")
-        self.packed.replace(_archive_rows(records).hint("rebalance", "day"))
+    def load(self, records: DataFrame, source: str = "initial") -> None:
+        """Add the records of a named source to those that are there. Loading a source again changes nothing.
+
+        Raises ValueError if it has another number of records by then, as the new ones could not be told apart.
+        """
+        current = self.packed.current()
+        loaded = current.marks.get("loaded", {})
+        if source in loaded:
+            if (count := records.count()) != loaded[source]:
+                raise ValueError(f"{source} had {loaded[source]} records when it was loaded, and now has {count}")
+            return
+        counter = Observation()
+        rows = _archive_rows(records.withColumn("load_id", F.lit(current.number + 1))).hint("rebalance", "day")
+        staged = self.packed.stage(rows.observe(counter, F.count("*").alias("records")))
+        current.commit(staged, marks={"loaded": {**loaded, source: counter.get["records"]}})
+
+    def repack(self, current: Version, appended: DataFrame, folders: Iterable[str], records: DataFrame) -> None:
+        """In one step, put records in the place of some packed folders and of all that `appended_after` gave."""
+        until_ms = appended.agg(end_of_writing()).first()[0]
+        marks = {} if until_ms is None else {"packed_until_ms": until_ms}
+        current.publish(_archive_rows(records).hint("rebalance", "day"), folders, marks)
+
+    def complete_from_ms(self) -> int:
+        """The event time from which on no record has expired."""
+        return self.packed.current().marks.get("expired_before_ms", 0)
+
+    def news(self, bookmark: Bookmark | None, until_ms: int | None = None) -> News | None:
+        """The records streamed or loaded since a bookmark, or all without one; None if nothing has happened.
+
+        `until_ms` leaves the records that were streamed later to the next call.
+        """
+        packed, load = self.packed.current(), F.col("load_id")
+        from_ms, seen = (bookmark["until_ms"], bookmark["version"]) if bookmark else (None, 0)
+        is_new = (load.isNull() & written_between(from_ms, until_ms)) | (load > seen)
+        records = self.appended_after(packed, from_ms).unionByName(packed.read()).where(is_new)
+        ends = dict(records.groupBy(load.isNull()).agg(end_of_writing()).collect())
+        revised = [day for day, version in packed.marks.get("revised_days", {}).items() if bookmark and version > seen]
+        if not ends and not revised:
+            return None
+        reached_ms = ends.get(True, from_ms)
+        is_streamed_before = F.lit(False) if reached_ms is None else written_between(None, reached_ms)
+        covers = F.coalesce(load <= packed.number, is_streamed_before)
+        return News(records, revised, {"until_ms": reached_ms, "version": packed.number}, covers)
+
+    def unused_paths(self) -> Iterator[str]:
+        """Superseded packed folders, and appended files whose records are all packed or expired.
+
+        Ask only while no job rewrites the archive. A stream's file is named once readers skip it unopened.
+        """
+        yield from self.packed.unused_folders()
+        until_ms = self.packed.current().marks.get("packed_until_ms")
+        if until_ms is None:
+            return
+        by_file = self._appended().groupBy("_metadata.file_path", "_metadata.file_modification_time")
+        covered = by_file.agg(end_of_writing().alias("end_ms")).where(F.col("end_ms") <= until_ms)
+        if self._is_streamed():
+            covered = covered.where(F.unix_millis("file_modification_time") < until_ms - _CLOCK_DRIFT_MS)
+        yield from (unquote(row["file_path"]) for row in covered.toLocalIterator())
 
     def read(self, since_ms: int | None = None) -> DataFrame:
         """All records, or the dated ones from an event time on; earlier days are then not opened."""
         if since_ms is None:
-            return self.written()
+            packed = self.packed.current()
+            appended = self.appended_after(packed)
+            return appended.unionByName(packed.read()) if packed.folders else appended
         days = F.col("day").between(day_name_of(since_ms), day_name_of(END_OF_TIME_MS))
         return self._in_folders(days).where(dated_since(since_ms))
 
@@ -53,27 +127,25 @@ class Archive:
         days = sorted(days)
         return self._in_folders(F.col("day").isin(days)).where(day_name(F.col("timestamp_ms")).isin(days))
 
-    def written(self, from_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
-        """The records archived in [from_ms, until_ms), for jobs that take up where they left off."""
-        packed = self.packed.current()
-        records = self.appended_after(packed, from_ms)
-        if packed.folders:
-            records = records.unionByName(packed.read())
-        return records.where(written_between(from_ms, until_ms))
-
     def appended_after(self, packed: Version, from_ms: int | None = None) -> DataFrame:
         """The appended records that a version of the packed part does not cover, from a moment on."""
-        appended = self.spark.read.format(files.data_source(self.file_format)).schema(_SCHEMA).load(self.path)
+        appended = self._appended()
         bounds = [ms for ms in (packed.marks.get("packed_until_ms"), from_ms) if ms is not None]
-        if bounds and files.exists(self.spark, f"{self.path}/_spark_metadata"):
+        if bounds and self._is_streamed():
             # A stream's file is never older than its batch, so older files are skipped unopened.
             oldest = F.timestamp_millis(F.lit(max(bounds) - _CLOCK_DRIFT_MS))
             appended = appended.where(F.col("_metadata.file_modification_time") >= oldest)
         return appended.where(written_between(max(bounds, default=None), None)).select(*self.packed.columns)
 
+    def _appended(self) -> DataFrame:
+        return self.spark.read.format(files.data_source(self.file_format)).schema(_SCHEMA).load(self.path)
+
+    def _is_streamed(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def _in_folders(self, wanted: Column) -> DataFrame:
         """A plain table has no day folders to skip, so all of its rows pass."""
-        return self.written().where(F.col("day").isNull() | wanted)
+        return self.read().where(F.col("day").isNull() | wanted)
 
 
 def dated_since(since_ms: int) -> Column:

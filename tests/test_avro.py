@@ -16,9 +16,21 @@ from tagtide.jobs import avro_layout
 from tagtide.plans.archive import avro_archive_migrate, avro_archive_trends, avro_archive_write
 from tagtide.sources.archive import Archive
 from tagtide.sources.old_archive import OldArchive
+from tagtide.sources.table import Version
 from tagtide.streaming.consumer import consumer_sinks
 from tagtide.streaming.runner import StreamRun
-from tests.support import MONDAY, MessageLog, assert_rows, captured, frame, message, records, tuples, utc
+from tests.support import (
+    MONDAY,
+    MessageLog,
+    assert_rows,
+    captured,
+    crash_once_after,
+    frame,
+    message,
+    records,
+    tuples,
+    utc,
+)
 
 TIMESTAMP_SCHEMA = '["long","null"]'
 HASHTAGS_SCHEMA = '[{"type":"array","items":["string","null"]},"null"]'
@@ -185,14 +197,18 @@ def test_trends_of_the_old_layout_count_its_sound_records(spark, data_dir):
     assert_rows(avro_archive_trends(spark, data_dir), expected)
 
 
-def test_a_second_migration_leaves_the_same_outputs(spark, tmp_path):
+def test_each_old_archive_is_migrated_once_and_keeps_the_others(spark, tmp_path, monkeypatch):
     broken = (2, b"\x00\x02", b"\x00\x02")
     old_records = frame(spark, [(0, b"\x00\x02", None), (1, b"\x00\x02", None), broken], schemas.AVRO_RECORDS)
     archive, quarantine = Archive(spark, f"{tmp_path}/archive"), avro_layout.corrupt_rows(spark, f"{tmp_path}/corrupt")
-    for _ in range(2):
-        avro_layout.migrate_old_layout(old_records, archive, quarantine)
-        assert_rows(archive.read().select("record_id", "timestamp_ms", "hashtags"), [(0, 1, None), (1, 1, None)])
-        assert_rows(quarantine.read(), [broken])
+    crash_once_after(monkeypatch, Version, "commit")
+    with pytest.raises(ConnectionError):
+        avro_layout.migrate_old_layout(old_records, archive, quarantine, "a")
+    for source, migrated in (("a", "a"), ("b", "ab"), ("a", "ab")):
+        avro_layout.migrate_old_layout(old_records, archive, quarantine, source)
+        sound = archive.read().select("record_id", "timestamp_ms", "hashtags")
+        assert_rows(sound, [(0, 1, None), (1, 1, None)] * len(migrated))
+        assert_rows(quarantine.read(), [(*broken, name) for name in migrated])
 
 
 def test_a_consumer_writes_avro_files_that_migrate_to_its_records(spark, tmp_path):
@@ -205,6 +221,6 @@ def test_a_consumer_writes_avro_files_that_migrate_to_its_records(spark, tmp_pat
     assert header.startswith(b"Obj\x01") and fields in header
 
     archive, quarantine = Archive(spark, f"{tmp_path}/archive"), avro_layout.corrupt_rows(spark, f"{tmp_path}/corrupt")
-    avro_layout.migrate_old_layout(old.read_numbered(), archive, quarantine)
+    avro_layout.migrate_old_layout(old.read_numbered(), archive, quarantine, old.path)
     assert_rows(archive.read().select("timestamp_ms", "hashtags"), [(MONDAY, ["é", None])] * 2 + [(None, None)])
     assert archive.read().select("record_id").distinct().count() == 3

@@ -4,12 +4,14 @@ import json
 import shlex
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tagtide import plans
+from tagtide import plans, schemas
 from tagtide.cli import analyses, build_parser, main
 from tagtide.functions.event_time import DAY_MS, HOUR_MS
-from tests.support import MONDAY, assert_rows, post, post_line, tuples, utc, write_captures
+from tagtide.sources.documents import FileCollection
+from tests.support import MONDAY, arrow_table, assert_rows, post, post_line, tuples, utc, write_captures
 
 TUESDAY = MONDAY + DAY_MS
 FEED = [
@@ -24,7 +26,7 @@ DAILY_LISTS = [(utc(MONDAY), "a", 2, 1), (utc(MONDAY), "b", 2, 2), (utc(TUESDAY)
 
 
 def tagtide(command: str) -> None:
-    main(shlex.split(command))
+    main([*shlex.split(command), "--log-level", "OFF"])
 
 
 @pytest.fixture
@@ -73,7 +75,9 @@ def test_the_consumer_recomputes_instead_of_streaming(site, tmp_path, result_of,
 
 def test_the_old_layout_gives_the_same_trends_before_and_after_migration(site, tmp_path, result_of):
     tagtide(f"export-avro --archive {site}/hashtags --old-archive {tmp_path}/old")
-    tagtide(f"migrate-avro --old-archive {tmp_path}/old --archive {tmp_path}/new --quarantine {tmp_path}/corrupt")
+    target = f"--archive {tmp_path}/new --quarantine {tmp_path}/corrupt --trend-table {tmp_path}/updated --window 1d"
+    tagtide(f"migrate-avro --old-archive {tmp_path}/old {target}")
+    assert_rows(result_of(f"show trends --path {tmp_path}/updated"), DAILY_LISTS)
     for name, layout in (("old", "--old-layout"), ("new", "")):
         tagtide(f"trends --archive {tmp_path}/{name} {layout} --trend-table {tmp_path}/{name}_trends --window 1d")
         assert_rows(result_of(f"show trends --path {tmp_path}/{name}_trends"), DAILY_LISTS)
@@ -120,6 +124,22 @@ def test_maintenance_changes_no_result(site, tmp_path, result_of):
     assert set(tuples(lag.select("sink", "waiting"))) == {("archive", 0), ("store", 0)}
 
 
+def test_repaired_records_expire_under_their_new_day(tmp_path, result_of, capsys):
+    (tmp_path / "archive").mkdir()
+    rows = [(utc(MONDAY), None, ["a"]), (utc(TUESDAY), TUESDAY // 1000, ["b"])]
+    pq.write_table(arrow_table(rows, schemas.ARCHIVE_RECORDS), tmp_path / "archive" / "first.parquet")
+    tagtide(f"repair-times --archive {tmp_path}/archive")
+    tagtide(f"expire-archive --archive {tmp_path}/archive --cutoff 2024-03-05")
+    assert "archive/first.parquet" in capsys.readouterr().out
+    history = result_of(f"history --archive {tmp_path}/archive")
+    assert_rows(history, [("2024-03-04", "a", 1, 0), ("2024-03-05", "b", 0, 1)])
+
+
+def test_the_consumer_can_feed_the_store_alone(spark, site, tmp_path):
+    tagtide(f"consume --start earliest --store {tmp_path} --topic-path {site}/topic --once --checkpoints {tmp_path}/run")
+    assert FileCollection(spark, str(tmp_path)).read().count() == 3
+
+
 def test_plans_are_listed_described_and_run_with_parameters(tmp_path, result_of, capsys):
     tagtide("report")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(plans.catalog())
@@ -140,7 +160,7 @@ def test_defaults():
     produce = build_parser().parse_args(["produce", "--feed", "feed"])
     assert (produce.language, produce.topic, produce.logs) == ("en", "tweets", False)
     consume = build_parser().parse_args(["consume", "--archive-root", "root"])
-    assert (consume.start, consume.topic, consume.recompute) == ("latest", "tweets", None)
+    assert (consume.start, consume.topic, consume.recompute, consume.log_level) == ("latest", "tweets", None, "WARN")
 
 
 @pytest.mark.parametrize(

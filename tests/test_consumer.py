@@ -10,6 +10,7 @@ import pytest
 
 from tagtide import schemas
 from tagtide.functions.event_time import DAY_MS
+from tagtide.jobs.positions import archive_positions, store_positions
 from tagtide.operators.delivery import consumer_lag
 from tagtide.operators.messages import decode
 from tagtide.plans.consumption import stream_progress_report
@@ -28,6 +29,8 @@ from tests.support import (
     captured,
     crash_once_after,
     message,
+    plan_text,
+    settings,
     tuples,
     utc,
     write_captures,
@@ -77,6 +80,13 @@ def test_both_sinks_catch_up_after_a_store_failure(spark, log, run, archive, sto
     assert len({row["doc_id"] for row in store.read().collect() if len(row["doc_id"]) == 24}) == 4
 
 
+def test_documents_are_stored_in_the_shape_that_old_readers_expect(tmp_path, log, run, store):
+    log.send_on_time((MONDAY, ["a"]))
+    run.execute(consumer_sinks(log.stream(), store=store))
+    (document,) = pq.ParquetFile(next(tmp_path.glob("store/trends/**/*.parquet"))).read().to_pylist()
+    assert (len(document["_id"]), document["timestamp"], document["hashtags"]) == (24, MONDAY, ["a"])
+
+
 def test_a_store_refuses_a_stream_with_another_checkpoint(tmp_path, log, run, store):
     log.send_on_time((MONDAY, ["a"]))
     run.execute(consumer_sinks(log.stream(), store=store))
@@ -104,7 +114,7 @@ def test_a_continuous_job_ends_with_its_first_sink(spark, tmp_path, log, archive
     assert delivered == [1, 1] and not spark.streams.active
 
 
-def test_the_latest_position_skips_the_backlog_by_offset(spark, log, run, archive):
+def test_the_latest_position_skips_the_backlog_by_offset(spark, log, run, archive, both_join_paths):
     early, late = (MONDAY - 1, message(MONDAY, ["a"])), (MONDAY, message(0, ["a"]))
     log.send(early, late, early, late, partition=0)
     log.send(late, partition=1)
@@ -176,6 +186,20 @@ def test_lag_counts_the_messages_that_each_sink_lacks(spark, log, run, archive,
     assert_rows(consumer_lag(log.topic.read(spark), {"archive": archive.read(), "store": store.read()}), expected)
 
 
+def test_lag_goes_by_stored_positions_and_skips_what_all_sinks_have_passed(spark, tmp_path, log, run, archive, store):
+    progress = f"{tmp_path}/progress"
+    for partition in (0, 1):
+        log.send(*[(MONDAY, None)] * (3 + partition), partition=partition)
+        run.execute(consumer_sinks(log.stream(), archive, store, progress_path=progress))
+        positions = {"archive": archive_positions(archive), "store": store_positions(spark, progress)}
+    log.send((MONDAY, None), partition=2)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        lag = consumer_lag(log.topic.read(spark), positions)
+        assert "GreaterThanOrEqual(msg_offset,2)" in plan_text(lag)
+    by_partition = [(0, 2, 2, 0, None), (1, 3, 3, 0, None), (2, None, 0, 1, utc(MONDAY))]
+    assert_rows(lag, [(sink, *row) for sink in positions for row in by_partition])
+
+
 @pytest.mark.parametrize("logs", [True, False])
 def test_records_are_shown_only_with_logs(log, run, archive, capsys, logs):
     log.send_on_time((MONDAY, ["shown"]))
@@ -206,10 +230,19 @@ def test_progress_follows_offsets_when_send_times_do_not(spark, tmp_path, places
     assert_progress_covers_the_topic(spark, write_captures(tmp_path, topic_messages=rows))
 
 
-def test_a_retried_batch_is_reported_once(spark, tmp_path, log, run, monkeypatch):
+def test_progress_reports_the_stores_own_batches_once(spark, tmp_path, log, run, store, monkeypatch):
+    progress = f"{tmp_path}/progress"
     log.send((MONDAY, None), (MONDAY + 5, None))
-    crash_once_after(monkeypatch, Version, "commit")
-    with pytest.raises(SinkFailed):
-        run.execute(consumer_sinks(log.stream(), progress_path=f"{tmp_path}/progress"))
-    run.execute(consumer_sinks(log.stream(), progress_path=f"{tmp_path}/progress"))
-    assert_rows(consumer.read_progress(spark, f"{tmp_path}/progress"), [(0, 0, 0, 1, 2, utc(MONDAY + 5))])
+    log.send((MONDAY, None), partition=1)
+    log.send((MONDAY + 6, None))
+    for _ in range(2):
+        crash_once_after(monkeypatch, Version, "commit")
+        with pytest.raises(SinkFailed):
+            run.execute(consumer_sinks(log.stream(), store=store, progress_path=progress))
+    run.execute(consumer_sinks(FileTopic(log.topic.path).subscribe(spark), store=store, progress_path=progress))
+    reports = [(0, 0, 0, 1, 2, utc(MONDAY + 5)), (1, 0, 2, 2, 1, utc(MONDAY + 6)), (1, 1, 0, 0, 1, utc(MONDAY))]
+    assert_rows(consumer.read_progress(spark, progress), reports)
+    stored = store.read().select("batch_id", "msg_partition", "msg_offset")
+    assert_rows(stored, [(0, 0, 0), (0, 0, 1), (1, 0, 2), (1, 1, 0)])
+    with pytest.raises(ValueError, match="needs one"):
+        consumer_sinks(log.stream(), progress_path=progress)

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from tagtide import schemas
 from tagtide.functions.event_time import DAY_MS, HOUR_MS, epoch_ms
 from tagtide.jobs.compaction import compact_archive
 from tagtide.jobs.daily_counts import MergedCounts, changes
+from tagtide.jobs.expiry import Retention
 from tagtide.jobs.store_repair import repair_store
+from tagtide.jobs.time_repair import repair_times, repaired_records
 from tagtide.jobs.trend_documents import publish_trends
 from tagtide.jobs.trend_table import TrendTable
 from tagtide.operators import reconcile
@@ -18,6 +21,7 @@ from tagtide.sources.archive import Archive
 from tagtide.sources.documents import FileCollection, FileListCollection
 from tagtide.sources.table import Table, Version
 from tagtide.streaming.consumer import consumer_sinks
+from tagtide.streaming.counts import AllTimeTotals
 from tagtide.streaming.runner import StreamRun
 from tests.support import MONDAY, Inbox, MessageLog, assert_rows, crash_once_after, frame, records, tuples, utc
 
@@ -76,8 +80,9 @@ def test_a_recompute_removes_days_that_have_no_records_any_more(spark, tmp_path,
     table = TrendTable(spark, f"{tmp_path}/trends")
     archive.load(records(spark, [(MONDAY, ["a"]), (WEDNESDAY, ["a"])]))
     table.compute(archive)
-    archive.load(records(spark, []))
-    table.recompute(archive, TUESDAY)
+    emptied = Archive(spark, f"{tmp_path}/emptied")
+    emptied.load(records(spark, []))
+    table.recompute(emptied, TUESDAY)
     assert_rows(table.read(), [(utc(MONDAY), "a", 1, 1)])
     with pytest.raises(ValueError, match="another width"):
         TrendTable(spark, f"{tmp_path}/trends", DAY_MS).recompute(archive, TUESDAY)
@@ -203,8 +208,90 @@ def test_compaction_and_the_consumer_take_turns(spark, tmp_path, archive):
     assert second.folders_of("day", ["2024-03-05"]) == first.folders_of("day", ["2024-03-05"])
     compact_archive(archive)
     assert archive.packed.current() == second
-    with pytest.raises(RuntimeError, match="compacted records"):
-        archive.load(records(spark, []))
+    archive.load(records(spark, [(MONDAY, ["migrated"])]))
+    assert_rows(archive.read().select("timestamp_ms", "hashtags"), [*sent, (MONDAY, ["migrated"])])
+
+
+def test_migrated_records_count_once_in_every_later_job(spark, tmp_path, archived, archive):
+    counts, table = MergedCounts(spark, f"{tmp_path}/counts"), TrendTable(spark, f"{tmp_path}/trends", DAY_MS)
+
+    def update(monday: int) -> None:
+        counts.merge(archive)
+        table.refresh(archive)
+        assert_rows(counts.read(), [(utc(MONDAY), "a", monday)])
+        assert_rows(table.read(), [(utc(MONDAY), "a", monday, 1)])
+
+    archive.load(records(spark, [(MONDAY, ["a"])]), "first")
+    update(1)
+    archived.deliver((utc(5), MONDAY, ["a"]))
+    update(2)
+    archive.load(records(spark, [(MONDAY, ["a"])]), "second")
+    compact_archive(archive)
+    archive.load(records(spark, [(MONDAY, ["a"])]), "first")
+    update(3)
+    totals = AllTimeTotals(spark, f"{tmp_path}/totals")
+    totals.seed(archive.read(), cutover_ms=5)
+    assert_rows(totals.read().select("hashtag", "history_n"), [("a", 2)])
+    with pytest.raises(ValueError, match="now has 2"):
+        archive.load(records(spark, [(MONDAY, ["a"])] * 2), "first")
+
+
+def test_times_are_repaired_once_and_later_jobs_follow(spark, tmp_path, archived, archive, monkeypatch):
+    arrival, next_year = TUESDAY, TUESDAY + 365 * DAY_MS
+    plausible = [arrival - 7 * DAY_MS, arrival + 300_000]
+    repairs = [(MONDAY // 1000, MONDAY, "seconds"), (MONDAY * 1000 + 999, MONDAY, "microseconds")]
+    repairs += [(ms, arrival, "arrival") for ms in (None, -(2**63), 2**63 - 1, plausible[0] - 1, next_year)]
+    rows = [(utc(arrival), ms, ["a"]) for ms in (*plausible, *(stated for stated, _, _ in repairs))]
+    archived.deliver(*rows[:4])
+    archive.load(frame(spark, [*rows[4:], (None, None, ["migrated"])], schemas.ARCHIVE_RECORDS))
+    counts, table = MergedCounts(spark, f"{tmp_path}/counts"), TrendTable(spark, f"{tmp_path}/trends", DAY_MS)
+    counts.merge(archive)
+    table.refresh(archive)
+
+    crash_once_after(monkeypatch, Table, "stage")
+    with pytest.raises(ConnectionError):
+        repair_times(archive)
+    assert repaired_records(archive).isEmpty()
+    repair_times(archive)
+    assert_rows(repaired_records(archive), [(utc(arrival), *repair, ["a"]) for repair in repairs])
+    by_day = [("2024-02-27", 1), ("2024-03-04", 2), ("2024-03-05", 6), ("undated", 1)]
+    assert_rows(archive.read().groupBy("day").count(), by_day)
+    repaired = archive.packed.current()
+    repair_times(archive)
+    assert archive.packed.current() == repaired
+
+    counts.merge(archive)
+    table.refresh(archive)
+    for result in (counts.read(), table.read().drop("rank")):
+        assert_rows(result, [(utc(epoch_ms(day)), "a", n) for day, n in by_day[:-1]])
+
+
+def test_expired_records_leave_their_counts_and_their_trend_lists(spark, tmp_path, archived, archive, monkeypatch):
+    retention, table, cutoff = Retention(archive), TrendTable(spark, f"{tmp_path}/trends", DAY_MS), TUESDAY + 5
+    stay = [(utc(0), cutoff, ["a"]), (utc(cutoff), -1, ["a"]), (utc(0), WEDNESDAY, None)]
+    archived.deliver(*stay, (utc(0), MONDAY, ["a", "a"]), (utc(0), cutoff - 1, ["a"]), (utc(0), None, ["a"]))
+    table.refresh(archive)
+    lists = tuples(table.read())
+    crash_once_after(monkeypatch, Version, "commit")
+    with pytest.raises(ConnectionError):
+        retention.expire(cutoff)
+    assert retention.history().where("expired_n > 0").isEmpty()
+    retention.expire(cutoff)
+
+    archived.deliver((utc(WEDNESDAY), MONDAY, ["a"]), (utc(WEDNESDAY), MONDAY, []))
+    compact_archive(archive)
+    table.refresh(archive)
+    for _ in range(2):
+        retention.expire(cutoff)
+    assert_rows(retention.history(), [("2024-03-04", "a", 3, 0), ("2024-03-05", "a", 1, 1), ("undated", "a", 1, 1)])
+    table.compute(archive)
+    assert_rows(table.read(), lists)
+
+    unused = tuple(urlsplit(path).path for path in archive.unused_paths())
+    others = (f"{archive.path}/_expired",)
+    left = [str(path) for path in Path(archive.path).rglob("*.parquet") if not str(path).startswith(unused + others)]
+    assert_rows(spark.read.schema(schemas.ARCHIVE_RECORDS).parquet(*left), stay)
+    assert_rows(archive.read().select("written_at", "timestamp_ms", "hashtags"), stay)
 
 
 def test_the_target_size_splits_even_a_day_of_copies(archived, archive):
