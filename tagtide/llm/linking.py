@@ -102,7 +102,7 @@ def _link(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> Store
 
 
 def _first_groups(buckets: DataFrame) -> DataFrame:
-    """Seat each candidate with the least id in any of its buckets, and again with its largest bucket if that is large."""
+    """Seat each candidate with the least id in any of its buckets, and again with its largest bucket if crowded."""
     largest = F.max(F.when(F.col("n") > ROOM_DOCUMENTS, F.struct("n", "bucket")))["bucket"]
     groups = buckets.groupBy("doc_id", "n_shingles").agg(F.array(F.xxhash64(F.min("least")), largest).alias("groups"))
     return (

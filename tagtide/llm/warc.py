@@ -36,7 +36,12 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 
 _MANIFEST = "source string, file string, records bigint, source_bytes bigint, file_bytes bigint"
 _INDEX = "file string, offset bigint, length bigint, size bigint, type string, id string, uri string, digest string"
-_INDEXED_FIELDS = {"type": "warc-type", "id": "warc-record-id", "uri": "warc-target-uri", "digest": "warc-payload-digest"}
+_INDEXED_FIELDS = {
+    "type": "warc-type",
+    "id": "warc-record-id",
+    "uri": "warc-target-uri",
+    "digest": "warc-payload-digest",
+}
 _RECORDS = "file string, offset bigint, fields map<string,string>, http_head string, payload binary"
 
 
@@ -72,7 +77,7 @@ class WarcCollection:
 
     def index(self) -> DataFrame:
         """Per record: file, offset and length of its member, its inflated size, and its type, id, uri and digest."""
-        if not files.exists(self.spark, f"{self.path}/manifest/_SUCCESS"):
+        if not files.find_last(self.spark, self.path, "manifest/part-*"):
             raise FileNotFoundError(f"{self.path} holds no finished collection")
         if not files.exists(self.spark, f"{self.path}/archives"):
             return self.spark.createDataFrame([], _INDEX)
