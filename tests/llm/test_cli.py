@@ -18,11 +18,11 @@ def run(command: str) -> None:
 def test_commands_can_follow_each_other(spark, tmp_path):
     rng = random.Random(1)
     good, bad = prose(rng, 80), junk(rng, 30, "ru")
-    rows = [(1, good, "en", "a", "x://a.example/"), (2, good, "en", "a", None), (3, bad, "ru", "b", "x://b.example/ads")]
+    rows = [(1, good, "en", "a", "x://a.example/"), (2, good, "en", "a", None), (3, bad, "ru", "b", "x://b.example/a")]
     frame(spark, rows, f"{DOCUMENTS}, url string").coalesce(1).write.parquet(f"{tmp_path}/0")
     frame(spark, [(1, 1), (3, 0)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels")
     steps = [
-        "judge-urls {} --block B.example/ads",
+        "judge-urls {} --block B.example/a",
         "identify {}",
         f"rank {{}} --labels {tmp_path}/labels",
         "fertility {}",
