@@ -91,7 +91,8 @@ def _lag(spark: SparkSession, options: Namespace) -> None:
 
 def _list_unused(spark: SparkSession, options: Namespace) -> None:
     """Print what no longer belongs to a table or an archive and may be deleted. Run it while no job rewrites it."""
-    for path in unused_folders(spark, options.table) if options.table else shared.archive(spark, options).unused_paths():
+    paths = unused_folders(spark, options.table) if options.table else shared.archive(spark, options).unused_paths()
+    for path in paths:
         print(path)
 
 

@@ -42,7 +42,8 @@ def envelope(text: Column, fields: str) -> Column:
     may_be_object = text.endswith("}") | F.rtrim(text, F.lit(_WHITE_SPACE)).endswith("}")
     enclosed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}'))
     element = ", ".join(filter(None, [fields, f"{_SECRET}:boolean"]))
-    return F.from_json(F.when(may_be_object, enclosed), f"{_SECRET} array<struct<{element}>>, complaint string", _STRICT)
+    schema = f"{_SECRET} array<struct<{element}>>, complaint string"
+    return F.from_json(F.when(may_be_object, enclosed), schema, _STRICT)
 
 
 def body(parsed: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.event_time import UNDATED, day_name, day_name_of, if_dated
 from tagtide.operators.trends import uses
 from tagtide.sources.archive import Archive, written_between
-from tagtide.sources.table import Table, partition_value
+from tagtide.sources.table import Table
 
 
 class Retention:
@@ -29,9 +29,8 @@ class Retention:
         Later packed days are not opened. No reader reaches the dropped records any more, and
         `Archive.unused_paths` names the files that held them, which are then to be deleted.
         """
-        archive, current, last_day = self.archive, self.archive.packed.current(), day_name_of(cutoff_ms)
-        days = (partition_value(folder, "day") for folder in current.folders)
-        folders = current.folders_of("day", [UNDATED, *(day for day in days if day <= last_day)])
+        archive, current = self.archive, self.archive.packed.current()
+        folders = current.folders_between("day", "", day_name_of(cutoff_ms)) + current.folders_of("day", [UNDATED])
         appended = archive.appended_after(current)
         records = appended.unionByName(archive.packed.read(folders))
         is_expired = F.coalesce(if_dated(F.col("timestamp_ms")) < cutoff_ms, written_between(None, cutoff_ms))

@@ -45,7 +45,7 @@ def _message_expressions() -> tuple[Column, Column, list[Column]]:
 
 
 def _exact_message(text: Column) -> Column:
-    """Tags keep the digits of their numbers. A time that is a number with a fraction stays marked, and so unreadable."""
+    """Tags keep the digits of their numbers. A time with a fraction stays marked, and so unreadable."""
 
     def extract(message: Column) -> Column:
         return message.withField("hashtags", F.transform(message["hashtags"], json_text.unquote_decimals))

@@ -2,7 +2,7 @@
 
 POST_JSON_SCALARS = "id:bigint, text:string, lang:string, timestamp_ms:string"
 POST_JSON_KEYS = ("id", "text", "lang", "timestamp_ms", "entities", "delete")
-MESSAGE_JSON = "timestamp:string, hashtags:array<string>"
+MESSAGE_JSON = "timestamp string, hashtags array<string>"
 
 # A record is what is left of a post once it has passed the topic: its event time and its tags.
 RECORD = "timestamp_ms bigint, hashtags array<string>"

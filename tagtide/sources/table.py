@@ -119,6 +119,10 @@ class Version:
         wanted = set(values)
         return [folder for folder in self.folders if partition_value(folder, column) in wanted]
 
+    def folders_between(self, column: str, first: str, last: str) -> list[str]:
+        """The folders in which a partition column lies in a range, ends included."""
+        return [folder for folder in self.folders if first <= partition_value(folder, column) <= last]
+
     def publish(
         self, rows: DataFrame, replacing: Iterable[str] = (), marks: Mapping[str, Any] | None = None
     ) -> "Version":

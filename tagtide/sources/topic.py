@@ -95,8 +95,9 @@ class FileTopic:
         place = F.col("msg_offset").cast("decimal(19,0)") + F.pmod("msg_partition", 1000).cast("decimal(3,0)") / 1000
         first, last = messages.agg(F.min(place), F.max(place)).first()
         share = F.try_divide((place - F.lit(first)).cast("double"), F.lit(float((last or 0) - (first or 0))))
+        slice_number = F.least(F.floor(share * slices), F.lit(slices - 1))
         for number in range(slices):
-            messages.where(F.least(F.floor(share * slices), F.lit(slices - 1)) == number).write.parquet(copy.path, "append")
+            messages.where(slice_number == number).write.parquet(copy.path, "append")
             yield copy
 
     def _addressed(self, log: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tagtide.scratch import cached
 from tagtide.sources.archive import written_between
 from tagtide.sources.segment_log import LOADED, SegmentLog
 from tagtide.sources.sinks import table_sink
-from tagtide.sources.table import Table, Version, partition_value
+from tagtide.sources.table import Table, Version
 from tagtide.streaming.runner import Sinks
 
 
@@ -56,8 +56,7 @@ class DailyCounts:
 
     def read(self, since_ms: int = 0, until_ms: int = END_OF_TIME_MS) -> DataFrame:
         """(window_start, hashtag, n), the latest counts of the days that overlap a span. No other day is opened."""
-        first, last = day_name_of(since_ms), day_name_of(until_ms - 1)
-        folders = [folder for folder in self.log.table.current().folders if first <= partition_value(folder, "day") <= last]
+        folders = self.log.table.current().folders_between("day", day_name_of(since_ms), day_name_of(until_ms - 1))
         return self.log.read(folders).select("window_start", "hashtag", "n")
 
     def trends(self, length: int = 3, since_ms: int = 0, until_ms: int = END_OF_TIME_MS) -> DataFrame:

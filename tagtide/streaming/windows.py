@@ -26,7 +26,7 @@ from tagtide.operators.trends import sum_steps, window_counts, with_window_start
 from tagtide.scratch import cached
 from tagtide.sources.segment_log import SegmentLog
 from tagtide.sources.sinks import once_per_batch
-from tagtide.sources.table import Table, Version, partition_value
+from tagtide.sources.table import Table, Version
 from tagtide.streaming.runner import SettlingSink, Sinks
 
 _COUNTS = "start_ms bigint, hashtag string, n bigint"
@@ -185,7 +185,8 @@ class SpikeAlerts(WindowTracker):
         """The last judged hour stays in the state, for the next one to be compared with."""
         start, n = F.col("start_ms"), F.col("n")
         hour_before = Window.partitionBy("hashtag").orderBy(start).rangeBetween(-HOUR_MS, -HOUR_MS)
-        is_alert = start.between(from_ms, until_ms - 1) & (n >= self.min_uses) & (n >= self.factor * F.col("previous_n"))
+        is_spike = (n >= self.min_uses) & (n >= self.factor * F.col("previous_n"))
+        is_alert = is_spike & start.between(from_ms, until_ms - 1)
         states = F.array_compact(F.array(F.when(is_alert, _CLOSED), F.when(start >= until_ms - HOUR_MS, _OPEN)))
         compared = _summed(rows).withColumn("previous_n", F.coalesce(F.sum(n).over(hour_before), F.lit(0)))
         return compared.withColumn("state", F.explode(states))
@@ -220,8 +221,8 @@ class SlidingLists(WindowTracker):
         steps = self.read_open().where(start.between(first_ms, newest_ms + self.width_ms))
         counts = sum_steps(steps, self.width_ms, self.slide_ms).where(start.between(first_ms, newest_ms))
         lists = with_window_start(top_k(counts, self.length).withColumn("day", day_name(F.greatest(start, F.lit(0)))))
-        current, first_day, last_day = self.table.current(), day_name_of(first_ms), day_name_of(newest_ms)
-        touched = [folder for folder in current.folders if first_day <= partition_value(folder, "day") <= last_day]
+        current = self.table.current()
+        touched = current.folders_between("day", day_name_of(first_ms), day_name_of(newest_ms))
         others = self.table.read(touched).where(~F.col("window_start").between(to_utc(first_ms), to_utc(newest_ms)))
         current.publish(lists.unionByName(others).hint("rebalance", "day"), replacing=touched)
 

@@ -136,7 +136,8 @@ def test_repaired_records_expire_under_their_new_day(tmp_path, result_of, capsys
 
 
 def test_the_consumer_can_feed_the_store_alone(spark, site, tmp_path):
-    tagtide(f"consume --start earliest --store {tmp_path} --topic-path {site}/topic --once --checkpoints {tmp_path}/run")
+    once = f"--topic-path {site}/topic --once --checkpoints {tmp_path}/run"
+    tagtide(f"consume --start earliest --store {tmp_path} {once}")
     assert FileCollection(spark, str(tmp_path)).read().count() == 3
 
 
