@@ -5,11 +5,13 @@
 3. Each candidate gets a home, a room of bounded size shared with its likeliest partners, and links are
    confirmed within rooms. Members of large buckets sit in a second room too, which ties the rooms of a
    crowd together. A crowd of mutually similar documents is done at this point, in linear time.
-4. In buckets that still span several components, the documents outside the largest one are compared by
-   sketch with all the rest, in tiles of bounded size. Those with a likely partner visit its home, where
-   links are confirmed as before. So every candidate pair ends up connected or ruled out.
+4. Some buckets still span several components. Where many members lie outside the largest one, as do pages
+   that share a template, shingles are counted: a member with too many that no other has can have no link there.
+5. The remaining outsiders are compared by sketch with the rest of their bucket, in tiles of bounded size. Those
+   with a likely partner visit its home, where links are confirmed as before.
 
-The work of step 4 is a bucket's size times its number of outsiders, spread over as many tasks as it takes.
+So every candidate pair ends up connected or ruled out. Only step 5 is not linear: it costs a bucket's size times
+its remaining outsiders, spread over as many tasks as that takes.
 """
 
 from collections.abc import Iterator
@@ -92,7 +94,12 @@ def _link(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> Store
 
     roots = _components(confirmed(by_size(seats.select("*", F.col("doc_id").alias("label")))))
     members = buckets.join(by_size(homes), "doc_id").select("bucket", "doc_id", "n_shingles", "home")
-    tiles = _open_tiles(relabel(members.withColumn("label", F.col("doc_id")), "label", roots), candidates.frame)
+    members = relabel(members.withColumn("label", F.col("doc_id")), "label", roots)
+    unsettled = _open_buckets(members)
+    if unsettled.metrics["crowded"]:
+        members = _without_loners(members, unsettled.where(F.col("outer_blocks") > 1), candidates.frame, similarity)
+        unsettled = _open_buckets(members)
+    tiles = _open_tiles(members, unsettled, candidates.frame)
     visit_schema = "group bigint, role int, doc_id bigint, label bigint, n_shingles bigint"
     visits = materialize(map_groups(tiles, "tile", similarity.screen, visit_schema, bulk="sketch").distinct())
     if visits.rows:
@@ -123,11 +130,10 @@ def _in_rooms(seats: DataFrame) -> DataFrame:
     return numbered.withColumn("room", F.xxhash64("group", "number"))
 
 
-def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components and homes, with their sketches, tiles and roles.
+def _open_buckets(members: DataFrame) -> Stored:
+    """The buckets that span several components and homes: their `size`, their `main` component and their blocks.
 
-    The outsiders fill a bucket's first blocks, and its largest component the others. There is a tile for
-    each two blocks of which one holds outsiders.
+    The outsiders fill a bucket's first `outer_blocks` blocks, and its main component the others.
     """
     parts = members.groupBy("bucket", "label").agg(
         F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")
@@ -139,8 +145,30 @@ def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
         (outer_blocks + F.ceil(F.max("n") / TILE_DOCUMENTS)).alias("blocks"),
         F.when(F.min("low") != F.max("high"), F.sum("n")).alias("size"),
     )
-    rows = lookup_join(members, unsettled.where("outer_blocks > 0 AND size > 0"), ["bucket"], weight="size")
+    return materialize(unsettled.where("outer_blocks > 0 AND size > 0"), crowded=F.count_if(F.col("outer_blocks") > 1))
+
+
+def _without_loners(members: DataFrame, crowded: Stored, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the crowded buckets each member that shares too few shingles with all their members together."""
+    marked = lookup_join(members, crowded.select("bucket", "size"), ["bucket"], "left", weight="size")
+    in_crowd, size = F.col("size").isNotNull(), F.col("n_shingles")
+    texts = candidates.select("doc_id", "text").join(marked.where(in_crowd), "doc_id", "left_semi")
+    unshared = (
+        map_batches(texts, similarity.holders, "shingle bigint, least bigint, greatest bigint")
+        .groupBy("shingle")
+        .agg(F.min("least").alias("doc_id"), F.max("greatest").alias("greatest"))
+        .where("doc_id = greatest")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    can_link = 100 * (size - F.coalesce("unshared", F.lit(0))) >= similarity.percent * size
+    remaining = marked.join(unshared, "doc_id", "left").where(~in_crowd | can_link)
+    return materialize(remaining.select(*members.columns)).frame
+
 
+def _open_tiles(members: DataFrame, unsettled: Stored, candidates: DataFrame) -> DataFrame:
+    """The open buckets' members with their sketches and roles, in a tile for each two blocks of which one is outer."""
+    rows = lookup_join(members, unsettled, ["bucket"], weight="size")
     is_outsider, outer, blocks = F.col("label") != F.col("main"), F.col("outer_blocks"), F.col("blocks")
     own = F.when(is_outsider, _dealt("bucket", outer)).otherwise(outer + _dealt("bucket", blocks - outer))
     met = F.explode(F.sequence(F.lit(0), F.when(is_outsider, blocks).otherwise(outer) - 1))

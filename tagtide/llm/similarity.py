@@ -7,10 +7,11 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tagtide.llm.arrays import bounds_of, pack_matrix, ranges, row_sums, unpack_matrix
-from tagtide.llm.frames import as_bytes
+from tagtide.llm.frames import SLICE_BYTES, Batches, as_bytes, slices
 from tagtide.llm.words import ShingleSets
 
 # In a group either all rows are peers and meet each other, or the guests meet the hosts.
@@ -61,6 +62,18 @@ class Similarity:
         digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
         return [sets.sizes, digests, pack_matrix(self.sketcher.sketch(sets))]
 
+    def holders(self, batches: Batches) -> Iterator[list[np.ndarray]]:
+        """For each slice of (doc_id, text) rows: its distinct shingles, and the least and greatest id that has each."""
+        for batch in batches:
+            by_id = batch.sort_by("doc_id")
+            texts = as_bytes(by_id["text"])
+            for part in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                sets = ShingleSets.of(texts[part], self.shingle_words)
+                order = np.argsort(sets.hashes, kind="stable")
+                shingles, doc_ids = sets.hashes[order], np.repeat(by_id["doc_id"][part].to_numpy(), sets.sizes)[order]
+                distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+                yield [distinct.view(np.int64), doc_ids[firsts], doc_ids[firsts + counts - 1]]
+
     def screen(self, rows: pa.RecordBatch, groups: np.ndarray) -> list[Any]:
         """Compare sketches, and say who must visit whose home: (home, role, doc_id, label, n_shingles).
 

@@ -45,6 +45,19 @@ def small_rooms(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """Gets the number of rows that each search puts into tiles, which is the only work that is not linear."""
+    counts, open_tiles = [], linking._open_tiles
+
+    def counted(*tables):
+        counts.append(open_tiles(*tables).count())
+        return open_tiles(*tables)
+
+    monkeypatch.setattr(linking, "_open_tiles", counted)
+    return counts
+
+
 def test_a_register_is_the_least_hash_of_its_bucket_as_a_small_float():
     sets = sets_of(range(300))
     (registers,) = HyperMinHash().sketch(sets)
@@ -101,20 +114,24 @@ def test_fingerprints_give_the_same_groups(spark, small_rooms):
     assert_rows(fingerprint_classes(with_clashes(documents(spark, texts), "sketch", "digest")), expected)
 
 
-def test_a_close_crowd_is_connected_without_comparing_its_rooms(spark, small_rooms, monkeypatch):
-    rng, tiles, open_tiles = random.Random(2), [], linking._open_tiles
+def test_a_close_crowd_is_connected_without_comparing_its_rooms(spark, small_rooms, tiles):
+    rng = random.Random(2)
     original = prose(rng, 200)
-
-    def counted(*tables):
-        tiles.append(open_tiles(*tables).count())
-        return open_tiles(*tables)
-
-    monkeypatch.setattr(linking, "_open_tiles", counted)
     classes = near_duplicate_classes(documents(spark, [edited(rng, original, 1) for _ in range(400)]))
     assert_rows(classes.groupBy("component_id").count(), [(0, 400)])
     assert tiles == [0]
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_them_all(spark, small_rooms, tiles):
+    rng = random.Random(4)
+    template = prose(rng, 154)
+    pages = [f"{template} {prose(rng, 44)}" for _ in range(400)]
+    texts = [*pages, *(edited(rng, page, 1) for page in pages[:5])]
+    classes = near_duplicate_classes(documents(spark, texts)).where("NOT kept").select("doc_id", "component_id")
+    assert_rows(classes, [(400 + number, number) for number in range(5)])
+    assert tiles[0] < 2 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count))
