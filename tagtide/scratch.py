@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -15,6 +16,8 @@ from tagtide.sources.files import TemporaryFolder
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("results stored in the current scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -64,12 +67,26 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     """
     spark = frame.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
+    _SCOPE.get([]).append(folder)
     path = f"{folder.path}/rows"
     observation = Observation()
     frame.observe(observation, *_measures(frame, metrics)).write.parquet(path)
     return _stored(spark.read.schema(frame.schema).parquet(path), observation.get, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When a block ends, discard all that `materialize` has stored in it."""
+    folders: list[TemporaryFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(frame: DataFrame, **metrics: Column) -> Iterator[Stored]:
     """Cache and measure a frame for the length of a block. Lineage is kept, so lost blocks are recomputed."""

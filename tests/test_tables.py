@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.scratch import materialize, scratch_folder, shared_folder
+from tagtide.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tagtide.sources import segment_log
 from tagtide.sources.segment_log import SegmentLog
 from tagtide.sources.table import Table
@@ -113,3 +113,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_discards_its_own_results_only(spark):
+    def is_there(stored) -> bool:
+        return Path(stored.frame.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize(spark.range(1))
+        assert is_there(inside)
+    assert is_there(before) and not is_there(inside)
