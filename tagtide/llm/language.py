@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import list_bounds, ranges, row_numbers, row_sums, strings, unpack_bytes
 from tagtide.llm.frames import WIDE_SLICE_BYTES, as_bytes, map_texts
+from tagtide.llm.sampling import draw
 from tagtide.llm.segments import Distinct, Memo, split_segments
 from tagtide.llm.words import hash_spans
 from tagtide.operators.skew import before_expanding
@@ -118,13 +119,12 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, max_entrie
     so that there cannot be more than `max_entries` entries. More than 1,000 languages are an error.
     """
     usable = labelled.select("text", F.col("lang").cast("string").alias("lang")).dropna()
-    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53))
-    sizes = drawn.groupBy("lang").agg(F.count_distinct("draw").alias("n")).orderBy(F.desc("n"), "lang")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "lang")
     shares = {lang: docs_per_language / n for lang, n in sizes.take(_MAX_LANGUAGES + 1)}
     if len(shares) > _MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {_MAX_LANGUAGES} values")
     share_of = F.map_from_arrays(F.lit([*shares]).cast("array<string>"), F.lit([*shares.values()]))
-    sample = drawn.where(F.col("draw") < share_of[F.col("lang")]).select("lang", "text").distinct()
+    sample = usable.where(draw("lang", "text") < share_of[F.col("lang")]).distinct()
 
     floor = max(_MIN_FREQUENCY, len(shares) * (1 + _LONGEST_GRAM) / max_entries)
     entries = _frequencies(sample).where((F.col("frequency") >= floor) & (F.length("gram") <= _LONGEST_WORD)).toArrow()

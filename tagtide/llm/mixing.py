@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.frames import unwrap, wrap
+from tagtide.llm.sampling import draw
 from tagtide.llm.words import WORD_PATTERN
 from tagtide.operators.skew import by_size, lookup_join, with_position
 from tagtide.scratch import Stored, materialize
@@ -116,6 +117,5 @@ def _with_nearest_seed(sizes: DataFrame, rated: Stored, seeds: Sequence[int]) ->
 
 
 def _copies(seed: Column) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64(seed, "key", "doc_id"), 11) / float(1 << 53)
     whole = F.floor("rate")
-    return whole + (uniform < F.col("rate") - whole).cast("long")
+    return whole + (draw(seed, "key", "doc_id") < F.col("rate") - whole).cast("long")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import pack_matrix, row_sums, unpack_matrix
 from tagtide.llm.frames import as_bytes, map_texts
+from tagtide.llm.sampling import bounded_sample
 from tagtide.llm.words import ByteCounts, Words, repeated_lines
 from tagtide.scratch import materialize
 
@@ -80,9 +81,9 @@ def fit_pairs(pairs: DataFrame, max_pairs: int = 50_000, ridge: float = 1e-3) ->
 
     A null text is empty, and a repeated pair counts once. Without pairs every document has strength 0.
     """
-    drawn = pairs.select(F.xxhash64("preferred", "other").alias("draw"), "preferred", "other")
-    chosen = drawn.select("draw").distinct().orderBy("draw").limit(max_pairs)
-    table = _feature_table(drawn.join(F.broadcast(chosen), "draw"), ["preferred", "other"], ["draw"])
+    named = pairs.select(F.xxhash64("preferred", "other").alias("pair"), "preferred", "other")
+    chosen = bounded_sample(named.select("pair"), max_pairs)
+    table = _feature_table(named.join(F.broadcast(chosen), "pair"), ["preferred", "other"], ["pair"])
     return _bradley_terry(_matrix(table["preferred"]), _matrix(table["other"]), ridge)
 
 
@@ -95,15 +96,15 @@ def fit_labels(
     Null labels and ids are ignored, as are ids whose labels disagree, and an id counts once however
     many rows have it. Unless both labels occur, every document has strength 0.
     """
+    stated = labels.select("doc_id", "quality").dropna()
     agreed = (
-        labels.where(F.col("doc_id").isNotNull())
+        stated.join(F.broadcast(bounded_sample(stated.select("doc_id"), max_examples)), "doc_id")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
         .where(F.col("label") == F.col("highest"))
     )
-    chosen = agreed.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    table = _feature_table(examples, ["text"], ["draw", "label"])
+    examples = docs.select("doc_id", "text").join(F.broadcast(agreed), "doc_id")
+    table = _feature_table(examples, ["text"], ["doc_id", "label"])
     features, is_good = _matrix(table["text"]), table["label"].to_numpy() > 0
     good, bad = features[is_good], features[~is_good]
     if not (len(good) and len(bad)):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.boosting import Boosting
 from tagtide.llm.frames import unwrap, wrap
+from tagtide.llm.sampling import bounded_sample
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -132,9 +133,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, boosting: Boo
 
     Rows with a null in either column are ignored. Unless both verdicts occur, every URL scores 0.5.
     """
-    distinct = labelled.select("url", (F.col("verdict") == BLOCK).alias("blocked")).dropna().distinct()
-    sample = distinct.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
-    measured = _with_features(apply_rules(sample, []))
+    usable = labelled.select("url", (F.col("verdict") == BLOCK).alias("blocked")).dropna()
+    measured = _with_features(apply_rules(bounded_sample(usable, max_examples), []))
     rows = sorted(measured.select("row.blocked", *_SUFFIXES, *_LEXICAL_FEATURES).collect())
     labels, *columns = zip(*rows) if rows else [()] * (1 + len(_SUFFIXES) + len(_LEXICAL_FEATURES))
     endings, lexical = dict(zip(_SUFFIXES, columns)), columns[len(_SUFFIXES) :]
