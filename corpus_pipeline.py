@@ -21,7 +21,7 @@ from tagtide.llm.mixing import plan_mix
 from tagtide.llm.near_duplicates import drop_near_duplicates
 from tagtide.llm.quality_ranking import rank_quality
 from tagtide.llm.vocabulary import tokenizer_file
-from tagtide.scratch import scratch_folder
+from tagtide.scratch import scratch_folder, scratch_scope
 from tagtide.session import build_session
 from tagtide.sources import files
 
@@ -75,7 +75,8 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
         marker = f"{output_dir}/{name}/finished.json"
         if not files.exists(spark, marker):
             attempt = uuid.uuid4().hex
-            stage(spark, docs, data_dir).write.parquet(f"{output_dir}/{name}/{attempt}")
+            with scratch_scope():
+                stage(spark, docs, data_dir).write.parquet(f"{output_dir}/{name}/{attempt}")
             files.create_json(spark, marker, attempt)
         docs = spark.read.parquet(f"{output_dir}/{name}/{files.read_json(spark, marker)}")
     return docs
