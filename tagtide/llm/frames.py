@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tagtide.llm.cluster import ship_package
-from tagtide.operators.skew import before_expanding
+from tagtide.operators.skew import shuffle_partitions
 
 # Working arrays are some ten times as large as the text, so an Arrow batch is worked off in slices.
 SLICE_BYTES = 1 << 20
@@ -102,7 +102,8 @@ def map_groups(
         for batch in unfinished:
             yield from chunks(batch)
 
-    return map_batches(before_expanding(rows, key).sortWithinPartitions(key), run, schema)
+    # Ranges are cut by rows, so several full groups do not meet in one task as they would by their hashes.
+    return map_batches(rows.repartitionByRange(shuffle_partitions(rows), key).sortWithinPartitions(key), run, schema)
 
 
 def run_bounds(values: pa.Array) -> np.ndarray:
