@@ -60,11 +60,16 @@ class TokenizersEncoder(Encoder):
 
     def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
         """A tokenizer whose tokens may depend on the neighbouring words is given whole texts."""
-        return super().__call__(texts) if self._segmentable else self._encode_whole(texts)
+        if self._marks is None:
+            return self._encode_whole(texts)
+        return self.encode_segments(Distinct.of(split_segments(texts, self._marks)))
 
     @cached_property
-    def _segmentable(self) -> bool:
-        return is_segmentable(json.loads(self._content))
+    def _marks(self) -> bytes | None:
+        """Punctuation that begins a new token after any letter. Cutting it off leaves far fewer distinct words."""
+        definition = json.loads(self._content)
+        special = "".join(token["content"] for token in definition["added_tokens"]).encode()
+        return bytes(mark for mark in b".,;:!?" if mark not in special) if is_segmentable(definition) else None
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:

@@ -19,13 +19,19 @@ from tagtide.llm.words import hash_spans
 _INSIDE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
-def split_segments(texts: pa.BinaryArray) -> pa.ListArray:
-    """Cut each text where a space or line feed follows a word. No byte is dropped or copied."""
+def split_segments(texts: pa.BinaryArray, marks: bytes = b"") -> pa.ListArray:
+    """Cut each text where a space or line feed follows a word, or one of `marks` an ASCII letter.
+
+    No byte is dropped or copied.
+    """
     data, bounds = unpack_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(cut[2:] & (data[1:] >= 0x80)) + 2
     cut[after_wide] = ~_INSIDE_WIDE_SPACE[data[after_wide - 2]]
+    for mark in marks:
+        found = np.flatnonzero(data[1:] == mark)
+        cut[found[(data[found] | 0x20) - np.uint8(ord("a")) < 26] + 1] = True
     cut[bounds] = True
     edges = np.flatnonzero(cut)
     return pack_lists(pack_bytes(data, edges), np.searchsorted(edges, bounds))
