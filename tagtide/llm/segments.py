@@ -86,4 +86,6 @@ class Memo:
             rows[unseen] = len(self._values) + np.arange(len(unseen))
             self._values = pa.concat_arrays([self._values, fresh])
             self._rows[slots[unseen]] = rows[unseen]
+            # The arrays just outgrown are too small to be used again, but the allocator would hold on to them.
+            pa.default_memory_pool().release_unused()
         return self._results.take(rows)
