@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import both_directions, pair_lifts
@@ -83,17 +83,23 @@ def _near_pairs(vectors: DataFrame, dimensions: int, orders: int, reach: int) ->
         sides = (np.stack(vector) @ planes > 0).reshape(len(vector), orders, -1)
         return pd.Series(list(sides @ place_values))
 
+    def neighbours(stretch: pd.DataFrame) -> pd.DataFrame:
+        stretch = stretch.sort_values("position")
+        tags, matrix = stretch["hashtag"].to_numpy(), np.stack(stretch["vector"]).astype(float)
+        return pd.concat(
+            pd.DataFrame({"a": tags[:-gap], "b": tags[gap:], "similarity": (matrix[:-gap] * matrix[gap:]).sum(axis=1)})
+            for gap in range(1, reach + 1)
+        )
+
     coded = materialize(vectors.select("hashtag", "vector", codes("vector").alias("codes"))).frame
     lined_up = coded.select("hashtag", "vector", F.posexplode("codes").alias("order", "code"))
     key = F.struct("code", F.xxhash64("order", "hashtag").alias("draw"), "hashtag")
     numbered = with_position(lined_up.withColumn("key", key), "position", ["order"], "key")
     stretches = numbered.withColumn("stretch", F.floor(F.col("position") / _STRETCH_TAGS))
-    ahead = Window.partitionBy("order", "stretch").orderBy("position").rowsBetween(1, reach)
-    products = " + ".join(f"double(vector[{axis}]) * other.vector[{axis}]" for axis in range(dimensions))
     return (
-        before_expanding(stretches, "order", "stretch")
-        .withColumn("others", F.collect_list(F.struct("hashtag", "vector")).over(ahead))
-        .select("hashtag", "vector", F.explode("others").alias("other"))
-        .selectExpr("hashtag AS a", "other.hashtag AS b", f"least({products}, 1D) AS similarity")
+        before_expanding(stretches.drop("key"), "order", "stretch")
+        .groupBy("order", "stretch")
+        .applyInPandas(neighbours, "a string, b string, similarity double")
         .where(F.col("similarity") > 0)
+        .withColumn("similarity", F.least("similarity", F.lit(1.0)))
     )
