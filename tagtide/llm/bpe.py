@@ -72,7 +72,7 @@ class BpeCodec:
         splitter, merger = WordSplitter(definition), Merger(definition)
         words = splitter(_frequent_segments(docs, lexicon_size)).flatten().unique()
         entries = dict(zip(words.to_pylist(), merger(words).to_pylist())) | splitter.special_ids
-        encoder = _Encoder(WordSplitter(definition), merger, ship_file(spark, compile_lexicon(entries), ".lexicon"))
+        encoder = _Encoder(splitter, merger, ship_file(spark, compile_lexicon(entries), ".lexicon"))
         return cls(spark.sparkContext.broadcast(encoder), spark.sparkContext.broadcast(Decoder(definition)))
 
     def encode(

@@ -34,7 +34,7 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, fetched
     """Write one record per (page_id, url, html) row into a new folder, as archives that are gzipped whole.
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response
-    and the others revisit it. Only digests are shuffled to find them.
+    and the others revisit it. They are found by their digests.
 
     A null html is an empty payload, and a null URL is about:blank. Line breaks in a URL are percent-encoded.
     A null id is less than any other. Repeated rows each get a record, and where they tie for the largest id,

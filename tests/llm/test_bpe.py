@@ -75,7 +75,7 @@ def test_splitting_and_merging_match_the_library(name):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_the_codec_matches_the_library_on_known_unseen_and_odd_words(spark, name):
     rng = random.Random(3)
-    known = [prose(rng, 400) for _ in range(5)]
+    known = [prose(rng, 400, lang) for lang in ("en", "en", "en", "ru")]
     texts = [*known, prose(rng, 400, "de"), prose(rng, 400, "ru"), *ODD_TEXTS, known[0]]
     codec = BpeCodec.compile(documents(spark, known), tokenizer_file(name), lexicon_size=100)
     encoded = codec.encode(with_clashes(documents(spark, texts), "N_Tokens"))
