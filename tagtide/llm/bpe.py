@@ -26,8 +26,6 @@ from tagtide.llm.segments import Distinct, Memo, split_segments
 from tagtide.llm.vocabulary import SHORT_WORD_BYTES, Decoder, Merger, WordSplitter, is_segmentable
 from tagtide.sources import files
 
-_MEMO_BYTES = 24 << 20
-
 
 @dataclass(frozen=True)
 class _Encoder:
@@ -38,16 +36,15 @@ class _Encoder:
     lexicon_name: str
 
     @cached_property
-    def _steps(self) -> tuple[Memo, Lexicon, Memo]:
-        lexicon = Lexicon(SparkFiles.get(self.lexicon_name))
-        return Memo(self.splitter, _MEMO_BYTES), lexicon, Memo(self.merger, _MEMO_BYTES)
+    def _memory(self) -> tuple[Lexicon, Memo, Memo]:
+        return Lexicon(SparkFiles.get(self.lexicon_name)), Memo(), Memo()
 
     def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
-        split, lexicon, merge = self._steps
+        lexicon, splits, merges = self._memory
         segments = Distinct.of(split_segments(texts))
-        words = Distinct.of(split(segments.values))
+        words = Distinct.of(splits.apply(self.splitter, segments.values))
         known, known_ids = lexicon.lookup(words.values)
-        ids = pa.concat_arrays([known_ids, merge(words.values.filter(~known))])
+        ids = pa.concat_arrays([known_ids, merges.apply(self.merger, words.values.filter(~known))])
         place = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
         return segments.expand(words.expand(ids.take(place)))
 
@@ -117,7 +114,7 @@ def _frequent_segments(docs: DataFrame, limit: int) -> pa.BinaryArray:
 
 
 def _recurring_segments(batches: Batches) -> Iterator[list[pa.Array]]:
-    """Count the segments of each slice. One that is alone among half a million is not frequent and is not shuffled."""
+    """Count the segments of each slice. One that is alone in megabytes of text is rare, and is not shuffled."""
     for batch in batches:
         texts = as_bytes(batch["text"])
         for part in slices(pc.binary_length(texts).to_numpy(), WIDE_SLICE_BYTES):

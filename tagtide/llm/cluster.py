@@ -18,10 +18,22 @@ from pyspark.sql import SparkSession
 from tagtide.scratch import scratch_folder
 from tagtide.sources import files
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready to run this package's code in tasks.
+
+    Arrow batches are made small, unless the session has chosen their size. Spark's own 64 MB lie outside the
+    heap, several times over on both sides of each task, and the allocators do not give that memory back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     if spark.sparkContext in _SUPPLIED:
         return

@@ -36,11 +36,11 @@ class Encoder(ABC):
 
     def encode_segments(self, segments: Distinct) -> pa.ListArray:
         """The ids of texts that have been cut already, which several encoders can share."""
-        return segments.expand(self._memo(segments.values))
+        return segments.expand(self._memo.apply(self._encode_whole, segments.values))
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._encode_whole)
+        return Memo()
 
     def _encode_whole(self, texts: pa.BinaryArray) -> pa.ListArray:
         flat: list[int] = []
@@ -64,6 +64,11 @@ class TokenizersEncoder(Encoder):
             return self._encode_whole(texts)
         return self.encode_segments(Distinct.of(split_segments(texts, self._marks)))
 
+    @cached_property
+    def _memo(self) -> Memo:
+        """This library takes several times as long per word as the others, so it pays to remember more."""
+        return Memo(64 << 20)
+
     @cached_property
     def _marks(self) -> bytes | None:
         """Punctuation that begins a new token after any letter. Cutting it off leaves far fewer distinct words."""

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tagtide.llm.cluster import ship_package
+from tagtide.llm.cluster import prepare_session
 from tagtide.operators.skew import shuffle_partitions
 
 # Working arrays are some ten times as large as the text, so an Arrow batch is worked off in slices.
 SLICE_BYTES = 1 << 20
 # Work that is done once per distinct word gains from seeing more text at a time.
-WIDE_SLICE_BYTES = 4 << 20
+WIDE_SLICE_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence[Any]]], schema: str) -> DataFrame:
     """Run `work` over each partition's Arrow batches. It yields one sequence of values per column of `schema`."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = T.StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -52,7 +52,7 @@ def map_texts(
     `compute` gets one binary array per column of `texts`, in which null is the empty text, and
     returns one sequence of values per result.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     added = T.StructType.fromDDL(results)
     layout, names = to_arrow_schema(added), docs.columns
     replaced = {name.lower() for name in added.names}

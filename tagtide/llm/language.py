@@ -56,7 +56,8 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         segments = Distinct.of(split_segments(texts))
-        by_segment = self._memo(segments.values).flatten().to_numpy().reshape(-1, 1 + len(self.languages))
+        scores = self._memo.apply(self._segment_scores, segments.values)
+        by_segment = scores.flatten().to_numpy().reshape(-1, 1 + len(self.languages))
         indices = segments.indices.to_numpy().astype(np.intp)
         n_words, *sums = (row_sums(column[indices], segments.bounds) for column in by_segment.T.copy())
         # The words of a text are not independent, so the evidence grows only as the root of their number.
@@ -67,7 +68,7 @@ class LanguageModel:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._segment_scores)
+        return Memo()
 
     def _segment_scores(self, segments: pa.BinaryArray) -> pa.FixedSizeListArray:
         """Per segment: its number of words, then its gain for each language."""

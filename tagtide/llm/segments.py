@@ -17,6 +17,8 @@ from tagtide.llm.words import hash_spans
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _INSIDE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+# As Python objects, a word and its ids take some hundred bytes, so only this many are made at a time.
+_VALUES_PER_CALL = 16_384
 
 
 def split_segments(texts: pa.BinaryArray, marks: bytes = b"") -> pa.ListArray:
@@ -62,27 +64,24 @@ class Memo:
     collision therefore costs a second computation and never gives a wrong result.
     """
 
-    _SLOTS = 1 << 22
+    def __init__(self, max_bytes: int = 16 << 20) -> None:
+        self._max_bytes = max_bytes
+        self._rows = np.zeros(max_bytes // 16, np.int32)
+        self._values, self._results = pa.array([b""]), None
 
-    def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array], max_bytes: int = 48 << 20) -> None:
-        self._compute, self._max_bytes = compute, max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
-        self._rows = np.zeros(self._SLOTS, np.int32)
-        self._values = pa.array([b""])
-        self._results = self._compute(self._values)
-
-    def __call__(self, values: pa.BinaryArray) -> pa.Array:
-        if self._values.nbytes + self._results.nbytes > self._max_bytes:
-            self._forget()
+    def apply(self, compute: Callable[[pa.BinaryArray], pa.Array], values: pa.BinaryArray) -> pa.Array:
+        """Always give the same function. It is not kept, so that a memo is freed as soon as its owner is."""
+        if self._results is None or self._values.nbytes + self._results.nbytes > self._max_bytes:
+            self._rows[:], self._values = 0, pa.array([b""])
+            self._results = compute(self._values)
         data, bounds = unpack_bytes(values)
-        slots = hash_spans(data, bounds[:-1], np.diff(bounds)).view(np.int64) & (self._SLOTS - 1)
+        slots = (hash_spans(data, bounds[:-1], np.diff(bounds)) % np.uint64(len(self._rows))).view(np.int64)
         rows = self._rows[slots]
         unseen = np.flatnonzero(pc.not_equal(self._values.take(rows), values))
         if len(unseen):
             fresh = values.take(unseen)
-            self._results = pa.concat_arrays([self._results, self._compute(fresh)])
+            parts = (compute(fresh[at : at + _VALUES_PER_CALL]) for at in range(0, len(fresh), _VALUES_PER_CALL))
+            self._results = pa.concat_arrays([self._results, *parts])
             rows[unseen] = len(self._values) + np.arange(len(unseen))
             self._values = pa.concat_arrays([self._values, fresh])
             self._rows[slots[unseen]] = rows[unseen]

@@ -54,14 +54,17 @@ def test_segments_add_up_to_their_text(texts):
     assert [b"".join(parts).decode() for parts in split_segments(batch(texts)).to_pylist()] == [t or "" for t in texts]
 
 
-def test_a_memo_stays_right_through_collisions_and_resets(monkeypatch):
-    monkeypatch.setattr(Memo, "_SLOTS", 64)
-    computed = []
-    memo = Memo(lambda values: computed.append(len(values)) or pc.binary_reverse(values), max_bytes=3000)
+def test_a_memo_stays_right_through_collisions_and_resets():
+    memo, computed = Memo(max_bytes=1500), []
+
+    def reverse(values: pa.BinaryArray) -> pa.BinaryArray:
+        computed.append(len(values))
+        return pc.binary_reverse(values)
+
     for start in (0, 0, 10, 100, 0, 200, 0):
         values = [b"%d." % number for number in range(start, start + 40)]
-        assert memo(pa.array(values)).to_pylist() == [value[::-1] for value in values]
-    assert computed[2] < computed[1] == 40
+        assert memo.apply(reverse, pa.array(values)).to_pylist() == [value[::-1] for value in values]
+    assert 0 < computed[2] < computed[1] == 40 and computed.count(1) > 1
 
 
 def test_slices_cover_all_rows_and_end_after_a_huge_one():
