@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -48,9 +49,11 @@ def _measure_days(records: DataFrame) -> list[Row]:
 
 def _one_task_per_file(records: DataFrame, files_by_day: dict[str, int]) -> DataFrame:
     """Deal each day's rows out by their place in the scan, so that copies of one record are spread as well."""
-    plan = pa.table({"day": list(files_by_day), "files": list(files_by_day.values())})
+    *firsts, total = accumulate(files_by_day.values(), initial=0)
+    plan = pa.table({"day": list(files_by_day), "files": list(files_by_day.values()), "first_file": firsts})
+    file = F.col("first_file") + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("files"))
     return (
         records.join(F.broadcast(records.sparkSession.createDataFrame(plan)), "day")
-        .withColumn("file", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("files")))
-        .repartition(sum(files_by_day.values()), "day", "file")
+        .withColumn("file", file.cast("int"))
+        .repartitionById(total, "file")
     )
