@@ -7,7 +7,7 @@ may have rewritten a number, are read again by `exact_object`.
 import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -32,6 +32,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_object(rows: DataFrame, parsed: Column, name: str, value: Column) -> DataFrame:
+    """Add a value that is made of the column `parsed`. Both are projections, as generators run no generated code."""
+    return rows.withColumn("parsed", parsed).withColumn(name, value).withColumn(name, once(F.col(name)))
+
+
 def envelope(text: Column, fields: str) -> Column:
     """Parse a text as an object with these fields. `body` and `has_complaint` take the result apart.
 

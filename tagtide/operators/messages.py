@@ -20,7 +20,7 @@ def decode(messages: DataFrame) -> DataFrame:
     'bad_timestamp' that applies. A message without a time is sound: the producer sends those.
     """
     parsed, message, results = _message_expressions()
-    return messages.withColumn("parsed", parsed).withColumn("message", message).select(*messages.columns, *results)
+    return json_text.with_object(messages, parsed, "message", message).select(*messages.columns, *results)
 
 
 @cache
@@ -41,7 +41,7 @@ def _message_expressions() -> tuple[Column, Column, list[Column]]:
         .when(stated.isNotNull() & ~is_dated(ms).eqNullSafe(True), "bad_timestamp")
     )
     results = [ms.alias("timestamp_ms"), tags.alias("hashtags"), defect.alias("defect")]
-    return once(json_text.envelope(utf8_text(value), schemas.MESSAGE_JSON)), once(message), results
+    return json_text.envelope(utf8_text(value), schemas.MESSAGE_JSON), message, results
 
 
 def _exact_message(text: Column) -> Column:
