@@ -8,7 +8,7 @@ from tagtide.operators.messages import decode, decode_old_form
 from tagtide.plans import sql
 from tagtide.scratch import scratch_folder
 from tagtide.sources.archive import Archive
-from tagtide.sources.captures import capture_path, read_capture
+from tagtide.sources.captures import capture_path, read_capture, read_for_parsing
 from tagtide.sources.documents import FileCollection
 from tagtide.sources.topic import FileTopic
 from tagtide.streaming import consumer
@@ -49,7 +49,8 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per message with its address, `timestamp` and `hashtags`. The two fields are read independently, so
     a bad time does not cost the tags.
     """
-    return as_sent(decode(read_capture(spark, data_dir, "topic_messages")), "topic", "msg_partition", "msg_offset")
+    messages = read_for_parsing(spark, data_dir, "topic_messages", "msg_offset")
+    return as_sent(decode(messages), "topic", "msg_partition", "msg_offset")
 
 
 PARSE_RECORDS_SQL = f"""

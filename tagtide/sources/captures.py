@@ -9,6 +9,7 @@ from tagtide.sources import files
 
 # A backlog is worked off in micro-batches of this size, so a failure repeats only one of them.
 BATCH_BYTES = 64 << 30
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def capture_path(data_dir: str, name: str) -> str:
@@ -21,6 +22,14 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.CAPTURES[name]).parquet(capture_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """A captured table whose rows are costly. One file that is too small to be split is dealt out by a key first."""
+    rows, path = read_capture(spark, data_dir, name), capture_path(data_dir, name)
+    if files.is_file(spark, path) and files.total_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    return rows
+
+
 def stream_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A captured table as a stream, in no particular order."""
     return stream_files(spark, capture_path(data_dir, name), schemas.CAPTURES[name])
