@@ -67,7 +67,7 @@ class BpeCodec:
         if not is_segmentable(definition):
             raise ValueError(f"{tokenizer_path} is no plain byte-level BPE tokenizer")
         splitter, merger = WordSplitter(definition), Merger(definition)
-        words = splitter(_frequent_segments(docs, lexicon_size)).flatten().unique()
+        words = splitter(frequent_segments(docs, lexicon_size)).flatten().unique()
         entries = dict(zip(words.to_pylist(), merger(words).to_pylist())) | splitter.special_ids
         encoder = _Encoder(splitter, merger, ship_file(spark, compile_lexicon(entries), ".lexicon"))
         return cls(spark.sparkContext.broadcast(encoder), spark.sparkContext.broadcast(Decoder(definition)))
@@ -106,18 +106,18 @@ class BpeCodec:
         return rows.withColumn("decoded_text", F.arrow_udf(compute, "string")("token_ids"))
 
 
-def _frequent_segments(docs: DataFrame, limit: int) -> pa.BinaryArray:
-    """At most `limit` short segments, by their counts over all texts."""
-    counts = map_batches(docs.select("text"), _recurring_segments, "segment binary, n bigint")
+def frequent_segments(docs: DataFrame, limit: int) -> pa.BinaryArray:
+    """The `limit` commonest short segments, by their exact counts over all texts; ties go by their bytes."""
+    counts = map_batches(docs.select("text"), _segment_counts, "segment binary, n bigint")
     top = counts.groupBy("segment").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "segment").limit(limit)
     return as_bytes(top.toArrow()["segment"].combine_chunks())
 
 
-def _recurring_segments(batches: Batches) -> Iterator[list[pa.Array]]:
-    """Count the segments of each slice. One that is alone in megabytes of text is rare, and is not shuffled."""
+def _segment_counts(batches: Batches) -> Iterator[list[pa.Array]]:
+    """Count the short segments of each slice, so that even the commonest word leaves it as one row."""
     for batch in batches:
         texts = as_bytes(batch["text"])
         for part in slices(pc.binary_length(texts).to_numpy(), WIDE_SLICE_BYTES):
             segments, counts = split_segments(texts[part]).flatten().value_counts().flatten()
-            wanted = (counts.to_numpy() > 1) & (pc.binary_length(segments).to_numpy() <= SHORT_WORD_BYTES)
-            yield [segments.filter(wanted), counts.filter(wanted)]
+            short = pc.binary_length(segments).to_numpy() <= SHORT_WORD_BYTES
+            yield [segments.filter(short), counts.filter(short)]

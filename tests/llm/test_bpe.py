@@ -8,9 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagtide.llm.bpe import BpeCodec
+from tagtide.llm.bpe import BpeCodec, frequent_segments
 from tagtide.llm.encoders import RankFileEncoder, SentencePieceEncoder, TokenizersEncoder
 from tagtide.llm.frames import as_bytes
 from tagtide.llm.lexicon import Lexicon, compile_lexicon
@@ -91,6 +92,13 @@ def test_the_codec_matches_the_library_on_known_unseen_and_odd_words(spark, name
     assert [row[1:] for row in sorted(tuples(in_one_pass))] == list(zip(map(brute_force.packed, expected), decoded))
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_a_word_that_is_spread_thinly_is_counted_in_full(spark, partitions):
+    texts = ["thin burst burst burst", *["thin"] * 4, "thin once"]
+    docs = documents(spark, texts).repartitionById(partitions, F.col("doc_id").cast("int"))
+    assert frequent_segments(docs, 10).to_pylist() == [b"thin", b" burst", b" once"]
+
+
 def test_a_codec_of_an_empty_table_works_and_skips_odd_ids(spark):
     codec = BpeCodec.compile(documents(spark, []), tokenizer_file(VOCABULARIES[0]))
     assert codec.encode(documents(spark, [])).collect() == []
