@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.frames import Batches, map_batches, map_groups, map_texts, unwrap, wrap
+from tagtide.llm.frames import Batches, map_batches, map_groups, map_texts
+from tagtide.llm.id_filter import filter_by_ids
 from tagtide.llm.similarity import GUEST, HOST, PEER, Similarity
 from tagtide.operators.forests import component_roots, relabel
 from tagtide.operators.skew import by_size, lookup_join, one_per_key
@@ -50,7 +51,7 @@ def drop_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows, with all their columns, that `similarity_classes` keeps; one row of those that share an id."""
     unique = _one_per_id(docs)
     dropped = _classes(unique, similarity).where(~F.col("kept")).select("doc_id")
-    return unwrap(lookup_join(wrap(unique, doc_id=F.col("doc_id").cast("long")), dropped, ["doc_id"], "left_anti"))
+    return filter_by_ids(unique, materialize(dropped), listed=False)
 
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _link(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> Store
     """(node, root) for every candidate that is not the least of its component."""
     seats = materialize(_in_rooms(_first_groups(buckets)).select("doc_id", "room", "role", "at_home"))
     homes = seats.where(F.col("at_home")).select("doc_id", F.col("room").alias("home"))
-    wanted = lookup_join(texts.where(F.col("doc_id").isNotNull()), homes, ["doc_id"], "left_semi")
+    wanted = filter_by_ids(texts, homes)
     candidates = materialize(map_texts(wanted, similarity.summarise, _SUMMARY).select("doc_id", "text", "sketch"))
 
     def confirmed(seated: DataFrame) -> DataFrame:
