@@ -6,10 +6,8 @@ a shuffle or a Python worker. Only the trees' fit sees rows outside Spark: a bou
 
 import json
 import string
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.boosting import Boosting
 from tagtide.llm.frames import unwrap, wrap
 from tagtide.llm.sampling import bounded_sample
+from tagtide.scratch import Stored, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -128,25 +127,42 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS)
     return apply_rules(pages.select("url"), []).select("url", verdict.alias("verdict"))
 
 
-def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting()) -> UrlModel:
-    """Learn from (url, verdict) rows. At most `max_examples` distinct ones, chosen by hash, are used.
+def fit_url_model(
+    labelled: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting(), min_suffix_share: float = 0.001
+) -> UrlModel:
+    """Learn from the distinct (url, verdict) rows. The trees see at most `max_examples` of them, chosen by hash.
 
+    Suffixes are counted over all of them. One that less than `min_suffix_share` of them have is taken to be average.
     Rows with a null in either column are ignored. Unless both verdicts occur, every URL scores 0.5.
     """
+    if min_suffix_share <= 0:
+        raise ValueError("min_suffix_share bounds the size of the model, so it must be above 0")
     usable = labelled.select("url", (F.col("verdict") == BLOCK).alias("blocked")).dropna()
-    measured = _with_features(apply_rules(bounded_sample(usable, max_examples), []))
+    examples = materialize(usable.distinct(), blocked=F.count_if("blocked"))
+    suffixes = _suffix_statistics(examples, min_suffix_share)
+    measured = _with_features(apply_rules(bounded_sample(examples.frame, max_examples), []))
     rows = sorted(measured.select("row.blocked", *_SUFFIXES, *_LEXICAL_FEATURES).collect())
+    examples.discard()
     labels, *columns = zip(*rows) if rows else [()] * (1 + len(_SUFFIXES) + len(_LEXICAL_FEATURES))
     endings, lexical = dict(zip(_SUFFIXES, columns)), columns[len(_SUFFIXES) :]
-    suffixes = {kind: _suffix_statistics(values, labels) for kind, values in endings.items()}
     learned = (np.reshape([*map(suffixes[kind].measures, values)], (-1, 2)) for kind, values in endings.items())
     return UrlModel(suffixes, boosting.fit(np.column_stack([*lexical, *learned]), np.array(labels, bool), _FEATURES))
 
 
-def _suffix_statistics(suffixes: Sequence[str], labels: Sequence[bool]) -> SuffixStatistics:
-    blocked = Counter(compress(suffixes, labels))
-    common = {suffix: (n, blocked[suffix]) for suffix, n in Counter(suffixes).items() if n >= _MIN_SUFFIX_EXAMPLES}
-    return SuffixStatistics(common, len(labels), sum(labels) / max(len(labels), 1))
+def _suffix_statistics(examples: Stored, min_share: float) -> dict[str, SuffixStatistics]:
+    """Exact counts over all examples. No more than 1 / `min_share` suffixes of a kind can be common."""
+    endings = F.map_from_arrays(F.lit([*_SUFFIXES]), F.array(*map(F.expr, _SUFFIXES.values())))
+    common = sorted(
+        apply_rules(examples.frame, [])
+        .select("blocked", F.explode(endings).alias("kind", "suffix"))
+        .groupBy("kind", "suffix")
+        .agg(F.count("*").alias("n"), F.count_if("blocked").alias("blocked"))
+        .where(F.col("n") >= max(_MIN_SUFFIX_EXAMPLES, min_share * examples.rows))
+        .collect()
+    )
+    counts = {kind: {row.suffix: (row.n, row.blocked) for row in common if row.kind == kind} for kind in _SUFFIXES}
+    prior = examples.metrics["blocked"] / max(examples.rows, 1)
+    return {kind: SuffixStatistics(of_kind, examples.rows, prior) for kind, of_kind in counts.items()}
 
 
 def _with_features(parsed: DataFrame) -> DataFrame:

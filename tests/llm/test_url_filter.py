@@ -118,3 +118,14 @@ def test_without_both_labels_only_rules_block(spark, rows):
     model = fit_url_model(frame(spark, rows, LABELLED))
     assert tuples(judge_urls(urls(spark, ["x://a"]), [], model).select("verdict", "block_score")) == [("allow", 0.5)]
     assert judge_urls(urls(spark, []), URL_RULES, model).collect() == []
+
+
+def test_suffixes_are_counted_over_all_distinct_urls_and_not_over_the_sample(spark):
+    rows = [(f"x://shop.example/{n}.html", "block" if n < 100 else "allow") for n in range(400)]
+    rows += [(f"x://{n}.invalid/", "block") for n in range(25)] * 3
+    labelled = frame(spark, rows, LABELLED)
+    suffixes = fit_url_model(labelled, max_examples=10).suffixes
+    assert suffixes["top_domain"].counts == {"example": (400, 100), "invalid": (25, 25)}
+    assert suffixes["domain"].counts == {"shop.example": (400, 100)}
+    assert (suffixes["domain"].examples, suffixes["domain"].prior) == (425, 125 / 425)
+    assert [*fit_url_model(labelled, min_suffix_share=0.5).suffixes["top_domain"].counts] == ["example"]
