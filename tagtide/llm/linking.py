@@ -25,7 +25,7 @@ from tagtide.llm.id_filter import filter_by_ids
 from tagtide.llm.similarity import GUEST, HOST, PEER, Similarity
 from tagtide.operators.forests import component_roots, relabel
 from tagtide.operators.skew import by_size, lookup_join, one_per_key
-from tagtide.scratch import Stored, materialize
+from tagtide.scratch import Stored, materialize, named
 
 # A room takes about this many documents or shingles from each side, and a tile this many sketches.
 ROOM_DOCUMENTS, ROOM_SHINGLES = 200, 1_000_000
@@ -48,14 +48,18 @@ def similarity_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows, with all their columns, that `similarity_classes` keeps; one row of those that share an id."""
+    """The rows, with all their columns, that `similarity_classes` keeps; one row of those that share an id.
+
+    Where those share their text as well, a hash of their other columns decides, so every run keeps the same row.
+    """
     unique = _one_per_id(docs)
     dropped = _classes(unique, similarity).where(~F.col("kept")).select("doc_id")
     return filter_by_ids(unique, materialize(dropped), listed=False)
 
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
-    return one_per_key(docs, "doc_id", prefer=F.struct("text"))
+    others = F.struct(*(named(name) for name in docs.columns if name != "text"))
+    return one_per_key(docs, "doc_id", prefer=F.struct("text", F.xxhash64(F.to_json(others))))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

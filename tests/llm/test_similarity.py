@@ -163,3 +163,11 @@ def test_likeness_follows_jaccard_similarity(spark):
             assert row["fingerprint"] == row["other_fingerprint"] and row["other_likeness"] == 1
         else:
             assert row["other_likeness"] == pytest.approx(brute_force.jaccard(left, right), abs=0.12)
+
+
+def test_rows_that_share_id_and_text_leave_the_same_one_in_any_order(spark):
+    rows = [(1, "one and the same text", "en", source) for source in ("web", "books", None)]
+    forward, backward = (
+        drop_near_duplicates(frame(spark, ordered, DOCUMENTS).coalesce(1)).collect() for ordered in (rows, rows[::-1])
+    )
+    assert len(forward) == 1 and forward == backward
