@@ -129,7 +129,7 @@ def judge_fertility(
 
     The base rules fail a text with too few words or too many repeated ones, and so a null or empty one.
     The quartiles are exact to three decimals and cover all rows that pass them, repeated ones too. Where
-    `lang` is null or rare, the peers are the documents of the same script; where those are rare as well,
+    `lang` is absent, null or rare, the peers are the documents of the same script; where those are rare as well,
     the base rules alone decide. A measure on the edge of its band passes. `reason` names the first rule that
     failed and is null for a kept row. An empty table gives an empty result.
     """
@@ -137,7 +137,8 @@ def judge_fertility(
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     measured = measure_fertility(docs, vocabularies, None if keep is None else [*keep, "lang"])
     stored = materialize(measured.withColumn("base_failed", failed)).frame
-    rows = wrap(stored, lang=F.concat(F.lit("lang:"), "lang"), script=F.concat(F.lit("script:"), "script"))
+    lang = F.col("lang") if "lang" in map(str.lower, stored.columns) else F.lit(None)
+    rows = wrap(stored, lang=F.concat(F.lit("lang:"), lang), script=F.concat(F.lit("script:"), "script"))
     bands = _bands(rows, rules)
     for kind in ("lang", "script"):
         of_kind = bands.select(F.col("peers").alias(kind), F.col("band").alias(f"band_of_{kind}"))

@@ -72,3 +72,11 @@ def test_an_empty_table_and_a_wrong_vocabulary(spark):
     assert judge_fertility(documents(spark, []), fertility_vocabularies()).collect() == []
     with pytest.raises(ValueError, match="SentencePiece"):
         measure_fertility(documents(spark, []), [tokenizer_file("word_bpe_49k.json")])
+
+
+def test_a_table_without_languages_is_judged_by_script(spark):
+    rng = random.Random(3)
+    noise = " ".join("".join(rng.choices("qxzjQXZJ019", k=8)) for _ in range(150))
+    docs = documents(spark, [noise, *(prose(rng, 200) for _ in range(30))]).drop("lang")
+    judged = judge_fertility(docs, fertility_vocabularies(), keep=["doc_id"])
+    assert tuples(judged.where("NOT kept").select("doc_id", "reason")) == [(0, "chars_per_token")]
