@@ -67,9 +67,10 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each stage gets a folder of its name in `output_dir`, by default a scratch folder. A second run with
-    the same `output_dir` goes on after the last stage that finished.
+    the same `output_dir` goes on after the last stage that finished, and is refused if it names other data.
     """
     output_dir = output_dir or scratch_folder(spark)
+    _claim(spark, output_dir, data_dir)
     docs = plans.read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         marker = f"{output_dir}/{name}/finished.json"
@@ -82,6 +83,15 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     return docs
 
 
+def _claim(spark: SparkSession, output_dir: str, data_dir: str) -> None:
+    """Note whose stages a folder holds, so that those of one corpus are never taken for another's."""
+    marker, origin = f"{output_dir}/origin.json", files.qualified(spark, str(data_dir))
+    if not files.exists(spark, marker):
+        files.create_json(spark, marker, origin)
+    elif (earlier := files.read_json(spark, marker)) != origin:
+        raise ValueError(f"{output_dir} holds the stages of {earlier}; use a new folder for {origin}")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
