@@ -116,6 +116,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_is_not_repeated(spark, data
 
     written = sorted(tmp_path.rglob("*"))
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).count() == len(mixed)
+    with pytest.raises(ValueError, match="use a new folder"):
+        corpus_pipeline.run(spark, f"{data_dir}-other", str(tmp_path))
     assert sorted(tmp_path.rglob("*")) == written
 
 
