@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +11,20 @@ from tagtide.llm.bpe import BpeCodec
 from tagtide.llm.encoders import load_encoder
 from tagtide.llm.fertility import judge_fertility
 from tagtide.llm.fingerprints import fingerprint, fingerprint_classes
-from tagtide.llm.language import fit_languages, identify_languages
+from tagtide.llm.language import LanguageModel, fit_languages, identify_languages
 from tagtide.llm.mixing import plan_mix
 from tagtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tagtide.llm.quality_ranking import fit_labels, fit_pairs, rank_quality
+from tagtide.llm.quality_ranking import QualityModel, fit_labels, fit_pairs, rank_quality
 from tagtide.llm.token_planes import PLANES
 from tagtide.llm.token_store import TokenStore
-from tagtide.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_host_words
+from tagtide.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls, label_by_host_words
 from tagtide.llm.vocabulary import tokenizer_file
 from tagtide.llm.warc import WarcCollection
 from tagtide.session import build_session
 
 # A command returns the table to write, or nothing if it has written its output itself.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Model = TypeVar("Model", LanguageModel, QualityModel, UrlModel)
 
 
 def build_parser() -> ArgumentParser:
@@ -36,19 +38,26 @@ def build_parser() -> ArgumentParser:
         parser.add_argument("output", metavar="OUTPUT")
         return parser
 
+    def add_classifier(name: str, run: Command, required: bool = False, **teachers: str) -> ArgumentParser:
+        parser = add(name, run)
+        origin = parser.add_mutually_exclusive_group(required=required)
+        for option, table in teachers.items():
+            origin.add_argument(f"--{option}", help=f"learn from a table of {table}")
+        origin.add_argument("--model", help="use a saved model instead of learning one")
+        parser.add_argument("--save-model", help="write the model to this new file")
+        return parser
+
     add("normalise-warc", _normalise_warc)
 
-    parser = add("judge-urls", _judge_urls)
+    parser = add_classifier("judge-urls", _judge_urls, labels="(url, verdict) (default: suspect words in hosts)")
     for verdict in (ALLOW, BLOCK):
         parser.add_argument(f"--{verdict}", nargs="+", default=[], metavar="HOST/PATH", help=f"rules that {verdict}")
-    parser.add_argument("--labels", help="table of (url, verdict) to learn from (default: suspect words in hosts)")
 
-    add("identify", _identify).add_argument("--labelled", help="table of (text, lang) to learn from (default: INPUT)")
+    add_classifier("identify", _identify, labelled="(text, lang) (default: INPUT)")
 
-    parser = add("rank", _rank)
-    teacher = parser.add_mutually_exclusive_group(required=True)
-    teacher.add_argument("--labels", help="table of (doc_id, quality), with 1 for good and 0 for bad")
-    teacher.add_argument("--pairs", help="table of two texts, (preferred, other)")
+    parser = add_classifier(
+        "rank", _rank, required=True, labels="(doc_id, quality), where 1 is good", pairs="two texts, (preferred, other)"
+    )
     parser.add_argument("--reject-share", type=float, help="the quantile to reject (default: chosen by the labels)")
 
     add("fertility", _fertility).add_argument("--vocabularies", nargs="+", help=".model or .tiktoken files")
@@ -63,11 +72,14 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--share", type=float, default=1.0, help="words out per word in (default: %(default)s)")
     parser.add_argument("--max-rate", type=float, default=plans.MAX_REPEATS, help="(default: %(default)s)")
 
-    encode, store = add("encode", _encode), add("store-tokens", _store_tokens)
-    for parser in (encode, store):
+    encode, decode, store = add("encode", _encode), add("decode", _decode), add("store-tokens", _store_tokens)
+    for parser in (encode, decode, store):
         parser.add_argument("--tokenizer", help=f"vocabulary file (default: TOKENIZER_DIR/{plans.TRAINING_VOCABULARY})")
     store.add_argument("--end-id", type=int, help="append this id to every document")
     store.add_argument("--planes", choices=PLANES, default="byte", help="(default: %(default)s)")
+
+    for parser in (add("read-warc", _read_warc), add("read-tokens", _read_tokens)):
+        parser.add_argument("--where", default="true", help="SQL condition on the index (default: all)")
     return root
 
 
@@ -92,29 +104,47 @@ def _tokenizer(options: Namespace) -> str:
     return options.tokenizer or tokenizer_file(plans.TRAINING_VOCABULARY)
 
 
+def _model(spark: SparkSession, options: Namespace, kind: type[Model], fit: Callable[[], Model]) -> Model:
+    model = kind.load(spark, options.model) if options.model else fit()
+    if options.save_model:
+        model.save(spark, options.save_model)
+    return model
+
+
 def _normalise_warc(spark: SparkSession, options: Namespace) -> None:
     """Rewrite gzipped WARC archives with one member per record, and index them."""
     WarcCollection(spark, options.output).normalise(options.input)
 
 
+def _read_warc(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch records from normalised archives by their index."""
+    return WarcCollection(spark, options.input).records(options.where)
+
+
 def _judge_urls(spark: SparkSession, options: Namespace) -> DataFrame:
     """Allow or block the `url` of each row."""
     pages = spark.read.parquet(options.input)
     labelled = spark.read.parquet(options.labels) if options.labels else label_by_host_words(pages)
     rules = [_rule(verdict, text) for verdict in (ALLOW, BLOCK) for text in getattr(options, verdict)]
-    return judge_urls(pages, rules, fit_url_model(labelled))
+    return judge_urls(pages, rules, _model(spark, options, UrlModel, lambda: fit_url_model(labelled)))
 
 
 def _identify(spark: SparkSession, options: Namespace) -> DataFrame:
     """Predict the language of each `text`."""
-    model = fit_languages(spark.read.parquet(options.labelled or options.input))
+    labelled = spark.read.parquet(options.labelled or options.input)
+    model = _model(spark, options, LanguageModel, lambda: fit_languages(labelled))
     return identify_languages(spark.read.parquet(options.input), model)
 
 
 def _rank(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score each `text` for quality, and mark those to keep."""
-    docs, teacher = spark.read.parquet(options.input), spark.read.parquet(options.labels or options.pairs)
-    return rank_quality(docs, fit_labels(docs, teacher) if options.labels else fit_pairs(teacher), options.reject_share)
+    docs = spark.read.parquet(options.input)
+
+    def fit() -> QualityModel:
+        teacher = spark.read.parquet(options.labels or options.pairs)
+        return fit_labels(docs, teacher) if options.labels else fit_pairs(teacher)
+
+    return rank_quality(docs, _model(spark, options, QualityModel, fit), options.reject_share)
 
 
 def _fertility(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -148,8 +178,20 @@ def _encode(spark: SparkSession, options: Namespace) -> DataFrame:
     return BpeCodec.compile(docs, _tokenizer(options)).encode(docs)
 
 
+def _decode(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the text that each row's `token_ids` stand for."""
+    # Decoding needs no lexicon.
+    codec = BpeCodec.compile(spark.createDataFrame([], "text string"), _tokenizer(options))
+    return codec.decode(spark.read.parquet(options.input))
+
+
 def _store_tokens(spark: SparkSession, options: Namespace) -> None:
     """Write compressed shards of the column `token_ids` or, if there is none, of the encoded `text`."""
     docs = spark.read.parquet(options.input)
     encoder = None if "token_ids" in docs.columns else load_encoder(spark, _tokenizer(options))
     TokenStore(spark, options.output).write(docs, encoder, options.end_id, options.planes)
+
+
+def _read_tokens(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch the `token_ids` of documents from compressed shards."""
+    return TokenStore(spark, options.input).read(options.where)

@@ -6,7 +6,7 @@ lacks the word or n-gram gets a fixed low frequency. The best sum over the whole
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -14,11 +14,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import list_bounds, ranges, row_numbers, row_sums, strings, unpack_bytes
 from tagtide.llm.frames import WIDE_SLICE_BYTES, as_bytes, map_texts
+from tagtide.llm.model_files import load_arrays, save_arrays
 from tagtide.llm.sampling import draw
 from tagtide.llm.segments import Distinct, Memo, split_segments
 from tagtide.llm.words import hash_spans
@@ -51,6 +52,14 @@ class LanguageModel:
     speakers: np.ndarray
     gains: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, "language", **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        arrays = load_arrays(spark, path, "language")
+        return cls(arrays.pop("languages").tolist(), pd.Index(arrays.pop("keys")), **arrays)
+
     def predict(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and that language's share of the evidence."""
         if not self.languages:

@@ -9,15 +9,16 @@ serve any language that puts spaces between its words.
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import pack_matrix, row_sums, unpack_matrix
 from tagtide.llm.frames import as_bytes, map_texts
+from tagtide.llm.model_files import load_arrays, save_arrays
 from tagtide.llm.sampling import bounded_sample
 from tagtide.llm.words import ByteCounts, Words, repeated_lines
 from tagtide.scratch import materialize
@@ -75,6 +76,13 @@ class QualityModel:
         exact = np.clip(((features - self.centre) * self.weights).sum(axis=1), -_MAX_STRENGTH, _MAX_STRENGTH)
         return np.round(exact * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, "quality", **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        return cls(**load_arrays(spark, path, "quality"))
+
 
 def fit_pairs(pairs: DataFrame, max_pairs: int = 50_000, ridge: float = 1e-3) -> QualityModel:
     """Learn from rows of two texts, (preferred, other). At most `max_pairs`, chosen by hash, are used.

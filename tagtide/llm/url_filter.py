@@ -7,14 +7,15 @@ a shuffle or a Python worker. Only the trees' fit sees rows outside Spark: a bou
 import json
 import string
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.boosting import Boosting
 from tagtide.llm.frames import unwrap, wrap
+from tagtide.llm.model_files import load_arrays, save_arrays
 from tagtide.llm.sampling import bounded_sample
 from tagtide.scratch import Stored, materialize
 
@@ -95,9 +96,21 @@ class SuffixStatistics:
 
 @dataclass(frozen=True)
 class UrlModel:
+    """The statistics of each kind of suffix, and the trees as SQL over the features."""
+
     suffixes: Mapping[str, SuffixStatistics]
     log_odds_sql: str
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, "URL", suffixes=json.dumps(asdict(self)["suffixes"]), trees=self.log_odds_sql)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "UrlModel":
+        """The file's trees are run as SQL, so load only what you would trust as a query."""
+        arrays = load_arrays(spark, path, "URL")
+        stated = json.loads(str(arrays["suffixes"]))
+        return cls({kind: SuffixStatistics(**fields) for kind, fields in stated.items()}, str(arrays["trees"]))
+
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `host`, `path`, and the `rule` and `verdict` of the longest rule that fits; both null if none does.

@@ -4,10 +4,15 @@ import gzip
 import random
 import shlex
 
+import pytest
+
 from tagtide.llm.cli import main
+from tagtide.llm.language import LanguageModel, fit_languages
+from tagtide.llm.quality_ranking import QualityModel
 from tagtide.llm.token_store import TokenStore
+from tagtide.llm.vocabulary import tokenizer_file
 from tagtide.llm.warc import WarcCollection
-from tests.llm.corpus import DOCUMENTS, junk, prose
+from tests.llm.corpus import DOCUMENTS, documents, junk, prose
 from tests.support import assert_rows, frame, tuples
 
 
@@ -45,3 +50,40 @@ def test_an_archive_is_normalised(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nx\r\n\r\n" * 2))
     run(f"normalise-warc {tmp_path}/a.warc.gz {tmp_path}/out")
     assert_rows(WarcCollection(spark, f"{tmp_path}/out").records().select("payload"), [(b"x",)] * 2)
+    run(f"read-warc {tmp_path}/out {tmp_path}/later --where 'offset > 0'")
+    assert_rows(spark.read.parquet(f"{tmp_path}/later").select("payload"), [(b"x",)])
+
+
+def test_stored_tokens_are_read_back_as_text(spark, tmp_path):
+    texts = ["Left out.", "Grüße,  Welt!\n", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/docs")
+    vocabulary = f"--tokenizer {tokenizer_file('byte_bpe_50k.json')}"
+    run(f"store-tokens {tmp_path}/docs {tmp_path}/store {vocabulary}")
+    run(f"read-tokens {tmp_path}/store {tmp_path}/ids --where 'doc_id > 0'")
+    run(f"decode {tmp_path}/ids {tmp_path}/texts {vocabulary}")
+    assert_rows(spark.read.parquet(f"{tmp_path}/texts").select("doc_id", "decoded_text"), [(1, texts[1]), (2, "")])
+
+
+@pytest.mark.parametrize("command", ["judge-urls --labels", "identify --labelled", "rank --labels"])
+def test_a_saved_model_judges_as_it_did_when_it_was_learned(spark, tmp_path, command):
+    rng, (name, teacher) = random.Random(2), command.split()
+    rows = [(n, prose(rng, 60), "en", "a", f"x://a.example/{n}", "allow", 1) for n in range(30)]
+    rows += [(n, junk(rng, 60, "ru"), "ru", "b", f"x://b.invalid/{n}", "block", 0) for n in range(30, 60)]
+    labelled = frame(spark, rows, f"{DOCUMENTS}, url string, verdict string, quality int").coalesce(1)
+    labelled.write.parquet(f"{tmp_path}/labelled")
+    labelled.select("doc_id", "text", "url").write.parquet(f"{tmp_path}/in")
+    run(f"{name} {tmp_path}/in {tmp_path}/first {teacher} {tmp_path}/labelled --save-model {tmp_path}/model")
+    run(f"{name} {tmp_path}/in {tmp_path}/again --model {tmp_path}/model")
+    first = tuples(spark.read.parquet(f"{tmp_path}/first"))
+    assert len({row[-2] for row in first}) > 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/again"), first)
+
+
+def test_a_model_file_is_neither_replaced_nor_taken_for_another_kind(spark, tmp_path):
+    path, untaught = f"{tmp_path}/model", fit_languages(documents(spark, []))
+    untaught.save(spark, path)
+    assert LanguageModel.load(spark, path).languages == []
+    with pytest.raises(FileExistsError):
+        untaught.save(spark, path)
+    with pytest.raises(ValueError, match="no quality model"):
+        QualityModel.load(spark, path)
