@@ -5,6 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression takes several calls into the JVM each, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 STREAM_SETTINGS = {
     # Spark's default keeps all streaming state on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,8 +24,7 @@ STREAM_SETTINGS = {
 
 def build_session(app_name: str = "tagtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The library works the same in a session of your own."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
