@@ -1,40 +1,45 @@
 """A vector per hashtag, such that tags that keep the same company lie close together."""
 
+from functools import reduce
+from itertools import pairwise
+from math import ceil
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import both_directions, pair_lifts
 from tagtide.operators.ranking import most_frequent
-from tagtide.operators.skew import before_expanding, by_size, lookup_join, with_position
+from tagtide.operators.skew import before_expanding, by_size, lookup_join, shuffle_partitions, with_position
 from tagtide.scratch import Stored, materialize
 
 _CODE_BITS = 63
-_STRETCH_TAGS = 4096
+# Shorter bands rule out so little that comparing with every point costs about the same.
+_MIN_BAND_BITS = 8
+# A tile takes about this many vectors from each side, and one call into Python about this many rows of whole tiles.
+_TILE_VECTORS, _PACK_ROWS = 1024, 20_000
+_SEEKER, _POINT, _BARRED = range(3)
 
 
 def embed_hashtags(
-    records: DataFrame, dimensions: int = 32, steps: int = 3, orders: int = 6, reach: int = 12
+    records: DataFrame, dimensions: int = 32, steps: int = 3, bands: int = 16, miss_chance: float = 0.01
 ) -> DataFrame:
     """For each tag that shares a record with another: its unit `vector`, and its `lookalike`.
 
     The lookalike is the tag of most similar meaning (cosine `similarity`) with which it never shares a
-    record, or null if none is found. Any tag can be one, however rare. The search is approximate: tags are
-    lined up in several `orders` that keep similar vectors close, and compared within `reach` places.
+    record, or null if none has a similarity above 0. Any tag can be one, however rare. A tag is compared
+    with all that share one of its `bands`, and the search widens, if need be to all tags, until the chance
+    of having missed a better one is at most `miss_chance`, whatever the size of the vocabulary.
     """
     pairs = pair_lifts(records).toDF("a", "b", "together", "lift")
     # A link pulls harder the more often it occurs and the less chance explains it.
     pulls = pairs.withColumn("pull", F.col("together") * F.log1p("lift"))
-    arcs = materialize(both_directions(pulls, "together", "pull"))
-    vectors = _learn_vectors(arcs.frame, dimensions, steps).frame
-    near = _near_pairs(vectors, dimensions, orders, reach).join(by_size(arcs.select("a", "b")), ["a", "b"], "left_anti")
-    lookalikes = (
-        both_directions(near, "similarity")
-        .groupBy(F.col("a").alias("hashtag"))
-        .agg(most_frequent("b", "similarity").alias("lookalike"), F.max("similarity").alias("similarity"))
-    )
-    return vectors.join(lookalikes, "hashtag", "left")
+    arcs = materialize(both_directions(pulls, "together", "pull")).frame
+    vectors = _learn_vectors(arcs, dimensions, steps).frame
+    return vectors.join(_lookalikes(vectors, arcs, dimensions, bands, miss_chance), "hashtag", "left")
 
 
 def _learn_vectors(arcs: DataFrame, dimensions: int, steps: int) -> Stored:
@@ -69,37 +74,149 @@ def _sum_of_neighbours(arcs: DataFrame, coordinates: list[Column]) -> DataFrame:
     return summed.select("hashtag", "strength", unit.alias("vector"))
 
 
-def _near_pairs(vectors: DataFrame, dimensions: int, orders: int, reach: int) -> DataFrame:
-    """(a, b, similarity) of neighbours in sorted sign codes (Charikar, 2002): `orders` * `reach` pairs per tag.
+def _lookalikes(vectors: DataFrame, arcs: DataFrame, dimensions: int, bands: int, miss_chance: float) -> DataFrame:
+    """(hashtag, lookalike, similarity). Tags with equal vectors are one `point`, in which each has a `seat`.
 
-    A code says on which side of 63 random planes a vector lies, so similar vectors share a long prefix. Tags are
-    numbered in the order of their codes and cut into equal stretches, so even a crowd with one code is spread out.
+    A point is barred to a tag if it seats none but the tag and its companions. Only a tag whose own point
+    is barred has to seek another.
     """
-    planes = np.random.default_rng(0).standard_normal((dimensions, orders * _CODE_BITS))
+    placed = vectors.select("hashtag", "vector", F.xxhash64("vector").alias("point"))
+    seats = materialize(with_position(placed.drop("vector"), "seat", ["point"], "hashtag"))
+    distinct = placed.groupBy("point").agg(F.first("vector").alias("vector"), F.count("*").alias("seats"))
+    points = materialize(distinct.withColumn("codes", _sign_codes("vector", dimensions, bands)))
+    free = materialize(_first_free_seats(arcs, seats))
+    met = lookup_join(free.frame, points, ["point"])
+    is_barred, is_own = F.col("seat") == F.col("seats"), F.col("own")
+    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    twins = met.where(is_own & ~is_barred).select("hashtag", "point", square.alias("similarity"))
+    seekers = materialize(met.where(is_own & is_barred).select("hashtag", "vector", "codes"))
+    barred = met.where(is_barred).select("hashtag", "point", F.col("codes").alias("point_codes"))
+    nearest = reduce(DataFrame.union, _widening_search(seekers, points, barred, bands, miss_chance), twins)
+    chosen = (
+        nearest.where(F.col("similarity") > 0)
+        .join(by_size(free), ["hashtag", "point"], "left")
+        .withColumns({"seat": F.coalesce("seat", F.lit(0)), "similarity": F.least("similarity", F.lit(1.0))})
+    )
+    names = seats.select("point", "seat", F.col("hashtag").alias("lookalike"))
+    return lookup_join(chosen, names, ["point", "seat"]).select("hashtag", "lookalike", "similarity")
+
+
+def _sign_codes(vector: str, dimensions: int, bands: int) -> Column:
+    """Per band, on which side of 63 random planes a vector lies. Similar ones share a long prefix (Charikar, 2002)."""
+    planes = np.random.default_rng(0).standard_normal((dimensions, bands * _CODE_BITS))
     place_values = 1 << np.arange(_CODE_BITS)
 
     @F.pandas_udf("array<bigint>")
-    def codes(vector: pd.Series) -> pd.Series:
-        sides = (np.stack(vector) @ planes > 0).reshape(len(vector), orders, -1)
+    def codes(vectors: pd.Series) -> pd.Series:
+        sides = (np.stack(vectors) @ planes > 0).reshape(len(vectors), bands, -1)
         return pd.Series(list(sides @ place_values))
 
-    def neighbours(stretch: pd.DataFrame) -> pd.DataFrame:
-        stretch = stretch.sort_values("position")
-        tags, matrix = stretch["hashtag"].to_numpy(), np.stack(stretch["vector"]).astype(float)
-        return pd.concat(
-            pd.DataFrame({"a": tags[:-gap], "b": tags[gap:], "similarity": (matrix[:-gap] * matrix[gap:]).sum(axis=1)})
-            for gap in range(1, reach + 1)
-        )
-
-    coded = materialize(vectors.select("hashtag", "vector", codes("vector").alias("codes"))).frame
-    lined_up = coded.select("hashtag", "vector", F.posexplode("codes").alias("order", "code"))
-    key = F.struct("code", F.xxhash64("order", "hashtag").alias("draw"), "hashtag")
-    numbered = with_position(lined_up.withColumn("key", key), "position", ["order"], "key")
-    stretches = numbered.withColumn("stretch", F.floor(F.col("position") / _STRETCH_TAGS))
+    return codes(vector)
+
+
+def _first_free_seats(arcs: DataFrame, seats: Stored) -> DataFrame:
+    """(hashtag, point, seat, own) for the points of a tag and its companions: the first seat that none of them has."""
+    lookup = seats.select(F.col("hashtag").alias("b"), "point", "seat")
+    companions = lookup_join(arcs, lookup, ["b"]).select(F.col("a").alias("hashtag"), "point", "seat")
+    taken = companions.withColumn("own", F.lit(False)).unionByName(seats.frame.withColumn("own", F.lit(True)))
+    # The first free seat is seat 0 or follows a taken one, so a hot tag's companions need never be listed.
+    tried = F.explode(F.array_distinct(F.array(F.lit(0), F.col("seat"), F.col("seat") + 1)))
+    return (
+        taken.withColumn("tried", tried)
+        .groupBy("hashtag", "point", "tried")
+        .agg(F.bool_and(F.col("tried") != F.col("seat")).alias("free"), F.bool_or("own").alias("own"))
+        .groupBy("hashtag", "point")
+        .agg(F.min(F.when(F.col("free"), F.col("tried"))).alias("seat"), F.bool_or("own").alias("own"))
+    )
+
+
+def _widening_search(
+    seekers: Stored, points: Stored, barred: DataFrame, bands: int, miss_chance: float
+) -> list[DataFrame]:
+    """Per pass, (hashtag, point, similarity) of the seekers that it settles.
+
+    Each pass halves the bands' length for those whose best point so far is too far off to trust that a nearer one
+    would have shared a band. The last has a single bucket, and so is exact; it comes early if bands save no work.
+    """
+    settled, bits = [], min(2 * points.rows.bit_length(), _CODE_BITS)
+    same_side = 1 - F.acos(F.least("similarity", F.lit(1.0))) / np.pi
+    while seekers.rows and bits >= _MIN_BAND_BITS:
+        tiles, load = _tiles(seekers, points, barred, bands, bits)
+        if load >= seekers.rows * ceil(points.rows / _TILE_VECTORS) + points.rows * ceil(seekers.rows / _TILE_VECTORS):
+            break
+        found = materialize(_best_in_tiles(tiles).where((1 - same_side**bits) ** bands <= miss_chance))
+        settled.append(found.frame)
+        before, seekers = seekers, materialize(seekers.frame.join(by_size(found), "hashtag", "left_anti"))
+        before.discard()
+        bits //= 2
+    if seekers.rows:
+        tiles, _ = _tiles(seekers, points, barred, bands=1, bits=0)
+        settled.append(materialize(_best_in_tiles(tiles)).frame)
+    return settled
+
+
+def _tiles(seekers: Stored, points: Stored, barred: DataFrame, bands: int, bits: int) -> tuple[DataFrame, int]:
+    """Tiles in which each seeker meets all points that share its `bits` in a band, and how many vectors they hold.
+
+    A bucket is cut into a tile for each block of its seekers and block of its points, so a hot one is spread out.
+    """
+
+    def buckets(codes: str) -> Column:
+        used = F.slice(codes, 1, bands)
+        return F.transform(used, lambda code, band: F.xxhash64(band, F.shiftright(code, _CODE_BITS - bits)))
+
+    def blocks(key: str, count: str) -> Column:
+        own, every = F.array(F.pmod(F.xxhash64(key), count)), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(F.col(key).isNull(), every).otherwise(own))
+
+    def entered(rows: DataFrame, role: int, where: Column, *columns: str) -> DataFrame:
+        return rows.select(F.explode(where).alias("bucket"), F.lit(role).alias("role"), *columns)
+
+    members = entered(seekers.frame, _SEEKER, buckets("codes"), "hashtag", "vector").unionByName(
+        entered(points.frame, _POINT, buckets("codes"), "point", "vector"), allowMissingColumns=True
+    )
+    down, across = (F.ceil(F.count(key) / _TILE_VECTORS) for key in ("hashtag", "point"))
+    # One point of every bucket is the seeker's own.
+    load = F.when(F.count("point") > 1, F.count("hashtag") * across + F.count("point") * down)
+    shapes = members.groupBy("bucket").agg(down.alias("down"), across.alias("across"), load.alias("load"))
+    shapes = materialize(shapes.where("load > 0"), load=F.coalesce(F.sum("load"), F.lit(0)))
+    shared = F.array_intersect(buckets("codes"), buckets("point_codes"))
+    bars = entered(lookup_join(barred, seekers, ["hashtag"]), _BARRED, shared, "hashtag", "point")
+    packs = max(shapes.metrics["load"] // _PACK_ROWS, 8 * shuffle_partitions(members))
+    tiles = (
+        lookup_join(members.unionByName(bars, allowMissingColumns=True), shapes, ["bucket"], weight="load")
+        .withColumn("row", blocks("hashtag", "down"))
+        .withColumn("column", blocks("point", "across"))
+        .select(F.xxhash64("bucket", "row", "column").alias("tile"), "role", "hashtag", "point", "vector")
+        .withColumn("pack", F.pmod("tile", F.lit(packs)))
+    )
+    return tiles, shapes.metrics["load"]
+
+
+def _best_in_tiles(rows: DataFrame) -> DataFrame:
+    """(hashtag, point, similarity): each seeker's best point. Barred pairs are struck out before it is chosen."""
+
+    def choose(pack: pa.Table) -> pa.Table:
+        pack = pack.sort_by([(name, "ascending") for name in ("tile", "role", "hashtag", "point")])
+        tiles, roles, points = (pack[name].fill_null(0).to_numpy() for name in ("tile", "role", "point"))
+        tags = pc.rank(pack["hashtag"], tiebreaker="dense").to_numpy()
+        coordinates = pc.list_flatten(pack["vector"]).to_numpy().reshape(np.sum(roles != _BARRED), -1)
+        vectors = np.zeros((len(pack), coordinates.shape[1]))
+        vectors[roles != _BARRED] = coordinates
+        best, similarity = np.zeros_like(points), np.full(len(pack), -np.inf)
+        for start, end in pairwise([*np.unique(tiles, return_index=True)[1], len(pack)]):
+            first_point, first_bar = start + roles[start:end].searchsorted([_POINT, _BARRED])
+            if start < first_point < first_bar:
+                seeking, offered, bars = slice(start, first_point), slice(first_point, first_bar), slice(first_bar, end)
+                cosines = vectors[seeking] @ vectors[offered].T
+                cosines[tags[seeking].searchsorted(tags[bars]), points[offered].searchsorted(points[bars])] = -np.inf
+                best[seeking], similarity[seeking] = points[offered][cosines.argmax(axis=1)], cosines.max(axis=1)
+        return pa.table({"hashtag": pack["hashtag"], "point": best, "similarity": similarity}).filter(similarity > 0)
+
     return (
-        before_expanding(stretches.drop("key"), "order", "stretch")
-        .groupBy("order", "stretch")
-        .applyInPandas(neighbours, "a string, b string, similarity double")
-        .where(F.col("similarity") > 0)
-        .withColumn("similarity", F.least("similarity", F.lit(1.0)))
+        before_expanding(rows, "pack")
+        .groupBy("pack")
+        .applyInArrow(choose, "hashtag string, point bigint, similarity double")
+        .groupBy("hashtag")
+        .agg(most_frequent("point", "similarity").alias("point"), F.max("similarity").alias("similarity"))
     )
