@@ -1,23 +1,24 @@
 """Allow or block URLs: by rule where one fits, and otherwise by boosted trees over the look of the URL.
 
-Parsing, features, rules and trees are all built-in expressions, so judging is a projection without
-a shuffle or a Python worker. Only the trees' fit sees rows outside Spark: a bounded sample of features.
+Parsing, features, rules and trees are all built-in expressions, so judging needs no Python worker, and no shuffle
+while the suffix counts fit a broadcast. Only the trees' fit sees rows outside Spark: a bounded sample of features.
 """
 
-import json
 import string
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.boosting import Boosting
 from tagtide.llm.frames import unwrap, wrap
 from tagtide.llm.model_files import load_arrays, save_arrays
 from tagtide.llm.sampling import bounded_sample
-from tagtide.scratch import Stored, materialize
+from tagtide.operators.skew import lookup_join
+from tagtide.scratch import Stored, materialize, measured
+from tagtide.sources import files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -76,22 +77,21 @@ class Rule:
 
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """For the common suffixes of one kind: how many labelled URLs have it, and how many of those are blocked."""
+    """For the suffixes of one kind, a table of (suffix, seen, blocked): its labelled URLs, and the blocked of those."""
 
-    counts: Mapping[str, tuple[int, int]]
+    counts: Stored
     examples: int
     prior: float
 
-    def measures(self, suffix: str | None) -> tuple[float, float]:
-        """The blocked share, drawn towards that of all examples, and the suffix's share of all examples."""
-        seen, blocked = self.counts.get(suffix, (0, 0))
+    def attach(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Add the suffix's blocked share, drawn towards that of all examples, and its share of all examples."""
+        seen, blocked = (F.coalesce(name, F.lit(0)) for name in ("seen", "blocked"))
         smoothed = (blocked + _MIN_SUFFIX_EXAMPLES * self.prior) / (seen + _MIN_SUFFIX_EXAMPLES)
-        return smoothed, seen / max(self.examples, 1)
-
-    def lookup(self, suffix: Column) -> Column:
-        """`measures` as an expression."""
-        table = json.dumps({known: self.measures(known) for known in self.counts})
-        return F.coalesce(F.from_json(F.lit(table), "map<string,array<double>>")[suffix], F.lit([*self.measures(None)]))
+        return (
+            lookup_join(rows, self.counts.select(F.col("suffix").alias(kind), "seen", "blocked"), [kind], "left")
+            .withColumns({f"{kind}_blocked": smoothed, f"{kind}_share": seen / max(self.examples, 1)})
+            .drop("seen", "blocked")
+        )
 
 
 @dataclass(frozen=True)
@@ -102,14 +102,26 @@ class UrlModel:
     log_odds_sql: str
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_arrays(spark, path, "URL", suffixes=json.dumps(asdict(self)["suffixes"]), trees=self.log_odds_sql)
+        """Write the counts into the new folder `path`.suffixes, and last the file `path`, which completes the model."""
+        for target in (path, f"{path}.suffixes"):
+            if files.exists(spark, target):
+                raise FileExistsError(target)
+        for kind, statistics in self.suffixes.items():
+            statistics.counts.frame.write.parquet(f"{path}.suffixes/{kind}")
+        totals = [(statistics.examples, statistics.prior) for statistics in self.suffixes.values()]
+        save_arrays(spark, path, "URL", kinds=[*self.suffixes], totals=totals, trees=self.log_odds_sql)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UrlModel":
         """The file's trees are run as SQL, so load only what you would trust as a query."""
         arrays = load_arrays(spark, path, "URL")
-        stated = json.loads(str(arrays["suffixes"]))
-        return cls({kind: SuffixStatistics(**fields) for kind, fields in stated.items()}, str(arrays["trees"]))
+        if "kinds" not in arrays:
+            raise ValueError(f"{path} holds a URL model without a table of suffixes; fit and save it again")
+        suffixes = {}
+        for kind, (examples, prior) in zip(arrays["kinds"].tolist(), arrays["totals"].tolist()):
+            counts = spark.read.parquet(files.literal_path(f"{path}.suffixes/{kind}"))
+            suffixes[kind] = SuffixStatistics(measured(counts), int(examples), prior)
+        return cls(suffixes, str(arrays["trees"]))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -140,49 +152,45 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS)
     return apply_rules(pages.select("url"), []).select("url", verdict.alias("verdict"))
 
 
-def fit_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting(), min_suffix_share: float = 0.001
-) -> UrlModel:
+def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from the distinct (url, verdict) rows. The trees see at most `max_examples` of them, chosen by hash.
 
-    Suffixes are counted over all of them. One that less than `min_suffix_share` of them have is taken to be average.
+    Suffixes are counted over all of them. One that fewer than 20 of them have is taken to be average.
     Rows with a null in either column are ignored. Unless both verdicts occur, every URL scores 0.5.
     """
-    if min_suffix_share <= 0:
-        raise ValueError("min_suffix_share bounds the size of the model, so it must be above 0")
     usable = labelled.select("url", (F.col("verdict") == BLOCK).alias("blocked")).dropna()
     examples = materialize(usable.distinct(), blocked=F.count_if("blocked"))
-    suffixes = _suffix_statistics(examples, min_suffix_share)
-    measured = _with_features(apply_rules(bounded_sample(examples.frame, max_examples), []))
-    rows = sorted(measured.select("row.blocked", *_SUFFIXES, *_LEXICAL_FEATURES).collect())
+    suffixes = _suffix_statistics(examples)
+    sample = _with_features(apply_rules(bounded_sample(examples.frame, max_examples), []), suffixes)
+    rows = sorted(sample.select("row.blocked", *_SUFFIXES, *_FEATURES).collect())
     examples.discard()
-    labels, *columns = zip(*rows) if rows else [()] * (1 + len(_SUFFIXES) + len(_LEXICAL_FEATURES))
-    endings, lexical = dict(zip(_SUFFIXES, columns)), columns[len(_SUFFIXES) :]
-    learned = (np.reshape([*map(suffixes[kind].measures, values)], (-1, 2)) for kind, values in endings.items())
-    return UrlModel(suffixes, boosting.fit(np.column_stack([*lexical, *learned]), np.array(labels, bool), _FEATURES))
+    features = np.reshape([row[-len(_FEATURES) :] for row in rows], (-1, len(_FEATURES)))
+    return UrlModel(suffixes, boosting.fit(features, np.array([row[0] for row in rows], bool), _FEATURES))
 
 
-def _suffix_statistics(examples: Stored, min_share: float) -> dict[str, SuffixStatistics]:
-    """Exact counts over all examples. No more than 1 / `min_share` suffixes of a kind can be common."""
+def _suffix_statistics(examples: Stored) -> dict[str, SuffixStatistics]:
+    """Exact counts over all examples. Each kind is measured by itself, as only domains tend to outgrow a broadcast."""
     endings = F.map_from_arrays(F.lit([*_SUFFIXES]), F.array(*map(F.expr, _SUFFIXES.values())))
-    common = sorted(
+    counts = materialize(
         apply_rules(examples.frame, [])
         .select("blocked", F.explode(endings).alias("kind", "suffix"))
         .groupBy("kind", "suffix")
-        .agg(F.count("*").alias("n"), F.count_if("blocked").alias("blocked"))
-        .where(F.col("n") >= max(_MIN_SUFFIX_EXAMPLES, min_share * examples.rows))
-        .collect()
-    )
-    counts = {kind: {row.suffix: (row.n, row.blocked) for row in common if row.kind == kind} for kind in _SUFFIXES}
+        .agg(F.count("*").alias("seen"), F.count_if("blocked").alias("blocked"))
+        .where(F.col("seen") >= _MIN_SUFFIX_EXAMPLES)
+    ).frame
     prior = examples.metrics["blocked"] / max(examples.rows, 1)
-    return {kind: SuffixStatistics(of_kind, examples.rows, prior) for kind, of_kind in counts.items()}
+    return {
+        kind: SuffixStatistics(measured(counts.where(F.col("kind") == kind).drop("kind")), examples.rows, prior)
+        for kind in _SUFFIXES
+    }
 
 
-def _with_features(parsed: DataFrame) -> DataFrame:
+def _with_features(parsed: DataFrame, suffixes: Mapping[str, SuffixStatistics]) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    features = {name: F.expr(sql).cast("double") for name, sql in _LEXICAL_FEATURES.items()}
-    features |= {kind: F.expr(sql) for kind, sql in _SUFFIXES.items()}
-    return wrap(parsed, url=url, host=F.col("host"), path=F.col("path")).withColumns(features)
+    rows = wrap(parsed, url=url, host=F.col("host"), path=F.col("path"))
+    for kind, statistics in suffixes.items():
+        rows = statistics.attach(rows.withColumn(kind, F.expr(_SUFFIXES[kind])), kind)
+    return rows.withColumns({name: F.expr(sql).cast("double") for name, sql in _LEXICAL_FEATURES.items()})
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, block_above: float = 0.8) -> DataFrame:
@@ -190,11 +198,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, block_a
 
     A null URL is judged as an empty one. Every row is judged by itself, repeated ones too.
     """
-    learned = {}
-    for kind, statistics in model.suffixes.items():
-        measures = statistics.lookup(F.col(kind))
-        learned |= {f"{kind}_blocked": measures[0], f"{kind}_share": measures[1]}
     score = F.expr(f"1 / (1 + exp(-({model.log_odds_sql})))")
-    scored = _with_features(apply_rules(pages, rules)).withColumns(learned).select("row", score.alias("score"))
+    scored = _with_features(apply_rules(pages, rules), model.suffixes).select("row", score.alias("score"))
     by_model = F.when(F.col("score") > block_above, BLOCK).otherwise(ALLOW)
     return unwrap(scored, verdict=F.coalesce("row.verdict", by_model), block_score=F.col("score"))

@@ -78,9 +78,10 @@ def test_rules_win_and_odd_urls_get_a_verdict(spark, model):
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict or by_model)
 
 
-def test_judging_is_a_plain_projection(spark, model):
+def test_judging_needs_neither_python_nor_a_shuffle(spark, model):
     plan = plan_text(judge_urls(spark.range(1).selectExpr("string(id) AS url"), URL_RULES, model))
-    assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+    assert not any(node in plan for node in ("Python", "Arrow"))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == len(model.suffixes)
 
 
 def test_ties_between_rules(spark):
@@ -125,7 +126,19 @@ def test_suffixes_are_counted_over_all_distinct_urls_and_not_over_the_sample(spa
     rows += [(f"x://{n}.invalid/", "block") for n in range(25)] * 3
     labelled = frame(spark, rows, LABELLED)
     suffixes = fit_url_model(labelled, max_examples=10).suffixes
-    assert suffixes["top_domain"].counts == {"example": (400, 100), "invalid": (25, 25)}
-    assert suffixes["domain"].counts == {"shop.example": (400, 100)}
+    assert sorted(tuples(suffixes["top_domain"].counts.frame)) == [("example", 400, 100), ("invalid", 25, 25)]
+    assert tuples(suffixes["domain"].counts.frame) == [("shop.example", 400, 100)]
     assert (suffixes["domain"].examples, suffixes["domain"].prior) == (425, 125 / 425)
-    assert [*fit_url_model(labelled, min_suffix_share=0.5).suffixes["top_domain"].counts] == ["example"]
+
+
+def test_a_domain_keeps_its_record_however_small_its_share(spark, both_join_paths, tmp_path):
+    labelled = spark.range(1100 * 20).selectExpr(
+        "format_string('x://d%04d.example/%02d', id % 1100, id div 1100) AS url",
+        "if(id % 2 = 0, 'block', 'allow') AS verdict",
+    )
+    fit_url_model(labelled, max_examples=500).save(spark, f"{tmp_path}/model")
+    model = UrlModel.load(spark, f"{tmp_path}/model")
+    judged = judge_urls(labelled.select("url"), [], model)
+    assert sorted(tuples(judged.select("url", "verdict"))) == sorted(tuples(labelled))
+    with pytest.raises(FileExistsError):
+        model.save(spark, f"{tmp_path}/model")
