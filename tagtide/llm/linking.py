@@ -14,13 +14,11 @@ So every candidate pair ends up connected or ruled out. Only step 5 is not linea
 its remaining outsiders, spread over as many tasks as that takes.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.frames import Batches, map_batches, map_groups, map_texts
+from tagtide.llm.frames import map_batches, map_groups, map_texts
 from tagtide.llm.id_filter import filter_by_ids
 from tagtide.llm.similarity import GUEST, HOST, PEER, Similarity
 from tagtide.operators.forests import component_roots, relabel
@@ -30,8 +28,6 @@ from tagtide.scratch import Stored, materialize, named
 # A room takes about this many documents or shingles from each side, and a tile this many sketches.
 ROOM_DOCUMENTS, ROOM_SHINGLES = 200, 1_000_000
 TILE_DOCUMENTS = 500
-# So few links, 16 MB, are connected by one task in one pass; more take several passes over the cluster.
-ONE_TASK_LINKS = 1_000_000
 
 _SUMMARY = "n_shingles bigint, digest binary, sketch binary"
 
@@ -97,7 +93,7 @@ def _link(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> Store
         rows = candidates.frame.join(seated, "doc_id").select("room", "role", "label", "text", "sketch")
         return map_groups(rows, "room", similarity.confirm, "a bigint, b bigint", bulk="text")
 
-    roots = _components(confirmed(by_size(seats.select("*", F.col("doc_id").alias("label")))))
+    roots = component_roots(confirmed(by_size(seats.select("*", F.col("doc_id").alias("label")))))
     members = buckets.join(by_size(homes), "doc_id").select("bucket", "doc_id", "n_shingles", "home")
     members = relabel(members.withColumn("label", F.col("doc_id")), "label", roots)
     unsettled = _open_buckets(members)
@@ -108,7 +104,7 @@ def _link(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> Store
     visit_schema = "group bigint, role int, doc_id bigint, label bigint, n_shingles bigint"
     visits = materialize(map_groups(tiles, "tile", similarity.screen, visit_schema, bulk="sketch").distinct())
     if visits.rows:
-        roots = _components(confirmed(_in_rooms(visits.frame)).union(roots.frame.select("node", "root")))
+        roots = component_roots(confirmed(_in_rooms(visits.frame)).union(roots.frame.select("node", "root")))
     candidates.discard()
     return roots
 
@@ -193,24 +189,3 @@ def _open_tiles(members: DataFrame, unsettled: Stored, candidates: DataFrame) ->
 def _dealt(key: str, places: Column) -> Column:
     """A place for each document that is the same on every attempt, and independent from key to key."""
     return F.pmod(F.xxhash64(key, "doc_id"), places)
-
-
-def _components(links: DataFrame) -> Stored:
-    stored = materialize(links)
-    if stored.rows > ONE_TASK_LINKS:
-        return component_roots(stored.frame)
-    return materialize(map_batches(stored.frame.coalesce(1), _least_reachable, "node bigint, root bigint"))
-
-
-def _least_reachable(batches: Batches) -> Iterator[list[np.ndarray]]:
-    """Hook the greater root of every open link to the lesser, shorten all paths, and repeat."""
-    links = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-        ends = roots[ends]
-    attached = roots != np.arange(len(nodes))
-    yield [nodes[attached], nodes[roots[attached]]]

@@ -101,13 +101,22 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert_rows(near_duplicate_classes(documents(spark, texts), shingle_words=3, percent=85), expected)
 
 
-def test_groups_stay_the_same_on_the_paths_of_a_large_corpus(spark, small_rooms, as_if_large, monkeypatch):
-    monkeypatch.setattr(linking, "ONE_TASK_LINKS", 0)
+def test_groups_stay_the_same_on_the_paths_of_a_large_corpus(spark, small_rooms, as_if_large):
     texts = tangled_texts()
     expected = brute_force.similarity_classes(dict(enumerate(texts)), 5, 80)
     assert_rows(near_duplicate_classes(documents(spark, texts)), expected)
 
 
+def test_even_a_few_links_are_connected_across_the_cluster(spark, monkeypatch):
+    searches, search = [], linking.component_roots
+    monkeypatch.setattr(linking, "component_roots", lambda links: searches.append(links) or search(links))
+    rng = random.Random(5)
+    original = prose(rng, 200)
+    classes = near_duplicate_classes(documents(spark, [edited(rng, original, 1) for _ in range(4)]))
+    assert_rows(classes.groupBy("component_id").count(), [(0, 4)])
+    assert searches
+
+
 def test_fingerprints_give_the_same_groups(spark, small_rooms):
     texts = [*tangled_texts(), *ODD_TEXTS, *ODD_TEXTS]
     expected = brute_force.similarity_classes(dict(enumerate(texts)), 5, 80)
