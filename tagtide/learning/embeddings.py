@@ -1,27 +1,37 @@
 """A vector per hashtag, such that tags that keep the same company lie close together."""
 
+import sys
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import both_directions, pair_lifts
 from tagtide.operators.ranking import most_frequent
-from tagtide.operators.skew import before_expanding, by_size, lookup_join, shuffle_partitions, with_position
+from tagtide.operators.skew import by_size, lookup_join, split_lookup_join, with_position
 from tagtide.scratch import Stored, materialize
 
+# The helpers that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CODE_BITS = 63
 # Shorter bands rule out so little that comparing with every point costs about the same.
 _MIN_BAND_BITS = 8
-# A tile takes about this many vectors from each side, and one call into Python about this many rows of whole tiles.
-_TILE_VECTORS, _PACK_ROWS = 1024, 20_000
-_SEEKER, _POINT, _BARRED = range(3)
+# A tile, which is one matrix product, takes at most this many vectors from each side.
+_TILE_VECTORS = 1024
+# Buckets of so few points are not worth a matrix product each.
+_FEW_POINTS = 8
+# A task compares two blocks of vectors at a time, each of about this size.
+_BLOCK_BYTES = 32 << 20
+# A seeker with more companions than this per block of points has a row for each block; others have one for all.
+_COMPANIONS_PER_BLOCK, _ALL_BLOCKS = 256, -1
 
 
 def embed_hashtags(
@@ -37,7 +47,9 @@ def embed_hashtags(
     pairs = pair_lifts(records).toDF("a", "b", "together", "lift")
     # A link pulls harder the more often it occurs and the less chance explains it.
     pulls = pairs.withColumn("pull", F.col("together") * F.log1p("lift"))
-    arcs = materialize(both_directions(pulls, "together", "pull")).frame
+    # With a tag's arcs stored side by side, each task sums them up before anything is shuffled.
+    by_tag = both_directions(pulls, "together", "pull").repartitionByRange("a", "b").sortWithinPartitions("a")
+    arcs = materialize(by_tag).frame
     vectors = _learn_vectors(arcs, dimensions, steps).frame
     return vectors.join(_lookalikes(vectors, arcs, dimensions, bands, miss_chance), "hashtag", "left")
 
@@ -53,7 +65,7 @@ def _learn_vectors(arcs: DataFrame, dimensions: int, steps: int) -> Stored:
     vectors = materialize(_sum_of_neighbours(arcs, list(signs)))
     for _ in range(steps - 1):
         lookup = vectors.select(F.col("hashtag").alias("b"), "strength", "vector")
-        neighbours = lookup_join(arcs, lookup, ["b"], weight="strength")
+        neighbours = split_lookup_join(arcs, lookup, ["b"], weight="strength")
         coordinates = [F.col("vector")[axis] for axis in range(dimensions)]
         before, vectors = vectors, materialize(_sum_of_neighbours(neighbours, coordinates))
         before.discard()
@@ -81,17 +93,17 @@ def _lookalikes(vectors: DataFrame, arcs: DataFrame, dimensions: int, bands: int
     is barred has to seek another.
     """
     placed = vectors.select("hashtag", "vector", F.xxhash64("vector").alias("point"))
-    seats = materialize(with_position(placed.drop("vector"), "seat", ["point"], "hashtag"))
     distinct = placed.groupBy("point").agg(F.first("vector").alias("vector"), F.count("*").alias("seats"))
     points = materialize(distinct.withColumn("codes", _sign_codes("vector", dimensions, bands)))
-    free = materialize(_first_free_seats(arcs, seats))
-    met = lookup_join(free.frame, points, ["point"])
-    is_barred, is_own = F.col("seat") == F.col("seats"), F.col("own")
+    numbered = with_position(placed.drop("vector"), "seat", ["point"], "hashtag")
+    seats = materialize(lookup_join(numbered, points.frame.select("point", "seats"), ["point"], weight="seats"))
+    met = materialize(_first_free_seats(arcs, seats)).frame
+    free = materialize(met.where(F.col("seat").isNotNull()))
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    twins = met.where(is_own & ~is_barred).select("hashtag", "point", square.alias("similarity"))
-    seekers = materialize(met.where(is_own & is_barred).select("hashtag", "vector", "codes"))
-    barred = met.where(is_barred).select("hashtag", "point", F.col("codes").alias("point_codes"))
-    nearest = reduce(DataFrame.union, _widening_search(seekers, points, barred, bands, miss_chance), twins)
+    twins = lookup_join(free.frame.where("own"), points, ["point"], weight="seats")
+    twins = twins.select("hashtag", "point", square.alias("similarity"))
+    seekers = materialize(_seekers(met.where(F.col("seat").isNull()), points))
+    nearest = reduce(DataFrame.union, _widening_search(seekers, points, bands, miss_chance), twins)
     chosen = (
         nearest.where(F.col("similarity") > 0)
         .join(by_size(free), ["hashtag", "point"], "left")
@@ -115,108 +127,201 @@ def _sign_codes(vector: str, dimensions: int, bands: int) -> Column:
 
 
 def _first_free_seats(arcs: DataFrame, seats: Stored) -> DataFrame:
-    """(hashtag, point, seat, own) for the points of a tag and its companions: the first seat that none of them has."""
-    lookup = seats.select(F.col("hashtag").alias("b"), "point", "seat")
-    companions = lookup_join(arcs, lookup, ["b"]).select(F.col("a").alias("hashtag"), "point", "seat")
-    taken = companions.withColumn("own", F.lit(False)).unionByName(seats.frame.withColumn("own", F.lit(True)))
+    """(hashtag, point, seat, own) for the points of a tag and its companions: the first seat that none of them has.
+
+    The seat is null if the point is barred, as one with a single seat always is.
+    """
+
+    def taken(among: Stored) -> DataFrame:
+        lookup = among.select(F.col("hashtag").alias("b"), "point", "seat", "seats")
+        companions = lookup_join(arcs.select(F.col("a").alias("hashtag"), "b"), lookup, ["b"]).drop("b")
+        return companions.withColumn("own", F.lit(False)).unionByName(among.frame.withColumn("own", F.lit(True)))
+
     # The first free seat is seat 0 or follows a taken one, so a hot tag's companions need never be listed.
     tried = F.explode(F.array_distinct(F.array(F.lit(0), F.col("seat"), F.col("seat") + 1)))
-    return (
-        taken.withColumn("tried", tried)
+    shared = (
+        taken(materialize(seats.frame.where("seats > 1")))
+        .withColumn("tried", tried)
+        .where("tried < seats")
         .groupBy("hashtag", "point", "tried")
         .agg(F.bool_and(F.col("tried") != F.col("seat")).alias("free"), F.bool_or("own").alias("own"))
         .groupBy("hashtag", "point")
         .agg(F.min(F.when(F.col("free"), F.col("tried"))).alias("seat"), F.bool_or("own").alias("own"))
     )
+    single = taken(seats.where(F.col("seats") == 1)).select("hashtag", "point", "own")
+    return shared.unionByName(single, allowMissingColumns=True)
+
+
+def _seekers(barred: DataFrame, points: Stored) -> DataFrame:
+    """(hashtag, vector, codes, within, barred): a seeker, and the points barred to it `within` one block or all."""
+    blocks = _block_count(points)
+    hot = materialize(barred.groupBy("hashtag").count().where(F.col("count") > _COMPANIONS_PER_BLOCK * blocks))
+    marked, is_hot = lookup_join(barred, hot, ["hashtag"], "left", weight="count"), F.col("count").isNotNull()
+    within = F.when(is_hot, _block_of(blocks, "point")).otherwise(_ALL_BLOCKS)
+    lists = marked.groupBy("hashtag", within.alias("within")).agg(F.collect_list("point").alias("barred"))
+    every = F.when(is_hot, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(F.array(F.lit(_ALL_BLOCKS)))
+    return (
+        lookup_join(marked.where("own"), points, ["point"], weight="seats")
+        .select("hashtag", "vector", "codes", F.explode(every).alias("within"))
+        .join(lists.hint("merge"), ["hashtag", "within"], "left")
+    )
 
 
-def _widening_search(
-    seekers: Stored, points: Stored, barred: DataFrame, bands: int, miss_chance: float
-) -> list[DataFrame]:
+def _widening_search(seekers: Stored, points: Stored, bands: int, miss_chance: float) -> list[DataFrame]:
     """Per pass, (hashtag, point, similarity) of the seekers that it settles.
 
     Each pass halves the bands' length for those whose best point so far is too far off to trust that a nearer one
     would have shared a band. The last has a single bucket, and so is exact; it comes early if bands save no work.
+    Vectors are stored in blocks, which the tasks read in pairs, so none is copied for a band or for a tile.
     """
+    offered = _in_blocks(points.frame.drop("seats"), _block_count(points), "point")
+    tasks = 2 * points.frame.sparkSession.sparkContext.defaultParallelism
+    # Each share of the points sends a seeker one match, so their number follows the cluster and not the vocabulary.
+    shares = max(1, min(offered.rows, isqrt(tasks)))
+    streamed = offered.frame.withColumnRenamed("rows", "points").coalesce(shares)
+
+    def search(seekers: Stored, bands: int, bits: int, trusted: Column) -> Stored:
+        enough = min(ceil(tasks / shares), ceil(seekers.rows / _TILE_VECTORS))
+        seeking = _in_blocks(seekers.frame, max(_block_count(seekers), enough), "hashtag", "within")
+        pairs = streamed.crossJoin(seeking.frame.select(F.col("rows").alias("seekers")).hint("shuffle_replicate_nl"))
+        best = _best_in_tiles(pairs.withColumns({"bands": F.lit(bands), "bits": F.lit(bits)}))
+        found = materialize(best.where(trusted))
+        seeking.discard()
+        return found
+
     settled, bits = [], min(2 * points.rows.bit_length(), _CODE_BITS)
     same_side = 1 - F.acos(F.least("similarity", F.lit(1.0))) / np.pi
-    while seekers.rows and bits >= _MIN_BAND_BITS:
-        tiles, load = _tiles(seekers, points, barred, bands, bits)
-        if load >= seekers.rows * ceil(points.rows / _TILE_VECTORS) + points.rows * ceil(seekers.rows / _TILE_VECTORS):
-            break
-        found = materialize(_best_in_tiles(tiles).where((1 - same_side**bits) ** bands <= miss_chance))
+    while seekers.rows and bits >= _MIN_BAND_BITS and _bands_save_work(seekers, points, bits):
+        found = search(seekers, bands, bits, trusted=(1 - same_side**bits) ** bands <= miss_chance)
         settled.append(found.frame)
         before, seekers = seekers, materialize(seekers.frame.join(by_size(found), "hashtag", "left_anti"))
         before.discard()
         bits //= 2
     if seekers.rows:
-        tiles, _ = _tiles(seekers, points, barred, bands=1, bits=0)
-        settled.append(materialize(_best_in_tiles(tiles)).frame)
+        settled.append(search(seekers, bands=1, bits=0, trusted=F.lit(True)).frame)
+    offered.discard()
     return settled
 
 
-def _tiles(seekers: Stored, points: Stored, barred: DataFrame, bands: int, bits: int) -> tuple[DataFrame, int]:
-    """Tiles in which each seeker meets all points that share its `bits` in a band, and how many vectors they hold.
+def _bands_save_work(seekers: Stored, points: Stored, bits: int) -> bool:
+    """Whether the tiles of all buckets of `bits` bits hold fewer vectors than the tiles of an exact pass."""
+    tags = seekers.frame.where(F.col("within").isin(_ALL_BLOCKS, 0))
+    members = tags.select("codes", F.lit(True).alias("seeks")).union(points.frame.select("codes", F.lit(False)))
+    buckets = F.transform("codes", lambda code, band: F.xxhash64(band, F.shiftright(code, _CODE_BITS - bits)))
+    down, across = F.count_if("seeks"), F.count_if(~F.col("seeks"))
+    load = down * F.ceil(across / _TILE_VECTORS) + across * F.ceil(down / _TILE_VECTORS)
+    entries = members.withColumn("bucket", F.explode(buckets))
+    # One point of every bucket is the seeker's own.
+    loads = entries.groupBy("bucket").agg(F.when(across > 1, load).alias("load"))
+    return (loads.agg(F.sum("load")).first()[0] or 0) < members.agg(load).first()[0]
 
-    A bucket is cut into a tile for each block of its seekers and block of its points, so a hot one is spread out.
-    """
 
-    def buckets(codes: str) -> Column:
-        used = F.slice(codes, 1, bands)
-        return F.transform(used, lambda code, band: F.xxhash64(band, F.shiftright(code, _CODE_BITS - bits)))
+def _block_count(rows: Stored) -> int:
+    return max(1, ceil(rows.size_bytes / _BLOCK_BYTES))
 
-    def blocks(key: str, count: str) -> Column:
-        own, every = F.array(F.pmod(F.xxhash64(key), count)), F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(F.col(key).isNull(), every).otherwise(own))
 
-    def entered(rows: DataFrame, role: int, where: Column, *columns: str) -> DataFrame:
-        return rows.select(F.explode(where).alias("bucket"), F.lit(role).alias("role"), *columns)
+def _block_of(blocks: int, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
+
+
+def _in_blocks(rows: DataFrame, blocks: int, *keys: str) -> Stored:
+    """(block, rows): the rows dealt out by their keys, those of each block as one Arrow stream."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        content, stream = block.drop_columns("block"), pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, content.schema) as writer:
+            writer.write_table(content.combine_chunks())
+        return pa.table({"block": block["block"][:1], "rows": [stream.getvalue().to_pybytes()]})
+
+    dealt = rows.withColumn("block", _block_of(blocks, *keys)).repartitionById(blocks, F.col("block"))
+    return materialize(dealt.groupBy("block").applyInArrow(pack, "block int, rows binary"))
 
-    members = entered(seekers.frame, _SEEKER, buckets("codes"), "hashtag", "vector").unionByName(
-        entered(points.frame, _POINT, buckets("codes"), "point", "vector"), allowMissingColumns=True
-    )
-    down, across = (F.ceil(F.count(key) / _TILE_VECTORS) for key in ("hashtag", "point"))
-    # One point of every bucket is the seeker's own.
-    load = F.when(F.count("point") > 1, F.count("hashtag") * across + F.count("point") * down)
-    shapes = members.groupBy("bucket").agg(down.alias("down"), across.alias("across"), load.alias("load"))
-    shapes = materialize(shapes.where("load > 0"), load=F.coalesce(F.sum("load"), F.lit(0)))
-    shared = F.array_intersect(buckets("codes"), buckets("point_codes"))
-    bars = entered(lookup_join(barred, seekers, ["hashtag"]), _BARRED, shared, "hashtag", "point")
-    packs = max(shapes.metrics["load"] // _PACK_ROWS, 8 * shuffle_partitions(members))
-    tiles = (
-        lookup_join(members.unionByName(bars, allowMissingColumns=True), shapes, ["bucket"], weight="load")
-        .withColumn("row", blocks("hashtag", "down"))
-        .withColumn("column", blocks("point", "across"))
-        .select(F.xxhash64("bucket", "row", "column").alias("tile"), "role", "hashtag", "point", "vector")
-        .withColumn("pack", F.pmod("tile", F.lit(packs)))
-    )
-    return tiles, shapes.metrics["load"]
-
-
-def _best_in_tiles(rows: DataFrame) -> DataFrame:
-    """(hashtag, point, similarity): each seeker's best point. Barred pairs are struck out before it is chosen."""
-
-    def choose(pack: pa.Table) -> pa.Table:
-        pack = pack.sort_by([(name, "ascending") for name in ("tile", "role", "hashtag", "point")])
-        tiles, roles, points = (pack[name].fill_null(0).to_numpy() for name in ("tile", "role", "point"))
-        tags = pc.rank(pack["hashtag"], tiebreaker="dense").to_numpy()
-        coordinates = pc.list_flatten(pack["vector"]).to_numpy().reshape(np.sum(roles != _BARRED), -1)
-        vectors = np.zeros((len(pack), coordinates.shape[1]))
-        vectors[roles != _BARRED] = coordinates
-        best, similarity = np.zeros_like(points), np.full(len(pack), -np.inf)
-        for start, end in pairwise([*np.unique(tiles, return_index=True)[1], len(pack)]):
-            first_point, first_bar = start + roles[start:end].searchsorted([_POINT, _BARRED])
-            if start < first_point < first_bar:
-                seeking, offered, bars = slice(start, first_point), slice(first_point, first_bar), slice(first_bar, end)
-                cosines = vectors[seeking] @ vectors[offered].T
-                cosines[tags[seeking].searchsorted(tags[bars]), points[offered].searchsorted(points[bars])] = -np.inf
-                best[seeking], similarity[seeking] = points[offered][cosines.argmax(axis=1)], cosines.max(axis=1)
-        return pa.table({"hashtag": pack["hashtag"], "point": best, "similarity": similarity}).filter(similarity > 0)
+
+def _best_in_tiles(pairs: DataFrame) -> DataFrame:
+    """(hashtag, point, similarity): each seeker's best point over all pairs of blocks."""
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_struct_array():
+                seekers, points = (next(pa.ipc.open_stream(pair[side].as_buffer())) for side in ("seekers", "points"))
+                block, bands, bits = (pair[name].as_py() for name in ("block", "bands", "bits"))
+                seekers = seekers.filter(np.isin(seekers["within"], [_ALL_BLOCKS, block]))
+                if len(seekers):
+                    yield _best_in_block(seekers, points, bands, bits)
 
     return (
-        before_expanding(rows, "pack")
-        .groupBy("pack")
-        .applyInArrow(choose, "hashtag string, point bigint, similarity double")
+        pairs.mapInArrow(choose, "hashtag string, point bigint, similarity double")
         .groupBy("hashtag")
         .agg(most_frequent("point", "similarity").alias("point"), F.max("similarity").alias("similarity"))
     )
+
+
+def _best_in_block(seekers: pa.RecordBatch, points: pa.RecordBatch, bands: int, bits: int) -> pa.RecordBatch:
+    """Each seeker's best point that shares its first `bits` in a band and is not barred; the least one on ties."""
+
+    def matrices(name: str) -> list[np.ndarray]:
+        return [side[name].flatten().to_numpy().reshape(len(side), -1) for side in (seekers, points)]
+
+    points = points.sort_by("point")
+    ids = points["point"].to_numpy()
+    (seeking, offered), (seeker_codes, point_codes) = matrices("vector"), matrices("codes")
+    places = pc.index_in(seekers["barred"].flatten(), points["point"])
+    barred_to = pc.list_parent_indices(seekers["barred"]).filter(places.is_valid()).to_numpy()
+    barred = places.drop_null().to_numpy()
+    best, similarity = np.zeros(len(seekers), int), np.zeros(len(seekers))
+    for band in range(bands):
+        keys = (codes[:, band] >> (_CODE_BITS - bits) for codes in (seeker_codes, point_codes))
+        for rows, columns, cosines in _bucket_matches(seeking, offered, *keys, barred_to, barred):
+            better = (cosines > similarity[rows]) | ((cosines == similarity[rows]) & (columns < best[rows]))
+            best[rows[better]], similarity[rows[better]] = columns[better], cosines[better]
+    found = pa.record_batch({"hashtag": seekers["hashtag"], "point": ids[best], "similarity": similarity})
+    return found.filter(similarity > 0)
+
+
+def _bucket_matches(
+    seeking: np.ndarray,
+    offered: np.ndarray,
+    seeker_keys: np.ndarray,
+    point_keys: np.ndarray,
+    barred_to: np.ndarray,
+    barred: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare seekers with all points of equal key. Per tile: its seekers, the best point of each, and their cosines.
+
+    Small buckets are compared all at once instead, one place in the bucket after the other.
+    """
+    rows, columns = np.argsort(seeker_keys), np.argsort(point_keys, kind="stable")
+    first, end = (point_keys[columns].searchsorted(seeker_keys[rows], side) for side in ("left", "right"))
+    together = seeker_keys[barred_to] == point_keys[barred]
+    bars = np.stack([_places(rows)[barred_to[together]], _places(columns)[barred[together]]])
+    bars, is_small = bars.take(np.argsort(bars[0]), axis=1), end - first <= _FEW_POINTS
+    small_bars = bars[:, is_small[bars[0]]]
+    for place in range(_FEW_POINTS):
+        at = np.flatnonzero(is_small & (first + place < end))
+        at = at[~np.isin(at, small_bars[0, small_bars[1] == first[small_bars[0]] + place])]
+        down, across = rows[at], columns[first[at] + place]
+        yield down, across, np.einsum("ij,ij->i", seeking[down], offered[across], dtype=float)
+    large = np.flatnonzero(~is_small)
+    _, starts, counts = np.unique(first[large], return_index=True, return_counts=True)
+    for start, stop in zip(large[starts].tolist(), (large[starts] + counts).tolist()):
+        for top, bottom in _spans(start, stop):
+            down, own_bars = rows[top:bottom], bars[:, slice(*bars[0].searchsorted([top, bottom]))]
+            vectors = seeking[down].astype(float)
+            for left, right in _spans(first[start], end[start]):
+                cosines = vectors @ offered[columns[left:right]].astype(float).T
+                if own_bars.size:
+                    row, column = own_bars[:, (left <= own_bars[1]) & (own_bars[1] < right)]
+                    cosines[row - top, column - left] = -np.inf
+                chosen = cosines.argmax(axis=1)
+                yield down, columns[left + chosen], cosines[np.arange(len(down)), chosen]
+
+
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each index stands in an order."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _spans(start: int, stop: int) -> list[tuple[int, int]]:
+    return [(at, min(at + _TILE_VECTORS, stop)) for at in range(start, stop, _TILE_VECTORS)]

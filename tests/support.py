@@ -172,6 +172,21 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a frame, and add up the uncompressed size of all that it shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def final_plan_text(result: DataFrame) -> str:
     """The plan as it was run, without the initial plans that adaptive execution also prints."""
     kept, skip_from = [], None

@@ -13,11 +13,13 @@ from tagtide.operators.skew import (
     BROADCAST_BYTES_SETTING,
     lookup_join,
     one_per_key,
+    split_lookup_join,
     thin_out_copies,
     with_position,
     with_preceding_max,
 )
-from tests.support import assert_rows, frame, plan_text, records, settings, tuples
+from tagtide.scratch import materialize
+from tests.support import assert_rows, frame, plan_text, records, settings, shuffled_bytes, tuples
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -38,6 +40,17 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark):
         assert "Broadcast" not in plan_text(lookup_join(rows, lookup, ["id"], "left"))
 
 
+def test_a_split_lookup_join_shuffles_only_the_rows_of_light_keys(spark):
+    keys = [*range(10)] * 2000 + [*range(110), None]
+    rows = materialize(frame(spark, list(enumerate(keys)), "place int, key int")).frame
+    weights = [(key, 2000 if key < 10 else key % 2 or None) for key in range(100)]
+    lookup = materialize(frame(spark, weights, "key int, weight int"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(lookup.size_bytes // 2)}):
+        joined = split_lookup_join(rows, lookup, ["key"], "weight")
+        assert 0 < shuffled_bytes(joined) < 0.1 * shuffled_bytes(lookup_join(rows, lookup, ["key"], weight="weight"))
+        assert_rows(joined, tuples(rows.join(lookup.frame, "key")))
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
     with settings(spark, KEEP_PARTITIONS):
