@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.reconcile import repairs
-from tagtide.scratch import materialize
 from tagtide.sources.documents import FileCollection, document_id
 
 
@@ -18,11 +17,10 @@ def repair_store(records: DataFrame, collection: FileCollection, documents: Data
     """
     current = collection.log.table.current()
     documents = collection.read(current) if documents is None else documents
-    changes = materialize(repairs(records, documents)).frame
-    is_insert = F.col("action") == "insert"
-    kept = documents.join(changes.where(~is_insert).select("doc_id"), "doc_id", "left_anti")
+    outcome, action = repairs(records, documents, with_kept=True), F.col("action")
+    kept = outcome.where(action == "keep").select(documents.columns)
     # The token makes the new ids differ from those of the consumer and of any other repair.
     new_id = document_id(F.concat(F.lit(uuid.uuid4().hex), F.to_json(F.struct("timestamp_ms", "hashtags", "copy"))))
-    inserted = changes.where(is_insert).select(new_id.alias("doc_id"), "timestamp_ms", "hashtags")
+    inserted = outcome.where(action == "insert").select(new_id.alias("doc_id"), "timestamp_ms", "hashtags")
     collection.replace(kept.unionByName(inserted, allowMissingColumns=True), current)
-    return changes.drop("copy")
+    return outcome.where(action != "keep").select("action", "doc_id", "timestamp_ms", "hashtags")

@@ -3,19 +3,20 @@
 Records have no id, so the two are compared by content: the event time and the whole tag list.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import day_name
-from tagtide.operators.skew import before_expanding, lookup_join, with_position
+from tagtide.operators.skew import before_expanding, is_crowded, lookup_join, with_position
 from tagtide.scratch import Stored, materialize
 
+_CONTENT = ("timestamp_ms", "hashtags")
 _COPIES_PER_ROW = 10_000
 
 
 def _content() -> Column:
     """As a struct, in which nulls equal nulls."""
-    return F.struct("timestamp_ms", "hashtags").alias("content")
+    return F.struct(*_CONTENT).alias("content")
 
 
 def _balance(records: DataFrame, documents: DataFrame) -> DataFrame:
@@ -44,20 +45,84 @@ def daily_differences(records: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def repairs(records: DataFrame, documents: DataFrame) -> DataFrame:
+def repairs(records: DataFrame, documents: DataFrame, with_kept: bool = False) -> DataFrame:
     """The changes that bring the store in line with the archive.
 
     A 'delete' names a `doc_id`; the least ids of a content stay, and always at least one, so what
     only the store has is never lost. An 'insert' has a `copy` number that tells equal ones apart.
+    `with_kept` adds a 'keep' for each document whose id is not deleted, with all its columns.
+
+    One shuffle by content decides on every document and carries it along. A content with too many
+    rows for one task is counted first instead, and its copies are numbered across tasks.
     """
-    archived, stored = F.col("archived"), F.col("stored")
+    archived, stored, surplus = F.col("archived"), F.col("stored"), F.col("surplus")
     too_few, too_many = stored < archived, stored > F.greatest(archived, F.lit(1))
-    unequal = materialize(_balance(records, documents).where(too_few | too_many))
-    return (
-        _deletes(documents, unequal.where(too_many))
-        .unionByName(_inserts(unequal.frame.where(too_few)), allowMissingColumns=True)
+    crowded = is_crowded(records.select(*_CONTENT).union(documents.select(*_CONTENT)), *_CONTENT)
+    copies = documents.where(crowded)
+    crowds = materialize(_balance(records.where(crowded), copies).where(too_few | too_many))
+    tally = _tally(records.where(~crowded), documents.where(~crowded))
+    faults = materialize(tally.where(surplus | F.col("in_archive"))).frame.withColumn("content", _content())
+
+    deletes = faults.where(surplus).select(F.lit("delete").alias("action"), "doc_id", "content")
+    short = faults.where(too_few).select("content", "archived", "stored").union(crowds.frame.where(too_few))
+    changes = materialize(
+        deletes.union(_deletes(copies, crowds.where(too_many)))
+        .unionByName(_inserts(short), allowMissingColumns=True)
         .select("action", "doc_id", "content.timestamp_ms", "content.hashtags", "copy")
+    ).frame
+    if not with_kept:
+        return changes
+    kept = _kept(tally, copies, changes.where(F.col("action") == "delete").select("doc_id"))
+    return changes.unionByName(kept.withColumn("action", F.lit("keep")), allowMissingColumns=True)
+
+
+def _tally(records: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every document and whether it is `surplus`, and one row `in_archive` per content that lacks documents.
+
+    Each row tells how often its content is `archived` and `stored`.
+    """
+    in_archive, archived, stored, place = F.col("in_archive"), F.col("archived"), F.col("stored"), F.col("place")
+    in_order = Window.partitionBy(*_CONTENT, "joined").orderBy(in_archive, "doc_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    both = documents.select(F.lit(False).alias("in_archive"), "*").unionByName(
+        records.select(F.lit(True).alias("in_archive"), *_CONTENT), allowMissingColumns=True
+    )
+    tally = (
+        _join_tags(both)
+        .select(
+            "*",
+            F.count_if(in_archive).over(whole).alias("archived"),
+            F.count_if(~in_archive).over(whole).alias("stored"),
+            F.row_number().over(in_order).alias("place"),
+        )
+        .where(~in_archive | ((stored < archived) & (place == stored + 1)))
+        .withColumn("surplus", ~in_archive & (place > F.greatest(archived, F.lit(1))))
+        .drop("place")
     )
+    return _split_tags(materialize(tally).frame)
+
+
+def _join_tags(rows: DataFrame) -> DataFrame:
+    """Move each tag list into the text `joined`, which is far smaller in a shuffle, if splitting restores it."""
+    tags = F.col("hashtags")
+    text = F.array_join(tags, " ")
+    restorable = F.split(text, " ").eqNullSafe(tags)
+    lists = F.when(~restorable, tags).alias("hashtags"), F.when(restorable, text).alias("joined")
+    return rows.select(*rows.drop(*_CONTENT).columns, *lists, "timestamp_ms")
+
+
+def _split_tags(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hashtags", F.coalesce("hashtags", F.split("joined", " "))).drop("joined")
+
+
+def _kept(tally: DataFrame, untallied: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The documents whose id is not among the deleted ones. Of those in the tally, only the id is shuffled."""
+    needed = tally.where(~F.col("in_archive") & (~F.col("surplus") | F.col("doc_id").isNull()))
+    # Deleting goes by id, so it also takes a needed document that shares one. With unique ids there is none.
+    shared = materialize(needed.select("doc_id").join(deleted, "doc_id", "left_semi").distinct())
+    if shared.rows:
+        needed = lookup_join(needed, shared, ["doc_id"], "left_anti")
+    return needed.select(untallied.columns).unionByName(untallied.join(deleted, "doc_id", "left_anti"))
 
 
 def _deletes(documents: DataFrame, surplus: Stored) -> DataFrame:

@@ -5,14 +5,17 @@ import math
 import os
 import time
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -187,6 +190,19 @@ def shuffled_bytes(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def shuffled_by_job(job: Callable[[], DataFrame]) -> int:
+    """The `shuffled_bytes` of a job's result and of every frame that it writes on the way."""
+    sizes, write = [], ClassicDataFrame.write.fget
+
+    def measure_and_write(rows: DataFrame):
+        sizes.append(shuffled_bytes(rows))
+        return write(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(measure_and_write)):
+        result = job()
+    return sum(sizes) + shuffled_bytes(result)
+
+
 def final_plan_text(result: DataFrame) -> str:
     """The plan as it was run, without the initial plans that adaptive execution also prints."""
     kept, skip_from = [], None

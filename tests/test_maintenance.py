@@ -23,7 +23,19 @@ from tagtide.sources.table import Table, Version
 from tagtide.streaming.consumer import consumer_sinks
 from tagtide.streaming.counts import AllTimeTotals
 from tagtide.streaming.runner import StreamRun
-from tests.support import MONDAY, Inbox, MessageLog, assert_rows, crash_once_after, frame, records, tuples, utc
+from tests.support import (
+    MONDAY,
+    Inbox,
+    MessageLog,
+    assert_rows,
+    crash_once_after,
+    frame,
+    records,
+    shuffled_by_job,
+    shuffled_bytes,
+    tuples,
+    utc,
+)
 
 TUESDAY, WEDNESDAY = MONDAY + DAY_MS, MONDAY + 2 * DAY_MS
 
@@ -325,3 +337,49 @@ def test_a_repaired_store_needs_no_second_repair(spark, tmp_path, both_join_path
     assert len(set(ids)) == len(ids) == 13 and {"1", "B", "a", "x", "z"} < set(ids)
     assert repair_store(archive_rows, store).collect() == []
     assert sorted(row["doc_id"] for row in store.read().collect()) == ids
+
+
+def test_a_repair_deletes_by_id_even_where_ids_repeat_or_lack(spark, tmp_path, both_join_paths):
+    twice, sharing = [("t", 1, ["a"])] * 2, [("a", 2, []), ("s", 2, []), ("s", 3, None)]
+    unnamed = [(None, None, [None])] * 2
+    archive_rows, store = records(spark, [(1, ["a"]), (2, []), (3, None)]), FileCollection(spark, str(tmp_path))
+    applied = repair_store(archive_rows, store, frame(spark, twice + sharing + unnamed, schemas.STORE_DOCUMENTS))
+    assert_rows(applied, [("delete", *row) for row in (twice[0], sharing[1], unnamed[0])])
+    assert_rows(store.read().select("doc_id", "timestamp_ms", "hashtags"), [sharing[0], *unnamed])
+
+
+def test_a_repair_tells_apart_lists_that_read_alike(spark, tmp_path):
+    lists = [None, [], [""], ["", ""], [" "], [None], ["a", "b"], ["b", "a"], ["a b"], ["a", None, "b"], ["a b", None]]
+    contents = [(ms, tags) for ms in (None, 0) for tags in lists]
+    stored = [(f"{place:02d}", *content) for place, content in enumerate(contents[::2] * 2)]
+    store = FileCollection(spark, str(tmp_path))
+    applied = repair_store(records(spark, contents), store, frame(spark, stored, schemas.STORE_DOCUMENTS))
+    deletes = [("delete", *row) for row in stored[len(stored) // 2 :]]
+    assert_rows(applied, deletes + [("insert", None, *content) for content in contents[1::2]])
+    assert_rows(store.read().select("timestamp_ms", "hashtags"), contents)
+
+
+def test_a_repair_of_nothing_changes_nothing(spark, tmp_path):
+    store = FileCollection(spark, str(tmp_path))
+    assert repair_store(records(spark, []), store).collect() == store.read().collect() == []
+
+
+def test_floods_are_repaired_beside_single_records(spark, tmp_path, both_join_paths):
+    doubled, lost, singles = (None, ["doubled"]), (0, ["lost"]), [(ms, ["single"]) for ms in range(200)]
+    contents = [doubled] * 90 + [lost] * 5 + singles[1:] + singles[-1:]
+    stored = [(f"{place:03d}", *content, place) for place, content in enumerate(contents)]
+    documents = frame(spark, stored[::-1], f"{schemas.STORE_DOCUMENTS}, msg_offset bigint")
+    store = FileCollection(spark, str(tmp_path))
+    applied = repair_store(records(spark, [doubled] * 30 + [lost] * 80 + singles), store, documents)
+    deletes = [("delete", *row[:3]) for row in stored[30:90] + stored[-1:]]
+    assert_rows(applied, deletes + [("insert", None, *content) for content in [lost] * 75 + singles[:1]])
+    assert_rows(store.read().where("msg_offset IS NOT NULL").select(documents.columns), stored[:30] + stored[90:-1])
+
+
+def test_a_repair_shuffles_the_store_once_without_any_broadcast(spark, tmp_path, as_if_large):
+    contents = [(ms, ["snow", "traffic", f"tag{ms % 70}"]) for ms in range(3000)]
+    stored = [(f"{place:04d}", *content) for place, content in enumerate(contents[30:] + contents[-30:])]
+    archive_rows, documents = records(spark, contents), frame(spark, stored, schemas.STORE_DOCUMENTS)
+    both_once = shuffled_bytes(documents.unionByName(archive_rows, allowMissingColumns=True).repartition(8))
+    store = FileCollection(spark, str(tmp_path))
+    assert shuffled_by_job(lambda: repair_store(archive_rows, store, documents)) < 1.3 * both_once

@@ -11,6 +11,7 @@ from tagtide.operators.cooccurrence import links
 from tagtide.operators.ranking import top_k
 from tagtide.operators.skew import (
     BROADCAST_BYTES_SETTING,
+    is_crowded,
     lookup_join,
     one_per_key,
     split_lookup_join,
@@ -59,6 +60,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert per_task.total() == 20_000 and max(per_task.values()) < 0.25 * per_task.total()
 
 
+def test_only_the_slots_of_hot_keys_are_crowded(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 5 > 0, F.col("id")).alias("key"))
+    found = Counter(key is None for (key,) in rows.where(is_crowded(rows, "key")).collect())
+    assert found[True] == 12_000 and found[False] < 1000
+    for even in (rows.dropna(), rows.limit(0)):
+        assert even.where(is_crowded(even, "key")).isEmpty()
+
+
 def test_a_list_too_long_for_spark_to_cut_early_is_cut_in_parts(spark):
     rows = spark.range(20_000).selectExpr("0 * id AS start_ms", "string(id) AS hashtag", "id % 97 AS n")
     best = sorted(tuples(rows), key=lambda row: (-row[2], row[1]))[:1500]
