hashtag_rules: count short lists where they are read

Symptom: Mining rules shuffled about nine times the bytes it read.
Evidence: Of 90 MB on 0.01 GB of input, 77 MB were tag lists, sent round six times to merge them, drop rare tags and regroup them under a 32-byte id.
Fix: Lists of up to ten tags are checked against the frequent sets in the scan, and only their counts are shuffled. The support floor keeps those sets from growing with the archive. Longer lists are still merged and spread first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 178 s, shuffle 0.70 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.24 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 70 MB; at 6 GB of input CPU 722 -> 480 s, shuffle 3.33 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.38 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 201 -> 72 MB; with hot keys, at 1 GB of input CPU 332 -> 229 s, shuffle 0.70 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 70 MB.

@@ -12,6 +12,8 @@ from tagtide.operators.skew import lookup_join
 from tagtide.scratch import Stored, materialize
 
 _ANCHORS_PER_PIECE = 32
+# A list of this length has 45 pairs and 120 triples, few enough to form in the task that reads it.
+_SHORT_LIST = 10
 
 
 def tag_lists(records: DataFrame) -> DataFrame:
@@ -94,14 +96,22 @@ def rules(records: DataFrame, min_records: int = 3, one_in: int = 10_000) -> Dat
 
     A set is frequent if at least `min_records` records hold it, and at least one in `one_in` of
     the tagged ones. As every part of a frequent set is frequent (the Apriori property), lists lose
-    their rare tags before pairs are formed, and triples are only formed from frequent pairs.
+    their rare tags before pairs are counted, and triples are only formed from frequent pairs.
+
+    However many records there are, frequent sets number at most `one_in` times the sets of an average
+    record. So they are sent to the short lists, of which only the counts are shuffled. Long lists are
+    worth shuffling, to merge equal ones and to spread their many combinations over the cluster.
     """
     sizes = _tag_sizes(records)
     support = max(min_records, -(-sizes.metrics["tagged"] // one_in))
     singles = materialize(sizes.frame.where(F.col("records") >= support))
-    lists = materialize(_only_tags_of(tag_lists(records), singles)).frame
-    pairs = materialize(_summed(_pairs(lists), "a", "b").where(F.col("weight") >= support))
-    triples = _triples(lists, pairs).where(F.col("weight") >= support)
+    length = F.size("hashtags")
+    short = records.where(length <= _SHORT_LIST)
+    long = materialize(_only_tags_of(tag_lists(records.where(length > _SHORT_LIST)), singles)).frame
+    all_pairs = _pairs_in_place(tag_lists(short.where(length > 1)), singles).unionByName(_pairs(long))
+    pairs = materialize(_summed(all_pairs, "a", "b").where(F.col("weight") >= support))
+    all_triples = _triples_in_place(tag_lists(short.where(length > 2)), pairs).unionByName(_triples(long, pairs))
+    triples = _summed(all_triples, "head", "a", "b").where(F.col("weight") >= support)
 
     def rule(first: str, second: str, implied: str) -> Column:
         return F.struct(F.col(first).alias("given_a"), F.col(second).alias("given_b"), F.col(implied).alias("hashtag"))
@@ -117,6 +127,38 @@ def rules(records: DataFrame, min_records: int = 3, one_in: int = 10_000) -> Dat
     )
 
 
+def _with_next_tag(lists: DataFrame, name: str) -> DataFrame:
+    """Each list once per tag, with that tag as `name` and with `tags` cut to those after it."""
+    return (
+        lists.select("*", F.posexplode("tags").alias("place", name))
+        .withColumn("tags", F.slice("tags", F.col("place") + 2, F.size("tags")))
+        .drop("place")
+    )
+
+
+def _only_frequent(rows: DataFrame, frequent: Stored, *members: str) -> DataFrame:
+    """The rows whose `members` may be one of the frequent sets, which are given as their tags and their records.
+
+    Sets are looked up by hash, which keeps the lookup small. A rare one that slips through fails its exact count.
+    """
+    *tags, records = frequent.frame.columns
+    lookup = frequent.select(F.xxhash64(*tags).alias("set_hash"), F.col(records).alias("records"))
+    hashed = rows.withColumn("set_hash", F.xxhash64(*members))
+    return lookup_join(hashed, lookup, ["set_hash"], "left_semi", weight="records").drop("set_hash")
+
+
+def _pairs_in_place(lists: DataFrame, frequent_tags: Stored) -> DataFrame:
+    """(a, b, weight) for every two frequent tags of each sorted list, not yet summed."""
+    firsts = _only_frequent(_with_next_tag(lists, "a"), frequent_tags, "a")
+    return _only_frequent(_with_next_tag(firsts, "b"), frequent_tags, "b").drop("tags")
+
+
+def _triples_in_place(lists: DataFrame, frequent_pairs: Stored) -> DataFrame:
+    """The rows of `_triples`, formed without shuffling the lists."""
+    begun = _only_frequent(_with_next_tag(_with_next_tag(lists, "head"), "a"), frequent_pairs, "head", "a")
+    return _only_frequent(_with_next_tag(begun, "b"), frequent_pairs, "head", "b").drop("tags")
+
+
 def _list_id() -> Column:
     return F.unhex(F.sha2(F.to_json("tags"), 256))
 
@@ -134,12 +176,11 @@ def _only_tags_of(lists: DataFrame, wanted: Stored) -> DataFrame:
 
 
 def _triples(lists: DataFrame, frequent_pairs: Stored) -> DataFrame:
-    """(head, a, b, weight) for the triples whose first tag forms a frequent pair with both others."""
+    """(head, a, b, weight) for the triples whose first tag forms a frequent pair with both others, unsummed."""
     in_lists = _pairs(lists.where(F.size("tags") > 2).withColumn("list_id", _list_id()), "list_id")
-    frequent = frequent_pairs.select("a", "b", F.col("weight").alias("records"))
     partners = (
-        lookup_join(in_lists, frequent, ["a", "b"], "left_semi", weight="records")
+        _only_frequent(in_lists, frequent_pairs, "a", "b")
         .groupBy("list_id", "weight", F.col("a").alias("head"))
         .agg(F.sort_array(F.collect_list("b")).alias("tags"))
     )
-    return _summed(_pairs(partners, "head"), "head", "a", "b")
+    return _pairs(partners, "head")
