hashtag_misspellings: shuffle tags by their halves, not their patterns

Symptom: Finding typos shuffled twice the bytes it read, and broadcast a table that grows with the vocabulary.
Evidence: A tag has about 20 wildcard patterns. On 0.01 GB of input those of the common tags alone were 12 of 20 MB shuffled and a 61 MB broadcast; beyond the broadcast limit those of all tags are shuffled.
Fix: Tags one edit apart share a half, so each tag is sent to its three halves and its patterns are made and matched in that task. Only a half too common for one task still joins by pattern. trending_corrected uses the same search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 272 -> 147 s, shuffle 0.74 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 244 -> 68 MB; at 6 GB of input CPU 564 -> 251 s, shuffle 3.22 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 311 -> 77 MB; with hot keys, at 1 GB of input CPU 183 -> 186 s, shuffle 0.74 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 244 -> 68 MB.

@@ -1,13 +1,13 @@
 """Different spellings of what is meant as one hashtag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import DAY_MS
 from tagtide.functions.text import compatibility_form, lower_case
 from tagtide.operators.forests import relabel, trace_roots
 from tagtide.operators.ranking import most_frequent, top_k
-from tagtide.operators.skew import before_expanding, by_size, lookup_join
+from tagtide.operators.skew import before_expanding, by_size, is_crowded, lookup_join
 from tagtide.operators.trends import LIST_LENGTH, total_counts, window_counts, with_window_start
 from tagtide.scratch import materialize
 
@@ -86,30 +86,77 @@ def _typos(counts: DataFrame, min_length: int, min_ratio: int) -> DataFrame:
 
     Two tags are at most one edit apart exactly if they fit a common pattern: a prefix, one
     optional character and a suffix. Only a pattern's commonest tag can be anyone's best candidate,
-    so patterns are reduced to that tag before the join and tags are never compared in pairs.
+    so tags are never compared in pairs.
+
+    Tags that fit a pattern agree in the half that lacks its optional character. They are therefore
+    shuffled by their halves, and their many patterns are made and matched within the task. Only where
+    a half is too common for one task are the patterns shuffled, reduced to their commonest tag first.
     """
     if min_ratio <= 1:
         raise ValueError("the intended tag must be more common than its misspelling")
-    tags = materialize(counts.where(F.length("hashtag") >= min_length)).frame
+    tags = _with_halves(materialize(counts.where(F.length("hashtag") >= min_length)).frame)
+    crowded = is_crowded(tags, _half_text())
+    led = _leaders_by_half(tags.where(~crowded), min_ratio).union(_leaders_by_pattern(tags.where(crowded), min_ratio))
+    # The few matches are stored, so that the tasks that sort the patterns hold no further sort.
+    matches = materialize(led.where(F.col("leader_n") >= min_ratio * F.col("n"))).frame
+    return matches.groupBy("hashtag", "n").agg(
+        most_frequent("leader", "leader_n").alias("intended"), F.max("leader_n").alias("intended_n")
+    )
+
+
+def _leaders_by_half(tags: DataFrame, min_ratio: int) -> DataFrame:
+    """Tags with the commonest tag of each of their patterns, if their half has a much rarer or commoner tag."""
+    n, same_half = F.col("n"), Window.partitionBy("half_text")
+    commonest_first = Window.partitionBy("half_text", "gap", "rest").orderBy(n.desc(), "hashtag")
+    rivals = (
+        before_expanding(tags, _half_text())
+        .withColumn("half_text", _half_text())
+        .withColumns({"least_n": F.min(n).over(same_half), "most_n": F.max(n).over(same_half)})
+        .where((F.col("most_n") >= min_ratio * n) | (n >= min_ratio * F.col("least_n")))
+    )
+    return _with_patterns(rivals).select(
+        "hashtag",
+        n,
+        F.first("hashtag").over(commonest_first).alias("leader"),
+        F.first(n).over(commonest_first).alias("leader_n"),
+    )
+
+
+def _leaders_by_pattern(tags: DataFrame, min_ratio: int) -> DataFrame:
+    """Tags with the commonest tag of each of their patterns, where that has at least `min_ratio` uses."""
     leaders = materialize(
         _with_patterns(tags.where(F.col("n") >= min_ratio))
         .groupBy("gap", "rest")
         .agg(most_frequent("hashtag", "n").alias("leader"), F.max("n").alias("leader_n"))
     )
-    return (
-        _with_patterns(before_expanding(tags, "hashtag"))
-        .join(by_size(leaders), ["gap", "rest"])
-        .where(F.col("leader_n") >= min_ratio * F.col("n"))
-        .groupBy("hashtag", "n")
-        .agg(most_frequent("leader", "leader_n").alias("intended"), F.max("leader_n").alias("intended_n"))
-    )
+    patterns = _with_patterns(before_expanding(tags, "hashtag"))
+    return patterns.join(by_size(leaders), ["gap", "rest"]).select("hashtag", "n", "leader", "leader_n")
+
+
+def _halves(rest_length: Column) -> Column:
+    """The length of a pattern's first half and, negated, of its second. Each gap leaves exactly one of them whole."""
+    return F.array(F.ceil(rest_length / 2), -F.floor(rest_length / 2) - 1).cast("array<int>")
+
+
+def _with_halves(tags: DataFrame) -> DataFrame:
+    """Each tag three times, once for every `half` of its patterns with and without the optional character."""
+    length = F.length("hashtag")
+    return tags.withColumn("half", F.explode(F.array_union(_halves(length), _halves(length - 1))))
+
+
+def _half_text() -> Column:
+    tag, half = F.col("hashtag"), F.col("half")
+    return F.when(half >= 0, F.left(tag, half)).otherwise(F.right(tag, -half))
 
 
 def _with_patterns(tags: DataFrame) -> DataFrame:
-    """Each tag with every pattern it fits: the place of the optional character, and the rest."""
-    tag, gap, filled = F.col("hashtag"), F.col("gap"), F.col("filled")
+    """Each tag with the patterns that leave its `half` whole: the place of the optional character, and the rest."""
+    tag, half, gap, filled = F.col("hashtag"), F.col("half"), F.col("gap"), F.col("filled")
+    rest_length = F.length(tag) - filled
+    gaps = F.when(half >= 0, F.sequence(half, rest_length)).otherwise(F.sequence(F.lit(0), rest_length + half))
     return (
         tags.withColumn("filled", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(tag) - filled)))
-        .select(tag, "n", gap, F.concat(F.left(tag, gap), F.substr(tag, gap + filled + 1)).alias("rest"))
+        .where(F.array_contains(_halves(rest_length), half))
+        .withColumn("gap", F.explode(gaps))
+        .withColumn("rest", F.concat(F.left(tag, gap), F.substr(tag, gap + filled + 1)))
     )

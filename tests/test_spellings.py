@@ -3,12 +3,14 @@
 import random
 import unicodedata
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import DAY_MS
 from tagtide.operators import spellings
-from tests.support import assert_rows, captured, records, utc
+from tests.support import assert_rows, captured, records, shuffled_by_job, shuffled_bytes, utc
 
 
 @pytest.fixture(params=["captured", "awkward"])
@@ -43,8 +45,8 @@ def commonest_first(counts: dict[str, int]) -> list[tuple[str, int]]:
     return sorted(counts.items(), key=lambda item: (-item[1], item[0]))
 
 
-def typos_among(counts: dict[str, int]) -> list[tuple]:
-    long_enough = commonest_first({tag: n for tag, n in counts.items() if len(tag) >= 5})
+def typos_among(counts: dict[str, int], min_length: int = 5) -> list[tuple]:
+    long_enough = commonest_first({tag: n for tag, n in counts.items() if len(tag) >= min_length})
     typos = []
     for tag, n in long_enough:
         for other, other_n in long_enough:
@@ -72,6 +74,30 @@ def test_misspellings(spark, tags):
     assert_rows(spellings.misspellings(records(spark, [(None, [tag]) for tag in tags])), expected)
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_an_edit_is_found_at_every_place_in_tags_of_any_length(spark, monkeypatch, crowded):
+    monkeypatch.setattr(spellings, "is_crowded", lambda *_: F.lit(crowded))
+    common = ["".join(chr(0x20000 + 16 * length + place) for place in range(length)) for length in range(10)]
+    edited = [
+        tag[:place] + added + tag[place + dropped :]
+        for tag in common
+        for place in range(len(tag) + 1)
+        for added, dropped in (("X", 0), ("x", 1), ("", 1))
+    ]
+    rows = records(spark, [(0, common)] * 20 + [(None, edited), (0, None), (0, []), (0, [None])])
+    expected = typos_among(Counter(tag.lower() for tag in common * 20 + edited), min_length=0)
+    assert {row[0] for row in expected} == {tag.lower() for tag in edited} - set(common)
+    assert_rows(spellings.misspellings(rows, min_length=0), expected)
+
+
+def test_patterns_are_not_shuffled(spark):
+    rng = random.Random(7)
+    tags = ["".join(rng.choices(ascii_lowercase, k=15)) for _ in range(1000)]
+    every_tag_once = shuffled_bytes(records(spark, [(None, [tag]) for tag in tags]).repartition(8))
+    rows = records(spark, [(None, [tag] * 5) for tag in tags] + [(None, [tags[0][1:]])])
+    assert shuffled_by_job(lambda: spellings.misspellings(rows)) < 6 * every_tag_once
+
+
 def test_corrected_trend_lists(spark, tags):
     groups = folded_groups(tags)
     intended = {typo[0]: typo[2] for typo in typos_among({folded: group.total() for folded, group in groups.items()})}
