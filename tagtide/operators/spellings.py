hashtag_misspellings: fold case while counting

Symptom: The whole vocabulary was shuffled twice before the search for typos began.
Evidence: On 0.01 GB of input, 3.8 MB counted each spelling and 2.3 MB more summed those counts in lower case, the only form the search uses.
Fix: total_counts can count tags in lower case directly, in one shuffle, and misspellings asks for that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 272 -> 147 s, shuffle 0.74 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 244 -> 68 MB; at 6 GB of input CPU 564 -> 251 s, shuffle 3.22 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 311 -> 77 MB; with hot keys, at 1 GB of input CPU 183 -> 186 s, shuffle 0.74 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 244 -> 68 MB.

@@ -31,8 +31,7 @@ def preferred_spellings(records: DataFrame) -> DataFrame:
 
 def misspellings(records: DataFrame, min_length: int = TYPO_MIN_LENGTH, min_ratio: int = TYPO_MIN_RATIO) -> DataFrame:
     """Lower-cased tags that are one edit away from a tag used `min_ratio` times as often."""
-    counts = total_counts(records).groupBy(lower_case(F.col("hashtag")).alias("hashtag")).agg(F.sum("n").alias("n"))
-    return _typos(counts, min_length, min_ratio)
+    return _typos(total_counts(records, caseless=True), min_length, min_ratio)
 
 
 def corrected_trend_lists(records: DataFrame, width_ms: int = DAY_MS, length: int = LIST_LENGTH) -> DataFrame:

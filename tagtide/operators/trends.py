@@ -49,9 +49,10 @@ def occurrences(records: DataFrame) -> DataFrame:
     )
 
 
-def total_counts(records: DataFrame) -> DataFrame:
-    """(hashtag, n) over all records, dated or not."""
-    return uses(records).groupBy("hashtag").agg(F.count("*").alias("n"))
+def total_counts(records: DataFrame, caseless: bool = False) -> DataFrame:
+    """(hashtag, n) over all records, dated or not. With `caseless`, tags are counted in lower case."""
+    tag = lower_case(F.col("hashtag")).alias("hashtag") if caseless else "hashtag"
+    return uses(records).groupBy(tag).agg(F.count("*").alias("n"))
 
 
 def total_and_record_counts(records: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.event_time import DAY_MS
 from tagtide.operators import spellings
-from tests.support import assert_rows, captured, records, shuffled_by_job, shuffled_bytes, utc
+from tagtide.operators.trends import total_counts
+from tests.support import assert_rows, captured, plan_text, records, shuffled_by_job, shuffled_bytes, utc
 
 
 @pytest.fixture(params=["captured", "awkward"])
@@ -68,6 +69,12 @@ def test_preferred_spellings(spark, tags):
     assert_rows(spellings.preferred_spellings(records(spark, [(None, [tag]) for tag in tags])), expected)
 
 
+def test_caseless_counts_take_one_shuffle(spark, tags):
+    counts = total_counts(records(spark, [(None, tags), (0, tags), (0, []), (0, None)]), caseless=True)
+    assert plan_text(counts).count("Exchange") == 1
+    assert_rows(counts, Counter(tag.lower() for tag in tags * 2 if tag is not None).items())
+
+
 def test_misspellings(spark, tags):
     expected = typos_among(Counter(tag.lower() for tag in tags if tag is not None))
     assert expected
